@@ -2,12 +2,17 @@
 
 A histogram is a dense array with one entry per bucket, indexed by ``bucket_ord``. Shares are whole
 thousandths, so that sums and thresholds are exact.
+
+Histogram functions take column names and spell out one SQL term per bucket. Spark compiles those,
+while it interprets lambdas over arrays, which is about five times slower.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.arrays import array_sum, bind, int_array
+from lapsewatch.functions.arrays import bind, int_array
 
 # The label of each bucket and the shortest gap it holds, in numeric order.
 BUCKET_LABELS = (*(str(gap) for gap in range(11)), "[11,15]", "[16,30]", "[31,)")
@@ -15,8 +20,9 @@ BUCKET_FLOORS = (*range(11), 11, 16, 31)
 
 N_BUCKETS = len(BUCKET_LABELS)
 FIRST_WIDE_BUCKET = BUCKET_LABELS.index("[11,15]")
+NUMERIC_ORDER = tuple(range(N_BUCKETS))
 # Bucket numbers in the character order of their labels: 0, 1, 10, 2, ...
-LABEL_ORDER = tuple(sorted(range(N_BUCKETS), key=BUCKET_LABELS.__getitem__))
+LABEL_ORDER = tuple(sorted(NUMERIC_ORDER, key=BUCKET_LABELS.__getitem__))
 
 NO_BUCKET = -1
 MILLI = 1000
@@ -31,58 +37,66 @@ def bucket_ord(gap: Column) -> Column:
 
 
 def bucket_label(ordinal: Column) -> Column:
-    return F.get(F.lit(list(BUCKET_LABELS)), ordinal)
+    return F.get(_labels(), ordinal)
+
+
+def histogram(entry: Callable[[int], str]) -> Column:
+    """The array of the SQL expressions that ``entry`` gives for each bucket number."""
+    return F.expr(f"array({', '.join(map(entry, NUMERIC_ORDER))})")
+
+
+def sum_over_buckets(term: Callable[[int], str]) -> Column:
+    """The sum of the SQL expressions that ``term`` gives for each bucket number."""
+    return F.expr(" + ".join(map(term, NUMERIC_ORDER)))
 
 
 def bucket_counts(gaps: Column) -> Column:
     """The histogram of an array of gaps."""
 
-    def histogram(ordinals: Column) -> Column:
+    def tally(ordinals: Column) -> Column:
         return F.transform(
-            int_array(range(N_BUCKETS)),
+            int_array(NUMERIC_ORDER),
             lambda bucket: F.size(ordinals) - F.size(F.array_remove(ordinals, bucket)),
         )
 
-    return bind(F.transform(gaps, bucket_ord), histogram).cast("array<bigint>")
+    return bind(F.transform(gaps, bucket_ord), tally).cast("array<bigint>")
 
 
-def sum_histograms(name: str) -> Column:
-    """Aggregate the histogram column ``name`` bucket by bucket; null histograms add nothing."""
-    sums = (f"coalesce(sum(`{name}`[{bucket}]), 0)" for bucket in range(N_BUCKETS))
-    return F.expr(f"array({', '.join(sums)})")
+def sum_histograms(counts: str) -> Column:
+    """Aggregate histograms bucket by bucket."""
+    return histogram(lambda bucket: f"sum({counts}[{bucket}])")
 
 
-def sum_from(histogram: Column, ordinal: Column) -> Column:
-    """The sum of one bucket and all higher ones; of all buckets for -1."""
-    return array_sum(F.slice(histogram, F.greatest(ordinal, F.lit(0)) + 1, N_BUCKETS))
+def total_of(counts: str) -> Column:
+    return sum_over_buckets(lambda bucket: f"{counts}[{bucket}]")
 
 
-def share_milli(count: Column, total: Column) -> Column:
-    """``count / total`` in thousandths, rounded half-up in integer arithmetic."""
-    return F.call_function("div", count * (2 * MILLI) + total, total * 2).cast("int")
+def sum_from(counts: str, position: str, order: Sequence[int] = NUMERIC_ORDER) -> Column:
+    """The sum of the buckets that stand at ``position`` in ``order`` or after it."""
+    return sum_over_buckets(lambda place: f"if({position} <= {place}, {counts}[{order[place]}], 0)")
 
 
-def float_share_milli(count: Column, total: Column) -> Column:
-    """The share as older profile files hold it: rounded from a 32-bit float, so 7/80 is 87."""
-    return F.floor((count / total).cast("float").cast("double") * MILLI + 0.5).cast("int")
+def share_milli(count: str, total: str) -> Column:
+    """``count / total`` in thousandths, rounded half-up in integer arithmetic."""
+    return F.expr(_exact_share(count, total))
 
 
-def shares_of(counts: Column, compat: bool = False) -> Column:
-    """Each bucket's share of a histogram; all zero if the histogram is empty."""
-    share = float_share_milli if compat else share_milli
-    return bind(
-        F.greatest(array_sum(counts), F.lit(1)),
-        lambda total: F.transform(counts, lambda count: share(count, total)),
-    )
+def shares_of(counts: str, total: str, compat: bool = False) -> Column:
+    """Each bucket's share of the total; all zero if that is zero.
+
+    With ``compat`` they are rounded from 32-bit floats, as in older profile files: 7/80 gives 87.
+    """
+    share = _float_share if compat else _exact_share
+    return histogram(lambda bucket: share(f"{counts}[{bucket}]", f"greatest({total}, 1)"))
 
 
-def nested_buckets(counts: Column, shares: Column) -> Column:
+def nested_buckets(counts: str, shares: str) -> Column:
     """The occurring buckets as ``(bucket_ord, bucket, cnt, pct_milli)`` structs, ascending."""
     every_bucket = F.arrays_zip(
-        int_array(range(N_BUCKETS)).alias("bucket_ord"),
-        F.lit(list(BUCKET_LABELS)).alias("bucket"),
-        counts.alias("cnt"),
-        shares.alias("pct_milli"),
+        int_array(NUMERIC_ORDER).alias("bucket_ord"),
+        _labels().alias("bucket"),
+        F.col(counts).alias("cnt"),
+        F.col(shares).alias("pct_milli"),
     )
     return F.filter(every_bucket, lambda bucket: bucket["cnt"] > 0)
 
@@ -92,6 +106,18 @@ def dense_histogram(buckets: Column, field: str) -> Column:
     return bind(
         F.map_from_arrays(buckets["bucket_ord"], buckets[field]),
         lambda values: F.transform(
-            int_array(range(N_BUCKETS)), lambda bucket: F.coalesce(values[bucket], F.lit(0))
+            int_array(NUMERIC_ORDER), lambda bucket: F.coalesce(values[bucket], F.lit(0))
         ),
     )
+
+
+def _labels() -> Column:
+    return histogram(lambda bucket: f"'{BUCKET_LABELS[bucket]}'")
+
+
+def _exact_share(count: str, total: str) -> str:
+    return f"int(({2 * MILLI} * {count} + {total}) div (2 * {total}))"
+
+
+def _float_share(count: str, total: str) -> str:
+    return f"int(floor(double(float({count} / {total})) * {MILLI} + 0.5D))"

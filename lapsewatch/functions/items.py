@@ -8,8 +8,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.arrays import bind, int_array
-from lapsewatch.functions.buckets import BUCKET_LABELS, LABEL_ORDER, N_BUCKETS
+from lapsewatch.functions.arrays import bind
+from lapsewatch.functions.buckets import BUCKET_LABELS, LABEL_ORDER, N_BUCKETS, histogram
 
 ITEM_SEPARATOR = "\t"
 ITEM_CHARACTERS = frozenset("()[],.0123456789" + ITEM_SEPARATOR)
@@ -27,39 +27,33 @@ def items_are_valid(items: Column) -> Column:
     return items.rlike(_ITEMS) & bind(labels, lambda seen: F.array_distinct(seen) == seen)
 
 
-def item_counts(items: Column) -> Column:
+def item_counts(items: str) -> Column:
     """The histogram of counts in valid items."""
+    return _decode(items, "bigint(substring_index({rest}, ',', 1))")
 
-    def count(opening: Column) -> Column:
-        digits = F.substring_index(_text_after(items, opening), ",", 1)
-        return F.when(items.contains(opening), digits.cast("bigint")).otherwise(0)
 
-    return F.transform(F.lit(_OPENINGS), count)
-
-
-def item_shares(items: Column) -> Column:
+def item_shares(items: str) -> Column:
     """The histogram of shares in valid items: thousandths as stored, never recomputed."""
+    return _decode(items, "int(replace(substr(substring_index({rest}, ')', 1), -5), '.'))")
 
-    def share(opening: Column) -> Column:
-        numbers = F.substring_index(_text_after(items, opening), ")", 1)
-        digits = F.replace(F.substring_index(numbers, ",", -1), F.lit("."))
-        return F.when(items.contains(opening), digits.cast("int")).otherwise(0)
 
-    return F.transform(F.lit(_OPENINGS), share)
+def encode_items(counts: str, shares: str) -> Column:
+    """The items of a histogram, in the character order of their labels."""
 
+    def item(bucket: int) -> Column:
+        count = f"{counts}[{bucket}]"
+        share = f"overlay(lpad(string({shares}[{bucket}]), 4, '0'), '.', 2, 0)"
+        text = f"concat('{_OPENINGS[bucket]}', string({count}), ',', {share}, ')')"
+        return F.expr(f"if({count} > 0, {text}, NULL)")
 
-def encode_items(counts: Column, shares: Column) -> Column:
-    """The items of a histogram, in the character order of their labels."""
+    return F.concat_ws(ITEM_SEPARATOR, *map(item, LABEL_ORDER))
 
-    def item(bucket: Column) -> Column:
-        digits = F.lpad(shares[bucket].cast("string"), 4, "0")
-        share = F.overlay(digits, F.lit("."), 2, 0)
-        count = counts[bucket].cast("string")
-        return F.concat(F.lit(_OPENINGS)[bucket], count, F.lit(","), share, F.lit(")"))
 
-    occurring = F.filter(int_array(LABEL_ORDER), lambda bucket: counts[bucket] > 0)
-    return F.array_join(F.transform(occurring, item), ITEM_SEPARATOR)
+def _decode(items: str, number: str) -> Column:
+    """Apply the SQL ``number`` to the ``{rest}`` of the text after each bucket's opening."""
 
+    def entry(bucket: int) -> str:
+        rest = f"substring_index({items}, '{_OPENINGS[bucket]}', -1)"
+        return f"if(contains({items}, '{_OPENINGS[bucket]}'), {number.format(rest=rest)}, 0)"
 
-def _text_after(text: Column, marker: Column) -> Column:
-    return F.call_function("substring_index", text, marker, F.lit(-1))
+    return histogram(entry)

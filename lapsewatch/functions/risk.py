@@ -12,7 +12,7 @@ from lapsewatch.functions.buckets import (
     BUCKET_FLOORS,
     LABEL_ORDER,
     MILLI,
-    N_BUCKETS,
+    NUMERIC_ORDER,
     bucket_ord,
     sum_from,
 )
@@ -27,19 +27,22 @@ LOST_CODE = 0
 NO_CODE = -1
 # A subject whose gaps all lie in the last bucket is lost after this many idle days.
 LOST_AFTER_DAYS = 90
+# The idle times at which the loss of an unchanged profile can move.
+TURNING_POINTS = (*BUCKET_FLOORS[1:], LOST_AFTER_DAYS)
 
 
-def tail_milli(shares: Column, idle_days: Column, compat: bool = False) -> Column:
-    """The summed shares of the idle time's bucket and all later ones.
+def tail_start(idle_days: Column, compat: bool = False) -> Column:
+    """The position of the idle time's bucket in the order in which the tail is summed.
 
-    With ``compat``, "later" follows the character order of the labels, as in the older scoring job.
+    With ``compat`` that is the character order of the labels, as in the older scoring job.
     """
-    position = bucket_ord(idle_days)
-    if compat:
-        by_label = F.transform(int_array(LABEL_ORDER), lambda bucket: shares[bucket])
-        label_ranks = int_array(LABEL_ORDER.index(bucket) for bucket in range(N_BUCKETS))
-        return sum_from(by_label, label_ranks[F.greatest(position, F.lit(0))]).cast("int")
-    return sum_from(shares, position).cast("int")
+    bucket = F.greatest(bucket_ord(idle_days), F.lit(0))
+    return int_array(map(LABEL_ORDER.index, NUMERIC_ORDER))[bucket] if compat else bucket
+
+
+def tail_milli(shares: str, start: str, compat: bool = False) -> Column:
+    """The summed shares from :func:`tail_start` on."""
+    return sum_from(shares, start, LABEL_ORDER if compat else NUMERIC_ORDER)
 
 
 def loss_milli(tail: Column, idle_days: Column) -> Column:
@@ -52,22 +55,3 @@ def risk_code(loss: Column, compat: bool = False) -> Column:
     """The code that a loss earns; null if it earns none."""
     floors = COMPAT_CODE_FLOORS if compat else CODE_FLOORS
     return F.coalesce(*(F.when(loss >= floor, code) for code, floor in floors.items()))
-
-
-def tails_of(shares: Column) -> Column:
-    """The tail for an idle time in each bucket. It never rises from one bucket to the next."""
-    return F.transform(shares, lambda _, bucket: sum_from(shares, bucket))
-
-
-def onset_day(tails: Column, last_day: Column, code: int) -> Column:
-    """The first date on which a silence since ``last_day`` earns ``code`` or a worse one.
-
-    The loss only moves where a bucket begins and never falls, so the date follows from counting the
-    buckets that stay below the code. Null if the code is never reached.
-    """
-    calm_buckets = F.size(F.filter(tails, lambda tail: tail > MILLI - CODE_FLOORS[code]))
-    idle_days = F.coalesce(
-        F.get(int_array(BUCKET_FLOORS), calm_buckets),
-        F.when(tails[N_BUCKETS - 1] == MILLI, LOST_AFTER_DAYS),
-    )
-    return F.date_add(last_day, idle_days + 1)

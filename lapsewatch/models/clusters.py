@@ -5,8 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.arrays import array_sum
-from lapsewatch.functions.buckets import N_BUCKETS
+from lapsewatch.functions.arrays import evaluated_once
+from lapsewatch.functions.buckets import histogram, sum_over_buckets, total_of
 from lapsewatch.sources.scratch import checkpoint
 
 SEED = 20170528
@@ -18,20 +18,17 @@ def cluster_rhythms(
     profiles: DataFrame, key: str = "shipper_id", n_clusters: int = 5, min_gaps: int = 5
 ) -> DataFrame:
     """The k-means ``cluster_id`` of each profile, and its ``distance`` from the cluster's mean."""
-    n_gaps = F.col("n_gaps")
     shapes = checkpoint(
-        profiles.withColumn("n_gaps", array_sum(F.col("counts")))
-        .where(n_gaps >= min_gaps)
-        .select(key, n_gaps, F.transform("counts", lambda count: count / n_gaps).alias("shape"))
+        profiles.withColumn("n_gaps", evaluated_once(total_of("counts")))
+        .where(F.col("n_gaps") >= min_gaps)
+        .select(key, "n_gaps", histogram(lambda b: f"counts[{b}] / n_gaps").alias("shape"))
     )
     members = _assign(shapes, key, n_clusters)
-    centre = F.expr(f"array({', '.join(f'avg(shape[{bucket}])' for bucket in range(N_BUCKETS))})")
-    centres = members.groupBy("cluster_id").agg(centre.alias("centre"))
-    squares = F.zip_with("shape", "centre", lambda own, mean: (own - mean) * (own - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    centres = members.groupBy("cluster_id").agg(histogram(lambda b: f"avg(shape[{b}])").alias("mean"))
+    distance = F.sqrt(sum_over_buckets(lambda b: f"pow(shape[{b}] - mean[{b}], 2)"))
     # Rounding hides the last bits, which depend on the order in which partitions are summed.
     return members.join(F.broadcast(centres), "cluster_id").select(
-        key, n_gaps, "cluster_id", F.round(distance, 8).alias("distance")
+        key, "n_gaps", "cluster_id", F.round(distance, 8).alias("distance")
     )
 
 

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from lapsewatch.dates import DayWindow
 from lapsewatch.functions.arrays import int_array
-from lapsewatch.functions.buckets import N_BUCKETS, bucket_ord, shares_of
+from lapsewatch.functions.buckets import bucket_ord, histogram
 from lapsewatch.functions.days import collect_calendar, empty_days_between
-from lapsewatch.functions.risk import CODE_FLOORS, LOST_CODE, NO_CODE
+from lapsewatch.functions.risk import CODE_FLOORS, NO_CODE
 from lapsewatch.operators.activity import active_day_rows
-from lapsewatch.operators.scoring import score_calendars, score_profiles, with_onset_days
+from lapsewatch.operators.profiles import with_shares
+from lapsewatch.operators.scoring import at_risk, score_calendars, score_profiles, score_silences
 
 STATES = (NO_CODE, *sorted(CODE_FLOORS))
 
@@ -25,14 +26,12 @@ STATES = (NO_CODE, *sorted(CODE_FLOORS))
 def past_profiles(calendars: DataFrame, key: str = "shipper_id") -> DataFrame:
     """Every profile a subject has had. Each holds from ``last_day`` until before ``next_day``."""
     so_far = f"PARTITION BY `{key}` ORDER BY day ROWS UNBOUNDED PRECEDING"
-    counts = (f"count_if(bucket_ord = {bucket}) OVER ({so_far})" for bucket in range(N_BUCKETS))
-    return (
+    return with_shares(
         active_day_rows(calendars)
         .where(F.col("prev_day").isNotNull())
         .withColumn("bucket_ord", bucket_ord(empty_days_between(F.col("prev_day"), F.col("day"))))
-        .withColumn("counts", F.expr(f"array({', '.join(counts)})"))
-        .withColumn("shares", shares_of(F.col("counts")))
-        .select(key, F.col("day").alias("last_day"), "next_day", "counts", "shares")
+        .withColumn("counts", histogram(lambda b: f"count_if(bucket_ord = {b}) OVER ({so_far})"))
+        .select(key, F.col("day").alias("last_day"), "next_day", "counts")
     )
 
 
@@ -67,27 +66,15 @@ def code_periods(calendars: DataFrame, span: DayWindow, key: str = "shipper_id")
     """The maximal runs of days within ``span`` on which a subject held one risk code.
 
     During a silence the code only worsens, and an active day has none. Each past profile thus gives
-    at most one period per code, cut at the onset days, and periods never need to be joined up.
+    at most one period per code, and periods of different profiles never touch.
     """
-    silent_until = F.least(F.date_sub("next_day", 1), F.lit(span.end))
-    # A code takes at least one idle day, so the many shortest silences are skipped early.
-    can_earn_code = silent_until >= F.greatest(F.date_add("last_day", 2), F.lit(span.first))
-    onsets = with_onset_days(past_profiles(calendars, key).where(can_earn_code))
-
-    def period(code: int) -> Column:
-        onset = F.col(f"code{code}_on")
-        until = silent_until
-        if code != LOST_CODE:
-            until = F.least(until, F.date_sub(f"code{code - 1}_on", 1))
-        return F.struct(
-            F.when(onset < span.first, span.first).otherwise(onset).alias("valid_from"),
-            until.alias("valid_to"),
-            F.lit(code).alias("risk_code"),
-        )
-
+    first = F.greatest("last_day", F.lit(span.first))
+    last = F.least(F.date_sub("next_day", 1), F.lit(span.end))
     return (
-        onsets.select(key, F.inline(F.array(*map(period, CODE_FLOORS))))
-        .where(F.col("valid_from") <= F.col("valid_to"))
+        at_risk(score_silences(past_profiles(calendars, key), first, last))
+        .groupBy(key, "last_day", "risk_code")
+        .agg(F.min("as_of").alias("valid_from"), F.max("valid_to").alias("valid_to"))
+        .select(key, "valid_from", "valid_to", "risk_code")
         .withColumn("is_current", F.col("valid_to") == span.end)
     )
 

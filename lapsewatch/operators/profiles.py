@@ -10,14 +10,17 @@ A profile row holds ``last_day`` and its histogram in one of three forms:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.arrays import array_sum, evaluated_once
+from lapsewatch.functions.arrays import evaluated_once
 from lapsewatch.functions.buckets import (
     FIRST_WIDE_BUCKET,
     bucket_counts,
     dense_histogram,
+    histogram,
     nested_buckets,
     shares_of,
     sum_histograms,
+    sum_over_buckets,
+    total_of,
 )
 from lapsewatch.functions.days import gaps_of
 from lapsewatch.functions.items import encode_items, item_counts, item_shares
@@ -33,18 +36,24 @@ def gap_profiles(calendars: DataFrame, compat: bool = False) -> DataFrame:
     floats, as in the older build job.
     """
     days = F.col("days")
-    counts = bucket_counts(gaps_of(days))
+    counted = calendars.withColumns(
+        {"last_day": F.array_max(days), "counts": bucket_counts(gaps_of(days))}
+    )
     if compat:
-        counts = F.transform(
-            counts, lambda n, bucket: F.when((bucket == FIRST_WIDE_BUCKET) & (n > 1), 1).otherwise(n)
-        )
-    counted = calendars.withColumns({"last_day": F.array_max(days), "counts": counts})
-    return counted.withColumn("shares", shares_of(F.col("counts"), compat))
+        capped = {FIRST_WIDE_BUCKET: f"least(counts[{FIRST_WIDE_BUCKET}], 1)"}
+        counted = counted.withColumn("counts", histogram(lambda b: capped.get(b, f"counts[{b}]")))
+    return with_shares(counted, compat)
+
+
+def with_shares(rows: DataFrame, compat: bool = False) -> DataFrame:
+    """Compute ``shares`` from ``counts``."""
+    totalled = rows.withColumn("all_gaps", total_of("counts"))
+    return totalled.withColumn("shares", shares_of("counts", "all_gaps", compat)).drop("all_gaps")
 
 
 def to_nested(profiles: DataFrame) -> DataFrame:
-    buckets = nested_buckets(F.col("counts"), F.col("shares"))
-    return profiles.withColumn("buckets", buckets).drop("counts", "shares")
+    nested = profiles.withColumn("buckets", nested_buckets("counts", "shares"))
+    return nested.drop("counts", "shares")
 
 
 def from_nested(profiles: DataFrame) -> DataFrame:
@@ -54,14 +63,12 @@ def from_nested(profiles: DataFrame) -> DataFrame:
 
 
 def to_text(profiles: DataFrame) -> DataFrame:
-    items = encode_items(F.col("counts"), F.col("shares"))
-    return profiles.withColumn("items", items).drop("counts", "shares")
+    return profiles.withColumn("items", encode_items("counts", "shares")).drop("counts", "shares")
 
 
 def from_text(profiles: DataFrame) -> DataFrame:
-    items = F.col("items")
-    decoded = profiles.withColumns({"counts": item_counts(items), "shares": item_shares(items)})
-    return decoded.drop("items")
+    decoded = {"counts": item_counts("items"), "shares": item_shares("items")}
+    return profiles.withColumns(decoded).drop("items")
 
 
 def bucket_rows(nested: DataFrame) -> DataFrame:
@@ -78,43 +85,44 @@ def merge_text_profiles(
     recomputed; no gap is added between them. With ``compat``, a user who is in the history keeps
     only the buckets found there, and shares come from 32-bit floats, as in the older update job.
     """
-    sides = _merge_side(new, is_history=False)
+    lines = _merge_side(new, is_history=False)
     if history is not None:
-        sides = sides.unionByName(_merge_side(history, is_history=True))
-    totals = sides.groupBy("user_id").agg(
-        F.sum("n_lines").alias("n_lines"),
-        F.max("last_day").alias("last_day"),
-        F.min("items").alias("items"),
-        sum_histograms("counts").alias("counts"),
-        F.bool_or(F.col("history_counts").isNotNull()).alias("in_history"),
-        sum_histograms("history_counts").alias("history_counts"),
+        lines = lines.unionByName(_merge_side(history, is_history=True))
+    bucket_bits = sum_over_buckets(lambda b: f"if(counts[{b}] > 0, {1 << b}, 0)")
+    totals = (
+        lines.withColumn("counts", item_counts("items"))
+        .groupBy("user_id")
+        .agg(
+            F.sum("n_lines").alias("n_lines"),
+            F.max("last_day").alias("last_day"),
+            F.min("items").alias("only_items"),
+            sum_histograms("counts").alias("counts"),
+            F.bit_or(F.when(F.col("is_history"), bucket_bits)).alias("history_buckets"),
+        )
     )
     if compat:
-        known = F.zip_with("counts", "history_counts", lambda n, old: F.when(old > 0, n).otherwise(0))
-        counts = F.when(F.col("in_history"), known).otherwise(F.col("counts"))
-        totals = totals.withColumn("counts", counts)
-    recomputed = encode_items(F.col("counts"), F.col("shares"))
-    items = F.when(F.col("n_lines") == 1, F.col("items")).otherwise(recomputed)
-    shared = totals.withColumn("shares", shares_of(F.col("counts"), compat))
-    return shared.select("user_id", items.alias("items"), "last_day", "n_lines")
+        known = histogram(lambda b: f"if(bit_get(history_buckets, {b}) = 0, 0, counts[{b}])")
+        totals = totals.withColumn("counts", known)
+    items = F.when(F.col("n_lines") == 1, F.col("only_items")).otherwise(F.col("items"))
+    merged = to_text(with_shares(totals, compat))
+    return merged.select("user_id", items.alias("items"), "last_day", "n_lines")
 
 
 def stale_profiles(profiles: DataFrame) -> DataFrame:
-    """The profiles whose ``shares`` are not those of their ``counts``, with the size of the error."""
-    due = shares_of(F.col("counts"))
-    errors = F.zip_with("shares", due, lambda stored, wanted: F.abs(stored - wanted))
+    """The profiles whose ``shares`` are not those of their ``counts``, and how far off they are."""
+    errors = histogram(lambda b: f"abs(stored[{b}] - shares[{b}])")
+    findings = {
+        "n_gaps": total_of("counts"),
+        "n_stale": F.size("errors"),
+        "stored_sum_milli": total_of("stored"),
+        "max_error_milli": F.array_max("errors"),
+    }
     return (
-        profiles.withColumn("errors", evaluated_once(F.array_remove(errors, 0)))
+        with_shares(profiles.withColumnRenamed("shares", "stored"))
+        .withColumn("errors", evaluated_once(F.array_remove(errors, 0)))
         .where(F.size("errors") > 0)
-        .withColumns(
-            {
-                "n_gaps": array_sum(F.col("counts")),
-                "n_stale": F.size("errors"),
-                "stored_sum_milli": array_sum(F.col("shares")).cast("int"),
-                "max_error_milli": F.array_max("errors"),
-            }
-        )
-        .drop("counts", "shares", "errors")
+        .withColumns(findings)
+        .drop("counts", "shares", "stored", "errors")
     )
 
 
@@ -125,34 +133,27 @@ def rhythm_drift(history: DataFrame, new: DataFrame) -> DataFrame:
     """
 
     def pooled(profiles: DataFrame, side: str) -> DataFrame:
-        counts = F.col("counts")
-        weight = array_sum(F.transform(counts, lambda count, bucket: count * bucket))
+        # A decimal, so that comparing the means by cross-multiplying cannot overflow.
+        weight = sum_over_buckets(lambda b: f"{b} * {side}[{b}]").cast("decimal(19,0)")
         return (
-            from_text(profiles.where(F.col("items") != ""))
+            profiles.where(F.col("items") != "")
+            .withColumn("counts", item_counts("items"))
             .groupBy("user_id")
-            .agg(sum_histograms("counts").alias("counts"))
-            .select(
-                "user_id",
-                counts.alias(f"{side}_counts"),
-                array_sum(counts).alias(f"{side}_gaps"),
-                # A decimal, so that comparing means by cross-multiplying cannot overflow.
-                weight.cast("decimal(19,0)").alias(f"{side}_weight"),
-            )
+            .agg(sum_histograms("counts").alias(side))
+            .withColumns({f"{side}_gaps": total_of(side), f"{side}_weight": weight})
         )
 
-    hist_gaps, new_gaps = F.col("hist_gaps"), F.col("new_gaps")
-    shifts = F.zip_with(
-        "hist_counts", "new_counts", lambda old, now: F.abs(old / hist_gaps - now / new_gaps)
+    drift = sum_over_buckets(lambda b: f"abs(hist[{b}] / hist_gaps - new[{b}] / new_gaps)") / 2
+    slower = F.col("new_weight") * F.col("hist_gaps") > F.col("hist_weight") * F.col("new_gaps")
+    return (
+        pooled(history, "hist")
+        .join(pooled(new, "new"), "user_id")
+        .select("user_id", "hist_gaps", "new_gaps", drift.alias("drift"), slower.alias("slower"))
     )
-    drift = F.aggregate(shifts, F.lit(0.0), lambda total, shift: total + shift) / 2
-    slower = F.col("new_weight") * hist_gaps > F.col("hist_weight") * new_gaps
-    both = pooled(history, "hist").join(pooled(new, "new"), "user_id")
-    return both.select("user_id", hist_gaps, new_gaps, drift.alias("drift"), slower.alias("slower"))
 
 
 def _merge_side(profiles: DataFrame, is_history: bool) -> DataFrame:
-    """Decode one input of a merge. An earlier merge result brings its own ``n_lines``."""
-    n_lines = F.col("n_lines") if "n_lines" in profiles.columns else F.lit(1)
-    counts = item_counts(F.col("items")).alias("counts")
-    side = profiles.select("user_id", "items", "last_day", n_lines.alias("n_lines"), counts)
-    return side.withColumn("history_counts", F.when(F.lit(is_history), F.col("counts")))
+    """One input of a merge. The result of an earlier merge brings its own ``n_lines``."""
+    n_lines = F.col("n_lines") if "n_lines" in profiles.columns else F.lit(1).alias("n_lines")
+    side = profiles.select("user_id", "items", "last_day", n_lines)
+    return side.withColumn("is_history", F.lit(is_history))

@@ -88,7 +88,6 @@ def gap_statistics(calendars: DataFrame) -> DataFrame:
 def gap_distribution_by_type(calendars: DataFrame, users: DataFrame) -> DataFrame:
     """The pooled histogram of each user type. A poster counts under every type it ever had."""
     types = users.select(F.col("user_id").alias("shipper_id"), "user_type").dropna().distinct()
-    all_of_type = F.sum("n_gaps").over(Window.partitionBy("user_type"))
     return (
         calendars.select("shipper_id", bucket_counts(gaps_of(F.col("days"))).alias("counts"))
         .join(types, "shipper_id")
@@ -96,7 +95,9 @@ def gap_distribution_by_type(calendars: DataFrame, users: DataFrame) -> DataFram
         .where(F.col("cnt") > 0)
         .groupBy("user_type", "bucket_ord")
         .agg(F.sum("cnt").alias("n_gaps"), F.count("*").alias("n_users"))
-        .withColumn("pct_milli", share_milli(F.col("n_gaps"), all_of_type))
+        .withColumn("all_gaps", F.sum("n_gaps").over(Window.partitionBy("user_type")))
+        .withColumn("pct_milli", share_milli("n_gaps", "all_gaps"))
+        .drop("all_gaps")
     )
 
 

@@ -1,20 +1,21 @@
 """Scoring profiles against idle time. Apart from the pooled prior, none of this shuffles."""
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.arrays import array_sum, evaluated_once
-from lapsewatch.functions.buckets import bucket_ord, sum_from, sum_histograms
+from lapsewatch.functions.arrays import evaluated_once, int_array
+from lapsewatch.functions.buckets import NUMERIC_ORDER, sum_from, sum_histograms, total_of
 from lapsewatch.functions.days import empty_days_between, gaps_of
 from lapsewatch.functions.risk import (
     CODE_FLOORS,
+    TURNING_POINTS,
     loss_milli,
-    onset_day,
     risk_code,
     tail_milli,
-    tails_of,
+    tail_start,
 )
 from lapsewatch.operators.profiles import from_text, gap_profiles, merge_text_profiles
 
@@ -29,10 +30,11 @@ def score_profiles(profiles: DataFrame, as_of: date | Column, compat: bool = Fal
     idle = F.col("idle_days")
     return (
         profiles.withColumn("idle_days", idle_days(F.col("last_day"), as_of))
-        .withColumn("tail_milli", evaluated_once(tail_milli(F.col("shares"), idle, compat)))
+        .withColumn("tail_start", tail_start(idle, compat))
+        .withColumn("tail_milli", evaluated_once(tail_milli("shares", "tail_start", compat)))
         .withColumn("loss_milli", loss_milli(F.col("tail_milli"), idle))
         .withColumn("risk_code", risk_code(F.col("loss_milli"), compat))
-        .drop("counts", "shares")
+        .drop("counts", "shares", "tail_start")
     )
 
 
@@ -54,22 +56,35 @@ def at_risk(scores: DataFrame) -> DataFrame:
     return scores.where(F.col("risk_code").isNotNull())
 
 
-def with_onset_days(profiles: DataFrame) -> DataFrame:
-    """Add ``code2_on``, ``code1_on`` and ``code0_on``: when staying silent reaches each code."""
-    onsets = {
-        f"code{code}_on": onset_day(F.col("tails"), F.col("last_day"), code)
-        for code in sorted(CODE_FLOORS, reverse=True)
+def score_silences(profiles: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Score unchanged profiles from ``first`` to ``last``, or without end where that is null.
+
+    The loss moves only at a few idle times, so one row stands for all days from ``as_of`` to
+    ``valid_to``. It never falls from one row to the next.
+    """
+    bounds = pairwise(["NULL", *TURNING_POINTS, "NULL"])
+    stretches = ", ".join(f"(int({low}) AS idle_from, int({high}) AS idle_below)" for low, high in bounds)
+    covered = {
+        "as_of": F.greatest(first, F.date_add("last_day", F.col("idle_from") + 1)),
+        "valid_to": F.least(last, F.date_add("last_day", F.col("idle_below"))),
     }
-    with_tails = profiles.withColumn("tails", tails_of(F.col("shares")))
-    return with_tails.withColumns(onsets).drop("tails")
+    stretched = (
+        profiles.selectExpr("*", f"inline(array({stretches}))")
+        .withColumns(covered)
+        .where(F.col("as_of") <= F.coalesce("valid_to", "as_of"))
+        .drop("idle_from", "idle_below")
+    )
+    return score_profiles(stretched, F.col("as_of"))
 
 
-def upcoming_onsets(calendars: DataFrame, as_of: date) -> DataFrame:
-    """The onset days of every scored subject, with ``as_of`` for codes that are already reached."""
-    onsets = with_onset_days(gap_profiles(with_gaps(calendars)))
-    names = (f"code{code}_on" for code in CODE_FLOORS)
-    from_now = {name: F.when(F.col(name) < as_of, as_of).otherwise(F.col(name)) for name in names}
-    return onsets.withColumns(from_now).drop("days", "counts", "shares")
+def upcoming_onsets(calendars: DataFrame, as_of: date, key: str = "shipper_id") -> DataFrame:
+    """The first day from ``as_of`` on which staying silent earns each code, or a worse one."""
+    onsets = (
+        F.min(F.when(F.col("risk_code") <= code, F.col("as_of"))).alias(f"code{code}_on")
+        for code in sorted(CODE_FLOORS, reverse=True)
+    )
+    future = score_silences(gap_profiles(with_gaps(calendars)), F.lit(as_of), F.lit(None))
+    return future.groupBy(key, "last_day").agg(*onsets)
 
 
 def score_exact_gaps(calendars: DataFrame, as_of: date) -> DataFrame:
@@ -90,24 +105,21 @@ def score_exact_gaps(calendars: DataFrame, as_of: date) -> DataFrame:
 def score_with_prior(calendars: DataFrame, as_of: date, prior_gaps: float = 5) -> DataFrame:
     """``loss`` after adding ``prior_gaps`` gaps, spread like everyone's, to each subject's own."""
     profiles = gap_profiles(calendars)
-    counts = F.col("counts")
-    pooled_tails = F.transform(
-        counts, lambda _, bucket: F.try_divide(sum_from(counts, bucket), array_sum(counts))
+    n_gaps, n_tail = total_of("counts"), sum_from("counts", "tail_start")
+    prior = (
+        profiles.agg(sum_histograms("counts").alias("counts"))
+        .withColumn("tail_start", F.explode(int_array(NUMERIC_ORDER)))
+        .select("tail_start", F.try_divide(n_tail, n_gaps).alias("prior_tail"))
     )
-    pooled = profiles.agg(sum_histograms("counts").alias("counts"))
-    prior = pooled.select(F.posexplode(pooled_tails).alias("idle_bucket", "prior_tail"))
-
-    idle_bucket = F.greatest(bucket_ord(F.col("idle_days")), F.lit(0))
-    own = {"idle_bucket": idle_bucket, "n_gaps": array_sum(counts)}
-    own["n_tail"] = sum_from(counts, idle_bucket)
     tail = (F.col("n_tail") + prior_gaps * F.col("prior_tail")) / (F.col("n_gaps") + prior_gaps)
     return (
         profiles.withColumn("idle_days", idle_days(F.col("last_day"), as_of))
-        .withColumns(own)
+        .withColumn("tail_start", tail_start(F.col("idle_days")))
+        .withColumns({"n_gaps": n_gaps, "n_tail": n_tail})
         # One row per bucket.
-        .join(F.broadcast(prior), "idle_bucket")
+        .join(F.broadcast(prior), "tail_start")
         .withColumn("loss", 1 - tail)
-        .drop("idle_bucket", "days", "last_day", "counts", "shares")
+        .drop("tail_start", "days", "last_day", "counts", "shares")
     )
 
 

@@ -1,15 +1,16 @@
 """Live, exact counts of rows, messages and shippers per posting day."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.sources.location import Location
 from lapsewatch.sources.sinks import append_batch, read_batches
 from lapsewatch.sources.tables import MESSAGE_SCHEMA
-from lapsewatch.streaming.job import GRACE_DAYS, StreamJob, is_timely, noon_of
+from lapsewatch.streaming.job import GRACE_DAYS, StreamJob, is_timely
 
 MEASURES = ("n_rows", "n_msgs", "n_shippers")
+SECONDS_PER_DAY = 86_400
 
 
 class DailyActivity(StreamJob):
@@ -30,19 +31,24 @@ class DailyActivity(StreamJob):
     def transform(self, source: DataFrame) -> DataFrame:
         untimely = source.where(~is_timely()).select(F.struct("*").alias("untimely"))
         increments = _increments(source.where(is_timely()))
-        return increments.unionByName(untimely, allowMissingColumns=True)
+        return increments.unionByName(untimely.withColumn("n", F.lit(1)), allowMissingColumns=True)
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy("post_day", "measure", "untimely").agg(F.sum("n").alias("n"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         is_untimely = F.col("untimely").isNotNull()
-        append_batch(batch.where(is_untimely).select("untimely.*"), self.root / "untimely", batch_id)
+        set_aside = batch.where(is_untimely).select("untimely.*", F.col("n").alias("n_rows"))
+        append_batch(set_aside, self.root / "untimely", batch_id)
         if batch_id <= self._counts.progress.get("batch", -1):
             return
+        added = (F.when(F.col("measure") == index, F.col("n")) for index in range(len(MEASURES)))
         # The table has one row per day.
         latest_day = F.max("post_day").over(Window.partitionBy())
         totals = (
             self.read()
             .select("post_day", *MEASURES)
-            .union(batch.where(~is_untimely).select("post_day", *MEASURES))
+            .union(batch.where(~is_untimely).select("post_day", *added))
             .groupBy("post_day")
             .agg(*(F.sum(measure).alias(measure) for measure in MEASURES))
             .withColumn("is_closed", F.datediff(latest_day, "post_day") > GRACE_DAYS)
@@ -53,11 +59,12 @@ class DailyActivity(StreamJob):
         return self._counts.read()
 
     def read_untimely(self) -> DataFrame:
-        return read_batches(self.root / "untimely", MESSAGE_SCHEMA)
+        """The messages that were not counted. ``n_rows`` tells how often each came in its batch."""
+        return read_batches(self.root / "untimely", f"{MESSAGE_SCHEMA}, n_rows bigint")
 
 
 def _increments(messages: DataFrame) -> DataFrame:
-    """What each batch adds to the measures: its rows, and the ids that are new to their day.
+    """What each batch adds to each ``measure``: its rows, and the ids that are new to their day.
 
     This aggregates instead of dropping duplicates, because only an aggregation combines a bulk
     poster's rows before the shuffle. An id is new if its first and latest batch are the same. Rows
@@ -65,17 +72,14 @@ def _increments(messages: DataFrame) -> DataFrame:
     """
     batch = F.unix_micros(F.current_timestamp())
     ids = F.array(batch, F.col("msg_id"), F.col("shipper_id"))
-    sightings = (
-        messages.select("post_day", batch.alias("batch"), F.posexplode(ids).alias("measure", "id"))
-        .withColumn("posted", noon_of(F.col("post_day")))
+    noon = F.timestamp_seconds((F.unix_date("post_day") + 0.5) * SECONDS_PER_DAY)
+    amount = F.when(F.col("measure") == MEASURES.index("n_rows"), F.count("*")).otherwise(1)
+    return (
+        messages.select("post_day", noon.alias("posted"), batch.alias("batch"), ids.alias("ids"))
         .withWatermark("posted", f"{GRACE_DAYS + 1} days")
+        .select("*", F.posexplode("ids").alias("measure", "id"))
         .groupBy("posted", "post_day", "measure", "id")
-        .agg(F.count("*").alias("n"), (F.min("batch") == F.max("batch")).alias("is_new"))
+        .agg(amount.alias("n"), (F.min("batch") == F.max("batch")).alias("is_new"))
         .where("is_new")
+        .select("post_day", "measure", "n")
     )
-
-    def increment(measure: str) -> Column:
-        amount = F.col("n") if measure == "n_rows" else F.lit(1)
-        return F.when(F.col("measure") == MEASURES.index(measure), amount).alias(measure)
-
-    return sightings.select("post_day", *map(increment, MEASURES))

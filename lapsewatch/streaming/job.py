@@ -12,7 +12,6 @@ from lapsewatch.sources.tables import MESSAGE_SCHEMA
 
 # A message counts as timely if it is delivered at most this many days after it was posted.
 GRACE_DAYS = 7
-SECONDS_PER_DAY = 86_400
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
@@ -32,11 +31,6 @@ def is_timely() -> Column:
     return F.coalesce(F.col("shipper_id").isNotNull() & in_grace, F.lit(False))
 
 
-def noon_of(day: Column) -> Column:
-    """A date as an event time, the same in every session time zone."""
-    return F.timestamp_seconds((F.unix_date(day) + 0.5) * SECONDS_PER_DAY)
-
-
 class StreamJob(ABC):
     """A stream whose tables and checkpoint lie under one ``root``.
 
@@ -53,9 +47,13 @@ class StreamJob(ABC):
         """The streaming part of the job, including any state that Spark keeps for it."""
         return source
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """Aggregate one batch of :meth:`transform`, before it is cached for repeated use."""
+        return batch
+
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one non-empty batch of :meth:`transform` to the job's tables."""
+        """Apply one condensed, non-empty batch to the job's tables."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -73,7 +71,7 @@ class StreamJob(ABC):
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         # Counting runs every partition exactly once, which Spark needs to commit operator state.
-        batch.persist()
+        batch = self.condense(batch).persist()
         try:
             if batch.count():
                 self.write_batch(batch, batch_id)

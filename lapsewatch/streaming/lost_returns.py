@@ -30,9 +30,9 @@ class LostUserReturns(StreamJob):
         postings = source.where(F.col("post_day") <= self._last_day)
         return postings.select(F.col("shipper_id").alias("user_id"), "post_day", "dt")
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        returns = (
-            # Reduced to days first, so that a bulk poster does not overload the join.
+    def condense(self, batch: DataFrame) -> DataFrame:
+        # Reduced to days first, so that a bulk poster does not overload the join.
+        return (
             batch.groupBy("user_id", "post_day")
             .agg(F.min("dt").alias("dt"))
             .join(self._register, "user_id")
@@ -40,7 +40,9 @@ class LostUserReturns(StreamJob):
             .groupBy("user_id", "lost_on")
             .agg(collect_calendar(F.col("post_day")).alias("new_days"), F.min("dt").alias("dt"))
         )
-        merged = returns.join(self._returns.read().drop("lost_on"), "user_id", "left").select(
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        merged = batch.join(self._returns.read().drop("lost_on"), "user_id", "left").select(
             "user_id",
             "lost_on",
             merge_calendars(F.col("new_days"), F.col("days")).alias("days"),

@@ -1,147 +1,63 @@
-"""An append-only feed of risk-code changes, from a small fixed-size state per shipper."""
+"""An append-only feed of risk-code changes."""
 
-from bisect import bisect_right
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
-from itertools import groupby, pairwise
-from operator import itemgetter
+from datetime import date
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from lapsewatch.functions.buckets import BUCKET_FLOORS, MILLI, N_BUCKETS
-from lapsewatch.functions.risk import CODE_FLOORS, LOST_AFTER_DAYS, NO_CODE
-from lapsewatch.session import ship_code_with_tasks
+from lapsewatch.dates import to_date
+from lapsewatch.functions.risk import LOST_AFTER_DAYS
+from lapsewatch.operators import live_codes
+from lapsewatch.operators.scoring import idle_days
+from lapsewatch.sources.keyed_table import KeyedTable
+from lapsewatch.sources.location import Location
 from lapsewatch.sources.sinks import append_batch, read_batches
-from lapsewatch.streaming.job import GRACE_DAYS, SECONDS_PER_DAY, StreamJob, is_timely, noon_of
+from lapsewatch.streaming.job import GRACE_DAYS, StreamJob, is_timely
 
 FEED_SCHEMA = "shipper_id bigint, changed_on date, old_code int, new_code int, loss_milli int"
-CHANGE_SCHEMA = "shipper_id bigint, day int, old_code int, new_code int, loss_milli int"
-CHANGE_COLUMNS = [column.split()[0] for column in CHANGE_SCHEMA.split(", ")]
-STATE_SCHEMA = "settled array<int>, recent array<int>, code int, today int"
-MS_PER_DAY = 1000 * SECONDS_PER_DAY
-# The idle times at which a silent shipper's loss can move.
-TURNING_POINTS = (*BUCKET_FLOORS[1:], LOST_AFTER_DAYS)
 
 
 class RiskAlerts(StreamJob):
     """Reports every change of a shipper's risk code, dated the delivery day on which it happened.
 
-    A shipper's code on a day is its score from the timely messages delivered by then; the others are
-    dropped. Postings change it as they arrive, and silence changes it through event-time timeouts.
-    Messages must arrive in the order of their delivery days.
+    A shipper's code on a day is its score from the timely messages delivered by then. Postings change
+    it as they arrive, and silence changes it as the clock, the latest delivery day, moves on. Later
+    messages are dropped, which keeps the state at 14 counts and 9 dates per shipper.
     """
 
+    def __init__(self, root: Location) -> None:
+        super().__init__(root)
+        self._state = KeyedTable(root / "state", live_codes.STATE_SCHEMA, ["shipper_id"])
+
     def transform(self, source: DataFrame) -> DataFrame:
-        ship_code_with_tasks()
-        postings = source.where(is_timely()).select(
-            "shipper_id", F.unix_date("dt").alias("dt"), F.unix_date("post_day").alias("post_day")
-        )
-        changes = (
-            postings.mapInPandas(_without_repeats, postings.schema)
-            .withColumn("delivered", noon_of(F.date_from_unix_date("dt")))
-            # The watermark then stands in the morning of the latest day: past the timeouts set for
-            # its midnight, and before its remaining messages.
-            .withWatermark("delivered", "6 hours")
-            .groupBy("shipper_id")
-            .applyInPandasWithState(
-                _track_shipper, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-            )
+        return source.where(is_timely()).select("shipper_id", "post_day", "dt")
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        # A file that turns up behind the clock is delivered now, and may thereby be too late.
+        return (
+            batch.withColumn("dt", F.greatest("dt", F.lit(self._clock())))
+            .where(is_timely())
+            .groupBy("shipper_id", F.col("post_day").alias("day"))
+            .agg(F.min("dt").alias("known_on"), F.max("dt").alias("dt"))
         )
-        codes = (F.nullif(name, F.lit(NO_CODE)).alias(name) for name in ("old_code", "new_code"))
-        changed_on = F.date_from_unix_date("day").alias("changed_on")
-        return changes.select("shipper_id", changed_on, *codes, "loss_milli")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, self.root / "feed", batch_id)
+        if batch_id <= self._state.progress.get("batch", -1):
+            return
+        since, until = self._clock(), batch.agg(F.max("dt")).first()[0]
+        arrivals = batch.drop("dt")
+        affected = posted = self._state.matching(arrivals)
+        if until > since:
+            can_worsen = idle_days(F.array_max("recent"), since) < LOST_AFTER_DAYS
+            silent = self._state.read().where(can_worsen).join(arrivals, "shipper_id", "left_anti")
+            affected = posted.union(silent)
+        changes = live_codes.code_changes(affected, arrivals, since, until, GRACE_DAYS)
+        append_batch(changes, self.root / "feed", batch_id)
+        state = live_codes.updated_state(posted, arrivals, GRACE_DAYS)
+        self._state.upsert(state, batch=batch_id, clock=str(until))
 
     def read(self) -> DataFrame:
         return read_batches(self.root / "feed", FEED_SCHEMA)
 
-
-@dataclass
-class _Shipper:
-    """One shipper's state. Days are counted from 1970.
-
-    Gaps that no timely message can split any more are ``settled`` into bucket counts. Only the
-    ``recent`` days, those within the grace period and one before it, are kept as such.
-    """
-
-    settled: list[int] = field(default_factory=lambda: [0] * N_BUCKETS)
-    recent: list[int] = field(default_factory=list)
-    code: int = NO_CODE
-    today: int = 0
-
-    def receive(self, delivery_day: int, days: Iterable[int]) -> Iterator[tuple]:
-        yield from self.wait_until(delivery_day - 1)
-        self.recent = sorted({*self.recent, *days})
-        while len(self.recent) > 1 and self.recent[1] <= delivery_day - GRACE_DAYS:
-            earlier = self.recent.pop(0)
-            self.settled[_bucket(self.recent[0] - earlier - 1)] += 1
-        yield from self._judge(delivery_day)
-
-    def wait_until(self, day: int) -> Iterator[tuple]:
-        while (change := self.next_change(until=day)) is not None:
-            yield from self._judge(change)
-
-    def next_change(self, until: float = float("inf")) -> int | None:
-        """The first day on which staying silent gives another code."""
-        if self.recent:
-            for idle_days in TURNING_POINTS:
-                day = self.recent[-1] + idle_days + 1
-                if day > until:
-                    break
-                if day > self.today and _code(self._loss_on(day)) != self.code:
-                    return day
-        return None
-
-    def _judge(self, day: int) -> Iterator[tuple]:
-        loss = self._loss_on(day)
-        old_code, self.code, self.today = self.code, _code(loss), day
-        if self.code != old_code:
-            yield day, old_code, self.code, loss
-
-    def _loss_on(self, day: int) -> int:
-        counts = list(self.settled)
-        for earlier, later in pairwise(self.recent):
-            counts[_bucket(later - earlier - 1)] += 1
-        if not (total := sum(counts)):
-            return 0
-        idle_days = day - self.recent[-1] - 1
-        tail = sum((2 * MILLI * n + total) // (2 * total) for n in counts[_bucket(idle_days) :])
-        return MILLI if tail == MILLI and idle_days >= LOST_AFTER_DAYS else MILLI - tail
-
-
-def _bucket(gap: int) -> int:
-    return max(bisect_right(BUCKET_FLOORS, gap) - 1, 0)
-
-
-def _code(loss: int) -> int:
-    return next((code for code, floor in CODE_FLOORS.items() if loss >= floor), NO_CODE)
-
-
-def _without_repeats(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Drop repeats within an input partition, so a bulk poster sends its task only a few rows."""
-    if distinct := [frame.drop_duplicates() for frame in frames]:
-        yield pd.concat(distinct).drop_duplicates()
-
-
-def _track_shipper(
-    key: tuple[int], frames: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    shipper = _Shipper(*state.get) if state.exists else _Shipper()
-    changes = []
-    if not state.hasTimedOut:
-        pairs = {pair for f in frames for pair in zip(f["dt"].tolist(), f["post_day"].tolist())}
-        for delivery_day, delivered in groupby(sorted(pairs), key=itemgetter(0)):
-            changes += shipper.receive(delivery_day, (day for _, day in delivered))
-    changes += shipper.wait_until(state.getCurrentWatermarkMs() // MS_PER_DAY)
-
-    state.update((shipper.settled, shipper.recent, shipper.code, shipper.today))
-    if (change := shipper.next_change()) is not None:
-        state.setTimeoutTimestamp(change * MS_PER_DAY)
-    if changes:
-        yield pd.DataFrame(np.array([(*key, *change) for change in changes]), columns=CHANGE_COLUMNS)
+    def _clock(self) -> date:
+        return to_date(self._state.progress.get("clock", date.min))
