@@ -60,4 +60,4 @@ class RiskAlerts(StreamJob):
         return read_batches(self.root / "feed", FEED_SCHEMA)
 
     def _clock(self) -> date:
-        return to_date(self._state.progress.get("clock", date.min))
+        return to_date(self._state.progress.get("clock", date(1970, 1, 1)))
