@@ -22,6 +22,20 @@ def day_text(day: date) -> str:
     return day.isoformat().replace("-", "")
 
 
+def weekly_dates(last: date, weeks: int) -> list[date]:
+    """That many dates a week apart, ascending and ending on ``last``."""
+    return [last - timedelta(weeks=back) for back in reversed(range(weeks))]
+
+
+def month_ends_before(day: date, months: int) -> list[date]:
+    """The last days of that many months before the month of ``day``, ascending."""
+    ends = []
+    for _ in range(months):
+        day = day.replace(day=1) - timedelta(1)
+        ends.append(day)
+    return ends[::-1]
+
+
 @dataclass(frozen=True, order=True)
 class DayWindow:
     """The days after ``start`` up to and including ``end``.

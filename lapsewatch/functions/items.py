@@ -4,12 +4,13 @@ An item is ``(bucket label,count,share)``. Only occurring buckets are written.
 """
 
 import re
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.arrays import bind
-from lapsewatch.functions.buckets import BUCKET_LABELS, LABEL_ORDER, N_BUCKETS, histogram
+from lapsewatch.functions.buckets import BUCKET_LABELS, N_BUCKETS, histogram
 
 ITEM_SEPARATOR = "\t"
 ITEM_CHARACTERS = frozenset("()[],.0123456789" + ITEM_SEPARATOR)
@@ -37,16 +38,15 @@ def item_shares(items: str) -> Column:
     return _decode(items, "int(replace(substr(substring_index({rest}, ')', 1), -5), '.'))")
 
 
-def encode_items(counts: str, shares: str) -> Column:
-    """The items of a histogram, in the character order of their labels."""
+def encode_items(buckets: Column) -> Column:
+    """The items of nested buckets, in the character order of their labels."""
 
-    def item(bucket: int) -> Column:
-        count = f"{counts}[{bucket}]"
-        share = f"overlay(lpad(string({shares}[{bucket}]), 4, '0'), '.', 2, 0)"
-        text = f"concat('{_OPENINGS[bucket]}', string({count}), ',', {share}, ')')"
-        return F.expr(f"if({count} > 0, {text}, NULL)")
+    def item(bucket: Column) -> Column:
+        share = bucket["pct_milli"] * Decimal("0.001")
+        fields = F.concat_ws(",", bucket["bucket"], bucket["cnt"], share)
+        return F.concat(F.lit("("), fields, F.lit(")"))
 
-    return F.concat_ws(ITEM_SEPARATOR, *map(item, LABEL_ORDER))
+    return F.array_join(F.sort_array(F.transform(buckets, item)), ITEM_SEPARATOR)
 
 
 def _decode(items: str, number: str) -> Column:

@@ -17,8 +17,8 @@ VERSION_ORDER = ("updated_at", "user_type", "province", "city_code")
 
 
 def users_of_type(users: DataFrame, user_type: str = SHIPPER_TYPE) -> DataFrame:
-    """The ``user_id`` of every row with exactly this type. Ids may repeat."""
-    return users.where(F.col("user_type") == user_type).select("user_id")
+    """Each ``user_id`` that has a row with exactly this type, once however often it is listed."""
+    return users.where(F.col("user_type") == user_type).select("user_id").distinct()
 
 
 def only_shippers(rows: DataFrame, users: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def only_shippers(rows: DataFrame, users: DataFrame) -> DataFrame:
 
 def without_lost(rows: DataFrame, lost_users: DataFrame) -> DataFrame:
     """The rows whose ``shipper_id`` has no entry among the lost users."""
-    return rows.join(lost_users.select("user_id").toDF("shipper_id"), "shipper_id", "left_anti")
+    lost = lost_users.select(F.col("user_id").alias("shipper_id")).distinct()
+    return rows.join(lost, "shipper_id", "left_anti")
 
 
 def current_versions(versions: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -55,7 +56,8 @@ def with_region(rows: DataFrame, versions: DataFrame) -> DataFrame:
     regions = current_versions(versions).select(
         F.col("user_id").alias("shipper_id"), "province", "city_code"
     )
-    return rows.join(regions, "shipper_id", "left").fillna(UNKNOWN_REGION, ["province", "city_code"])
+    located = rows.join(regions, "shipper_id", "left")
+    return located.fillna(UNKNOWN_REGION, ["province", "city_code"])
 
 
 def lost_register(entries: DataFrame) -> DataFrame:

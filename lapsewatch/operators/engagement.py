@@ -4,6 +4,7 @@ A calendar holds each subject's days once, so exact distinct counts are plain su
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,7 +54,7 @@ def monthly_lifecycle(calendars: DataFrame, span: DayWindow) -> DataFrame:
     movements = active_day_rows(calendars.select(months_of(F.col("days")).alias("days"))).select(
         F.stack(F.lit(2), month, arrival, following, departure).alias("month_start", "movement")
     )
-    every_month = span.frame(calendars.sparkSession, "day").select(F.trunc("day", "month"), F.lit(""))
+    every_day = span.frame(calendars.sparkSession, "day")
 
     def count(movement: str) -> Column:
         return F.count_if(F.col("movement") == movement)
@@ -61,7 +62,7 @@ def monthly_lifecycle(calendars: DataFrame, span: DayWindow) -> DataFrame:
     new, retained, returned, dropped = map(count, ("new", "retained", "returned", "dropped"))
     return (
         movements.where(F.col("month_start").between(span.first.replace(day=1), span.end))
-        .union(every_month)
+        .union(every_day.select(F.trunc("day", "month"), F.lit(None)))
         .groupBy("month_start")
         .agg(
             (new + retained + returned).alias("n_active"),
@@ -113,3 +114,25 @@ def rolling_active(calendars: DataFrame, span: DayWindow, lengths: Sequence[int]
         .groupBy("as_of")
         .agg(*(level(measure).alias(measure) for measure in windows), dormant.alias("n_dormant"))
     )
+
+
+def lulls(calendars: DataFrame, span: DayWindow, weeks: int = 8, below: float = 0.75) -> DataFrame:
+    """Each day's active subjects against the median of the same weekday in the ``weeks`` before.
+
+    A day ``is_lull`` if the ratio is under ``below``, as on holidays or when a delivery is missing.
+    """
+    reach = DayWindow(span.start - timedelta(weeks=weeks), span.end)
+    day = F.col("day")
+    # Ordered over one row per day of the span.
+    earlier = Window.partitionBy(F.dayofweek(day)).orderBy(day).rowsBetween(-weeks, -1)
+    return (
+        calendars.select(F.explode("days").alias("day"), F.lit(True).alias("active"))
+        .where(reach.holds(day))
+        .unionByName(reach.frame(calendars.sparkSession, "day"), allowMissingColumns=True)
+        .groupBy(day)
+        .agg(F.count("active").alias("n_active"))
+        .withColumn("usual_active", F.percentile("n_active", 0.5).over(earlier))
+        .where(span.holds(day))
+        .withColumn("activity_ratio", F.try_divide("n_active", "usual_active"))
+        .withColumn("is_lull", F.col("n_active") < below * F.col("usual_active"))
+    )

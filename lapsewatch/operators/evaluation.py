@@ -11,15 +11,19 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewatch.dates import DayWindow
 from lapsewatch.functions.arrays import int_array
 from lapsewatch.functions.buckets import MILLI
 from lapsewatch.functions.days import days_up_to, first_day_after, recent_days
 from lapsewatch.functions.risk import LOST_AFTER_DAYS, NO_CODE
-from lapsewatch.operators.history import scores_on
-from lapsewatch.operators.scoring import score_calendars
+from lapsewatch.operators.accounts import lost_register
+from lapsewatch.operators.history import past_profiles, scores_on
+from lapsewatch.operators.profiles import gap_profiles
+from lapsewatch.operators.scoring import at_risk, score_calendars, score_silences, with_gaps
 
 
 def has_lapsed(next_day: Column, cutoff: Column, horizon: int = LOST_AFTER_DAYS) -> Column:
+    """Whether the first activity after the cutoff, which may be null, lies beyond the horizon."""
     return F.coalesce(next_day > F.date_add(cutoff, horizon), F.lit(True))
 
 
@@ -36,6 +40,7 @@ def cases_on(calendars: DataFrame, cutoffs: Iterable[date]) -> DataFrame:
 
 
 def outcome_counts(cases: DataFrame, *groups: str | Column) -> DataFrame:
+    """``n_cases`` and ``n_lapsed`` per group."""
     return cases.groupBy(*groups).agg(*_case_counts())
 
 
@@ -59,9 +64,7 @@ def backtest(cases: DataFrame) -> DataFrame:
 def threshold_sweep(cases: DataFrame, step: int = 10) -> DataFrame:
     """Precision and recall when flagging losses from each multiple of ``step`` thousandths on."""
     highest_reached = (F.floor(F.col("loss_milli") / step) * step).cast("int")
-    thresholds = cases.sparkSession.range(0, MILLI + 1, step, 1).select(
-        F.col("id").cast("int").alias("threshold_milli"), F.lit(None).cast("boolean").alias("lapsed")
-    )
+    thresholds = cases.sparkSession.range(0, MILLI + 1, step, 1).selectExpr("int(id)", "NULL")
     placed = cases.select(highest_reached.alias("threshold_milli"), "lapsed").union(thresholds)
 
     downwards = Window.orderBy(F.desc("threshold_milli"))
@@ -102,7 +105,7 @@ def auc(cases: DataFrame, by: str, scores: dict[str, str]) -> DataFrame:
         .repartition(by)
         .withColumn("wins", wins)
         .groupBy(by, "score_name")
-        .agg(F.sum("n_cases").alias("n_cases"), F.sum("n_lapsed").alias("n_lapsed"), area.alias("area"))
+        .agg(*(F.sum(name).alias(name) for name in ("n_cases", "n_lapsed")), area.alias("area"))
         .groupBy(by, "n_cases", "n_lapsed")
         .agg(*areas)
     )
@@ -129,9 +132,42 @@ def compare_windows(calendars: DataFrame, cutoff: date, lengths: Sequence[int])
         .agg(*(count.alias(name) for name, count in counts.items()), brier.alias("brier"))
     )
     every_length = calendars.sparkSession.range(1, numPartitions=1).select(each_length)
+    # One row per window length.
     return every_length.join(F.broadcast(measured), "window_days", "left").fillna(0, list(counts))
 
 
+def return_rates(calendars: DataFrame, onsets: DayWindow, horizons: Sequence[int]) -> DataFrame:
+    """Per risk code: the silences that reached it within ``onsets``, and how soon they ended."""
+    silences = score_silences(past_profiles(calendars), F.col("last_day"), F.col("next_day") - 1)
+    wait = F.datediff("next_day", "reached_on")
+    shares = ((F.count_if(wait <= n) / F.count("*")).alias(f"back_within_{n}") for n in horizons)
+    return (
+        at_risk(silences)
+        .groupBy("shipper_id", "next_day", "risk_code")
+        .agg(F.min("as_of").alias("reached_on"))
+        .where(onsets.holds(F.col("reached_on")))
+        .groupBy("risk_code")
+        .agg(F.count("*").alias("n_silences"), *shares)
+    )
+
+
+def lead_times(entries: DataFrame, calendars: DataFrame, span: DayWindow) -> DataFrame:
+    """For each user's latest entry as lost within ``span``: its code then, and since when.
+
+    ``flagged_since`` is the first day of the running silence with any code; null without a code.
+    """
+    register = lost_register(entries.where(span.holds(F.col("lost_on"))))
+    posters = register.join(calendars.withColumnRenamed("shipper_id", "user_id"), "user_id")
+    known_then = with_gaps(posters.withColumn("days", days_up_to(F.col("days"), F.col("lost_on"))))
+    flagged = (
+        at_risk(score_silences(gap_profiles(known_then), F.col("last_day"), F.col("lost_on")))
+        .groupBy("user_id")
+        .agg(F.min("risk_code").alias("risk_code"), F.min("as_of").alias("flagged_since"))
+    )
+    lead_days = F.datediff("lost_on", "flagged_since")
+    return register.join(flagged, "user_id", "left").withColumn("lead_days", lead_days)
+
+
 def _with_outcome(calendars: DataFrame, cutoff: date) -> DataFrame:
     day = F.lit(cutoff)
     return calendars.withColumn("lapsed", has_lapsed(first_day_after(F.col("days"), day), day))

@@ -6,7 +6,7 @@ one pass, and the cost follows the active days plus the rows asked for, not thei
 
 from bisect import bisect_left
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,10 +58,6 @@ def scores_on(calendars: DataFrame, dates: Iterable[date], key: str = "shipper_i
     return score_profiles(covered.drop("begin", "end", "offset"), F.col("as_of"))
 
 
-def weekly_dates(last: date, weeks: int) -> list[date]:
-    return [last - timedelta(weeks=back) for back in reversed(range(weeks))]
-
-
 def code_periods(calendars: DataFrame, span: DayWindow, key: str = "shipper_id") -> DataFrame:
     """The maximal runs of days within ``span`` on which a subject held one risk code.
 
@@ -91,7 +87,9 @@ def code_transitions(scores: DataFrame, key: str = "shipper_id") -> DataFrame:
     )
 
 
-def forecast_states(scores: DataFrame, as_of: date, steps: int, key: str = "shipper_id") -> DataFrame:
+def forecast_states(
+    scores: DataFrame, as_of: date, steps: int, key: str = "shipper_id"
+) -> DataFrame:
     """The ``expected`` subjects per ``risk_code`` and ``step`` if past moves keep their shares.
 
     The scores are reduced to one small matrix of moves, which is then applied step by step to the

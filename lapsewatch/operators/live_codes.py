@@ -6,106 +6,119 @@ than the grace period late, so those are the only days between which a new one c
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.buckets import bucket_counts, bucket_ord, histogram
-from lapsewatch.functions.days import collect_calendar, empty_days_between, gaps_of, merge_calendars
+from lapsewatch.functions.days import empty_days_between, gaps_of, merge_calendars
+from lapsewatch.functions.risk import LOST_AFTER_DAYS
 from lapsewatch.operators.profiles import with_shares
-from lapsewatch.operators.scoring import score_silences
+from lapsewatch.operators.scoring import idle_days, score_silences
 
 STATE_SCHEMA = "shipper_id bigint, counts array<bigint>, recent array<date>"
 
-_ARRIVAL_ORDER = "PARTITION BY shipper_id ORDER BY is_new, known_on, day"
 
+def with_arrivals(state: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """One row per shipper: its state, and the days that ``arrived`` and are new to it, in order.
 
-def code_changes(
-    state: DataFrame, arrivals: DataFrame, since: date, until: date, grace_days: int
-) -> DataFrame:
-    """Every change of code after the ``state`` of day ``since``, up to day ``until``.
-
-    ``arrivals`` holds each ``shipper_id`` and active ``day`` once, with the day it was ``known_on``.
+    ``arrivals`` holds each ``shipper_id`` and active ``day`` once, and when it was ``known_on``.
     """
-    last = F.greatest(F.least(F.date_sub("next_known_on", 1), F.lit(until)), "known_on")
-    profiles = _profiles_as_known(state, arrivals, since, grace_days)
-    in_order = Window.partitionBy("shipper_id").orderBy("is_new", "as_of")
-    is_starting_point = ~F.col("is_new") & (F.col("as_of") == since)
+    arrival = F.when(F.col("day").isNotNull(), F.struct("known_on", "day"))
+    unseen = F.filter("arrived", lambda entry: ~F.array_contains("recent", entry["day"]))
+    return (
+        state.unionByName(arrivals, allowMissingColumns=True)
+        .groupBy("shipper_id")
+        .agg(
+            F.coalesce(F.max("counts"), histogram(lambda _: "0L")).alias("counts"),
+            F.coalesce(F.max("recent"), F.array()).alias("recent"),
+            F.sort_array(F.collect_list(arrival)).alias("arrived"),
+        )
+        .withColumn("arrived", unseen)
+    )
+
+
+def code_changes(shippers: DataFrame, since: date, until: date, grace_days: int) -> DataFrame:
+    """Every change of code from the state of day ``since`` up to day ``until``."""
+    can_worsen = idle_days(F.array_max("recent"), since) < LOST_AFTER_DAYS
+    moving = shippers.where((F.size("arrived") > 0) | can_worsen)
+    is_stored = F.col("step") == 0
+    last = F.coalesce(F.date_sub("next_known_on", 1), F.lit(until))
+    # The stored profile is always scored on `since`, which gives the code that was last reported.
+    last = F.when(is_stored, F.greatest(last, F.lit(since))).otherwise(last)
+    in_order = Window.partitionBy("shipper_id").orderBy("step", "as_of")
     return (
-        score_silences(profiles, F.col("known_on"), last)
+        score_silences(_profiles_by_step(moving, since, grace_days), F.col("known_on"), last)
         .withColumn("old_code", F.lag("risk_code").over(in_order))
-        .where(~F.col("old_code").eqNullSafe(F.col("risk_code")) & ~is_starting_point)
+        .where(~is_stored | (F.col("as_of") > since))
+        .where(~F.col("old_code").eqNullSafe(F.col("risk_code")))
         .withColumnsRenamed({"as_of": "changed_on", "risk_code": "new_code"})
         .select("shipper_id", "changed_on", "old_code", "new_code", "loss_milli")
     )
 
 
-def updated_state(state: DataFrame, arrivals: DataFrame, grace_days: int) -> DataFrame:
-    """The new state of the shippers in ``arrivals``."""
+def updated_state(shippers: DataFrame, grace_days: int) -> DataFrame:
+    """The new state of the shippers for whom something arrived."""
     days = F.col("days")
     recounted = {
         "before": bucket_counts(gaps_of(F.col("recent"))),
         "after": bucket_counts(gaps_of(days)),
     }
-    counts = histogram(lambda b: f"after[{b}] + coalesce(counts[{b}] - before[{b}], 0)")
+    counts = histogram(lambda b: f"counts[{b}] - before[{b}] + after[{b}]")
     # All days within the grace period, and the one before them.
-    n_kept = F.least(F.size(days), F.lit(grace_days + 2))
+    recent = _entries_up_to(days, F.size(days), grace_days + 2)
     return (
-        arrivals.groupBy("shipper_id")
-        .agg(collect_calendar(F.col("day")).alias("days"))
-        .join(state, "shipper_id", "left")
-        .withColumn("days", merge_calendars(days, F.col("recent")))
+        shippers.where(F.size("arrived") > 0)
+        .withColumn("days", merge_calendars(F.col("arrived.day"), F.col("recent")))
         .withColumns(recounted)
-        .select("shipper_id", counts.alias("counts"), F.slice(days, -n_kept, n_kept).alias("recent"))
+        .select("shipper_id", counts.alias("counts"), recent.alias("recent"))
     )
 
 
-def _profiles_as_known(
-    state: DataFrame, arrivals: DataFrame, since: date, grace_days: int
-) -> DataFrame:
-    """Each shipper's profile in the state, and after every day that brought it something new.
+def _profiles_by_step(shippers: DataFrame, since: date, grace_days: int) -> DataFrame:
+    """Each shipper's stored profile as ``step`` 0, then its profile after every arrival.
 
-    A new day adds a gap to each of its neighbours among the days known before it, and removes the
-    gap between those two. Running sums of these steps give every profile in one pass.
+    A new day adds a gap to each of its neighbours among the days seen before it, and removes the
+    gap between those two. Running sums of these changes give every profile in one pass.
     """
-    known = state.select(
-        "shipper_id", F.explode("recent").alias("day"), F.lit(since).alias("known_on")
-    )
-    days = (
-        known.withColumn("is_new", F.lit(False))
-        .unionByName(arrivals.withColumn("is_new", F.lit(True)))
-        .repartition("shipper_id")
-        .groupBy("shipper_id", "day")
-        .agg(F.min("known_on").alias("known_on"), F.bool_and("is_new").alias("is_new"))
+    start = F.struct(F.lit(since).alias("known_on"), F.lit(None).cast("date").alias("day"))
+    n_seen = F.size("recent") + F.col("step")
+    steps = (
+        shippers.withColumn("seen", F.concat("recent", "arrived.day"))
+        .select("*", F.posexplode(F.array_prepend("arrived", start)).alias("step", "arrival"))
+        .select(
+            "shipper_id",
+            "counts",
+            "step",
+            "arrival.*",
+            n_seen.alias("n_seen"),
+            F.get("arrived", "step")["known_on"].alias("next_known_on"),
+            # Between a day and its neighbour, only days within the grace period of either arrive.
+            _entries_up_to(F.col("seen"), n_seen, 2 * grace_days + 2).alias("latest"),
+        )
     )
 
-    # Between a neighbour and the day itself, only days within the grace period of either arrive.
-    earlier = [f"lag(day, {n}) OVER ({_ARRIVAL_ORDER})" for n in range(1, 2 * grace_days + 2)]
-    neighbours = days.selectExpr(
-        "*",
-        f"greatest({', '.join(f'if({other} < day, {other}, NULL)' for other in earlier)}) AS below",
-        f"least({', '.join(f'if({other} > day, {other}, NULL)' for other in earlier)}) AS above",
-    )
-    ends = {"left": ("below", "day"), "right": ("day", "above"), "split": ("below", "above")}
-    steps = neighbours.withColumns(
-        {
-            f"{name}_gap": bucket_ord(empty_days_between(F.col(start), F.col(end)))
-            for name, (start, end) in ends.items()
-        }
-    )
-
-    so_far = f"OVER ({_ARRIVAL_ORDER} ROWS UNBOUNDED PRECEDING)"
-    added = "sum(int(left_gap <=> {b}) + int(right_gap <=> {b}) - int(split_gap <=> {b}))"
-    running = {
-        "added": histogram(lambda b: f"{added.format(b=b)} {so_far}"),
-        "last_day": F.expr(f"max(day) {so_far}"),
-        "n_days": F.expr(f"count(*) {so_far}"),
-        "next_known_on": F.expr(f"lead(known_on) OVER ({_ARRIVAL_ORDER})"),
-        "next_is_new": F.expr(f"lead(is_new) OVER ({_ARRIVAL_ORDER})"),
+    day = F.col("day")
+    neighbours = {
+        "below": F.array_max(F.filter("latest", lambda other: other < day)),
+        "above": F.array_min(F.filter("latest", lambda other: other > day)),
+        "last_day": F.array_max("latest"),
     }
-    return with_shares(
-        steps.withColumns(running)
-        .where("n_days > 1 AND NOT (next_known_on <=> known_on AND next_is_new <=> is_new)")
-        .join(state.drop("recent"), "shipper_id", "left")
-        .withColumn("counts", histogram(lambda b: f"added[{b}] + coalesce(counts[{b}], 0)"))
-        .select("shipper_id", "is_new", "known_on", "next_known_on", "last_day", "counts")
-    )
+    gaps = {
+        "gap_below": bucket_ord(empty_days_between(F.col("below"), day)),
+        "gap_above": bucket_ord(empty_days_between(day, F.col("above"))),
+        "gap_split": bucket_ord(empty_days_between(F.col("below"), F.col("above"))),
+    }
+
+    def running_count(b: int) -> str:
+        change = f"int(gap_below <=> {b}) + int(gap_above <=> {b}) - int(gap_split <=> {b})"
+        so_far = "PARTITION BY shipper_id ORDER BY step ROWS UNBOUNDED PRECEDING"
+        return f"counts[{b}] + sum({change}) OVER ({so_far})"
+
+    counted = steps.withColumns(neighbours).withColumns(gaps)
+    return with_shares(counted.withColumn("counts", histogram(running_count)).where("n_seen > 1"))
+
+
+def _entries_up_to(values: Column, end: Column, length: int) -> Column:
+    """The last ``length`` among the first ``end`` entries, or as many as there are."""
+    n_kept = F.least(end, F.lit(length))
+    return F.slice(values, end - n_kept + 1, n_kept)

@@ -18,15 +18,12 @@ from lapsewatch.functions.buckets import (
     histogram,
     nested_buckets,
     shares_of,
-    sum_histograms,
-    sum_over_buckets,
     total_of,
 )
 from lapsewatch.functions.days import gaps_of
 from lapsewatch.functions.items import encode_items, item_counts, item_shares
 
 BUCKETS_TYPE = "array<struct<bucket_ord:int,bucket:string,cnt:bigint,pct_milli:int>>"
-MERGED_PROFILE_SCHEMA = "user_id string, items string, last_day date, n_lines bigint"
 
 
 def gap_profiles(calendars: DataFrame, compat: bool = False) -> DataFrame:
@@ -52,21 +49,26 @@ def with_shares(rows: DataFrame, compat: bool = False) -> DataFrame:
 
 
 def to_nested(profiles: DataFrame) -> DataFrame:
+    """Turn ``counts`` and ``shares`` into ``buckets``."""
     nested = profiles.withColumn("buckets", nested_buckets("counts", "shares"))
     return nested.drop("counts", "shares")
 
 
 def from_nested(profiles: DataFrame) -> DataFrame:
+    """Turn ``buckets`` into ``counts`` and ``shares``."""
     fields = {"counts": "cnt", "shares": "pct_milli"}
     dense = {name: dense_histogram(F.col("buckets"), field) for name, field in fields.items()}
     return profiles.withColumns(dense).drop("buckets")
 
 
 def to_text(profiles: DataFrame) -> DataFrame:
-    return profiles.withColumn("items", encode_items("counts", "shares")).drop("counts", "shares")
+    """Turn ``buckets``, or else ``counts`` and ``shares``, into ``items``."""
+    nested = profiles if "buckets" in profiles.columns else to_nested(profiles)
+    return nested.withColumn("items", encode_items(F.col("buckets"))).drop("buckets")
 
 
 def from_text(profiles: DataFrame) -> DataFrame:
+    """Turn valid ``items`` into ``counts`` and ``shares``."""
     decoded = {"counts": item_counts("items"), "shares": item_shares("items")}
     return profiles.withColumns(decoded).drop("items")
 
@@ -76,38 +78,6 @@ def bucket_rows(nested: DataFrame) -> DataFrame:
     return nested.select("*", F.inline_outer("buckets")).drop("buckets")
 
 
-def merge_text_profiles(
-    new: DataFrame, history: DataFrame | None = None, compat: bool = False
-) -> DataFrame:
-    """Combine text profiles into one per ``user_id``, counting the ``n_lines`` behind each.
-
-    A user's only profile passes unchanged. Several have their counts added and their shares
-    recomputed; no gap is added between them. With ``compat``, a user who is in the history keeps
-    only the buckets found there, and shares come from 32-bit floats, as in the older update job.
-    """
-    lines = _merge_side(new, is_history=False)
-    if history is not None:
-        lines = lines.unionByName(_merge_side(history, is_history=True))
-    bucket_bits = sum_over_buckets(lambda b: f"if(counts[{b}] > 0, {1 << b}, 0)")
-    totals = (
-        lines.withColumn("counts", item_counts("items"))
-        .groupBy("user_id")
-        .agg(
-            F.sum("n_lines").alias("n_lines"),
-            F.max("last_day").alias("last_day"),
-            F.min("items").alias("only_items"),
-            sum_histograms("counts").alias("counts"),
-            F.bit_or(F.when(F.col("is_history"), bucket_bits)).alias("history_buckets"),
-        )
-    )
-    if compat:
-        known = histogram(lambda b: f"if(bit_get(history_buckets, {b}) = 0, 0, counts[{b}])")
-        totals = totals.withColumn("counts", known)
-    items = F.when(F.col("n_lines") == 1, F.col("only_items")).otherwise(F.col("items"))
-    merged = to_text(with_shares(totals, compat))
-    return merged.select("user_id", items.alias("items"), "last_day", "n_lines")
-
-
 def stale_profiles(profiles: DataFrame) -> DataFrame:
     """The profiles whose ``shares`` are not those of their ``counts``, and how far off they are."""
     errors = histogram(lambda b: f"abs(stored[{b}] - shares[{b}])")
@@ -124,36 +94,3 @@ def stale_profiles(profiles: DataFrame) -> DataFrame:
         .withColumns(findings)
         .drop("counts", "shares", "stored", "errors")
     )
-
-
-def rhythm_drift(history: DataFrame, new: DataFrame) -> DataFrame:
-    """For users with gaps in both sets of text profiles: how far the two distributions lie apart.
-
-    ``drift`` is their total variation distance. ``slower`` tells whether the mean bucket rose.
-    """
-
-    def pooled(profiles: DataFrame, side: str) -> DataFrame:
-        # A decimal, so that comparing the means by cross-multiplying cannot overflow.
-        weight = sum_over_buckets(lambda b: f"{b} * {side}[{b}]").cast("decimal(19,0)")
-        return (
-            profiles.where(F.col("items") != "")
-            .withColumn("counts", item_counts("items"))
-            .groupBy("user_id")
-            .agg(sum_histograms("counts").alias(side))
-            .withColumns({f"{side}_gaps": total_of(side), f"{side}_weight": weight})
-        )
-
-    drift = sum_over_buckets(lambda b: f"abs(hist[{b}] / hist_gaps - new[{b}] / new_gaps)") / 2
-    slower = F.col("new_weight") * F.col("hist_gaps") > F.col("hist_weight") * F.col("new_gaps")
-    return (
-        pooled(history, "hist")
-        .join(pooled(new, "new"), "user_id")
-        .select("user_id", "hist_gaps", "new_gaps", drift.alias("drift"), slower.alias("slower"))
-    )
-
-
-def _merge_side(profiles: DataFrame, is_history: bool) -> DataFrame:
-    """One input of a merge. The result of an earlier merge brings its own ``n_lines``."""
-    n_lines = F.col("n_lines") if "n_lines" in profiles.columns else F.lit(1).alias("n_lines")
-    side = profiles.select("user_id", "items", "last_day", n_lines)
-    return side.withColumn("is_history", F.lit(is_history))

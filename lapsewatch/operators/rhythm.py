@@ -1,4 +1,4 @@
-"""Descriptions of posting rhythm, per subject and across subjects. All start from calendars."""
+"""Descriptions of posting rhythm, per subject and across subjects."""
 
 from datetime import date
 
@@ -6,26 +6,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.arrays import array_sum
-from lapsewatch.functions.buckets import BUCKET_FLOORS, bucket_counts, bucket_ord, share_milli
+from lapsewatch.functions.buckets import (
+    BUCKET_FLOORS,
+    bucket_counts,
+    bucket_label,
+    bucket_ord,
+    share_milli,
+    sum_histograms,
+)
 from lapsewatch.functions.days import empty_days_between, gaps_of
-from lapsewatch.operators.activity import active_day_rows
+from lapsewatch.operators import activity
 from lapsewatch.operators.scoring import idle_days, with_gaps
 
 
 def idle_summary(shippers: DataFrame, calendars: DataFrame, as_of: date) -> DataFrame:
-    """Active span and idle time of every given ``shipper_id``, including those who never posted."""
+    """Active span and idle time of each given ``shipper_id``, including those who never posted."""
     idle = idle_days(F.array_max("days"), as_of)
-    return (
-        shippers.distinct()
-        .join(calendars, "shipper_id", "left")
-        .select(
-            "shipper_id",
-            F.coalesce(F.array_size("days"), F.lit(0)).cast("bigint").alias("n_days"),
-            F.array_min("days").alias("first_day"),
-            F.array_max("days").alias("last_day"),
-            idle.alias("idle_days"),
-            bucket_ord(idle).alias("idle_bucket_ord"),
-        )
+    return shippers.join(calendars, "shipper_id", "left").select(
+        "shipper_id",
+        F.coalesce(F.array_size("days"), F.lit(0)).cast("bigint").alias("n_days"),
+        F.array_min("days").alias("first_day"),
+        F.array_max("days").alias("last_day"),
+        idle.alias("idle_days"),
+        bucket_ord(idle).alias("idle_bucket_ord"),
     )
 
 
@@ -105,7 +108,7 @@ def survival_curve(calendars: DataFrame, as_of: date) -> DataFrame:
     """The Kaplan-Meier chance that a silence outlasts each length; open silences are censored."""
     length = empty_days_between(F.col("day"), F.coalesce("next_day", F.lit(as_of)))
     waits = (
-        active_day_rows(calendars)
+        activity.active_day_rows(calendars)
         .groupBy(length.alias("gap_days"))
         .agg(F.count("*").alias("n_waits"), F.count("next_day").alias("n_returned"))
     )
@@ -117,3 +120,27 @@ def survival_curve(calendars: DataFrame, as_of: date) -> DataFrame:
         .withColumn("survival", F.product(staying_away).over(Window.orderBy("gap_days")))
         .select("gap_days", "n_waiting", "n_returned", "survival")
     )
+
+
+def merge_shortfall(messages: DataFrame, as_of: date, period_days: int) -> DataFrame:
+    """Per bucket: the gaps found by profiling periods of delivery apart, against a full rebuild.
+
+    Merging adds no gap between two periods, so long gaps go missing and losses come out too high.
+    """
+    period = F.floor(F.datediff(F.lit(as_of), "dt") / period_days)
+    delivered = messages.where(F.col("dt") <= as_of).withColumn("period", period)
+    all_days = F.sort_array(F.array_distinct(F.flatten(F.collect_list("days"))))
+    counts = bucket_counts(gaps_of(F.col("days")))
+    totals = (sum_histograms(name).alias(name) for name in ("rebuilt_gaps", "merged_gaps"))
+    return (
+        activity.calendars(delivered, ["shipper_id", "period"], "post_day", as_of)
+        .withColumn("counts", counts)
+        .groupBy("shipper_id")
+        .agg(all_days.alias("days"), sum_histograms("counts").alias("merged_gaps"))
+        .withColumn("rebuilt_gaps", counts)
+        .agg(F.arrays_zip(*totals).alias("totals"))
+        .select(F.posexplode("totals").alias("bucket_ord", "total"))
+        .select("bucket_ord", bucket_label(F.col("bucket_ord")).alias("bucket"), "total.*")
+        .fillna(0)
+        .withColumn("found_share", F.try_divide("merged_gaps", "rebuilt_gaps"))
+    )

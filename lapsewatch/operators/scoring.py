@@ -17,7 +17,7 @@ from lapsewatch.functions.risk import (
     tail_milli,
     tail_start,
 )
-from lapsewatch.operators.profiles import from_text, gap_profiles, merge_text_profiles
+from lapsewatch.operators.profiles import from_text, gap_profiles
 
 
 def idle_days(last_day: Column, as_of: date | Column) -> Column:
@@ -49,10 +49,12 @@ def score_text_profiles(profiles: DataFrame, as_of: date, compat: bool = False)
 
 
 def with_gaps(calendars: DataFrame) -> DataFrame:
+    """The calendars with at least two days."""
     return calendars.where(F.size("days") > 1)
 
 
 def at_risk(scores: DataFrame) -> DataFrame:
+    """The scores that earn a risk code."""
     return scores.where(F.col("risk_code").isNotNull())
 
 
@@ -63,13 +65,13 @@ def score_silences(profiles: DataFrame, first: Column, last: Column) -> DataFram
     ``valid_to``. It never falls from one row to the next.
     """
     bounds = pairwise(["NULL", *TURNING_POINTS, "NULL"])
-    stretches = ", ".join(f"(int({low}) AS idle_from, int({high}) AS idle_below)" for low, high in bounds)
+    stretches = (f"(int({low}) AS idle_from, int({high}) AS idle_below)" for low, high in bounds)
     covered = {
         "as_of": F.greatest(first, F.date_add("last_day", F.col("idle_from") + 1)),
         "valid_to": F.least(last, F.date_add("last_day", F.col("idle_below"))),
     }
     stretched = (
-        profiles.selectExpr("*", f"inline(array({stretches}))")
+        profiles.selectExpr("*", f"inline(array({', '.join(stretches)}))")
         .withColumns(covered)
         .where(F.col("as_of") <= F.coalesce("valid_to", "as_of"))
         .drop("idle_from", "idle_below")
@@ -90,8 +92,10 @@ def upcoming_onsets(calendars: DataFrame, as_of: date, key: str = "shipper_id")
 def score_exact_gaps(calendars: DataFrame, as_of: date) -> DataFrame:
     """``loss`` as the fraction of a subject's gaps that are shorter than the present silence."""
     days = F.col("days")
-    measured = {"n_gaps": F.size(days).cast("bigint") - 1}
-    measured["idle_days"] = idle_days(F.array_max(days), as_of)
+    measured = {
+        "n_gaps": F.size(days).cast("bigint") - 1,
+        "idle_days": idle_days(F.array_max(days), as_of),
+    }
     shorter = F.filter(gaps_of(days), lambda gap: gap < F.col("idle_days"))
     return (
         with_gaps(calendars)
@@ -121,20 +125,3 @@ def score_with_prior(calendars: DataFrame, as_of: date, prior_gaps: float = 5) -
         .withColumn("loss", 1 - tail)
         .drop("tail_start", "days", "last_day", "counts", "shares")
     )
-
-
-def rule_disagreements(new: DataFrame, history: DataFrame, as_of: date) -> DataFrame:
-    """The users whose risk code differs between the corrected and the older merge and scoring."""
-
-    def outcome(compat: bool, prefix: str) -> DataFrame:
-        merged = merge_text_profiles(new, history, compat)
-        merged = merged.withColumn("has_gaps", F.col("items") != "")
-        verdict = (
-            F.when(F.col("has_gaps"), F.col(name)).alias(prefix + name)
-            for name in ("loss_milli", "risk_code")
-        )
-        scores = score_profiles(from_text(merged), as_of, compat)
-        return scores.select("user_id", "idle_days", *verdict)
-
-    both = outcome(False, "").join(outcome(True, "compat_").drop("idle_days"), "user_id")
-    return both.where(~F.col("risk_code").eqNullSafe(F.col("compat_risk_code")))

@@ -11,8 +11,11 @@ from lapsewatch.sources.location import Location
 from lapsewatch.sources.sinks import replace_partitions
 
 
-def backfill_scores(messages: DataFrame, dates: Collection[date], table: str | Location) -> DataFrame:
+def backfill_scores(
+    messages: DataFrame, dates: Collection[date], table: str | Location
+) -> DataFrame:
     """Replace the scores of these dates in a table partitioned by ``as_of``, and read all of it."""
     scores = scores_on(shipper_calendars(messages, max(dates)), dates)
     rows = scores.select("as_of", "shipper_id", "idle_days", "loss_milli", "risk_code")
-    return replace_partitions(rows, table, "as_of", [str(day) for day in dates])
+    # Every task holds every date. Rebalancing gives each date a few large files instead.
+    return replace_partitions(rows.hint("rebalance", "as_of"), table, "as_of", set(map(str, dates)))

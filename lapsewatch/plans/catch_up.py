@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.dates import DayWindow, day_text, to_date
-from lapsewatch.operators.profiles import MERGED_PROFILE_SCHEMA, merge_text_profiles
+from lapsewatch.operators.merging import MERGED_PROFILE_SCHEMA, merge_text_profiles
 from lapsewatch.plans import text_jobs
 from lapsewatch.plans.intake import HISTORY_LINES, Intake
 from lapsewatch.plans.settings import Settings, SettingsError

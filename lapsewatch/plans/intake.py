@@ -9,7 +9,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.sources.lines import EMPTY, VALID, valid_rows
+from lapsewatch.sources.lines import EMPTY, VALID, rejected_lines, valid_rows
 from lapsewatch.sources.location import Location
 from lapsewatch.sources.sinks import replace_table
 
@@ -70,23 +70,13 @@ class Intake:
             rows.unpersist()
 
     def admit(self, name: str, parsed: DataFrame) -> DataFrame:
-        """The valid rows of a parsed input, one per line."""
-        return self._hold(name, parsed.withColumn("n_lines", F.lit(1).cast("bigint"))).drop("n_lines")
-
-    def admit_grouped(self, name: str, parsed: DataFrame, keys: list[str], *totals: Column) -> DataFrame:
-        """The valid rows aggregated by ``keys``, with ``n_lines``. Only that much is cached."""
-        groups = parsed.groupBy("status", "bad_line", *keys)
-        return self._hold(name, groups.agg(F.count("*").alias("n_lines"), *totals))
-
-    def rejects(self, *kept: str) -> DataFrame:
-        """One row per input, distinct bad line and value of the ``kept`` columns."""
-        return (
-            self._verdicts(*kept)
-            .where(F.col("bad_line").isNotNull())
-            .withColumnsRenamed({"bad_line": "line", "status": "reason"})
-            .groupBy("input_table", "line", "reason", *kept)
-            .agg(F.sum("n_lines").alias("n_lines"))
-        )
+        """Hold a parsed input and return its valid rows. Aggregate large inputs beforehand."""
+        self._inputs[name] = parsed.persist()
+        return valid_rows(parsed)
+
+    def rejects(self) -> DataFrame:
+        """One row per ``input_table`` and distinct bad line."""
+        return rejected_lines(self._verdicts(), "input_table")
 
     def settle(self, strict: bool, quarantine: str | Location | None) -> dict[str, LineCounts]:
         """Count all lines. Then fail on bad ones if ``strict``, or else write them aside."""
@@ -102,19 +92,16 @@ class Intake:
             replace_table(self.rejects(), quarantine)
         return counts
 
-    def _hold(self, name: str, rows: DataFrame) -> DataFrame:
-        self._inputs[name] = rows.persist()
-        return valid_rows(rows)
-
-    def _verdicts(self, *kept: str) -> DataFrame:
+    def _verdicts(self) -> DataFrame:
         verdicts = (
-            rows.select(F.lit(name).alias("input_table"), "status", "bad_line", "n_lines", *kept)
+            rows.select(F.lit(name).alias("input_table"), "status", "bad_line", "n_lines")
             for name, rows in self._inputs.items()
         )
         return reduce(DataFrame.union, verdicts)
 
     def _count(self) -> dict[str, LineCounts]:
         tallies = {name: Counter() for name in self._inputs}
+        # One row per input and status.
         for name, status, n in self._verdicts().groupBy("input_table", "status").sum().collect():
             tallies[name][status] = n
         return {

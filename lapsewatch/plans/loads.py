@@ -1,4 +1,4 @@
-"""Loading text inputs into typed Parquet tables."""
+"""Loading text inputs into typed Parquet tables, and writing a profile table back as text."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -7,13 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.dates import DayWindow
-from lapsewatch.operators.profiles import from_text, to_nested
+from lapsewatch.operators.profiles import BUCKETS_TYPE, from_text, to_nested, to_text
 from lapsewatch.plans.intake import CARGO_LINES, HISTORY_LINES, USER_LINES, Intake, JobOutput
 from lapsewatch.plans.settings import SettingsError
 from lapsewatch.sources import lines
-from lapsewatch.sources.lines import SEPARATOR, STANDARD_LAYOUT, RawLayout
+from lapsewatch.sources.lines import STANDARD_LAYOUT, RawLayout
 from lapsewatch.sources.location import Location
-from lapsewatch.sources.sinks import overlapping_targets, replace_partitions, replace_table
+from lapsewatch.sources.sinks import (
+    overlapping_targets,
+    replace_partitions,
+    replace_table,
+    replace_text,
+)
+
+PROFILE_TABLE_SCHEMA = f"user_id string, last_day date, buckets {BUCKETS_TYPE}"
 
 
 @dataclass(frozen=True)
@@ -24,64 +31,74 @@ class Load:
     target: str
     quarantine: str
     strict: bool = False
+    layout: RawLayout = STANDARD_LAYOUT
 
     def check(self, spark: SparkSession) -> None:
-        outputs = {"target": self.target, "quarantine": self.quarantine}
-        if problems := overlapping_targets(spark, {"source": self.source}, outputs):
-            raise SettingsError(problems)
+        refuse_overlaps(spark, self.source, target=self.target, quarantine=self.quarantine)
+
+
+def refuse_overlaps(spark: SparkSession, source: str, **targets: str) -> None:
+    """Raise if a target contains, or lies inside, the source or another target."""
+    if problems := overlapping_targets(spark, {"source": source}, targets):
+        raise SettingsError(problems)
 
 
-def load_users(spark: SparkSession, load: Load, layout: RawLayout = STANDARD_LAYOUT) -> JobOutput:
+def load_users(spark: SparkSession, load: Load) -> JobOutput:
     """Replace a table of ids and types, free of the export's personal fields.
 
     ``conflicting`` marks the ids that are listed with more than one type.
     """
     load.check(spark)
-    parsed = lines.parse_user_lines(lines.read_lines(spark, load.source), layout)
+    parsed = lines.parse_user_lines(lines.read_lines(spark, load.source), load.layout)
     with Intake() as intake:
-        pairs = intake.admit_grouped(USER_LINES, parsed, ["user_id", "user_type"])
+        pairs = intake.admit(USER_LINES, lines.count_lines(parsed, ["user_id", "user_type"]))
         counts = intake.settle(load.strict, load.quarantine)
         conflicts = pairs.groupBy("user_id").agg((F.count("*") > 1).alias("conflicting"))
         return JobOutput(replace_table(pairs.join(conflicts, "user_id"), load.target), counts)
 
 
-def load_log(
-    spark: SparkSession,
-    load: Load,
-    window: DayWindow | None = None,
-    layout: RawLayout = STANDARD_LAYOUT,
-) -> JobOutput:
-    """Load daily log folders into an activity table partitioned by ``dt``.
+def load_log(spark: SparkSession, load: Load, window: DayWindow | None = None) -> JobOutput:
+    """Load daily log folders into an activity table partitioned by ``dt``, without a shuffle.
 
-    Only the days that are read get replaced, in the table and in the quarantine alike.
+    Only the days that are read get replaced. Their bad lines are kept under ``days=first-last``.
     """
     load.check(spark)
     days = lines.log_folder_days(spark, load.source, window)
-    parsed = lines.parse_cargo_lines(lines.read_log_folders(spark, load.source, days), layout)
+    parsed = lines.parse_cargo_lines(lines.read_log_folders(spark, load.source, days), load.layout)
+    quarantine = f"{load.quarantine}/days={days[0]}-{days[-1]}" if days else None
     with Intake() as intake:
         postings = intake.admit(CARGO_LINES, parsed)
-        counts = intake.settle(load.strict, quarantine=None)
-        replace_partitions(intake.rejects("dt"), load.quarantine, "dt", days)
+        counts = intake.settle(load.strict, quarantine)
         activity = postings.select("dt", F.col("user_id").alias("shipper_id"), "post_day")
         return JobOutput(replace_partitions(activity, load.target, "dt", days), counts)
 
 
-def load_profiles(spark: SparkSession, load: Load, separator: str = SEPARATOR) -> JobOutput:
+def load_profiles(spark: SparkSession, load: Load) -> JobOutput:
     """Replace a table with one row per profile line and its ``buckets`` nested in numeric order."""
     load.check(spark)
-    parsed = lines.parse_profile_lines(lines.read_lines(spark, load.source), separator)
+    parsed = lines.parse_profile_lines(lines.read_lines(spark, load.source), load.layout.separator)
     with Intake() as intake:
-        profiles = intake.admit(HISTORY_LINES, parsed)
+        profiles = intake.admit(HISTORY_LINES, parsed).drop("n_lines")
         counts = intake.settle(load.strict, load.quarantine)
         return JobOutput(replace_table(to_nested(from_text(profiles)), load.target), counts)
 
 
+def unload_profiles(
+    spark: SparkSession, table: str, target: str, separator: str = lines.SEPARATOR
+) -> DataFrame:
+    """Replace a text folder with the lines of a table that :func:`load_profiles` wrote."""
+    refuse_overlaps(spark, table, target=target)
+    profiles = to_text(spark.read.schema(PROFILE_TABLE_SCHEMA).parquet(table))
+    written = replace_text(lines.format_profiles(profiles, separator), target)
+    return lines.restore_profiles(written, separator)
+
+
 def validate_inputs(
     parsed: Mapping[str, DataFrame], quarantine: str | Location, strict: bool = False
 ) -> JobOutput:
     """Count the lines of several parsed inputs, by name, and replace a table of the bad ones."""
     with Intake() as intake:
         for name, rows in parsed.items():
-            intake.admit_grouped(name, rows, keys=[])
+            intake.admit(name, lines.count_lines(rows, keys=[]))
         counts = intake.settle(strict, quarantine=None)
         return JobOutput(replace_table(intake.rejects(), quarantine), counts)

@@ -12,6 +12,9 @@ from lapsewatch.functions.items import ITEM_CHARACTERS
 from lapsewatch.operators.accounts import SHIPPER_TYPE
 from lapsewatch.sources.lines import STANDARD_LAYOUT, RawLayout
 
+# The days from one regular run to the next, unless `window_days` says otherwise.
+PERIOD_DAYS = 30
+
 
 class SettingsError(ValueError):
     """Everything that is wrong with a job's settings, reported together."""
@@ -73,7 +76,7 @@ class Settings:
     as_of: date | None = _setting(to_date)
     first_load: bool = _setting(_flag, False)
     window: str | None = _setting(_one_of("rolling", "fixed", "full"))
-    window_days: int = _setting(_count, 30)
+    window_days: int = _setting(_count, PERIOD_DAYS)
     window_start: date | None = _setting(to_date)
     window_end: date | None = _setting(to_date)
 
@@ -115,9 +118,10 @@ class Settings:
             raise SettingsError([f"the settings are not valid TOML: {error}"]) from error
 
     def to_toml(self) -> str:
-        given = ((name, value) for name, value in vars(self).items() if value is not None)
         return "".join(
-            f"{name} = {json.dumps(value, default=str, ensure_ascii=False)}\n" for name, value in given
+            f"{name} = {json.dumps(value, default=str, ensure_ascii=False)}\n"
+            for name, value in vars(self).items()
+            if value is not None
         )
 
     @property

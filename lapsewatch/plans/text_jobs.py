@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.days import collect_calendar
 from lapsewatch.operators.accounts import users_of_type
-from lapsewatch.operators.profiles import gap_profiles, merge_text_profiles, to_text
+from lapsewatch.operators.merging import merge_text_profiles
+from lapsewatch.operators.profiles import gap_profiles, to_text
 from lapsewatch.operators.scoring import at_risk, score_text_profiles
 from lapsewatch.plans.intake import (
     CARGO_LINES,
@@ -26,6 +27,11 @@ from lapsewatch.plans.settings import Settings, SettingsError
 from lapsewatch.sources import lines
 from lapsewatch.sources.sinks import overlapping_targets, replace_text
 
+TARGET_SETTINGS = {
+    "build": "new_profiles_path",
+    "update": "updated_history_path",
+    "score": "scores_path",
+}
 WINDOW_SETTINGS = {"rolling": ["as_of"], "fixed": ["window_start", "window_end"], "full": []}
 
 
@@ -39,11 +45,12 @@ def build(spark: SparkSession, settings: Settings) -> JobOutput:
 
 
 def update(spark: SparkSession, settings: Settings, new: DataFrame | None = None) -> JobOutput:
-    """Merge the new profiles with the history, or alone on a first load, into the updated history."""
+    """Merge new profiles with the history, or alone on a first load, into the updated history."""
     check_settings(spark, settings, ["update"], handed_over=new is not None)
     with Intake() as intake:
         if new is None:
-            new = read_profiles(spark, settings, intake, NEW_PROFILE_LINES, settings.new_profiles_path)
+            path = settings.new_profiles_path
+            new = read_profiles(spark, settings, intake, NEW_PROFILE_LINES, path)
         history = None
         if not settings.first_load:
             history = read_profiles(spark, settings, intake, HISTORY_LINES, *settings.history_paths)
@@ -80,7 +87,6 @@ def check_settings(
 ) -> None:
     """Raise one error for all settings that these jobs lack, and for all unsafe targets."""
     jobs = list(jobs)
-    targets = {"build": "new_profiles_path", "update": "updated_history_path", "score": "scores_path"}
     own_needs = {
         "build": ["users_path", "log_path", *WINDOW_SETTINGS[settings.window_kind]],
         "update": [] if settings.first_load else ["history_paths"],
@@ -91,9 +97,9 @@ def check_settings(
         needed += own_needs[job]
         feeder = feeding_job(job, settings)
         if feeder and feeder not in jobs and not handed_over:
-            needed.append(targets[feeder])
+            needed.append(TARGET_SETTINGS[feeder])
         if settings.save:
-            needed += [targets[job], "quarantine_path"]
+            needed += [TARGET_SETTINGS[job], "quarantine_path"]
     problems = settings.missing(*needed)
     problems += overlapping_targets(spark, settings.input_paths, settings.output_paths)
     if problems:
@@ -114,7 +120,7 @@ def profile_log(spark: SparkSession, settings: Settings, intake: Intake) -> Data
         log = lines.read_log_folders(spark, settings.log_path, days)
     postings = lines.parse_cargo_lines(log, settings.layout)
     active_days = collect_calendar(F.col("post_day")).alias("days")
-    calendars = intake.admit_grouped(CARGO_LINES, postings, ["user_id"], active_days)
+    calendars = intake.admit(CARGO_LINES, lines.count_lines(postings, ["user_id"], active_days))
 
     export = lines.parse_user_lines(lines.read_lines(spark, settings.users_path), settings.layout)
     chosen = users_of_type(intake.admit(USER_LINES, export), settings.user_type)
@@ -125,11 +131,13 @@ def profile_log(spark: SparkSession, settings: Settings, intake: Intake) -> Data
 def read_profiles(
     spark: SparkSession, settings: Settings, intake: Intake, name: str, *paths: str
 ) -> DataFrame:
+    """The valid profiles in the given text folders, admitted to ``intake`` under ``name``."""
     parsed = lines.parse_profile_lines(lines.read_lines(spark, *paths), settings.profile_separator)
     return intake.admit(name, parsed)
 
 
 def save_profiles(profiles: DataFrame, path: str, settings: Settings) -> DataFrame:
+    """Replace a profile folder and read it back; with saving off, only format the lines."""
     rows = lines.format_profiles(profiles, settings.profile_separator)
     if not settings.save:
         return rows

@@ -1,8 +1,9 @@
 """Ready-made analyses of the freight marketplace.
 
-Every public function takes a session and the folder that holds the Parquet tables, and returns a
-DataFrame. Those that run a job do so in a fresh scratch folder and return what the job stored.
+A query takes a session and the folder that holds the Parquet tables, and returns a DataFrame. Those
+that depend on a reporting date also take ``as_of``. Those that run a job do so in a fresh scratch
+folder and return what the job stored.
 
-Beside each module lies one ending in ``_sql`` that states the same results in plain DuckDB SQL. The
-tests compare the two.
+Beside each module lies one ending in ``_sql`` that states the same results in plain DuckDB SQL, for
+the default dates. The tests compare the two.
 """

@@ -1,9 +1,12 @@
 """Active days, gaps and gap profiles from the typed log, and what they say about posting rhythm."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.functions.buckets import NO_BUCKET
-from lapsewatch.operators import accounts, activity, profiles, rhythm
+from lapsewatch.operators import accounts, activity, merging, profiles, rhythm
+from lapsewatch.plans.settings import PERIOD_DAYS
 from lapsewatch.plans.upserts import ProfileTable, quarterly_loads
 from lapsewatch.queries.marketplace import AS_OF, read_calendars, read_text_profiles
 from lapsewatch.sources.scratch import new_workspace
@@ -17,57 +20,64 @@ def shipper_active_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     return accounts.only_shippers(days, read_table(spark, sf_dir, "user_info"))
 
 
-def shipper_idle_days(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every registered shipper's last active day and idle time, including those who never posted."""
+def shipper_idle_days(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each registered shipper's last active day and idle time, including those who never posted."""
     shippers = accounts.users_of_type(read_table(spark, sf_dir, "user_info")).toDF("shipper_id")
-    return rhythm.idle_summary(shippers, read_calendars(spark, sf_dir), AS_OF)
+    return rhythm.idle_summary(shippers, read_calendars(spark, sf_dir, as_of), as_of)
 
 
-def activity_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+def activity_gaps(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every gap between two consecutive active days of a poster, with its bucket."""
-    return activity.gap_rows(read_calendars(spark, sf_dir)).withColumnRenamed("day", "post_day")
+    return activity.gap_rows(read_calendars(spark, sf_dir, as_of)).withColumnRenamed("day", "post_day")
 
 
-def gap_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+def gap_profiles(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each poster's gap histogram, stored as a nested table and listed with one row per bucket."""
-    nested = profiles.to_nested(profiles.gap_profiles(read_calendars(spark, sf_dir))).drop("days")
+    nested = profiles.to_nested(profiles.gap_profiles(read_calendars(spark, sf_dir, as_of))).drop("days")
     return _by_bucket(replace_table(nested, new_workspace(spark, "profiles") / "table"))
 
 
-def incremental_gap_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+def incremental_gap_profiles(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The same profiles kept current quarter by quarter, with the load that last changed each."""
     table = ProfileTable(new_workspace(spark, "profiles"))
     for quarter, messages in quarterly_loads(read_table(spark, sf_dir, "cargo_msgs")):
-        table.apply(quarter, messages, AS_OF)
+        table.apply(quarter, messages, as_of)
     return _by_bucket(table.read(), "changed_in")
 
 
-def gap_distribution_by_user_type(spark: SparkSession, sf_dir: str) -> DataFrame:
+def gap_distribution_by_user_type(
+    spark: SparkSession, sf_dir: str, as_of: date = AS_OF
+) -> DataFrame:
     """The pooled gap histogram of shippers, vehicle owners and every other user type."""
     users = read_table(spark, sf_dir, "user_info")
-    return rhythm.gap_distribution_by_type(read_calendars(spark, sf_dir), users)
+    return rhythm.gap_distribution_by_type(read_calendars(spark, sf_dir, as_of), users)
 
 
-def activity_spells(spark: SparkSession, sf_dir: str) -> DataFrame:
+def activity_spells(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each poster's history cut into spells at every silence of 31 days or more."""
     columns = ["shipper_id", "spell_no", "first_day", "last_day", "n_days", "gap_after", "is_open"]
-    return rhythm.spells(read_calendars(spark, sf_dir), AS_OF).select(columns)
+    return rhythm.spells(read_calendars(spark, sf_dir, as_of), as_of).select(columns)
 
 
-def shipper_gap_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
+def shipper_gap_statistics(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each poster's typical gap, spread, long gaps and longest daily streak."""
-    return rhythm.gap_statistics(read_calendars(spark, sf_dir))
+    return rhythm.gap_statistics(read_calendars(spark, sf_dir, as_of))
 
 
-def return_survival_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+def return_survival_curve(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The chance that a silence outlasts each length, counting those that have not ended yet."""
-    return rhythm.survival_curve(read_calendars(spark, sf_dir), AS_OF)
+    return rhythm.survival_curve(read_calendars(spark, sf_dir, as_of), as_of)
 
 
 def profile_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each user's new profile has moved from their history, before the two are merged."""
     history = read_text_profiles(spark, sf_dir, "hist_profile_lines")
-    return profiles.rhythm_drift(history, read_text_profiles(spark, sf_dir, "new_profile_lines"))
+    return merging.rhythm_drift(history, read_text_profiles(spark, sf_dir, "new_profile_lines"))
+
+
+def period_merge_shortfall(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Per bucket: the share of all gaps that merging 30-day periods finds, to time a rebuild."""
+    return rhythm.merge_shortfall(read_table(spark, sf_dir, "cargo_msgs"), as_of, PERIOD_DAYS)
 
 
 def _by_bucket(nested: DataFrame, *extra_columns: str) -> DataFrame:

@@ -102,3 +102,22 @@ PROFILE_DRIFT = f"""
     SELECT user_id, hist_gaps, new_gaps, sum(abs(old / hist_gaps - new / new_gaps)) / 2 AS drift,
            sum(new * bucket_ord) * hist_gaps > sum(old * bucket_ord) * new_gaps AS slower
     FROM counts JOIN totals USING (user_id) GROUP BY user_id, hist_gaps, new_gaps"""
+
+
+def _gaps_per_bucket(period: str) -> str:
+    return f"""
+        SELECT {bucket_ord("gap")} AS bucket_ord, count(*) AS n
+        FROM (SELECT post_day - lag(post_day) OVER in_order - 1 AS gap
+              FROM (SELECT DISTINCT shipper_id, post_day, {period} AS period FROM cargo_msgs
+                    WHERE shipper_id IS NOT NULL AND post_day <= {AS_OF} AND dt <= {AS_OF})
+              WINDOW in_order AS (PARTITION BY shipper_id, period ORDER BY post_day))
+        GROUP BY ALL"""
+
+
+PERIOD_MERGE_SHORTFALL = f"""
+    SELECT bucket_ord, {bucket_label("bucket_ord")} AS bucket,
+           coalesce(whole.n, 0) AS rebuilt_gaps, coalesce(apart.n, 0) AS merged_gaps,
+           merged_gaps / whole.n AS found_share
+    FROM (SELECT range::INT AS bucket_ord FROM range(14))
+    LEFT JOIN ({_gaps_per_bucket("0")}) AS whole USING (bucket_ord)
+    LEFT JOIN ({_gaps_per_bucket(f"({AS_OF} - dt) // 30")}) AS apart USING (bucket_ord)"""

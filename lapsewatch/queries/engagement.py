@@ -1,23 +1,31 @@
 """The size of the active shipper base over time, counted exactly."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.operators import engagement
-from lapsewatch.queries.marketplace import LOG_SPAN, read_calendars
+from lapsewatch.queries.marketplace import AS_OF, past_year, read_calendars
 from lapsewatch.sources.tables import read_table
 
 
-def cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The share of each sign-up month's shippers who still post in each later month."""
     users = read_table(spark, sf_dir, "user_info")
-    return engagement.cohort_retention(read_calendars(spark, sf_dir), users)
+    return engagement.cohort_retention(read_calendars(spark, sf_dir, as_of), users)
 
 
-def monthly_lifecycle_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def monthly_lifecycle_counts(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each month's change in active shippers, split into new, retained, returned and dropped."""
-    return engagement.monthly_lifecycle(read_calendars(spark, sf_dir), LOG_SPAN)
+    return engagement.monthly_lifecycle(read_calendars(spark, sf_dir, as_of), past_year(as_of))
 
 
-def rolling_active_shippers(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rolling_active_shippers(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """For every day: the shippers active in the last 1, 7, 30 and 90 days, and the dormant ones."""
-    return engagement.rolling_active(read_calendars(spark, sf_dir), LOG_SPAN, (1, 7, 30, 90))
+    calendars = read_calendars(spark, sf_dir, as_of)
+    return engagement.rolling_active(calendars, past_year(as_of), (1, 7, 30, 90))
+
+
+def market_lulls(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Days on which the whole market was quiet, so a swollen risk list is not taken for churn."""
+    return engagement.lulls(read_calendars(spark, sf_dir, as_of), past_year(as_of))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the counts of active shippers."""
 
-from lapsewatch.queries.marketplace_sql import ACTIVE_DAYS, LOG_DAYS, SHIPPER_IDS
+from lapsewatch.queries.marketplace_sql import ACTIVE_DAYS, AS_OF, LOG_DAYS, SHIPPER_IDS, dates
 
 _ACTIVE_MONTHS = f"""
     SELECT DISTINCT shipper_id, date_trunc('month', post_day)::DATE AS month FROM ({ACTIVE_DAYS})"""
@@ -38,3 +38,15 @@ ROLLING_ACTIVE_SHIPPERS = f"""
           FROM ({LOG_DAYS}) LEFT JOIN ({ACTIVE_DAYS}) ON post_day <= as_of
           GROUP BY as_of, shipper_id)
     GROUP BY as_of"""
+
+MARKET_LULLS = f"""
+    WITH daily AS (
+        SELECT as_of AS day, count(shipper_id) AS n_active
+        FROM ({dates("DATE '2016-06-01' - 56", AS_OF)})
+        LEFT JOIN ({ACTIVE_DAYS}) ON post_day = as_of GROUP BY as_of)
+    SELECT *, n_active / nullif(usual_active, 0) AS activity_ratio,
+           4 * n_active < 3 * usual_active AS is_lull
+    FROM (SELECT today.day, today.n_active, median(earlier.n_active) AS usual_active
+          FROM daily AS today
+          JOIN daily AS earlier ON today.day - earlier.day IN (7, 14, 21, 28, 35, 42, 49, 56)
+          WHERE today.day >= DATE '2016-06-01' GROUP BY ALL)"""

@@ -1,10 +1,12 @@
 """Approximate answers from small summaries, for questions that are asked often or ad hoc."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.operators import activity, sketches
-from lapsewatch.queries.marketplace import AS_OF, LOG_SPAN, read_calendars
+from lapsewatch.queries.marketplace import AS_OF, past_year, read_calendars
 from lapsewatch.sources.scratch import new_workspace
 from lapsewatch.sources.sinks import replace_table
 from lapsewatch.sources.tables import read_table
@@ -13,23 +15,25 @@ from lapsewatch.sources.tables import read_table
 BULK_POSTER_SHARE = 0.00375
 
 
-def approx_rolling_active_shippers(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_rolling_active_shippers(
+    spark: SparkSession, sf_dir: str, as_of: date = AS_OF
+) -> DataFrame:
     """Active shippers over 7, 30 and 90 days for every day, from one stored sketch per day."""
-    daily = sketches.daily_sketches(_postings(spark, sf_dir))
+    daily = sketches.daily_sketches(_postings(spark, sf_dir, as_of))
     stored = replace_table(daily, new_workspace(spark, "sketches") / "daily")
-    return sketches.rolling_estimates(stored, LOG_SPAN, (7, 30, 90))
+    return sketches.rolling_estimates(stored, past_year(as_of), (7, 30, 90))
 
 
-def approx_month_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_month_overlap(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How many of a month's shippers were active in each later month, from stored sketches."""
-    monthly = sketches.monthly_sketches(_postings(spark, sf_dir))
+    monthly = sketches.monthly_sketches(_postings(spark, sf_dir, as_of))
     stored = replace_table(monthly, new_workspace(spark, "sketches") / "monthly")
     return sketches.month_overlap(stored)
 
 
-def approx_gap_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_gap_quantiles(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each month's gap percentiles across all shippers, to check that the buckets still fit."""
-    gaps = activity.gap_rows(read_calendars(spark, sf_dir))
+    gaps = activity.gap_rows(read_calendars(spark, sf_dir, as_of))
     return sketches.monthly_gap_percentiles(gaps, (50, 75, 90, 95, 99))
 
 
@@ -39,6 +43,6 @@ def approx_heavy_shippers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sketches.heavy_keys(messages, "shipper_id", BULK_POSTER_SHARE)
 
 
-def _postings(spark: SparkSession, folder: str) -> DataFrame:
+def _postings(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
     messages = read_table(spark, folder, "cargo_msgs")
-    return messages.where(F.col("shipper_id").isNotNull() & (F.col("post_day") <= AS_OF))
+    return messages.where(F.col("shipper_id").isNotNull() & (F.col("post_day") <= as_of))

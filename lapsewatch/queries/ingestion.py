@@ -5,10 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.dates import DayWindow
 from lapsewatch.operators import profiles, quality
 from lapsewatch.plans import loads
 from lapsewatch.plans.upserts import AccountTable
-from lapsewatch.queries.marketplace import RAW_LOG_SPAN, read_exported_users, read_text_profiles
+from lapsewatch.queries.marketplace import (
+    AS_OF,
+    RAW_LOG_DAYS,
+    read_exported_users,
+    read_text_profiles,
+)
 from lapsewatch.sources import lines
 from lapsewatch.sources.exports import export_lines, export_log
 from lapsewatch.sources.scratch import new_workspace
@@ -41,6 +47,14 @@ def decode_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profiles.bucket_rows(table).select(columns)
 
 
+def encode_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """That nested table written back as profile text, with every line's items in label order."""
+    load = _text_load(spark, sf_dir, "hist_profile_lines")
+    loads.load_profiles(spark, load)
+    encoded = loads.unload_profiles(spark, load.target, f"{load.target}-as-text")
+    return encoded.select("user_id", "last_day", "line")
+
+
 def quarantine_bad_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every distinct rejected line of the four text inputs, with its reason and count."""
     parsed = {name: parse(read_table(spark, sf_dir, name)) for name, parse in LINE_PARSERS.items()}
@@ -56,10 +70,11 @@ def profile_share_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profiles.stale_profiles(profiles.from_text(history.union(new)))
 
 
-def partition_calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
+def partition_calendar(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each expected log folder: whether it is missing, and how its lines will be counted."""
     log = lines.parse_cargo_lines(read_table(spark, sf_dir, "cargo_lines"))
-    return quality.folder_calendar(log, read_exported_users(spark, sf_dir), RAW_LOG_SPAN)
+    window = DayWindow.ending(as_of, RAW_LOG_DAYS)
+    return quality.folder_calendar(log, read_exported_users(spark, sf_dir), window)
 
 
 def late_arrival_report(spark: SparkSession, sf_dir: str) -> DataFrame:

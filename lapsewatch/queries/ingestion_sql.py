@@ -11,6 +11,7 @@ from lapsewatch.queries.text_runs_sql import (
     VALID_USER_LINES,
     item_rows,
     judged_profiles,
+    profile_lines,
 )
 
 LOAD_USER_LINES = f"""
@@ -25,6 +26,10 @@ DECODE_PROFILES = f"""
     UNION ALL
     SELECT user_id, last_day, NULL, NULL, NULL, NULL FROM ({HISTORY}) WHERE items = ''"""
 
+ENCODE_PROFILES = profile_lines(f"""
+    SELECT * REPLACE (array_to_string(list_sort(string_split(items, chr(9))), chr(9)) AS items)
+    FROM ({HISTORY})""")
+
 QUARANTINE_BAD_LINES = f"""
     SELECT input_table, line, status AS reason, count(*) AS n_lines
     FROM (SELECT 'cargo_lines' AS input_table, line, status FROM ({JUDGED_CARGO_LINES})

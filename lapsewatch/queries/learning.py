@@ -1,6 +1,7 @@
 """Models fitted to the typed log."""
 
 from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,55 +13,58 @@ from lapsewatch.models.mixture import fit_pace_classes
 from lapsewatch.models.return_time import ReturnTimeModel, return_cases
 from lapsewatch.operators.activity import shipper_calendars
 from lapsewatch.operators.profiles import gap_profiles
-from lapsewatch.queries.marketplace import AS_OF, BACKTEST_CUTOFF, LOG_SPAN, read_calendars
+from lapsewatch.queries.marketplace import AS_OF, backtest_cutoff, past_year, read_calendars
 from lapsewatch.sources.scratch import checkpoint
 from lapsewatch.sources.tables import read_table
 
 
-def gap_mixture_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
+def gap_mixture_fit(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Three hidden classes of posting pace, with the size and daily posting chance of each."""
-    return fit_pace_classes(_plausible_calendars(spark, sf_dir))
+    return fit_pace_classes(_plausible_calendars(spark, sf_dir, as_of))
 
 
-def alive_probability(spark: SparkSession, sf_dir: str) -> DataFrame:
+def alive_probability(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each poster's chance of still being a customer, beside the fitted dropout model."""
-    statistics = checkpoint(repeat_statistics(_plausible_calendars(spark, sf_dir), AS_OF))
+    statistics = checkpoint(repeat_statistics(_plausible_calendars(spark, sf_dir, as_of), as_of))
     model = fit_dropout_model(statistics)
     parameters = {name: F.lit(value) for name, value in asdict(model).items()}
     return statistics.withColumns({**parameters, "p_alive": model.p_alive()})
 
 
-def rhythm_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rhythm_clusters(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Shippers clustered by the shape of their profile: daily, weekly and occasional posters."""
-    return cluster_rhythms(gap_profiles(read_calendars(spark, sf_dir)))
+    return cluster_rhythms(gap_profiles(read_calendars(spark, sf_dir, as_of)))
 
 
-def lapse_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
+def lapse_classifier(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The lapse chances that could be learned 90 days ago, beside what has happened since."""
-    model, cases = _past_classifier(spark, sf_dir)
+    model, cases = _past_classifier(spark, sf_dir, as_of)
     return model.predict(cases).select("shipper_id", "idle_days", "lapsed", "p_lapse")
 
 
-def lapse_model_explanations(spark: SparkSession, sf_dir: str) -> DataFrame:
+def lapse_model_explanations(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The three strongest reasons behind each of those lapse chances, in words and in log-odds."""
-    model, cases = _past_classifier(spark, sf_dir)
+    model, cases = _past_classifier(spark, sf_dir, as_of)
     return model.explain(cases)
 
 
-def return_time_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+def return_time_model(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Days until the next posting as they could be predicted 90 days ago, beside the true wait."""
-    waits, cases = return_cases(read_calendars(spark, sf_dir), BACKTEST_CUTOFF)
+    waits, cases = return_cases(read_calendars(spark, sf_dir, as_of), backtest_cutoff(as_of))
     predicted = ReturnTimeModel.fit(waits).predicted_days().alias("predicted_days")
     return cases.select("shipper_id", "actual_days", predicted)
 
 
-def _plausible_calendars(spark: SparkSession, folder: str) -> DataFrame:
+def _plausible_calendars(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
     """Calendars without the days that wrong clocks put outside the span of the log."""
     messages = read_table(spark, folder, "cargo_msgs")
-    return shipper_calendars(messages.where(LOG_SPAN.holds(F.col("post_day"))), AS_OF)
+    return shipper_calendars(messages.where(past_year(as_of).holds(F.col("post_day"))), as_of)
 
 
-def _past_classifier(spark: SparkSession, folder: str) -> tuple[LapseClassifier, DataFrame]:
+def _past_classifier(
+    spark: SparkSession, folder: str, as_of: date
+) -> tuple[LapseClassifier, DataFrame]:
     users = read_table(spark, folder, "user_info")
-    training, cases = lapse_cases(read_calendars(spark, folder), users, BACKTEST_CUTOFF)
+    calendars = read_calendars(spark, folder, as_of)
+    training, cases = lapse_cases(calendars, users, backtest_cutoff(as_of))
     return LapseClassifier.fit(training), cases

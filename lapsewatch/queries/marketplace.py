@@ -4,40 +4,46 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.dates import DayWindow
+from lapsewatch.dates import DayWindow, month_ends_before
 from lapsewatch.functions.risk import LOST_AFTER_DAYS
 from lapsewatch.operators.activity import shipper_calendars
 from lapsewatch.operators.scoring import score_calendars
 from lapsewatch.sources.lines import parse_profile_lines, parse_user_lines, valid_rows
 from lapsewatch.sources.tables import read_table
 
-# The reporting date, which is the last day of the log.
+# The reporting date unless another is given: the last day of the log.
 AS_OF = date(2017, 5, 28)
-# The days that the typed log covers.
-LOG_SPAN = DayWindow(date(2016, 5, 31), AS_OF)
-# The last date whose 90-day outcomes are known on the reporting date.
-BACKTEST_CUTOFF = AS_OF - timedelta(LOST_AFTER_DAYS)
 
 # The last day in the stored history, and in the stored profiles that are yet to be merged into it.
 HISTORY_END = date(2017, 1, 28)
 NEW_PROFILES_END = date(2017, 2, 27)
-# The days that the raw text log covers.
-RAW_LOG_SPAN = DayWindow(NEW_PROFILES_END, AS_OF)
+# The raw text log is kept for this many days.
+RAW_LOG_DAYS = 90
 
 
-def read_calendars(spark: SparkSession, folder: str) -> DataFrame:
-    """Every poster's active days up to the reporting date."""
-    return shipper_calendars(read_table(spark, folder, "cargo_msgs"), AS_OF)
+def past_year(as_of: date) -> DayWindow:
+    """The month of ``as_of`` up to that day, and the eleven months before it."""
+    return DayWindow(month_ends_before(as_of, 12)[0], as_of)
 
 
-def read_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every poster's score on the reporting date."""
-    return score_calendars(read_calendars(spark, folder), AS_OF)
+def backtest_cutoff(as_of: date) -> date:
+    """The last date whose 90-day outcomes are known on ``as_of``."""
+    return as_of - timedelta(LOST_AFTER_DAYS)
+
+
+def read_calendars(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
+    """Every poster's active days up to ``as_of``."""
+    return shipper_calendars(read_table(spark, folder, "cargo_msgs"), as_of)
+
+
+def read_scores(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
+    """Every poster's score on ``as_of``."""
+    return score_calendars(read_calendars(spark, folder, as_of), as_of)
 
 
 def read_text_profiles(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The valid lines of a table of profile text."""
-    return valid_rows(parse_profile_lines(read_table(spark, folder, table)))
+    return valid_rows(parse_profile_lines(read_table(spark, folder, table))).drop("n_lines")
 
 
 def read_exported_users(spark: SparkSession, folder: str) -> DataFrame:

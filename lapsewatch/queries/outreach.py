@@ -1,5 +1,7 @@
 """Where the risk sits and whom to call: by region, route, value and firm."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,40 +13,40 @@ CALLS_PER_PROVINCE = 20
 HOLDOUT_SEED = "outreach-control"
 
 
-def risk_rollup_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
+def risk_rollup_by_region(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Risk codes and mean loss by city, by province and overall."""
-    return outreach.region_rollup(_regional_scores(spark, sf_dir))
+    return outreach.region_rollup(_regional_scores(spark, sf_dir, as_of))
 
 
-def top_at_risk_by_province(spark: SparkSession, sf_dir: str) -> DataFrame:
+def top_at_risk_by_province(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each province's call list: its 20 at-risk shippers who have offered the most freight."""
-    freight = activity.offered_freight(read_table(spark, sf_dir, "cargo_msgs"), AS_OF)
-    return outreach.call_list(_regional_scores(spark, sf_dir), freight, CALLS_PER_PROVINCE)
+    freight = activity.offered_freight(read_table(spark, sf_dir, "cargo_msgs"), as_of)
+    return outreach.call_list(_regional_scores(spark, sf_dir, as_of), freight, CALLS_PER_PROVINCE)
 
 
-def lane_risk_exposure(spark: SparkSession, sf_dir: str) -> DataFrame:
+def lane_risk_exposure(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How much of each route's cargo came from shippers who are now at risk."""
     messages = read_table(spark, sf_dir, "cargo_msgs")
-    return outreach.lane_exposure(messages, read_scores(spark, sf_dir), AS_OF)
+    return outreach.lane_exposure(messages, read_scores(spark, sf_dir, as_of), as_of)
 
 
-def recency_frequency_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
+def recency_frequency_segments(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Recency, frequency and freight grades, to tell valuable shippers from marginal ones."""
-    freight = activity.offered_freight(read_table(spark, sf_dir, "cargo_msgs"), AS_OF)
-    return outreach.value_segments(read_calendars(spark, sf_dir), freight)
+    freight = activity.offered_freight(read_table(spark, sf_dir, "cargo_msgs"), as_of)
+    return outreach.value_segments(read_calendars(spark, sf_dir, as_of), freight)
 
 
-def risk_holdout_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+def risk_holdout_sample(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The at-risk shippers, with a stable tenth marked as a control group that is not contacted."""
     holdout = outreach.in_holdout(F.col("shipper_id"), HOLDOUT_SEED).alias("holdout")
-    return scoring.at_risk(read_scores(spark, sf_dir)).select("shipper_id", "risk_code", holdout)
+    return scoring.at_risk(read_scores(spark, sf_dir, as_of)).select("shipper_id", "risk_code", holdout)
 
 
-def linked_account_idle_days(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Idle time per group of linked accounts, so a firm on a new account is not taken for lapsed."""
+def linked_account_idle_days(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Idle time per group of linked accounts, so a firm on a new account does not seem lapsed."""
     users = read_table(spark, sf_dir, "user_info")
-    return linking.group_idle_days(users, read_calendars(spark, sf_dir), AS_OF)
+    return linking.group_idle_days(users, read_calendars(spark, sf_dir, as_of), as_of)
 
 
-def _regional_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return accounts.with_region(read_scores(spark, folder), read_table(spark, folder, "user_info"))
+def _regional_scores(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
+    return accounts.with_region(read_scores(spark, folder, as_of), read_table(spark, folder, "user_info"))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.operators import accounts, activity, scoring
+from lapsewatch.operators import accounts, activity, merging, scoring
 from lapsewatch.plans.upserts import LostRegister
 from lapsewatch.queries.marketplace import (
     AS_OF,
@@ -23,56 +23,60 @@ ORDERS_AS_OF = date(2001, 8, 2)
 EVENTS_AS_OF = date(2024, 1, 31)
 
 
-def loss_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def loss_scores(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The loss score of every poster with two active days, and the risk code if it earns one."""
-    return read_scores(spark, sf_dir)
+    return read_scores(spark, sf_dir, as_of)
 
 
-def risk_list_excluding_lost(spark: SparkSession, sf_dir: str) -> DataFrame:
+def risk_list_excluding_lost(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The published list of registered shippers at risk, less those already recorded as lost."""
-    listed = scoring.at_risk(read_scores(spark, sf_dir)).drop("tail_milli")
+    listed = scoring.at_risk(read_scores(spark, sf_dir, as_of)).drop("tail_milli")
     listed = accounts.only_shippers(listed, read_table(spark, sf_dir, "user_info"))
     listed = accounts.without_lost(listed, read_table(spark, sf_dir, "lost_users"))
     return replace_table(listed, new_workspace(spark, "risk-list") / "table")
 
 
-def lost_register_update(spark: SparkSession, sf_dir: str) -> DataFrame:
+def lost_register_update(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Who is added to, kept in, renewed in or removed from the stored register of lost users."""
     register = LostRegister(new_workspace(spark, "lost-register"))
     register.start_from(read_table(spark, sf_dir, "lost_users"))
-    return register.update(read_calendars(spark, sf_dir), AS_OF)
+    return register.update(read_calendars(spark, sf_dir, as_of), as_of)
 
 
-def loss_scores_unbucketed(spark: SparkSession, sf_dir: str) -> DataFrame:
+def loss_scores_unbucketed(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Loss against each poster's exact gaps, so that it keeps rising beyond 31 idle days."""
-    return scoring.score_exact_gaps(read_calendars(spark, sf_dir), AS_OF)
+    return scoring.score_exact_gaps(read_calendars(spark, sf_dir, as_of), as_of)
 
 
-def loss_scores_smoothed(spark: SparkSession, sf_dir: str) -> DataFrame:
+def loss_scores_smoothed(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Loss for new and rarely seen posters too, whose few gaps are blended with everyone's."""
-    return scoring.score_with_prior(read_calendars(spark, sf_dir), AS_OF)
+    return scoring.score_with_prior(read_calendars(spark, sf_dir, as_of), as_of)
 
 
-def compat_label_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
+def compat_label_diff(
+    spark: SparkSession, sf_dir: str, as_of: date = NEW_PROFILES_END
+) -> DataFrame:
     """The users whose code changes when the older merge and scoring give way to the corrected."""
     new = read_text_profiles(spark, sf_dir, "new_profile_lines")
     history = read_text_profiles(spark, sf_dir, "hist_profile_lines")
-    return scoring.rule_disagreements(new, history, NEW_PROFILES_END)
+    return merging.rule_disagreements(new, history, as_of)
 
 
-def orders_risk_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+def orders_risk_labels(spark: SparkSession, sf_dir: str, as_of: date = ORDERS_AS_OF) -> DataFrame:
     """The rule on sparse purchase data: customers who have stopped ordering, with their segment."""
     orders = read_table(spark, sf_dir, "orders").select(
         F.col("o_custkey").alias("user_id"), F.col("o_orderdate").cast("date").alias("day")
     )
-    calendars = activity.calendars(orders, ["user_id"], "day", ORDERS_AS_OF)
+    calendars = activity.calendars(orders, ["user_id"], "day", as_of)
     customers = read_table(spark, sf_dir, "customer").toDF("user_id", "segment")
-    scores = scoring.at_risk(scoring.score_calendars(calendars, ORDERS_AS_OF))
+    scores = scoring.at_risk(scoring.score_calendars(calendars, as_of))
     return customers.join(scores, "user_id").drop("tail_milli")
 
 
-def event_type_loss_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def event_type_loss_scores(
+    spark: SparkSession, sf_dir: str, as_of: date = EVENTS_AS_OF
+) -> DataFrame:
     """The rule per user and kind of event, to spot users who drop one habit but keep the others."""
     events = read_table(spark, sf_dir, "events").withColumn("day", F.col("ts").cast("date"))
-    calendars = activity.calendars(events, ["user_id", "event_type"], "day", EVENTS_AS_OF)
-    return scoring.score_calendars(calendars, EVENTS_AS_OF)
+    calendars = activity.calendars(events, ["user_id", "event_type"], "day", as_of)
+    return scoring.score_calendars(calendars, as_of)

@@ -1,5 +1,7 @@
 """The streaming jobs, fed with whole tables in several deliveries until nothing is left."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from lapsewatch.streaming.daily_activity import DailyActivity
 from lapsewatch.streaming.idle_alerts import IdleAlerts
 from lapsewatch.streaming.live_profiles import LiveProfiles
 from lapsewatch.streaming.lost_returns import LostUserReturns
-from lapsewatch.streaming.replay import replay_lines, replay_messages
+from lapsewatch.streaming.replay import replay, replay_messages
 from lapsewatch.streaming.risk_alerts import RiskAlerts
 from lapsewatch.streaming.text_feeds import ActiveDayIngest, ProfileUpdates
 
@@ -21,7 +23,7 @@ def stream_cargo_line_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The shippers' active days, each appended once as the raw log files arrive."""
     shippers = users_of_type(read_exported_users(spark, sf_dir))
     job = ActiveDayIngest(new_workspace(spark, "active-days"), shippers)
-    replay_lines(job, read_table(spark, sf_dir, "cargo_lines"), F.col("dt").try_cast("int"))
+    replay(job, read_table(spark, sf_dir, "cargo_lines"), F.col("dt").try_cast("int"))
     return job.read()
 
 
@@ -29,7 +31,7 @@ def stream_profile_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored history after the new profile lines have arrived, in no particular order."""
     job = ProfileUpdates(new_workspace(spark, "history"))
     job.start_from(read_text_profiles(spark, sf_dir, "hist_profile_lines"))
-    replay_lines(job, read_table(spark, sf_dir, "new_profile_lines"), F.hash("line"))
+    replay(job, read_table(spark, sf_dir, "new_profile_lines"), F.hash("line"))
     return format_profiles(job.read()).select("user_id", "last_day", "line", "n_lines")
 
 
@@ -40,31 +42,36 @@ def stream_daily_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return job.read().drop("is_closed")
 
 
-def stream_loss_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_loss_scores(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Scores from profiles that the message stream kept current; they equal a full rebuild."""
-    job = LiveProfiles(new_workspace(spark, "live-profiles"), last_day=AS_OF)
-    replay_messages(job, read_table(spark, sf_dir, "cargo_msgs"))
-    return job.scores(AS_OF)
+    job = LiveProfiles(new_workspace(spark, "live-profiles"), last_day=as_of)
+    replay_messages(job, _postings(spark, sf_dir))
+    return job.scores(as_of)
 
 
-def stream_idle_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_idle_alerts(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """An alert for every silence that reached 90 days, with the day the shipper came back."""
-    job = IdleAlerts(new_workspace(spark, "idle-alerts"), last_day=AS_OF)
-    replay_messages(job, read_table(spark, sf_dir, "cargo_msgs"))
-    job.advance_clock(AS_OF)
+    job = IdleAlerts(new_workspace(spark, "idle-alerts"), last_day=as_of)
+    replay_messages(job, _postings(spark, sf_dir))
+    job.advance_clock(as_of)
     return job.read()
 
 
-def stream_lost_user_returns(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_lost_user_returns(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The accounts recorded as lost that the message stream saw posting again."""
     lost_users = read_table(spark, sf_dir, "lost_users")
-    job = LostUserReturns(new_workspace(spark, "returns"), lost_users, last_day=AS_OF)
-    replay_messages(job, read_table(spark, sf_dir, "cargo_msgs"))
+    job = LostUserReturns(new_workspace(spark, "returns"), lost_users, last_day=as_of)
+    replay_messages(job, _postings(spark, sf_dir))
     return job.read()
 
 
 def stream_live_risk_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The append-only feed of risk-code changes, each dated the delivery day it happened on."""
     job = RiskAlerts(new_workspace(spark, "risk-alerts"))
-    replay_messages(job, read_table(spark, sf_dir, "cargo_msgs"))
+    replay_messages(job, _postings(spark, sf_dir))
     return job.read()
+
+
+def _postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message, with just the columns that tell who posted when and when it was delivered."""
+    return read_table(spark, folder, "cargo_msgs").select("shipper_id", "post_day", "dt")

@@ -5,7 +5,7 @@ the folder that the job published.
 """
 
 from datetime import date, timedelta
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,15 +13,16 @@ from lapsewatch.dates import DayWindow
 from lapsewatch.plans import text_jobs
 from lapsewatch.plans.catch_up import catch_up
 from lapsewatch.plans.lapse_run import run_settings_file
-from lapsewatch.plans.settings import Settings
-from lapsewatch.queries.marketplace import AS_OF, HISTORY_END, RAW_LOG_SPAN
+from lapsewatch.plans.settings import PERIOD_DAYS, Settings
+from lapsewatch.queries.marketplace import AS_OF, HISTORY_END, NEW_PROFILES_END, RAW_LOG_DAYS
 from lapsewatch.sources.exports import export_lines, export_log
 from lapsewatch.sources.scratch import new_workspace
 from lapsewatch.sources.tables import read_table
 
 PROFILE_COLUMNS = ["user_id", "last_day", "line"]
-# The last days of the three 30-day periods in the raw log.
-RUN_DATES = [RAW_LOG_SPAN.start + timedelta(days) for days in (30, 60, 90)]
+FIXED_WINDOW = DayWindow(date(2017, 5, 2), date(2017, 5, 15))
+# The regular run that is due after the stored profiles.
+NEXT_RUN = NEW_PROFILES_END + timedelta(PERIOD_DAYS)
 
 
 def build_profiles_full_log(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,15 +30,17 @@ def build_profiles_full_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _TextSite(spark, sf_dir, window="full").build()
 
 
-def build_profiles_fixed_window(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Gap profiles from the log folders after 2 May, up to and including 15 May 2017."""
-    window = {"window_start": date(2017, 5, 2), "window_end": date(2017, 5, 15)}
-    return _TextSite(spark, sf_dir, window="fixed", **window).build()
+def build_profiles_fixed_window(
+    spark: SparkSession, sf_dir: str, window: DayWindow = FIXED_WINDOW
+) -> DataFrame:
+    """Gap profiles from the log folders after a start date, up to and including an end date."""
+    bounds = {"window_start": window.start, "window_end": window.end}
+    return _TextSite(spark, sf_dir, window="fixed", **bounds).build()
 
 
-def build_profiles_rolling(spark: SparkSession, sf_dir: str) -> DataFrame:
+def build_profiles_rolling(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Gap profiles from the last 30 log folders, ready to be merged into the history."""
-    return _TextSite(spark, sf_dir, as_of=AS_OF).build()
+    return _TextSite(spark, sf_dir, as_of=as_of).build()
 
 
 def build_profiles_compat(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,39 +63,41 @@ def update_profiles_compat(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _TextSite(spark, sf_dir, compat=True).with_history("hist_profile_lines").update()
 
 
-def score_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored history lines that earn a risk code on the history's last day."""
-    return _TextSite(spark, sf_dir, as_of=HISTORY_END).score()
+def score_profiles(spark: SparkSession, sf_dir: str, as_of: date = HISTORY_END) -> DataFrame:
+    """The stored history lines that earn a risk code, by default on the history's last day."""
+    return _TextSite(spark, sf_dir, as_of=as_of).score()
 
 
-def score_profiles_compat(spark: SparkSession, sf_dir: str) -> DataFrame:
+def score_profiles_compat(spark: SparkSession, sf_dir: str, as_of: date = HISTORY_END) -> DataFrame:
     """The older job's scores: bucket labels compare as text, and a loss of 0.7 earns no code."""
-    return _TextSite(spark, sf_dir, as_of=HISTORY_END, compat=True).score()
+    return _TextSite(spark, sf_dir, as_of=as_of, compat=True).score()
 
 
-def lapse_initial_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def lapse_initial_load(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The risk list of a first load, which turns the raw log into a history and scores it."""
-    window = {"window_start": RAW_LOG_SPAN.start, "window_end": RAW_LOG_SPAN.end}
-    return _TextSite(spark, sf_dir, first_load=True, as_of=AS_OF, **window).run()
+    bounds = {"window_start": as_of - timedelta(RAW_LOG_DAYS), "window_end": as_of}
+    return _TextSite(spark, sf_dir, first_load=True, as_of=as_of, **bounds).run()
 
 
-def lapse_periodic_run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The risk list of a regular run: 30 days of log merged into all stored profiles, and scored."""
-    site = _TextSite(spark, sf_dir, as_of=RUN_DATES[0])
+def lapse_periodic_run(spark: SparkSession, sf_dir: str, as_of: date = NEXT_RUN) -> DataFrame:
+    """The risk list of a regular run: 30 days of log merged into the stored profiles and scored."""
+    site = _TextSite(spark, sf_dir, as_of=as_of)
     return site.with_history("hist_profile_lines", "new_profile_lines").run()
 
 
-def lapse_run_compat(spark: SparkSession, sf_dir: str) -> DataFrame:
+def lapse_run_compat(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The older system's run, which updates the history but scores only the fresh profiles."""
-    site = _TextSite(spark, sf_dir, as_of=AS_OF, compat=True, scored_profiles="new_profiles")
+    site = _TextSite(spark, sf_dir, as_of=as_of, compat=True, scored_profiles="new_profiles")
     return site.with_history("hist_profile_lines").run()
 
 
-def lapse_catch_up_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The history after three missed periods have been merged into it, each exactly once."""
+def lapse_catch_up_restart(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The history after every period missed since the stored profiles is merged exactly once."""
+    missed = DayWindow(NEW_PROFILES_END, as_of)
+    run_dates = missed.days()[PERIOD_DAYS - 1 :: PERIOD_DAYS]
     site = _TextSite(spark, sf_dir).with_history("hist_profile_lines", "new_profile_lines")
-    settings = site.with_log(RAW_LOG_SPAN).settings
-    return catch_up(spark, settings, site.root / "store", RUN_DATES).select(PROFILE_COLUMNS)
+    settings = site.with_log(missed).settings
+    return catch_up(spark, settings, site.root / "store", run_dates).select(PROFILE_COLUMNS)
 
 
 class _TextSite:
@@ -109,13 +114,16 @@ class _TextSite:
     def settings(self) -> Settings:
         return Settings.from_mapping(self._options)
 
-    def with_log(self, window: DayWindow | None) -> "_TextSite":
-        log = read_table(self._spark, self._tables, "cargo_lines")
-        self._options["log_path"] = export_log(log, self.root / "log", window)
+    def with_log(self, window: DayWindow | None) -> Self:
+        if window is None:
+            self._options["log_path"] = self._export("cargo_lines", "log")
+        else:
+            log = read_table(self._spark, self._tables, "cargo_lines")
+            self._options["log_path"] = export_log(log, self.root / "log", window)
         self._options["users_path"] = self._export("user_lines", "users")
         return self
 
-    def with_history(self, *tables: str) -> "_TextSite":
+    def with_history(self, *tables: str) -> Self:
         self._options["history_paths"] = [self._export(table, table) for table in tables]
         return self
 

@@ -1,45 +1,53 @@
 """Risk through time: past scores, changes of code, and where the codes are heading."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch.dates import weekly_dates
 from lapsewatch.operators import history, scoring
 from lapsewatch.plans.backfill import backfill_scores
-from lapsewatch.queries.marketplace import AS_OF, LOG_SPAN, read_calendars
+from lapsewatch.queries.marketplace import AS_OF, past_year, read_calendars
 from lapsewatch.sources.scratch import new_workspace
 from lapsewatch.sources.tables import read_table
 
-WEEKLY_RUNS = history.weekly_dates(AS_OF, weeks=52)
+HISTORY_WEEKS = 52
 FORECAST_WEEKS = 13
 
 
-def loss_score_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+def loss_score_history(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """A year of weekly scores, each from the activity up to its own date, stored by date."""
     messages = read_table(spark, sf_dir, "cargo_msgs")
-    return backfill_scores(messages, WEEKLY_RUNS, new_workspace(spark, "score-history") / "table")
+    table = new_workspace(spark, "score-history") / "table"
+    return backfill_scores(messages, weekly_dates(as_of, HISTORY_WEEKS), table)
 
 
-def risk_code_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
+def risk_code_periods(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each shipper's risk codes as dated periods, for looking up who was at risk when."""
-    return history.code_periods(read_calendars(spark, sf_dir), LOG_SPAN)
+    return history.code_periods(read_calendars(spark, sf_dir, as_of), past_year(as_of))
 
 
-def risk_code_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def risk_code_transitions(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How often shippers moved between codes from one week to the next; -1 stands for no code."""
-    return history.code_transitions(history.scores_on(read_calendars(spark, sf_dir), WEEKLY_RUNS))
+    return history.code_transitions(_weekly_scores(spark, sf_dir, as_of))
 
 
-def risk_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+def risk_change_feed(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The shippers who entered, left or moved within the risk list since last week's run."""
-    return history.code_changes(read_table(spark, sf_dir, "cargo_msgs"), *WEEKLY_RUNS[-2:])
+    return history.code_changes(read_table(spark, sf_dir, "cargo_msgs"), *weekly_dates(as_of, 2))
 
 
-def risk_onset_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
+def risk_onset_dates(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The date on which each shipper reaches each code by staying silent, to schedule outreach."""
-    return scoring.upcoming_onsets(read_calendars(spark, sf_dir), AS_OF)
+    return scoring.upcoming_onsets(read_calendars(spark, sf_dir, as_of), as_of)
 
 
-def risk_state_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+def risk_state_forecast(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How many of today's shippers are expected to hold each code in each of the next 13 weeks."""
-    scores = history.scores_on(read_calendars(spark, sf_dir), WEEKLY_RUNS)
-    forecast = history.forecast_states(scores, AS_OF, FORECAST_WEEKS)
+    forecast = history.forecast_states(_weekly_scores(spark, sf_dir, as_of), as_of, FORECAST_WEEKS)
     return forecast.toDF("weeks_ahead", "risk_code", "expected_shippers")
+
+
+def _weekly_scores(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
+    calendars = read_calendars(spark, folder, as_of)
+    return history.scores_on(calendars, weekly_dates(as_of, HISTORY_WEEKS))

@@ -1,46 +1,59 @@
 """How well past scores foretold which shippers would stay away for 90 days."""
 
-from calendar import monthrange
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch.dates import DayWindow, month_ends_before
 from lapsewatch.models.calibration import calibrate
 from lapsewatch.operators import evaluation
-from lapsewatch.queries.marketplace import BACKTEST_CUTOFF, read_calendars
+from lapsewatch.queries.marketplace import AS_OF, backtest_cutoff, past_year, read_calendars
+from lapsewatch.sources.tables import read_table
 
-CUTOFF_MONTHS = [*((2016, month) for month in range(7, 13)), (2017, 1)]
+CUTOFF_MONTHS = 7
 WINDOW_LENGTHS = (30, 60, 90, 180, 270)
 
 
-def risk_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def risk_backtest(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """For each code given 90 days ago: how many of its shippers have not posted since."""
-    return evaluation.backtest(_past_cases(spark, sf_dir))
+    return evaluation.backtest(_past_cases(spark, sf_dir, as_of))
 
 
-def loss_threshold_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
+def loss_threshold_sweep(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Precision and recall at every hundredth of loss, to judge the cuts at 0.7, 0.8 and 0.9."""
-    return evaluation.threshold_sweep(_past_cases(spark, sf_dir))
+    return evaluation.threshold_sweep(_past_cases(spark, sf_dir, as_of))
 
 
-def loss_calibration_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
+def loss_calibration_fit(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The observed chance of a lapse at each loss, smoothed so that it never falls."""
-    return calibrate(_past_cases(spark, sf_dir))
+    return calibrate(_past_cases(spark, sf_dir, as_of))
 
 
-def loss_auc_by_cutoff(spark: SparkSession, sf_dir: str) -> DataFrame:
+def loss_auc_by_cutoff(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Per month end: whether the loss ranks lapsing shippers better than idle days alone."""
-    month_ends = [date(year, month, monthrange(year, month)[1]) for year, month in CUTOFF_MONTHS]
-    cases = evaluation.cases_on(read_calendars(spark, sf_dir), month_ends)
+    month_ends = month_ends_before(backtest_cutoff(as_of), CUTOFF_MONTHS)
+    cases = evaluation.cases_on(read_calendars(spark, sf_dir, as_of), month_ends)
     areas = evaluation.auc(cases, "as_of", {"loss_auc": "loss_milli", "idle_auc": "idle_days"})
     return areas.withColumnRenamed("as_of", "cutoff")
 
 
-def window_length_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
+def window_length_comparison(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Hits and squared error of profiles from shorter and longer windows, to choose the setting."""
-    calendars = read_calendars(spark, sf_dir)
-    return evaluation.compare_windows(calendars, BACKTEST_CUTOFF, WINDOW_LENGTHS)
+    calendars = read_calendars(spark, sf_dir, as_of)
+    return evaluation.compare_windows(calendars, backtest_cutoff(as_of), WINDOW_LENGTHS)
 
 
-def _past_cases(spark: SparkSession, folder: str) -> DataFrame:
-    return evaluation.cases_at(read_calendars(spark, folder), BACKTEST_CUTOFF)
+def return_rates_by_code(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How often shippers came back within 7, 30 and 90 days of a code: the bar for outreach."""
+    onsets = DayWindow(past_year(as_of).start, backtest_cutoff(as_of))
+    return evaluation.return_rates(read_calendars(spark, sf_dir, as_of), onsets, (7, 30, 90))
+
+
+def lost_entry_lead_times(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """For each account that staff entered as lost: how much earlier the scores had flagged it."""
+    entries = read_table(spark, sf_dir, "lost_users")
+    return evaluation.lead_times(entries, read_calendars(spark, sf_dir, as_of), past_year(as_of))
+
+
+def _past_cases(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
+    return evaluation.cases_at(read_calendars(spark, folder, as_of), backtest_cutoff(as_of))

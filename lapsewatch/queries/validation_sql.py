@@ -1,6 +1,12 @@
 """DuckDB SQL for judging past scores."""
 
-from lapsewatch.queries.marketplace_sql import ACTIVE_DAYS, BACKTEST_CUTOFF, scores, scores_on
+from lapsewatch.queries.marketplace_sql import (
+    ACTIVE_DAYS,
+    AS_OF,
+    BACKTEST_CUTOFF,
+    scores,
+    scores_on,
+)
 
 
 def _cases(scored: str) -> str:
@@ -81,3 +87,38 @@ WINDOW_LENGTH_COMPARISON = f"""
     FROM ({_WINDOWS})
     LEFT JOIN ({_cases(scores(_WINDOWED_DAYS, "shipper_id, window_days"))}) USING (window_days)
     GROUP BY window_days"""
+
+# Every poster scored on each of the hundred days after an active day. Later, no code changes.
+_SILENT_DAYS = scores(f"""
+    SELECT * FROM ({ACTIVE_DAYS})
+    JOIN (SELECT DISTINCT shipper_id, post_day + unnest(range(100))::INT AS as_of
+          FROM ({ACTIVE_DAYS})) USING (shipper_id)""")
+
+RETURN_RATES_BY_CODE = f"""
+    WITH onsets AS (
+        SELECT shipper_id, risk_code, min(as_of) AS reached_on FROM ({_SILENT_DAYS})
+        WHERE risk_code IS NOT NULL GROUP BY shipper_id, last_day, risk_code
+        HAVING reached_on BETWEEN DATE '2016-06-01' AND {BACKTEST_CUTOFF}),
+    waits AS (
+        SELECT risk_code, min(post_day - reached_on) FILTER (post_day > reached_on) AS wait
+        FROM onsets JOIN ({ACTIVE_DAYS}) USING (shipper_id)
+        GROUP BY shipper_id, reached_on, risk_code)
+    SELECT risk_code, count(*) AS n_silences,
+           count(*) FILTER (wait <= 7) / count(*) AS back_within_7,
+           count(*) FILTER (wait <= 30) / count(*) AS back_within_30,
+           count(*) FILTER (wait <= 90) / count(*) AS back_within_90
+    FROM waits GROUP BY risk_code"""
+
+LOST_ENTRY_LEAD_TIMES = f"""
+    WITH register AS (
+        SELECT user_id AS shipper_id, max(lost_on) AS lost_on FROM lost_users
+        WHERE lost_on BETWEEN DATE '2016-06-01' AND {AS_OF} GROUP BY user_id),
+    silences AS (
+        SELECT shipper_id, lost_on, max(post_day) FILTER (post_day <= lost_on) AS last_day
+        FROM register LEFT JOIN ({ACTIVE_DAYS}) USING (shipper_id) GROUP BY shipper_id, lost_on)
+    SELECT shipper_id AS user_id, lost_on,
+           arg_max_null(risk_code, as_of) FILTER (as_of <= lost_on) AS risk_code,
+           min(as_of) FILTER (as_of <= lost_on AND loss_milli >= 700) AS flagged_since,
+           (lost_on - flagged_since)::INT AS lead_days
+    FROM silences LEFT JOIN ({_SILENT_DAYS}) USING (shipper_id, last_day)
+    GROUP BY shipper_id, lost_on"""

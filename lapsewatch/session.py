@@ -7,21 +7,36 @@ from pyspark.sql import SparkSession
 
 import lapsewatch
 
-SESSION_DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Lets adaptive execution size the partitions of cached results too.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These apply unless the cluster or the caller has set them.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Calendars are small in the shuffle and unfold afterwards, so small partitions are worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Lets adaptive execution size the partitions of cached results too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM does not compile longer methods, and chained per-bucket expressions can exceed this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # No stream emits anything when only its watermark moves.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 def create_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and parallelism come from ``spark-submit``."""
-    options = {**SESSION_DEFAULTS, **(overrides or {})}
-    return SparkSession.builder.appName("lapsewatch").config(map=options).getOrCreate()
+    options = {**STARTUP_SETTINGS, **(overrides or {})}
+    spark = SparkSession.builder.appName("lapsewatch").config(map=options).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in SQL_DEFAULTS.items():
+        if name not in options and not given.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def ship_code_with_tasks() -> None:

@@ -54,9 +54,9 @@ class KeyedTable:
         return self._current(self._head())
 
     def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The current rows that share their key, or the part of it given by ``on``, with ``rows``."""
+        """The current rows that share their key, or its columns ``on``, with one of ``rows``."""
         columns = list(on or self._keys)
-        return self.read().join(rows.select(columns), columns, "left_semi")
+        return self.read().join(rows.select(columns).distinct(), columns, "left_semi")
 
     def replace(self, rows: DataFrame, **progress: Any) -> None:
         """Make ``rows`` the whole table."""

@@ -3,8 +3,9 @@
 Fields are taken by position. Nothing is quoted, escaped or trimmed.
 
 The ``parse_*`` functions keep every line and add its ``status``: ``valid``, ``empty`` or the reason
-for rejecting it. Fields are null unless the line is valid, and ``bad_line`` holds the text of
-rejected lines only. One pass over the text thus yields the data, the rejects and their counts.
+for rejecting it. Fields are null unless the line is valid, ``bad_line`` holds the text of rejected
+lines only, and ``n_lines`` tells how many lines a row stands for. One pass over the text thus
+yields the data, the rejects and their counts.
 """
 
 import re
@@ -56,10 +57,10 @@ def log_folder_days(spark: SparkSession, root: str, window: DayWindow | None = N
 
 def read_log_folders(spark: SparkSession, root: str, days: Sequence[str]) -> DataFrame:
     """``line`` and ``dt`` from the given daily folders. No other folder is listed or opened."""
-    reader = spark.read.schema("value string, dt string").option("basePath", root)
     if not days:
         return spark.sql("SELECT '' AS line, '' AS dt WHERE false")
-    return reader.text([f"{root}/dt={day}" for day in days]).toDF("line", "dt")
+    reader = spark.read.schema("line string, dt string").option("basePath", root)
+    return reader.text([f"{root}/dt={day}" for day in days])
 
 
 def parse_user_lines(lines: DataFrame, layout: RawLayout = STANDARD_LAYOUT) -> DataFrame:
@@ -88,10 +89,26 @@ def parse_profile_lines(lines: DataFrame, separator: str = SEPARATOR) -> DataFra
     return _judge(_profile_fields(lines, separator), ["user_id", "items", "last_day"], faults)
 
 
+def count_lines(parsed: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """Combine the valid lines by ``keys``, adding ``totals``, and the others by their text."""
+    groups = parsed.groupBy("status", "bad_line", *keys)
+    return groups.agg(F.sum("n_lines").alias("n_lines"), *totals)
+
+
 def valid_rows(parsed: DataFrame) -> DataFrame:
+    """The fields of the valid lines."""
     return parsed.where(F.col("status") == VALID).drop("status", "bad_line")
 
 
+def rejected_lines(parsed: DataFrame, *keys: str) -> DataFrame:
+    """Each distinct bad ``line`` per value of ``keys``, with its ``reason`` and ``n_lines``."""
+    return (
+        parsed.where(F.col("bad_line").isNotNull())
+        .groupBy(*keys, F.col("bad_line").alias("line"), F.col("status").alias("reason"))
+        .agg(F.sum("n_lines").alias("n_lines"))
+    )
+
+
 def format_profiles(profiles: DataFrame, separator: str = SEPARATOR) -> DataFrame:
     """Add the ``line`` that stores each text profile: ``user_id#items#last_day``."""
     line = F.concat_ws(separator, "user_id", "items", format_day(F.col("last_day")))
@@ -150,5 +167,6 @@ def _judge(fields: DataFrame, names: list[str], faults: dict[str, Column]) -> Da
     status = F.col("status")
     outputs = {name: F.when(status == VALID, F.col(name)) for name in names}
     outputs["bad_line"] = F.when(~status.isin(VALID, EMPTY), F.col("line"))
+    outputs["n_lines"] = F.lit(1).cast("bigint")
     judged = fields.withColumn("status", evaluated_once(verdict.otherwise(VALID)))
     return judged.withColumns(outputs).drop("line", "is_short")

@@ -1,6 +1,11 @@
-"""Ways to publish a result, none of which shows readers a half-written folder."""
+"""Ways to publish a result, none of which shows readers a half-written folder.
 
-from collections.abc import Iterable, Mapping
+Rows are written beside their target and then renamed into place. What they replace is never
+deleted. It moves to ``_previous`` beside it, where Spark does not read it, for rolling back.
+"""
+
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import combinations
 
@@ -25,21 +30,39 @@ def overlapping_targets(
 
 def replace_table(rows: DataFrame, path: str | Location) -> DataFrame:
     """Replace a Parquet folder with ``rows`` and read it back."""
-    _publish_folder(rows, Location(rows.sparkSession, path), "parquet")
+    _publish(rows, Location(rows.sparkSession, path), "parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 
 
 def replace_text(rows: DataFrame, path: str | Location) -> DataFrame:
     """Replace a text folder with the ``line`` column of ``rows`` and read it back."""
-    _publish_folder(rows.select("line"), Location(rows.sparkSession, path), "text")
+    _publish(rows.select("line"), Location(rows.sparkSession, path), "text")
     return rows.sparkSession.read.text(str(path)).toDF("line")
 
 
+def replace_partitions(
+    rows: DataFrame, path: str | Location, column: str, recomputed: Iterable[str]
+) -> DataFrame:
+    """Replace the ``recomputed`` partitions with ``rows``, keep the others, and read the table.
+
+    Unlike Spark's dynamic overwrite, this also retires a partition that came out empty.
+    """
+    table = Location(rows.sparkSession, path)
+    with _staged_beside(table) as staged:
+        rows.write.parquet(str(staged), partitionBy=column)
+        if table.exists():
+            for value in recomputed:
+                _swap(staged / f"{column}={value}", table / f"{column}={value}")
+        else:
+            staged.move_to(table)
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(table)).select(rows.columns)
+
+
 def append_batch(rows: DataFrame, table: Location, batch_id: int) -> None:
     """Add a micro-batch to an append-only Parquet table. A replayed batch adds nothing."""
     target = table / f"batch={batch_id}"
     if not target.exists():
-        _publish_folder(rows, target, "parquet")
+        _publish(rows, target, "parquet")
 
 
 def read_batches(table: Location, schema: str) -> DataFrame:
@@ -47,42 +70,32 @@ def read_batches(table: Location, schema: str) -> DataFrame:
     return table.spark.read.schema(schema).parquet(str(table.make_folder())).drop("batch")
 
 
-def replace_partitions(
-    rows: DataFrame, path: str | Location, column: str, recomputed: Iterable[str]
-) -> DataFrame:
-    """Replace the ``recomputed`` partitions with ``rows``, keep the others, and read the table.
+def _publish(rows: DataFrame, target: Location, file_format: str) -> None:
+    with _staged_beside(target) as staged:
+        rows.write.save(str(staged), format=file_format)
+        _swap(staged, target)
 
-    Spark's dynamic overwrite only touches partitions that get rows. One that was recomputed and came
-    out empty is recognised by its files being the same as before, and is emptied separately.
-    """
-    table = Location(rows.sparkSession, path)
-    existing = set(table.names(f"{column}=*")) & {f"{column}={value}" for value in recomputed}
-    files_before = {name: (table / name).names() for name in existing}
-    writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(str(table), mode="overwrite", partitionBy=column)
-    for name, files in files_before.items():
-        if (table / name).names() == files:
-            rows.drop(column).limit(0).write.parquet(str(table / name), mode="overwrite")
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(str(table.make_folder()))
-    return stored.select(rows.columns)
 
+@contextmanager
+def _staged_beside(target: Location) -> Iterator[OwnedFolder]:
+    staged = OwnedFolder(target.parent, ".staged")
+    try:
+        yield staged
+    finally:
+        staged.discard()
 
-def _publish_folder(rows: DataFrame, target: Location, file_format: str) -> None:
-    """Write beside the target, then swap by renaming, so that a failure leaves it as it was.
 
-    The folder that is replaced is kept under ``_previous`` beside the target, for rolling back.
-    """
-    staged = OwnedFolder(target.parent, ".staged")
-    previous = None
+def _swap(staged: Location, target: Location) -> None:
+    """Retire ``target`` and put ``staged``, if there is one, in its place; undo that on failure."""
+    retired = None
+    if target.exists():
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        retired = target.parent / f"{PREVIOUS_OUTPUTS}/{target.name}-{stamp}"
+        target.move_to(retired)
     try:
-        rows.write.save(str(staged), format=file_format)
-        if target.exists():
-            stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-            previous = target.parent / f"{PREVIOUS_OUTPUTS}/{target.name}-{stamp}"
-            target.move_to(previous)
-        staged.move_to(target)
+        if staged.exists():
+            staged.move_to(target)
     except BaseException:
-        if previous is not None and not target.exists():
-            previous.move_to(target)
-        staged.discard()
+        if retired is not None:
+            retired.move_to(target)
         raise

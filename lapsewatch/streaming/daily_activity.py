@@ -7,7 +7,7 @@ from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.sources.location import Location
 from lapsewatch.sources.sinks import append_batch, read_batches
 from lapsewatch.sources.tables import MESSAGE_SCHEMA
-from lapsewatch.streaming.job import GRACE_DAYS, StreamJob, is_timely
+from lapsewatch.streaming.job import GRACE_DAYS, StreamJob, holds_batch, is_timely
 
 MEASURES = ("n_rows", "n_msgs", "n_shippers")
 SECONDS_PER_DAY = 86_400
@@ -40,7 +40,7 @@ class DailyActivity(StreamJob):
         is_untimely = F.col("untimely").isNotNull()
         set_aside = batch.where(is_untimely).select("untimely.*", F.col("n").alias("n_rows"))
         append_batch(set_aside, self.root / "untimely", batch_id)
-        if batch_id <= self._counts.progress.get("batch", -1):
+        if holds_batch(self._counts, batch_id):
             return
         added = (F.when(F.col("measure") == index, F.col("n")) for index in range(len(MEASURES)))
         # The table has one row per day.

@@ -43,7 +43,8 @@ class IdleAlerts(StreamJob):
         clock = self._clock_at(batch.agg(F.max("dt")).first()[0])
         calendars = batch.dropna(subset="shipper_id").drop("dt")
         silences = _long_silences(calendars)
-        withdrawn = self._alerts.matching(calendars, ["shipper_id"]).join(silences, KEYS, "left_anti")
+        stored = self._alerts.matching(calendars, ["shipper_id"])
+        withdrawn = stored.join(silences, KEYS, "left_anti")
         due = self._due(clock).join(calendars.select("shipper_id"), "shipper_id", "left_anti")
         self._store(due.unionByName(silences), clock, withdrawn)
 

@@ -3,10 +3,11 @@
 from abc import ABC, abstractmethod
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.sources.location import Location
 from lapsewatch.sources.tables import MESSAGE_SCHEMA
 
@@ -14,38 +15,34 @@ from lapsewatch.sources.tables import MESSAGE_SCHEMA
 GRACE_DAYS = 7
 
 
-def stream_lines(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
-    """The ``line`` of every text file that arrives in ``folder`` or below it."""
-    return spark.readStream.options(**options).text(folder, recursiveFileLookup=True).toDF("line")
-
-
-def stream_messages(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
-    """The cargo messages of every Parquet file that arrives in ``folder`` or below it."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**options)
-    return reader.parquet(folder, recursiveFileLookup=True)
-
-
 def is_timely() -> Column:
     """True for messages with a shipper that were delivered within the grace period; never null."""
     in_grace = F.datediff("dt", "post_day").between(0, GRACE_DAYS)
     return F.coalesce(F.col("shipper_id").isNotNull() & in_grace, F.lit(False))
 
 
+def holds_batch(table: KeyedTable, batch_id: int) -> bool:
+    """Whether a batch is in a table whose changes are committed with ``batch=<id>``."""
+    return batch_id <= table.progress.get("batch", -1)
+
+
 class StreamJob(ABC):
-    """A stream whose tables and checkpoint lie under one ``root``.
+    """A stream over the files that arrive in a folder. Its tables and checkpoint lie in ``root``.
 
     Starting a job again on the same root resumes it. Spark may then replay the last batch under its
     old id, so :meth:`write_batch` must leave the same tables however often it gets a batch.
     """
 
+    file_format = "parquet"
+    file_schema = MESSAGE_SCHEMA
     output_mode = "append"
 
     def __init__(self, root: Location) -> None:
         self.root = root
 
+    @abstractmethod
     def transform(self, source: DataFrame) -> DataFrame:
         """The streaming part of the job, including any state that Spark keeps for it."""
-        return source
 
     def condense(self, batch: DataFrame) -> DataFrame:
         """Aggregate one batch of :meth:`transform`, before it is cached for repeated use."""
@@ -59,15 +56,26 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's main table as of the last finished batch."""
 
-    def start(self, source: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start or resume. ``trigger`` is passed to Spark, for example ``availableNow=True``."""
-        writer = (
-            self.transform(source)
+    def start(self, inbox: str, every: str | None = None, **options: Any) -> StreamingQuery:
+        """Start or resume on the files in ``inbox`` or below it.
+
+        The job looks for new files ``every`` interval, such as ``"1 minute"``. Without one, it ends
+        when it has caught up. ``options`` go to Spark's file source, as ``maxBytesPerTrigger``.
+        """
+        reader = self.root.spark.readStream.options(recursiveFileLookup=True, **options)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (
+            self.transform(reader.load(inbox, self.file_format, self.file_schema))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", str(self.root / "checkpoint"))
             .foreachBatch(self._process)
+            .trigger(**trigger)
+            .start()
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def catch_up(self, inbox: str, **options: Any) -> None:
+        """Process the files that have arrived since the last run, and return."""
+        self.start(inbox, **options).awaitTermination()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         # Counting runs every partition exactly once, which Spark needs to commit operator state.

@@ -1,52 +1,36 @@
-"""Feeding a stored table to a streaming job, to backfill it or to try it out on past data."""
+"""Feeding a stored table to a streaming job, to try the job out on past data."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.sources.scratch import new_workspace
-from lapsewatch.streaming.job import StreamJob, stream_lines, stream_messages
+from lapsewatch.streaming.job import StreamJob
 
 DELIVERIES = 3
 
 
-def replay_messages(job: StreamJob, messages: DataFrame, deliveries: int = DELIVERIES) -> None:
-    """Stream all messages through the job in the order of their delivery days."""
-    _replay(job, messages, F.unix_date("dt"), deliveries, "parquet", stream_messages)
-
-
-def replay_lines(
-    job: StreamJob, lines: DataFrame, arrival: Column, deliveries: int = DELIVERIES
-) -> None:
-    """Stream all lines through the job as text files, in the order of the number ``arrival``."""
-    ordered = lines.select("line", arrival.alias("arrival"))
-    _replay(job, ordered, F.col("arrival"), deliveries, "text", stream_lines)
-
-
-def _replay(
-    job: StreamJob,
-    rows: DataFrame,
-    arrival: Column,
-    deliveries: int,
-    file_format: str,
-    open_stream: Callable[[SparkSession, str], DataFrame],
-) -> None:
-    """Cut the rows into deliveries of similar size and hand each over as one batch of many files."""
+def replay(job: StreamJob, rows: DataFrame, arrival: Column, deliveries: int = DELIVERIES) -> None:
+    """Hand all rows to the job as files, in the order of the number ``arrival``.
+
+    The rows are cut into deliveries of similar size. The job stops after each one, and resumes from
+    its checkpoint for the next.
+    """
     workspace = new_workspace(rows.sparkSession, "replay")
-    waiting, inbox = workspace / "waiting", (workspace / "inbox").make_folder()
+    waiting, inbox = workspace / "waiting", workspace / "inbox"
 
     fractions = [(index + 1) / deliveries for index in range(deliveries)]
     last_arrivals = rows.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] or []
     delivery = sum((F.when(arrival > last, 1).otherwise(0) for last in last_arrivals), F.lit(0))
-    labelled = rows.withColumn("delivery", delivery).drop("arrival")
-    labelled.write.save(str(waiting), format=file_format, partitionBy="delivery")
-
-    query = job.start(open_stream(rows.sparkSession, str(inbox)))
-    try:
-        for index in range(deliveries):
-            if (files := waiting / f"delivery={index}").exists():
-                files.move_to(inbox / str(index))
-                query.processAllAvailable()
-    finally:
-        query.stop()
+    content = "line" if job.file_format == "text" else "*"
+    labelled = rows.select(content, delivery.alias("delivery"))
+    labelled.write.save(str(waiting), format=job.file_format, partitionBy="delivery")
+
+    for index in range(deliveries):
+        if (files := waiting / f"delivery={index}").exists():
+            files.move_to(inbox / str(index))
+            job.catch_up(str(inbox))
+
+
+def replay_messages(job: StreamJob, messages: DataFrame, deliveries: int = DELIVERIES) -> None:
+    """Replay cargo messages in the order of their delivery days."""
+    replay(job, messages, F.unix_date("dt"), deliveries)

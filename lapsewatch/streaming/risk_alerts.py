@@ -6,23 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.dates import to_date
-from lapsewatch.functions.risk import LOST_AFTER_DAYS
 from lapsewatch.operators import live_codes
-from lapsewatch.operators.scoring import idle_days
 from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.sources.location import Location
 from lapsewatch.sources.sinks import append_batch, read_batches
-from lapsewatch.streaming.job import GRACE_DAYS, StreamJob, is_timely
+from lapsewatch.streaming.job import GRACE_DAYS, StreamJob, holds_batch, is_timely
 
 FEED_SCHEMA = "shipper_id bigint, changed_on date, old_code int, new_code int, loss_milli int"
+FIRST_CLOCK = date(1970, 1, 1)
 
 
 class RiskAlerts(StreamJob):
     """Reports every change of a shipper's risk code, dated the delivery day on which it happened.
 
-    A shipper's code on a day is its score from the timely messages delivered by then. Postings change
-    it as they arrive, and silence changes it as the clock, the latest delivery day, moves on. Later
-    messages are dropped, which keeps the state at 14 counts and 9 dates per shipper.
+    A shipper's code on a day is its score from the timely messages delivered by then. Postings
+    change it as they arrive, and silence changes it as the clock, the latest delivery day, moves
+    on. Later messages are dropped, which keeps the state at 14 counts and 9 dates per shipper.
     """
 
     def __init__(self, root: Location) -> None:
@@ -42,22 +41,23 @@ class RiskAlerts(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self._state.progress.get("batch", -1):
+        if holds_batch(self._state, batch_id):
             return
         since, until = self._clock(), batch.agg(F.max("dt")).first()[0]
-        arrivals = batch.drop("dt")
-        affected = posted = self._state.matching(arrivals)
-        if until > since:
-            can_worsen = idle_days(F.array_max("recent"), since) < LOST_AFTER_DAYS
-            silent = self._state.read().where(can_worsen).join(arrivals, "shipper_id", "left_anti")
-            affected = posted.union(silent)
-        changes = live_codes.code_changes(affected, arrivals, since, until, GRACE_DAYS)
+        # While the clock stands still, only the shippers who posted can change.
+        state = self._state.read() if until > since else self._state.matching(batch)
+        shippers = live_codes.with_arrivals(state, batch.drop("dt"))
+        changes = live_codes.code_changes(shippers, since, until, GRACE_DAYS)
         append_batch(changes, self.root / "feed", batch_id)
-        state = live_codes.updated_state(posted, arrivals, GRACE_DAYS)
-        self._state.upsert(state, batch=batch_id, clock=str(until))
+        updated = live_codes.updated_state(shippers, GRACE_DAYS)
+        self._state.upsert(updated, batch=batch_id, clock=str(until))
 
     def read(self) -> DataFrame:
         return read_batches(self.root / "feed", FEED_SCHEMA)
 
+    def read_state(self) -> DataFrame:
+        """All that the job remembers of each shipper."""
+        return self._state.read()
+
     def _clock(self) -> date:
-        return to_date(self._state.progress.get("clock", date(1970, 1, 1)))
+        return to_date(self._state.progress.get("clock", FIRST_CLOCK))

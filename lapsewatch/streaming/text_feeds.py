@@ -3,27 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.profiles import MERGED_PROFILE_SCHEMA, merge_text_profiles
+from lapsewatch.operators.merging import MERGED_PROFILE_SCHEMA, merge_text_profiles
 from lapsewatch.sources import lines
 from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.sources.lines import SEPARATOR, STANDARD_LAYOUT, RawLayout
 from lapsewatch.sources.location import Location
 from lapsewatch.sources.sinks import append_batch, read_batches
-from lapsewatch.streaming.job import StreamJob
+from lapsewatch.streaming.job import StreamJob, holds_batch
 
 
-class _TextFeed(StreamJob):
+class TextFeed(StreamJob):
+    """A stream over text files that keeps its bad lines in a quarantine."""
+
+    file_format = "text"
+    file_schema = "line string"
+
     def read_quarantine(self) -> DataFrame:
         """Every bad line so far, with its reason and how often it came in its batch."""
         return read_batches(self.root / "quarantine", "line string, reason string, n_lines bigint")
 
     def _set_aside(self, batch: DataFrame, batch_id: int) -> None:
-        bad = batch.where(F.col("bad_line").isNotNull())
-        rejects = bad.groupBy("bad_line", "status").count().toDF("line", "reason", "n_lines")
-        append_batch(rejects, self.root / "quarantine", batch_id)
+        append_batch(lines.rejected_lines(batch), self.root / "quarantine", batch_id)
 
 
-class ActiveDayIngest(_TextFeed):
+class ActiveDayIngest(TextFeed):
     """Appends each pair of shipper and active day to a table, the first time it is seen.
 
     No line is ever too late, so a watermark could not bound any state. The table itself serves to
@@ -40,23 +43,26 @@ class ActiveDayIngest(_TextFeed):
     def transform(self, source: DataFrame) -> DataFrame:
         return lines.parse_cargo_lines(source, self._layout)
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return lines.count_lines(batch, ["user_id", "post_day"])
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._set_aside(batch, batch_id)
         postings = lines.valid_rows(batch).select("user_id", "post_day")
         days = postings.agg(F.collect_set("post_day")).first()[0]
         known = self.read().where(F.col("post_day").isin(days))
         new_days = (
-            postings.distinct()
-            .join(self._shippers, "user_id", "left_semi")
+            postings.join(self._shippers, "user_id", "left_semi")
             .join(known, ["user_id", "post_day"], "left_anti")
+            .sortWithinPartitions("post_day")
         )
-        append_batch(new_days.sortWithinPartitions("post_day"), self.root / "active_days", batch_id)
+        append_batch(new_days, self.root / "active_days", batch_id)
 
     def read(self) -> DataFrame:
         return read_batches(self.root / "active_days", "user_id string, post_day date")
 
 
-class ProfileUpdates(_TextFeed):
+class ProfileUpdates(TextFeed):
     """Merges arriving profile lines into a stored history, each exactly once.
 
     Merging adds counts, so the id of the last batch is committed together with its rows.
@@ -77,7 +83,7 @@ class ProfileUpdates(_TextFeed):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._set_aside(batch, batch_id)
-        if batch_id > self._history.progress.get("batch", -1):
+        if not holds_batch(self._history, batch_id):
             new = lines.valid_rows(batch)
             merged = merge_text_profiles(new, self._history.matching(new))
             self._history.upsert(merged, batch=batch_id)
