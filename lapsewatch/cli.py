@@ -1,63 +1,157 @@
-"""The command line: ``spark-submit lapsewatch/__main__.py run settings.toml``."""
+"""The command line: ``python -m lapsewatch``, or ``spark-submit lapsewatch/__main__.py``."""
 
 import argparse
+import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
-from lapsewatch.dates import to_date
+from lapsewatch.dates import DayWindow, to_date
+from lapsewatch.plans import loads
 from lapsewatch.plans.catch_up import OverlappingPeriodError, catch_up
 from lapsewatch.plans.intake import BadLinesError
-from lapsewatch.plans.lapse_run import JOBS, run_settings_file
-from lapsewatch.plans.settings import Settings, SettingsError
+from lapsewatch.plans.lapse_run import JOBS, read_settings, run_jobs
+from lapsewatch.plans.settings import SettingsError
+from lapsewatch.queries.catalog import all_queries
 from lapsewatch.session import create_session
+from lapsewatch.sources.lines import SEPARATOR, RawLayout
 from lapsewatch.sources.location import Location
+from lapsewatch.sources.sinks import replace_table
+from lapsewatch.streaming.catalog import STREAMS
 
+EXIT_OK = 0
 EXIT_JOB_FAILED = 1
 EXIT_REFUSED = 2
 
+LOADS = {"users": loads.load_users, "log": loads.load_log, "profiles": loads.load_profiles}
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+
+def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lapsewatch").setLevel(logging.INFO)
     try:
-        return options.command(spark or create_session(), options)
+        return options.command(create_session(), options)
     except (SettingsError, OverlappingPeriodError, BadLinesError) as error:
         print(f"refused: {error}", file=sys.stderr)
         return EXIT_REFUSED
 
 
+def _run(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Build profiles from the raw log, merge them into the history and publish the risk list."""
+    settings = read_settings(spark, options.settings, **_given(as_of=options.as_of))
+    report = run_jobs(spark, settings, options.job or JOBS)
+    for job in report.jobs:
+        print(f"{job}: {report.status(job)}")
+    return EXIT_JOB_FAILED if report.error else EXIT_OK
+
+
+def _catch_up(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Merge several missed periods into the history, each exactly once. Safe to repeat."""
+    catch_up(spark, read_settings(spark, options.settings), options.store, options.run_dates)
+    print("catch-up: succeeded")
+    return EXIT_OK
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Turn a text input into a typed Parquet table."""
+    layout = RawLayout(separator=options.separator)
+    load = loads.Load(options.source, options.target, options.quarantine, options.strict, layout)
+    if options.window and options.kind != "log":
+        raise SettingsError(["--window: only the log has daily folders"])
+    window = _given(window=options.window and DayWindow(*options.window))
+    for name, counts in LOADS[options.kind](spark, load, **window).line_counts.items():
+        print(f"{name}: {counts}")
+    return EXIT_OK
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Keep a table current from the files that arrive in a folder. Resumes where it stopped."""
+    loads.refuse_overlaps(spark, options.inbox, root=options.root, **_given(copy=options.copy_to))
+    job = STREAMS[options.name](Location(spark, options.root), options.using)
+    job.start(options.inbox, options.every).awaitTermination()
+    if options.copy_to:
+        replace_table(job.read(), options.copy_to)
+    print(f"{options.name}: caught up")
+    return EXIT_OK
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run a ready-made analysis over a folder of Parquet tables and save its result."""
+    query = all_queries()[options.name]
+    if options.as_of and "as_of" not in inspect.signature(query).parameters:
+        raise SettingsError([f"--as-of: {options.name} does not depend on a date"])
+    loads.refuse_overlaps(spark, options.tables, target=options.target)
+    result = query(spark, options.tables, **_given(as_of=options.as_of))
+    print(f"{options.name}: {replace_table(result, options.target).count()} rows")
+    return EXIT_OK
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lapsewatch", description="Customer-lapse jobs on Spark.")
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="command")
 
-    run = commands.add_parser("run", help="build profiles, update the history and score it")
+    def command(name: str, handler: Callable, named: dict | None = None) -> argparse.ArgumentParser:
+        """Add a command. With ``named``, it takes one of those names, and its help lists them."""
+        purposes = (f"  {key}\n      {_purpose(value)}" for key, value in (named or {}).items())
+        added = commands.add_parser(
+            name,
+            help=_purpose(handler),
+            description=_purpose(handler),
+            epilog="\n".join(["names:", *purposes]) if named else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        added.set_defaults(command=handler)
+        if named:
+            added.add_argument("name", choices=named, metavar="name", help="one of those below")
+        return added
+
+    run = command("run", _run)
     run.add_argument("settings", help="path of the settings file")
     run.add_argument("--job", action="append", choices=JOBS, help="run only this job; repeatable")
-    run.add_argument("--as-of", type=to_date, help="the run date, instead of the file's")
-    run.set_defaults(command=_run)
+    run.add_argument("--as-of", type=_day, help="the run date or 'today', instead of the file's")
 
-    missed = commands.add_parser("catch-up", help="merge several periods, each exactly once")
+    missed = command("catch-up", _catch_up)
     missed.add_argument("settings", help="path of the settings file")
     missed.add_argument("store", help="folder that keeps the history and the merged periods")
-    missed.add_argument("run_dates", nargs="+", type=to_date, help="the last day of each period")
-    missed.set_defaults(command=_catch_up)
+    missed.add_argument("run_dates", nargs="+", type=_day, help="the last day of each period")
+
+    load = command("load", _load)
+    load.add_argument("kind", choices=LOADS)
+    load.add_argument("source", help="text file or folder")
+    load.add_argument("target", help="folder of the table")
+    load.add_argument("quarantine", help="folder for the bad lines")
+    load.add_argument("--separator", default=SEPARATOR, help="between fields (default: #)")
+    load.add_argument("--strict", action="store_true", help="fail on any bad line")
+    load.add_argument(
+        "--window", nargs=2, type=_day, metavar=("AFTER", "LAST"), help="reload only these days"
+    )
+
+    stream = command("stream", _stream, STREAMS)
+    stream.add_argument("inbox", help="folder in which the files arrive")
+    stream.add_argument("root", help="folder for the job's tables and checkpoint")
+    stream.add_argument("--using", help="path of the job's static input, if it has one")
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--every", help="keep running, with an interval such as '1 minute'")
+    ending.add_argument("--copy-to", help="once caught up, save the job's table as plain Parquet")
+
+    report = command("report", _report, all_queries())
+    report.add_argument("tables", help="folder that holds <table>.parquet")
+    report.add_argument("target", help="Parquet folder to replace with the result")
+    report.add_argument("--as-of", type=_day, help="the reporting date or 'today'")
     return parser
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> int:
-    overrides = {"as_of": options.as_of} if options.as_of else {}
-    report = run_settings_file(spark, options.settings, options.job or JOBS, **overrides)
-    for job in report.jobs:
-        print(f"{job}: {report.status(job)}")
-    return EXIT_JOB_FAILED if report.error else 0
+def _day(text: str) -> date:
+    return date.today() if text == "today" else to_date(text)
 
 
-def _catch_up(spark: SparkSession, options: argparse.Namespace) -> int:
-    settings = Settings.from_toml(Location(spark, options.settings).read_text())
-    catch_up(spark, settings, options.store, options.run_dates)
-    print("catch-up: succeeded")
-    return 0
+def _given(**values: object) -> dict[str, object]:
+    return {name: value for name, value in values.items() if value is not None}
+
+
+def _purpose(documented: object) -> str:
+    return inspect.getdoc(documented).partition("\n")[0]

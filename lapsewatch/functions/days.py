@@ -3,16 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY_FORMAT = "yyyyMMdd"
-
 
 def parse_day(text: Column) -> Column:
     """The date written as exactly eight ASCII digits; null for anything else."""
-    return F.when(text.rlike(r"\A(?!0000)[0-9]{8}\z"), F.try_to_date(text, DAY_FORMAT))
+    # This runs on every line of the log, and a cast is much cheaper than a date pattern.
+    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    return F.when(text.rlike(r"\A(?!0000)[0-9]{8}\z"), dashed.try_cast("date"))
 
 
 def format_day(day: Column) -> Column:
-    return F.date_format(day, DAY_FORMAT)
+    """The inverse of :func:`parse_day`."""
+    return F.date_format(day, "yyyyMMdd")
 
 
 def empty_days_between(earlier: Column, later: Column) -> Column:
@@ -35,6 +36,7 @@ def merge_calendars(days: Column, known_days: Column) -> Column:
 
 
 def days_up_to(days: Column, cutoff: Column) -> Column:
+    """The calendar as it stood at the end of ``cutoff``."""
     return F.filter(days, lambda day: day <= cutoff)
 
 

@@ -57,12 +57,13 @@ class LapseClassifier:
             )
 
         strongest = F.slice(F.sort_array(F.array(*map(reason, FEATURE_MEANINGS))), 1, n_reasons)
-        effect = F.when(F.col("contribution") > 0, "raises").when(F.col("contribution") < 0, "lowers")
+        push = F.col("contribution")
+        effect = F.when(push > 0, "raises").when(push < 0, "lowers").otherwise("none")
         return (
             self.predict(cases)
             .select("shipper_id", "p_lapse", F.posexplode(strongest).alias("index", "why"))
             .select("shipper_id", "p_lapse", (F.col("index") + 1).alias("reason_rank"), "why.*")
-            .withColumn("effect", effect.otherwise("none"))
+            .withColumn("effect", effect)
             .drop("weakness")
         )
 

@@ -24,17 +24,19 @@ def cluster_rhythms(
         .select(key, "n_gaps", histogram(lambda b: f"counts[{b}] / n_gaps").alias("shape"))
     )
     members = _assign(shapes, key, n_clusters)
-    centres = members.groupBy("cluster_id").agg(histogram(lambda b: f"avg(shape[{b}])").alias("mean"))
+    mean = histogram(lambda b: f"avg(shape[{b}])").alias("mean")
+    # One row per cluster.
+    centres = F.broadcast(members.groupBy("cluster_id").agg(mean))
     distance = F.sqrt(sum_over_buckets(lambda b: f"pow(shape[{b}] - mean[{b}], 2)"))
     # Rounding hides the last bits, which depend on the order in which partitions are summed.
-    return members.join(F.broadcast(centres), "cluster_id").select(
+    return members.join(centres, "cluster_id").select(
         key, "n_gaps", "cluster_id", F.round(distance, 8).alias("distance")
     )
 
 
 def _assign(shapes: DataFrame, key: str, n_clusters: int) -> DataFrame:
-    n_rows = shapes.count()
-    if n_rows == 0:
+    n_rows, differ = shapes.agg(F.count("*"), F.min("shape") != F.max("shape")).first()
+    if not differ:
         return shapes.withColumn("cluster_id", F.lit(0))
     vectors = shapes.withColumn("features", array_to_vector("shape"))
     # The starting centres are sampled per partition. Laying the rows out by their content makes

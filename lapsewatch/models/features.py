@@ -71,12 +71,16 @@ def activity_cases(calendars: DataFrame, cutoffs: Iterable[date]) -> DataFrame:
 def with_account_features(cases: DataFrame, users: DataFrame) -> DataFrame:
     """Add the account features. A trait counts from the day on which a version first showed it."""
     exported_on = F.col("updated_at").cast("date")
-    sign_up = F.struct(exported_on.alias("known_on"), F.col("registered_at").cast("date").alias("day"))
+    registered_on = F.col("registered_at").cast("date")
+    sign_up = F.when(
+        exported_on.isNotNull() & registered_on.isNotNull(),
+        F.struct(exported_on.alias("known_on"), registered_on.alias("day")),
+    )
     accounts = users.groupBy(F.col("user_id").alias("shipper_id")).agg(
         F.min(exported_on).alias("known_on"),
         F.min(F.when(F.col("user_type") == SHIPPER_TYPE, exported_on)).alias("shipper_on"),
         F.min(F.when(F.col("verified"), exported_on)).alias("verified_on"),
-        F.min(F.when(exported_on.isNotNull() & sign_up["day"].isNotNull(), sign_up)).alias("sign_up"),
+        F.min(sign_up).alias("sign_up"),
     )
     cutoff = F.col("cutoff")
     age = F.greatest(F.datediff(cutoff, "sign_up.day"), F.lit(0))
@@ -90,4 +94,5 @@ def with_account_features(cases: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def _as_numbers(features: dict[str, Column]) -> list[Column]:
-    return [F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in features.items()]
+    zero = F.lit(0.0)
+    return [F.coalesce(value.cast("double"), zero).alias(name) for name, value in features.items()]

@@ -14,7 +14,7 @@ DECIMALS = 5
 
 @dataclass(frozen=True)
 class Inputs:
-    """Turns features, which are counts and durations, into ``log(1 + x)`` less its training mean."""
+    """Turns each feature, a count or a duration, into ``log(1 + x)`` less its training mean."""
 
     means: dict[str, float]
 

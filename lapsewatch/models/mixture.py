@@ -52,7 +52,7 @@ def _membership_terms(
 ) -> np.ndarray:
     """Per class: memberships, and memberships times active days and times observed days."""
     weights, rates = weights[:, None], rates[:, None]
-    # Logarithms, because long calendars underflow. A weight of 0 or a rate of 1 gives minus infinity.
+    # Logarithms, as long calendars underflow. A weight of 0 or a rate of 1 gives minus infinity.
     with np.errstate(divide="ignore", invalid="ignore"):
         silence = np.where(empty > 0, empty * np.log1p(-rates), 0.0)
         evidence = np.log(weights) + active * np.log(rates) + silence

@@ -115,7 +115,7 @@ def compare_windows(calendars: DataFrame, cutoff: date, lengths: Sequence[int])
     """How well profiles built from each number of recent days find the subjects who lapse."""
     each_length = F.explode(int_array(lengths)).alias("window_days")
     in_window = recent_days(F.col("days"), F.lit(cutoff), F.col("window_days"))
-    windows = _with_outcome(calendars, cutoff).select("*", each_length).withColumn("days", in_window)
+    windows = _with_outcome(calendars, cutoff).select("*", each_length)
 
     lapsed, flagged = F.col("lapsed"), F.col("risk_code").isNotNull()
     counts = {
@@ -127,7 +127,7 @@ def compare_windows(calendars: DataFrame, cutoff: date, lengths: Sequence[int])
     error_milli = F.col("loss_milli") - lapsed.cast("int") * MILLI
     brier = F.avg(error_milli * error_milli) / MILLI**2
     measured = (
-        score_calendars(windows, cutoff)
+        score_calendars(windows.withColumn("days", in_window), cutoff)
         .groupBy("window_days")
         .agg(*(count.alias(name) for name, count in counts.items()), brier.alias("brier"))
     )

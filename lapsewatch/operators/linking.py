@@ -25,7 +25,8 @@ def group_idle_days(users: DataFrame, calendars: DataFrame, as_of: date) -> Data
     """Each account's group and idle time, beside the shortest idle time in its group."""
     components = connected_components(account_links(users)).toDF("user_id", "component")
     idle = calendars.select(
-        F.col("shipper_id").alias("user_id"), idle_days(F.array_max("days"), as_of).alias("idle_days")
+        F.col("shipper_id").alias("user_id"),
+        idle_days(F.array_max("days"), as_of).alias("idle_days"),
     )
     accounts = checkpoint(
         users.select("user_id")

@@ -82,6 +82,8 @@ def _profiles_by_step(shippers: DataFrame, since: date, grace_days: int) -> Data
     """
     start = F.struct(F.lit(since).alias("known_on"), F.lit(None).cast("date").alias("day"))
     n_seen = F.size("recent") + F.col("step")
+    # Between a day and its neighbour, only days within the grace period of either can arrive.
+    nearby = F.sort_array(_entries_up_to(F.col("seen"), n_seen, 2 * grace_days + 2))
     steps = (
         shippers.withColumn("seen", F.concat("recent", "arrived.day"))
         .select("*", F.posexplode(F.array_prepend("arrived", start)).alias("step", "arrival"))
@@ -92,16 +94,16 @@ def _profiles_by_step(shippers: DataFrame, since: date, grace_days: int) -> Data
             "arrival.*",
             n_seen.alias("n_seen"),
             F.get("arrived", "step")["known_on"].alias("next_known_on"),
-            # Between a day and its neighbour, only days within the grace period of either arrive.
-            _entries_up_to(F.col("seen"), n_seen, 2 * grace_days + 2).alias("latest"),
+            nearby.alias("nearby"),
         )
     )
 
     day = F.col("day")
+    index = F.array_position("nearby", day).cast("int") - 1
     neighbours = {
-        "below": F.array_max(F.filter("latest", lambda other: other < day)),
-        "above": F.array_min(F.filter("latest", lambda other: other > day)),
-        "last_day": F.array_max("latest"),
+        "below": F.get("nearby", index - 1),
+        "above": F.get("nearby", index + 1),
+        "last_day": F.array_max("nearby"),
     }
     gaps = {
         "gap_below": bucket_ord(empty_days_between(F.col("below"), day)),

@@ -38,18 +38,17 @@ def rolling_estimates(sketches: DataFrame, span: DayWindow, lengths: Sequence[in
     def running_union(order: Column) -> Column:
         # A union of no sketches has Spark's default size, and would not merge with the others.
         so_far = blocks.orderBy(order)
-        return F.when(F.count("shippers").over(so_far) > 0, F.hll_union_agg("shippers").over(so_far))
+        union = F.hll_union_agg("shippers").over(so_far)
+        return F.when(F.count("shippers").over(so_far) > 0, union)
 
+    window_ends = F.stack(F.lit(2), day, "up_to_day", day + length - 1, "from_day")
     halves = (
         reach.frame(sketches.sparkSession, "post_day")
         .join(sketches.where(reach.holds(day)), "post_day", "left")
         .withColumn("window_days", F.explode(int_array(lengths)))
         .withColumn("up_to_day", running_union(day))
         .withColumn("from_day", running_union(day.desc()))
-        .select(
-            length,
-            F.stack(F.lit(2), day, "up_to_day", day + length - 1, "from_day").alias("as_of", "half"),
-        )
+        .select(length, window_ends.alias("as_of", "half"))
     )
     estimate = F.hll_sketch_estimate(F.hll_union_agg("half")).alias("approx_shippers")
     return halves.where(span.holds(F.col("as_of"))).groupBy("as_of", "window_days").agg(estimate)
@@ -57,15 +56,16 @@ def rolling_estimates(sketches: DataFrame, span: DayWindow, lengths: Sequence[in
 
 def monthly_sketches(postings: DataFrame) -> DataFrame:
     """One theta sketch, which can be intersected, of the ``shippers`` active in each ``month``."""
-    sketch = F.theta_sketch_agg("shipper_id", SKETCH_BITS)
-    return postings.groupBy(F.trunc("post_day", "month").alias("month")).agg(sketch.alias("shippers"))
+    sketch = F.theta_sketch_agg("shipper_id", SKETCH_BITS).alias("shippers")
+    return postings.groupBy(F.trunc("post_day", "month").alias("month")).agg(sketch)
 
 
 def month_overlap(sketches: DataFrame) -> DataFrame:
     """For each month and each later one: the shippers kept and gone. Only months are paired."""
     later = Window.orderBy("month").rowsBetween(1, Window.unboundedFollowing)
     pairs = sketches.select(
-        F.col("month").alias("from_month"), F.collect_list("month").over(later).alias("later_months")
+        F.col("month").alias("from_month"),
+        F.collect_list("month").over(later).alias("later_months"),
     ).select("from_month", F.explode("later_months").alias("to_month"))
     kept, gone = F.theta_intersection("before", "after"), F.theta_difference("before", "after")
     return (
@@ -107,6 +107,8 @@ def heavy_keys(rows: DataFrame, key: str, min_share: float) -> DataFrame:
         .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(summary.alias("summary"), F.count("*").alias("n"))
+        # With a key, no input gives no group. Spark fails on merging zero summaries.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("summary"), F.sum("n").alias("total_rows"))
         .select(F.inline(leaders).alias(key, "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= F.col("total_rows") * min_share)

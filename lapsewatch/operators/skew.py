@@ -12,7 +12,10 @@ Reducer = Callable[[Column], Column]
 
 
 def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], spread_by: str, totals: Mapping[str, tuple[Reducer, Column]]
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    totals: Mapping[str, tuple[Reducer, Column]],
 ) -> DataFrame:
     """Add aggregates of each row's group, as a window would, without sending a group to one task.
 

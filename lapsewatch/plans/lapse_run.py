@@ -55,8 +55,9 @@ def run_jobs(spark: SparkSession, settings: Settings, jobs: Collection[str] = JO
     return report
 
 
-def run_settings_file(
-    spark: SparkSession, path: str | Location, jobs: Collection[str] = JOBS, **overrides: Any
-) -> RunReport:
-    """:func:`run_jobs` with settings from a file on any file system that Spark can reach."""
-    return run_jobs(spark, Settings.from_toml(Location(spark, path).read_text(), **overrides), jobs)
+def read_settings(spark: SparkSession, path: str | Location, **overrides: Any) -> Settings:
+    """The settings in a TOML file on any file system that Spark can reach."""
+    file = Location(spark, path)
+    if not file.exists():
+        raise SettingsError([f"the settings file {file} does not exist"])
+    return Settings.from_toml(file.read_text(), **overrides)

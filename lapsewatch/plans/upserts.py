@@ -42,7 +42,8 @@ class ProfileTable:
     """
 
     SCHEMA = (
-        f"shipper_id bigint, days array<date>, last_day date, buckets {BUCKETS_TYPE}, changed_in date"
+        "shipper_id bigint, days array<date>, last_day date, changed_in date, "
+        f"buckets {BUCKETS_TYPE}"
     )
 
     def __init__(self, root: Location) -> None:

@@ -28,12 +28,14 @@ def shipper_idle_days(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) ->
 
 def activity_gaps(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every gap between two consecutive active days of a poster, with its bucket."""
-    return activity.gap_rows(read_calendars(spark, sf_dir, as_of)).withColumnRenamed("day", "post_day")
+    gaps = activity.gap_rows(read_calendars(spark, sf_dir, as_of))
+    return gaps.withColumnRenamed("day", "post_day")
 
 
 def gap_profiles(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each poster's gap histogram, stored as a nested table and listed with one row per bucket."""
-    nested = profiles.to_nested(profiles.gap_profiles(read_calendars(spark, sf_dir, as_of))).drop("days")
+    calendars = read_calendars(spark, sf_dir, as_of)
+    nested = profiles.to_nested(profiles.gap_profiles(calendars)).drop("days")
     return _by_bucket(replace_table(nested, new_workspace(spark, "profiles") / "table"))
 
 

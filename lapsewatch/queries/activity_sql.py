@@ -71,7 +71,8 @@ SHIPPER_GAP_STATISTICS = f"""
                          AS streak
               FROM ({ACTIVE_DAYS}))
         GROUP BY shipper_id, streak)
-    SELECT shipper_id, count(*) AS n_gaps, avg(gap_days) AS mean_gap, stddev_pop(gap_days) AS sd_gap,
+    SELECT shipper_id, count(*) AS n_gaps, avg(gap_days) AS mean_gap,
+           stddev_pop(gap_days) AS sd_gap,
            min(gap_days) FILTER (2 * at_or_below >= n) AS median_gap,
            min(gap_days) FILTER (10 * at_or_below >= 9 * n) AS p90_gap,
            max(gap_days) AS max_gap, any_value(longest)::INT AS longest_streak

@@ -12,7 +12,8 @@ GAP_MIXTURE_FIT = f"""
         SELECT 0, unnest([1, 2, 3]), 1 / 3, unnest([0.5, 0.1, 0.02])::DOUBLE, 0::BIGINT
         UNION ALL
         SELECT iteration + 1, class_id, avg(member),
-               coalesce(sum(member * active) / nullif(sum(member * (active + silent)), 0), daily_rate),
+               coalesce(sum(member * active) / nullif(sum(member * (active + silent)), 0),
+                        daily_rate),
                count(*)
         FROM (SELECT *, odds / sum(odds) OVER (PARTITION BY shipper_id) AS member
               FROM (SELECT *, exp(evidence - max(evidence) OVER (PARTITION BY shipper_id)) AS odds

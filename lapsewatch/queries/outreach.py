@@ -39,7 +39,8 @@ def recency_frequency_segments(spark: SparkSession, sf_dir: str, as_of: date = A
 def risk_holdout_sample(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The at-risk shippers, with a stable tenth marked as a control group that is not contacted."""
     holdout = outreach.in_holdout(F.col("shipper_id"), HOLDOUT_SEED).alias("holdout")
-    return scoring.at_risk(read_scores(spark, sf_dir, as_of)).select("shipper_id", "risk_code", holdout)
+    listed = scoring.at_risk(read_scores(spark, sf_dir, as_of))
+    return listed.select("shipper_id", "risk_code", holdout)
 
 
 def linked_account_idle_days(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -49,4 +50,5 @@ def linked_account_idle_days(spark: SparkSession, sf_dir: str, as_of: date = AS_
 
 
 def _regional_scores(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
-    return accounts.with_region(read_scores(spark, folder, as_of), read_table(spark, folder, "user_info"))
+    users = read_table(spark, folder, "user_info")
+    return accounts.with_region(read_scores(spark, folder, as_of), users)

@@ -61,7 +61,8 @@ LINKED_ACCOUNT_IDLE_DAYS = f"""
         FROM user_info WHERE device_key <> ''),
     links(a, b) AS MATERIALIZED (FROM spokes UNION SELECT hub, user_id FROM spokes),
     reached(user_id, origin) AS (
-        SELECT user_id, user_id FROM user_info WHERE user_id NOT IN (SELECT a FROM links WHERE b < a)
+        SELECT user_id, user_id FROM user_info
+        WHERE user_id NOT IN (SELECT a FROM links WHERE b < a)
         UNION
         SELECT b, origin FROM reached JOIN links ON a = user_id WHERE origin < b)
     SELECT user_id, group_id, count(*) OVER members AS group_size, idle_days,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.dates import DayWindow
 from lapsewatch.plans import text_jobs
 from lapsewatch.plans.catch_up import catch_up
-from lapsewatch.plans.lapse_run import run_settings_file
+from lapsewatch.plans.lapse_run import read_settings, run_jobs
 from lapsewatch.plans.settings import PERIOD_DAYS, Settings
 from lapsewatch.queries.marketplace import AS_OF, HISTORY_END, NEW_PROFILES_END, RAW_LOG_DAYS
 from lapsewatch.sources.exports import export_lines, export_log
@@ -143,8 +143,8 @@ class _TextSite:
         self.with_log(self.settings.log_window)
         settings_file = self.root / "settings.toml"
         settings_file.write_text(self.settings.to_toml())
-        report = run_settings_file(self._spark, settings_file).raise_on_failure()
-        return report.outputs["score"].rows
+        report = run_jobs(self._spark, read_settings(self._spark, settings_file))
+        return report.raise_on_failure().outputs["score"].rows
 
     def _export(self, table: str, folder: str) -> str:
         return export_lines(read_table(self._spark, self._tables, table), self.root / folder)

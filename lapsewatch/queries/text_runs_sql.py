@@ -64,7 +64,8 @@ def item_rows(profiles: str) -> str:
                string_split(item, ',')[-2]::BIGINT AS cnt,
                (item[-6:-2]::DECIMAL(9, 3) * 1000)::INT AS pct_milli
         FROM (SELECT *, unnest(string_split(items, chr(9))) AS item
-              FROM (SELECT *, row_number() OVER () AS line_no FROM ({profiles}) WHERE items <> ''))"""
+              FROM (SELECT *, row_number() OVER () AS line_no
+                    FROM ({profiles}) WHERE items <> ''))"""
 
 
 def _encoded(counts: str, compat: bool) -> str:
@@ -85,7 +86,8 @@ def _built(folders: str = "true", compat: bool = False) -> str:
             SELECT DISTINCT user_id, post_day FROM ({VALID_CARGO_LINES})
             WHERE {folders} AND user_id IN ({EXPORTED_SHIPPERS})),
         gaps AS (
-            SELECT *, post_day - lag(post_day) OVER (PARTITION BY user_id ORDER BY post_day) - 1 AS gap
+            SELECT *,
+                   post_day - lag(post_day) OVER (PARTITION BY user_id ORDER BY post_day) - 1 AS gap
             FROM days)
         SELECT user_id, coalesce(items, '') AS items, last_day
         FROM (SELECT user_id, max(post_day) AS last_day FROM days GROUP BY user_id)
@@ -110,7 +112,8 @@ def merged(new: str, history: str, compat: bool = False) -> str:
         WITH lines AS MATERIALIZED (
             SELECT *, false AS is_history FROM ({new}) UNION ALL SELECT *, true FROM ({history}))
         SELECT user_id, if(n_lines = 1, only_items, coalesce(items, '')) AS items, last_day, n_lines
-        FROM (SELECT user_id, count(*) AS n_lines, min(items) AS only_items, max(last_day) AS last_day
+        FROM (SELECT user_id, count(*) AS n_lines, min(items) AS only_items,
+                     max(last_day) AS last_day
               FROM lines GROUP BY user_id)
         LEFT JOIN ({_encoded(counts, compat)}) USING (user_id)"""
 

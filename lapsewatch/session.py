@@ -17,7 +17,7 @@ STARTUP_SETTINGS = {
 # These apply unless the cluster or the caller has set them.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Calendars are small in the shuffle and unfold afterwards, so small partitions are worth a task.
+    # Calendars are small in the shuffle and unfold later, so a small partition is worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Lets adaptive execution size the partitions of cached results too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.dates import DayWindow, day_text
-from lapsewatch.functions.arrays import evaluated_once
 from lapsewatch.functions.buckets import MILLI
 from lapsewatch.functions.days import format_day, parse_day
 from lapsewatch.functions.items import items_are_valid
@@ -91,8 +90,9 @@ def parse_profile_lines(lines: DataFrame, separator: str = SEPARATOR) -> DataFra
 
 def count_lines(parsed: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Combine the valid lines by ``keys``, adding ``totals``, and the others by their text."""
-    groups = parsed.groupBy("status", "bad_line", *keys)
-    return groups.agg(F.sum("n_lines").alias("n_lines"), *totals)
+    # Spark sorts rows to collect sets. Ids begin alike, and a leading hash tells them apart sooner.
+    groups = parsed.groupBy(F.hash("status", *keys).alias("sort_key"), "status", "bad_line", *keys)
+    return groups.agg(F.sum("n_lines").alias("n_lines"), *totals).drop("sort_key")
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
@@ -164,9 +164,11 @@ def _judge(fields: DataFrame, names: list[str], faults: dict[str, Column]) -> Da
     verdict = F.when(F.col("line") == "", EMPTY).when(F.col("is_short"), "short")
     for reason, applies in faults.items():
         verdict = verdict.when(applies, reason)
+    # Through a generator, so that Spark splits a line once and not again for every later filter.
+    results = F.inline(F.array(F.struct(*names, verdict.otherwise(VALID).alias("status"))))
     status = F.col("status")
     outputs = {name: F.when(status == VALID, F.col(name)) for name in names}
     outputs["bad_line"] = F.when(~status.isin(VALID, EMPTY), F.col("line"))
     outputs["n_lines"] = F.lit(1).cast("bigint")
-    judged = fields.withColumn("status", evaluated_once(verdict.otherwise(VALID)))
-    return judged.withColumns(outputs).drop("line", "is_short")
+    passed_on = [name for name in fields.columns if name not in (*names, "is_short")]
+    return fields.select(*passed_on, results).withColumns(outputs).drop("line")

@@ -49,7 +49,8 @@ class ActiveDayIngest(TextFeed):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._set_aside(batch, batch_id)
         postings = lines.valid_rows(batch).select("user_id", "post_day")
-        days = postings.agg(F.collect_set("post_day")).first()[0]
+        # As text, because wrong clocks give years that Python cannot hand back to Spark as dates.
+        days = postings.agg(F.collect_set("post_day").cast("array<string>")).first()[0]
         known = self.read().where(F.col("post_day").isin(days))
         new_days = (
             postings.join(self._shippers, "user_id", "left_semi")
