@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from lapsewatch.dates import DayWindow, to_date
-from lapsewatch.plans import loads
+from lapsewatch.plans import loads, text_jobs
 from lapsewatch.plans.catch_up import OverlappingPeriodError, catch_up
 from lapsewatch.plans.intake import BadLinesError
 from lapsewatch.plans.lapse_run import JOBS, read_settings, run_jobs
@@ -30,6 +30,7 @@ LOADS = {"users": loads.load_users, "log": loads.load_log, "profiles": loads.loa
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lapsewatch").setLevel(logging.INFO)
@@ -56,6 +57,13 @@ def _catch_up(spark: SparkSession, options: argparse.Namespace) -> int:
     return EXIT_OK
 
 
+def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Check the text inputs of a run, and keep every bad line with its reason."""
+    for name, counts in text_jobs.validate(spark, read_settings(spark, options.settings)).items():
+        print(f"{name}: {counts}")
+    return EXIT_OK
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Turn a text input into a typed Parquet table."""
     layout = RawLayout(separator=options.separator)
@@ -119,6 +127,9 @@ def _parser() -> argparse.ArgumentParser:
     missed.add_argument("store", help="folder that keeps the history and the merged periods")
     missed.add_argument("run_dates", nargs="+", type=_day, help="the last day of each period")
 
+    validate = command("validate", _validate)
+    validate.add_argument("settings", help="path of the settings file")
+
     load = command("load", _load)
     load.add_argument("kind", choices=LOADS)
     load.add_argument("source", help="text file or folder")

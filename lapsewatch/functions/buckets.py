@@ -37,6 +37,7 @@ def bucket_ord(gap: Column) -> Column:
 
 
 def bucket_label(ordinal: Column) -> Column:
+    """The label of a bucket number, such as ``7`` or ``[11,15]``."""
     return F.get(_labels(), ordinal)
 
 
@@ -68,6 +69,7 @@ def sum_histograms(counts: str) -> Column:
 
 
 def total_of(counts: str) -> Column:
+    """The sum of all buckets."""
     return sum_over_buckets(lambda bucket: f"{counts}[{bucket}]")
 
 

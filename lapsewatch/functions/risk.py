@@ -40,6 +40,12 @@ def tail_start(idle_days: Column, compat: bool = False) -> Column:
     return int_array(map(LABEL_ORDER.index, NUMERIC_ORDER))[bucket] if compat else bucket
 
 
+def turns_reached(idle_days: Column) -> Column:
+    """How many of the ``TURNING_POINTS`` an idle time has reached."""
+    is_final = idle_days >= LOST_AFTER_DAYS
+    return F.when(is_final, len(TURNING_POINTS)).otherwise(tail_start(idle_days))
+
+
 def tail_milli(shares: str, start: str, compat: bool = False) -> Column:
     """The summed shares from :func:`tail_start` on."""
     return sum_from(shares, start, LABEL_ORDER if compat else NUMERIC_ORDER)

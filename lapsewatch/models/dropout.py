@@ -23,6 +23,8 @@ MIN_STEP = 1e-10
 
 @dataclass(frozen=True)
 class DropoutModel:
+    """The four fitted parameters."""
+
     r: float
     alpha: float
     a: float

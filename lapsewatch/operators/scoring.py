@@ -1,7 +1,6 @@
 """Scoring profiles against idle time. Apart from the pooled prior, none of this shuffles."""
 
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from lapsewatch.functions.risk import (
     risk_code,
     tail_milli,
     tail_start,
+    turns_reached,
 )
 from lapsewatch.operators.profiles import from_text, gap_profiles
 
@@ -64,19 +64,21 @@ def score_silences(profiles: DataFrame, first: Column, last: Column) -> DataFram
     The loss moves only at a few idle times, so one row stands for all days from ``as_of`` to
     ``valid_to``. It never falls from one row to the next.
     """
-    bounds = pairwise(["NULL", *TURNING_POINTS, "NULL"])
-    stretches = (f"(int({low}) AS idle_from, int({high}) AS idle_below)" for low, high in bounds)
+    last_day, stretch, points = F.col("last_day"), F.col("stretch"), int_array(TURNING_POINTS)
+    idle_at_first = idle_days(last_day, F.col("as_of"))
+    idle_at_last = F.coalesce(idle_days(last_day, F.col("valid_to")), F.lit(TURNING_POINTS[-1]))
+    stretches = F.sequence(turns_reached(idle_at_first), turns_reached(idle_at_last))
     covered = {
-        "as_of": F.greatest(first, F.date_add("last_day", F.col("idle_from") + 1)),
-        "valid_to": F.least(last, F.date_add("last_day", F.col("idle_below"))),
+        "as_of": F.greatest("as_of", last_day + F.get(points, stretch - 1) + 1),
+        "valid_to": F.least("valid_to", last_day + F.get(points, stretch)),
     }
     stretched = (
-        profiles.selectExpr("*", f"inline(array({', '.join(stretches)}))")
-        .withColumns(covered)
+        profiles.withColumns({"as_of": first, "valid_to": last.cast("date")})
         .where(F.col("as_of") <= F.coalesce("valid_to", "as_of"))
-        .drop("idle_from", "idle_below")
+        .withColumn("stretch", F.explode(stretches))
+        .withColumns(covered)
     )
-    return score_profiles(stretched, F.col("as_of"))
+    return score_profiles(stretched.drop("stretch"), F.col("as_of"))
 
 
 def upcoming_onsets(calendars: DataFrame, as_of: date, key: str = "shipper_id") -> DataFrame:

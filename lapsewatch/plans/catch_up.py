@@ -38,7 +38,7 @@ def catch_up(
     _check(spark, settings, store_path)
     store = KeyedTable(Location(spark, store_path), MERGED_PROFILE_SCHEMA, ["user_id"])
     wanted = sorted({DayWindow.ending(day, settings.window_days) for day in run_dates})
-    pending = _pending_periods(wanted, merged_periods(store))
+    pending = _pending_periods(wanted, _merged_periods(store))
     if store.version == 0 and not settings.first_load:
         _start_from_history(spark, settings, store)
     for period in pending:
@@ -46,7 +46,7 @@ def catch_up(
     return text_jobs.save_profiles(store.read(), settings.updated_history_path, settings)
 
 
-def merged_periods(store: KeyedTable) -> list[DayWindow]:
+def _merged_periods(store: KeyedTable) -> list[DayWindow]:
     return [DayWindow(*map(to_date, bounds)) for bounds in store.progress.get("periods", [])]
 
 
@@ -75,8 +75,8 @@ def _pending_periods(wanted: list[DayWindow], merged: list[DayWindow]) -> list[D
 
 def _start_from_history(spark: SparkSession, settings: Settings, store: KeyedTable) -> None:
     with Intake() as intake:
-        paths = settings.history_paths
-        history = text_jobs.read_profiles(spark, settings, intake, HISTORY_LINES, *paths)
+        parsed = text_jobs.parse_profiles(spark, settings, *settings.history_paths)
+        history = intake.admit(HISTORY_LINES, parsed)
         text_jobs.settle(intake, settings, "history")
         store.replace(merge_text_profiles(history, compat=settings.compat))
 

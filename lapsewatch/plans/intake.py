@@ -2,14 +2,15 @@
 
 import logging
 from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.sources.lines import EMPTY, VALID, rejected_lines, valid_rows
+from lapsewatch.sources.lines import EMPTY, VALID, count_lines, rejected_lines, valid_rows
 from lapsewatch.sources.location import Location
 from lapsewatch.sources.sinks import replace_table
 
@@ -74,6 +75,11 @@ class Intake:
         self._inputs[name] = parsed.persist()
         return valid_rows(parsed)
 
+    def inspect(self, parsed: Mapping[str, DataFrame]) -> None:
+        """Hold only the counts and bad lines of some parsed inputs, by name."""
+        for name, rows in parsed.items():
+            self.admit(name, count_lines(rows, keys=[]))
+
     def rejects(self) -> DataFrame:
         """One row per ``input_table`` and distinct bad line."""
         return rejected_lines(self._verdicts(), "input_table")

@@ -98,7 +98,6 @@ def validate_inputs(
 ) -> JobOutput:
     """Count the lines of several parsed inputs, by name, and replace a table of the bad ones."""
     with Intake() as intake:
-        for name, rows in parsed.items():
-            intake.admit(name, lines.count_lines(rows, keys=[]))
+        intake.inspect(parsed)
         counts = intake.settle(strict, quarantine=None)
         return JobOutput(replace_table(intake.rejects(), quarantine), counts)

@@ -25,6 +25,7 @@ from lapsewatch.plans.intake import (
 )
 from lapsewatch.plans.settings import Settings, SettingsError
 from lapsewatch.sources import lines
+from lapsewatch.sources.location import Location
 from lapsewatch.sources.sinks import overlapping_targets, replace_text
 
 TARGET_SETTINGS = {
@@ -49,11 +50,12 @@ def update(spark: SparkSession, settings: Settings, new: DataFrame | None = None
     check_settings(spark, settings, ["update"], handed_over=new is not None)
     with Intake() as intake:
         if new is None:
-            path = settings.new_profiles_path
-            new = read_profiles(spark, settings, intake, NEW_PROFILE_LINES, path)
+            parsed = parse_profiles(spark, settings, settings.new_profiles_path)
+            new = intake.admit(NEW_PROFILE_LINES, parsed)
         history = None
         if not settings.first_load:
-            history = read_profiles(spark, settings, intake, HISTORY_LINES, *settings.history_paths)
+            parsed = parse_profiles(spark, settings, *settings.history_paths)
+            history = intake.admit(HISTORY_LINES, parsed)
         counts = settle(intake, settings, "update")
         merged = merge_text_profiles(new, history, settings.compat)
         return JobOutput(save_profiles(merged, settings.updated_history_path, settings), counts)
@@ -67,7 +69,7 @@ def score(spark: SparkSession, settings: Settings, profiles: DataFrame | None =
         if profiles is None:
             name = NEW_PROFILE_LINES if feeding_job("score", settings) == "build" else HISTORY_LINES
             path = getattr(settings, f"{settings.scored_profiles}_path")
-            profiles = read_profiles(spark, settings, intake, name, path)
+            profiles = intake.admit(name, parse_profiles(spark, settings, path))
         counts = settle(intake, settings, "score")
         scores = at_risk(score_text_profiles(profiles, settings.as_of, settings.compat))
         rows = lines.format_scores(scores, separator)
@@ -76,6 +78,19 @@ def score(spark: SparkSession, settings: Settings, profiles: DataFrame | None =
         return JobOutput(rows, counts)
 
 
+def validate(spark: SparkSession, settings: Settings) -> dict[str, LineCounts]:
+    """Count and quarantine the lines that a run would read, and those of waiting new profiles."""
+    check_settings(spark, settings, ["build"])
+    parsed = {CARGO_LINES: parse_log(spark, settings), USER_LINES: parse_users(spark, settings)}
+    if settings.history_paths and not settings.first_load:
+        parsed[HISTORY_LINES] = parse_profiles(spark, settings, *settings.history_paths)
+    if settings.new_profiles_path and Location(spark, settings.new_profiles_path).exists():
+        parsed[NEW_PROFILE_LINES] = parse_profiles(spark, settings, settings.new_profiles_path)
+    with Intake() as intake:
+        intake.inspect(parsed)
+        return settle(intake, settings, "validate")
+
+
 def feeding_job(job: str, settings: Settings) -> str | None:
     """The job whose output ``job`` reads."""
     scores_new = settings.scored_profiles == "new_profiles"
@@ -112,28 +127,33 @@ def profile_log(spark: SparkSession, settings: Settings, intake: Intake) -> Data
     The log is reduced to one calendar per poster before it meets the users, so the join is between
     two tables of user size, whatever part of the log a single poster holds.
     """
-    window = settings.log_window
-    if window is None:
+    active_days = collect_calendar(F.col("post_day")).alias("days")
+    posters = lines.count_lines(parse_log(spark, settings), ["user_id"], active_days)
+    calendars = intake.admit(CARGO_LINES, posters)
+    users = intake.admit(USER_LINES, parse_users(spark, settings))
+    chosen = users_of_type(users, settings.user_type)
+    profiles = gap_profiles(calendars.join(chosen, "user_id", "left_semi"), settings.compat)
+    return to_text(profiles).select("user_id", "items", "last_day")
+
+
+def parse_log(spark: SparkSession, settings: Settings) -> DataFrame:
+    """The parsed lines of the log's window."""
+    if settings.log_window is None:
         log = lines.read_lines(spark, settings.log_path)
     else:
-        days = lines.log_folder_days(spark, settings.log_path, window)
+        days = lines.log_folder_days(spark, settings.log_path, settings.log_window)
         log = lines.read_log_folders(spark, settings.log_path, days)
-    postings = lines.parse_cargo_lines(log, settings.layout)
-    active_days = collect_calendar(F.col("post_day")).alias("days")
-    calendars = intake.admit(CARGO_LINES, lines.count_lines(postings, ["user_id"], active_days))
+    return lines.parse_cargo_lines(log, settings.layout)
 
-    export = lines.parse_user_lines(lines.read_lines(spark, settings.users_path), settings.layout)
-    chosen = users_of_type(intake.admit(USER_LINES, export), settings.user_type)
-    profiles = gap_profiles(calendars.join(chosen, "user_id", "left_semi"), settings.compat)
-    return to_text(profiles).select("user_id", "items", "last_day")
+
+def parse_users(spark: SparkSession, settings: Settings) -> DataFrame:
+    """The parsed lines of the user export."""
+    return lines.parse_user_lines(lines.read_lines(spark, settings.users_path), settings.layout)
 
 
-def read_profiles(
-    spark: SparkSession, settings: Settings, intake: Intake, name: str, *paths: str
-) -> DataFrame:
-    """The valid profiles in the given text folders, admitted to ``intake`` under ``name``."""
-    parsed = lines.parse_profile_lines(lines.read_lines(spark, *paths), settings.profile_separator)
-    return intake.admit(name, parsed)
+def parse_profiles(spark: SparkSession, settings: Settings, *paths: str) -> DataFrame:
+    """The parsed lines of the given profile folders."""
+    return lines.parse_profile_lines(lines.read_lines(spark, *paths), settings.profile_separator)
 
 
 def save_profiles(profiles: DataFrame, path: str, settings: Settings) -> DataFrame:

@@ -1,5 +1,7 @@
 """Loading the inputs into typed tables, and checking their quality."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from lapsewatch.dates import DayWindow
 from lapsewatch.operators import profiles, quality
 from lapsewatch.plans import loads
+from lapsewatch.plans.intake import CARGO_LINES, HISTORY_LINES, NEW_PROFILE_LINES, USER_LINES
 from lapsewatch.plans.upserts import AccountTable
 from lapsewatch.queries.marketplace import (
     AS_OF,
@@ -17,14 +20,14 @@ from lapsewatch.queries.marketplace import (
 )
 from lapsewatch.sources import lines
 from lapsewatch.sources.exports import export_lines, export_log
-from lapsewatch.sources.scratch import new_workspace
+from lapsewatch.sources.scratch import new_workspace, temporary_workspace
 from lapsewatch.sources.tables import read_table
 
 LINE_PARSERS = {
-    "cargo_lines": lines.parse_cargo_lines,
-    "user_lines": lines.parse_user_lines,
-    "hist_profile_lines": lines.parse_profile_lines,
-    "new_profile_lines": lines.parse_profile_lines,
+    CARGO_LINES: lines.parse_cargo_lines,
+    USER_LINES: lines.parse_user_lines,
+    HISTORY_LINES: lines.parse_profile_lines,
+    NEW_PROFILE_LINES: lines.parse_profile_lines,
 }
 # Account versions from this day on are loaded first, and the older ones as a later backfill.
 RECENT_VERSIONS_FROM = date(2016, 6, 1)
@@ -32,25 +35,28 @@ RECENT_VERSIONS_FROM = date(2016, 6, 1)
 
 def load_user_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw user export as a narrow table of ids and types, with conflicting types flagged."""
-    return loads.load_users(spark, _text_load(spark, sf_dir, "user_lines")).rows
+    with _text_load(spark, sf_dir, "user_lines") as load:
+        return loads.load_users(spark, load).rows
 
 
 def load_cargo_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The valid lines of the raw log as a typed activity table, partitioned by delivery day."""
-    return loads.load_log(spark, _text_load(spark, sf_dir, "cargo_lines")).rows
+    with _text_load(spark, sf_dir, "cargo_lines") as load:
+        return loads.load_log(spark, load).rows
 
 
 def decode_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored history as a nested profile table, listed here with one row per bucket."""
-    table = loads.load_profiles(spark, _text_load(spark, sf_dir, "hist_profile_lines")).rows
+    with _text_load(spark, sf_dir, "hist_profile_lines") as load:
+        table = loads.load_profiles(spark, load).rows
     columns = ["user_id", "last_day", "bucket", "bucket_ord", "cnt", "pct_milli"]
     return profiles.bucket_rows(table).select(columns)
 
 
 def encode_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """That nested table written back as profile text, with every line's items in label order."""
-    load = _text_load(spark, sf_dir, "hist_profile_lines")
-    loads.load_profiles(spark, load)
+    with _text_load(spark, sf_dir, "hist_profile_lines") as load:
+        loads.load_profiles(spark, load)
     encoded = loads.unload_profiles(spark, load.target, f"{load.target}-as-text")
     return encoded.select("user_id", "last_day", "line")
 
@@ -98,9 +104,11 @@ def current_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     return accounts.read().select("user_id", "user_type", "province", "city_code", "n_types")
 
 
-def _text_load(spark: SparkSession, folder: str, table: str) -> loads.Load:
-    """Lay a table of lines out as text, and name a place for loading it to."""
-    workspace = new_workspace(spark, "load")
-    export = export_log if table == "cargo_lines" else export_lines
-    source = export(read_table(spark, folder, table), workspace / "text")
-    return loads.Load(source, f"{workspace}/table", f"{workspace}/quarantine")
+@contextmanager
+def _text_load(spark: SparkSession, folder: str, table: str) -> Iterator[loads.Load]:
+    """A load whose source holds a table's lines as text during the block."""
+    results = new_workspace(spark, "load")
+    with temporary_workspace(spark, "text-input") as site:
+        export = export_log if table == "cargo_lines" else export_lines
+        export(read_table(spark, folder, table), site / "text")
+        yield loads.Load(f"{site}/text", f"{results}/table", f"{results}/quarantine")

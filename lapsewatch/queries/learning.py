@@ -6,12 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.dates import DayWindow
 from lapsewatch.models.classifier import LapseClassifier, lapse_cases
 from lapsewatch.models.clusters import cluster_rhythms
 from lapsewatch.models.dropout import fit_dropout_model, repeat_statistics
+from lapsewatch.models.features import RECENT_DAYS
 from lapsewatch.models.mixture import fit_pace_classes
 from lapsewatch.models.return_time import ReturnTimeModel, return_cases
-from lapsewatch.operators.activity import shipper_calendars
+from lapsewatch.operators.activity import offered_freight, shipper_calendars
 from lapsewatch.operators.profiles import gap_profiles
 from lapsewatch.queries.marketplace import AS_OF, backtest_cutoff, past_year, read_calendars
 from lapsewatch.sources.scratch import checkpoint
@@ -48,6 +50,17 @@ def lapse_model_explanations(spark: SparkSession, sf_dir: str, as_of: date = AS_
     return model.explain(cases)
 
 
+def expected_freight_loss(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Today's learned lapse chance times each shipper's freight of the last 90 days."""
+    users = read_table(spark, sf_dir, "user_info")
+    training, cases = lapse_cases(read_calendars(spark, sf_dir, as_of), users, as_of)
+    chances = LapseClassifier.fit(training).predict(cases).select("shipper_id", "p_lapse")
+    is_recent = DayWindow.ending(as_of, RECENT_DAYS).holds(F.col("post_day"))
+    freight = offered_freight(read_table(spark, sf_dir, "cargo_msgs").where(is_recent), as_of)
+    expected_loss = F.col("p_lapse") * F.col("freight_cents")
+    return chances.join(freight, "shipper_id").withColumn("expected_loss_cents", expected_loss)
+
+
 def return_time_model(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Days until the next posting as they could be predicted 90 days ago, beside the true wait."""
     waits, cases = return_cases(read_calendars(spark, sf_dir, as_of), backtest_cutoff(as_of))

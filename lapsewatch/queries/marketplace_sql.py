@@ -11,16 +11,19 @@ def dates(first: str, last: str, step_days: int = 1) -> str:
 
 
 def bucket_ord(gap: str) -> str:
+    """The bucket number of a gap or an idle time."""
     return f"""CASE WHEN {gap} < 0 THEN -1 WHEN {gap} <= 10 THEN {gap} WHEN {gap} <= 15 THEN 11
                     WHEN {gap} <= 30 THEN 12 WHEN {gap} > 30 THEN 13 END::INT"""
 
 
 def bucket_label(ordinal: str) -> str:
+    """The label of a bucket number."""
     return f"""CASE {ordinal} WHEN 11 THEN '[11,15]' WHEN 12 THEN '[16,30]' WHEN 13 THEN '[31,)'
                     ELSE ({ordinal})::VARCHAR END"""
 
 
 def share_milli(count: str, total: str, compat: bool = False) -> str:
+    """A share in thousandths, rounded half-up exactly or, with ``compat``, from a float."""
     if compat:
         return f"floor(({count} / {total})::FLOAT::DOUBLE * 1000 + 0.5)::INT"
     return f"((2000 * {count} + {total}) // (2 * {total}))::INT"

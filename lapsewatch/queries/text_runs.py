@@ -1,33 +1,42 @@
 """The build, update and score jobs over the raw text, singly and as whole runs.
 
-Each query lays its tables out as text folders, runs the job there as in production, and returns
-the folder that the job published.
+Each query lays its tables out as text folders, runs the job there from a settings file as in
+production, and returns the folder that the job published.
 """
 
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, timedelta
-from typing import Any, Self
+from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.dates import DayWindow
-from lapsewatch.plans import text_jobs
 from lapsewatch.plans.catch_up import catch_up
-from lapsewatch.plans.lapse_run import read_settings, run_jobs
+from lapsewatch.plans.lapse_run import JOBS, read_settings, run_jobs
 from lapsewatch.plans.settings import PERIOD_DAYS, Settings
 from lapsewatch.queries.marketplace import AS_OF, HISTORY_END, NEW_PROFILES_END, RAW_LOG_DAYS
 from lapsewatch.sources.exports import export_lines, export_log
-from lapsewatch.sources.scratch import new_workspace
+from lapsewatch.sources.scratch import new_workspace, temporary_workspace
 from lapsewatch.sources.tables import read_table
 
-PROFILE_COLUMNS = ["user_id", "last_day", "line"]
 FIXED_WINDOW = DayWindow(date(2017, 5, 2), date(2017, 5, 15))
 # The regular run that is due after the stored profiles.
 NEXT_RUN = NEW_PROFILES_END + timedelta(PERIOD_DAYS)
 
+# The tables whose lines lie under each path setting.
+Inputs = Mapping[str, Sequence[str]]
+RAW_TEXT = {"users_path": ["user_lines"], "log_path": ["cargo_lines"]}
+NEW_PROFILES = {"new_profiles_path": ["new_profile_lines"]}
+HISTORY = {"history_paths": ["hist_profile_lines"]}
+HISTORY_TO_SCORE = {"updated_history_path": ["hist_profile_lines"]}
+ALL_AS_HISTORY = {"history_paths": ["hist_profile_lines", "new_profile_lines"]}
+
 
 def build_profiles_full_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every shipper's gap profile from the whole raw log, as profile text."""
-    return _TextSite(spark, sf_dir, window="full").build()
+    return _run(spark, sf_dir, ["build"], RAW_TEXT, window="full")
 
 
 def build_profiles_fixed_window(
@@ -35,116 +44,96 @@ def build_profiles_fixed_window(
 ) -> DataFrame:
     """Gap profiles from the log folders after a start date, up to and including an end date."""
     bounds = {"window_start": window.start, "window_end": window.end}
-    return _TextSite(spark, sf_dir, window="fixed", **bounds).build()
+    return _run(spark, sf_dir, ["build"], RAW_TEXT, window="fixed", **bounds)
 
 
 def build_profiles_rolling(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Gap profiles from the last 30 log folders, ready to be merged into the history."""
-    return _TextSite(spark, sf_dir, as_of=as_of).build()
+    return _run(spark, sf_dir, ["build"], RAW_TEXT, as_of=as_of)
 
 
 def build_profiles_compat(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whole-log profiles counted and rounded as by the older job, to compare files line by line."""
-    return _TextSite(spark, sf_dir, window="full", compat=True).build()
+    return _run(spark, sf_dir, ["build"], RAW_TEXT, window="full", compat=True)
 
 
 def update_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored history with the new period's counts added, one line per user."""
-    return _TextSite(spark, sf_dir).with_history("hist_profile_lines").update()
+    return _run(spark, sf_dir, ["update"], NEW_PROFILES | HISTORY)
 
 
 def update_profiles_new_only(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A history started afresh from the new period's profiles, as on a first load."""
-    return _TextSite(spark, sf_dir, first_load=True).update()
+    return _run(spark, sf_dir, ["update"], NEW_PROFILES, first_load=True)
 
 
 def update_profiles_compat(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The older job's merge, which adds counts only to buckets that a user's history has."""
-    return _TextSite(spark, sf_dir, compat=True).with_history("hist_profile_lines").update()
+    return _run(spark, sf_dir, ["update"], NEW_PROFILES | HISTORY, compat=True)
 
 
 def score_profiles(spark: SparkSession, sf_dir: str, as_of: date = HISTORY_END) -> DataFrame:
     """The stored history lines that earn a risk code, by default on the history's last day."""
-    return _TextSite(spark, sf_dir, as_of=as_of).score()
+    return _run(spark, sf_dir, ["score"], HISTORY_TO_SCORE, as_of=as_of)
 
 
 def score_profiles_compat(spark: SparkSession, sf_dir: str, as_of: date = HISTORY_END) -> DataFrame:
     """The older job's scores: bucket labels compare as text, and a loss of 0.7 earns no code."""
-    return _TextSite(spark, sf_dir, as_of=as_of, compat=True).score()
+    return _run(spark, sf_dir, ["score"], HISTORY_TO_SCORE, as_of=as_of, compat=True)
 
 
 def lapse_initial_load(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The risk list of a first load, which turns the raw log into a history and scores it."""
     bounds = {"window_start": as_of - timedelta(RAW_LOG_DAYS), "window_end": as_of}
-    return _TextSite(spark, sf_dir, first_load=True, as_of=as_of, **bounds).run()
+    return _run(spark, sf_dir, [*JOBS], RAW_TEXT, first_load=True, as_of=as_of, **bounds)
 
 
 def lapse_periodic_run(spark: SparkSession, sf_dir: str, as_of: date = NEXT_RUN) -> DataFrame:
     """The risk list of a regular run: 30 days of log merged into the stored profiles and scored."""
-    site = _TextSite(spark, sf_dir, as_of=as_of)
-    return site.with_history("hist_profile_lines", "new_profile_lines").run()
+    return _run(spark, sf_dir, [*JOBS], RAW_TEXT | ALL_AS_HISTORY, as_of=as_of)
 
 
 def lapse_run_compat(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The older system's run, which updates the history but scores only the fresh profiles."""
-    site = _TextSite(spark, sf_dir, as_of=as_of, compat=True, scored_profiles="new_profiles")
-    return site.with_history("hist_profile_lines").run()
+    older = {"compat": True, "scored_profiles": "new_profiles"}
+    return _run(spark, sf_dir, [*JOBS], RAW_TEXT | HISTORY, as_of=as_of, **older)
 
 
 def lapse_catch_up_restart(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The history after every period missed since the stored profiles is merged exactly once."""
     missed = DayWindow(NEW_PROFILES_END, as_of)
     run_dates = missed.days()[PERIOD_DAYS - 1 :: PERIOD_DAYS]
-    site = _TextSite(spark, sf_dir).with_history("hist_profile_lines", "new_profile_lines")
-    settings = site.with_log(missed).settings
-    return catch_up(spark, settings, site.root / "store", run_dates).select(PROFILE_COLUMNS)
-
-
-class _TextSite:
-    """A scratch folder that is set up like a production site, and the settings that describe it."""
-
-    def __init__(self, spark: SparkSession, tables: str, **options: Any) -> None:
-        self._spark = spark
-        self._tables = tables
-        self.root = new_workspace(spark, "text-run")
-        outputs = ("new_profiles", "updated_history", "scores", "quarantine")
-        self._options = {f"{name}_path": f"{self.root}/{name}" for name in outputs} | options
-
-    @property
-    def settings(self) -> Settings:
-        return Settings.from_mapping(self._options)
-
-    def with_log(self, window: DayWindow | None) -> Self:
-        if window is None:
-            self._options["log_path"] = self._export("cargo_lines", "log")
-        else:
-            log = read_table(self._spark, self._tables, "cargo_lines")
-            self._options["log_path"] = export_log(log, self.root / "log", window)
-        self._options["users_path"] = self._export("user_lines", "users")
-        return self
-
-    def with_history(self, *tables: str) -> Self:
-        self._options["history_paths"] = [self._export(table, table) for table in tables]
-        return self
-
-    def build(self) -> DataFrame:
-        self.with_log(self.settings.log_window)
-        return text_jobs.build(self._spark, self.settings).rows.select(PROFILE_COLUMNS)
-
-    def update(self) -> DataFrame:
-        self._export("new_profile_lines", "new_profiles")
-        return text_jobs.update(self._spark, self.settings).rows.select(PROFILE_COLUMNS)
-
-    def score(self) -> DataFrame:
-        self._export("hist_profile_lines", "updated_history")
-        return text_jobs.score(self._spark, self.settings).rows
-
-    def run(self) -> DataFrame:
-        self.with_log(self.settings.log_window)
-        settings_file = self.root / "settings.toml"
-        settings_file.write_text(self.settings.to_toml())
-        report = run_jobs(self._spark, read_settings(self._spark, settings_file))
-        return report.raise_on_failure().outputs["score"].rows
-
-    def _export(self, table: str, folder: str) -> str:
-        return export_lines(read_table(self._spark, self._tables, table), self.root / folder)
+    folders = {"window": "fixed", "window_start": missed.start, "window_end": missed.end}
+    with _text_site(spark, sf_dir, RAW_TEXT | ALL_AS_HISTORY, folders) as settings:
+        return catch_up(spark, settings, new_workspace(spark, "store"), run_dates).drop("items")
+
+
+def _run(
+    spark: SparkSession, folder: str, jobs: Sequence[str], inputs: Inputs, **options: Any
+) -> DataFrame:
+    """What the last of these jobs published."""
+    with _text_site(spark, folder, inputs, options) as settings:
+        report = run_jobs(spark, settings, jobs).raise_on_failure()
+    return report.outputs[jobs[-1]].rows.drop("items")
+
+
+@contextmanager
+def _text_site(
+    spark: SparkSession, folder: str, inputs: Inputs, options: Mapping[str, Any]
+) -> Iterator[Settings]:
+    """Settings whose inputs exist as text during the block, and whose outputs outlast it."""
+    results = new_workspace(spark, "text-results")
+    outputs = ("new_profiles_path", "updated_history_path", "scores_path", "quarantine_path")
+    with temporary_workspace(spark, "text-inputs") as site:
+        paths = {name: f"{results}/{name}" for name in outputs}
+        paths |= {name: f"{site}/{name}" for name in inputs}
+        (site / "settings.toml").write_text(Settings.from_mapping({**paths, **options}).to_toml())
+        settings = read_settings(spark, site / "settings.toml")
+
+        for name, tables in inputs.items():
+            lines = reduce(DataFrame.union, (read_table(spark, folder, table) for table in tables))
+            if name == "log_path" and settings.log_window:
+                export_log(lines, site / name, settings.log_window)
+            else:
+                export_lines(lines, site / name)
+        yield settings

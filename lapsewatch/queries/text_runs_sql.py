@@ -36,6 +36,7 @@ EXPORTED_SHIPPERS = f"SELECT user_id FROM ({VALID_USER_LINES}) WHERE user_type =
 
 
 def judged_profiles(table: str) -> str:
+    """Every line of a profile table with its fields and ``status``."""
     return rf"""
         SELECT line, f[1] AS user_id, f[2] AS items, {_day("f[3]")} AS last_day,
                regexp_extract_all(f[2], '{_ITEM}', 1) AS labels,
@@ -48,6 +49,7 @@ def judged_profiles(table: str) -> str:
 
 
 def valid_profiles(table: str) -> str:
+    """The fields of the valid lines."""
     return f"SELECT user_id, items, last_day FROM ({judged_profiles(table)}) WHERE status = 'valid'"
 
 
@@ -103,6 +105,7 @@ def _all_of(*profiles: str) -> str:
 
 
 def merged(new: str, history: str, compat: bool = False) -> str:
+    """One profile per user from two sets of profiles."""
     kept = "in_history OR user_id NOT IN (SELECT user_id FROM lines WHERE is_history)"
     counts = f"""
         SELECT * FROM (SELECT user_id, bucket, sum(cnt) AS cnt, bool_or(is_history) AS in_history
@@ -119,6 +122,7 @@ def merged(new: str, history: str, compat: bool = False) -> str:
 
 
 def scored(profiles: str, as_of: str, compat: bool = False) -> str:
+    """The score of every profile that has items."""
     idle_bucket = bucket_ord(f"{as_of} - last_day - 1")
     in_tail = f"bucket >= {bucket_label(idle_bucket)}" if compat else f"bucket_ord >= {idle_bucket}"
     tails = f"""
@@ -129,6 +133,7 @@ def scored(profiles: str, as_of: str, compat: bool = False) -> str:
 
 
 def profile_lines(profiles: str, *extra_columns: str) -> str:
+    """Profiles with the ``line`` that stores them."""
     line = "concat_ws('#', user_id, items, strftime(last_day, '%Y%m%d')) AS line"
     return f"SELECT {', '.join(['user_id', 'last_day', line, *extra_columns])} FROM ({profiles})"
 

@@ -23,6 +23,11 @@ SQL_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The JVM does not compile longer methods, and chained per-bucket expressions can exceed this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Stream state grows with the number of shippers, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # No stream emits anything when only its watermark moves.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }

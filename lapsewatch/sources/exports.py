@@ -7,15 +7,13 @@ from lapsewatch.dates import DayWindow, day_text
 from lapsewatch.sources.location import Location
 
 
-def export_lines(table: DataFrame, target: Location) -> str:
-    """Write the ``line`` column, unchanged, as a new text folder and return its path."""
+def export_lines(table: DataFrame, target: Location) -> None:
+    """Write the ``line`` column, unchanged, as a new text folder."""
     table.select("line").write.text(str(target))
-    return str(target)
 
 
-def export_log(table: DataFrame, target: Location, window: DayWindow | None = None) -> str:
+def export_log(table: DataFrame, target: Location, window: DayWindow | None = None) -> None:
     """Write ``line`` into one new ``dt=`` folder per delivery day, of the window or of all time."""
     if window is not None:
         table = table.where(F.col("dt").between(day_text(window.first), day_text(window.end)))
     table.select("dt", "line").hint("rebalance", "dt").write.partitionBy("dt").text(str(target))
-    return str(target)

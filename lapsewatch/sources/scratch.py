@@ -1,19 +1,31 @@
 """Scratch space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.sources.location import Location, OwnedFolder
 
 
-def new_workspace(spark: SparkSession, purpose: str) -> Location:
+def new_workspace(spark: SparkSession, purpose: str) -> OwnedFolder:
     """An empty folder that every executor can reach. It lasts until the application ends."""
     workspace = OwnedFolder(Location(spark, _shared_folder(spark)), purpose)
     workspace.discard_on_exit()
     return workspace
 
 
+@contextmanager
+def temporary_workspace(spark: SparkSession, purpose: str) -> Iterator[Location]:
+    """A :func:`new_workspace` that is freed at the end of the block."""
+    workspace = new_workspace(spark, purpose)
+    try:
+        yield workspace
+    finally:
+        workspace.discard()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives losing executors."""
     _shared_folder(rows.sparkSession)

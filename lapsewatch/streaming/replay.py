@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.sources.scratch import new_workspace
+from lapsewatch.sources.scratch import temporary_workspace
 from lapsewatch.streaming.job import StreamJob
 
 DELIVERIES = 3
@@ -15,20 +15,19 @@ def replay(job: StreamJob, rows: DataFrame, arrival: Column, deliveries: int = D
     The rows are cut into deliveries of similar size. The job stops after each one, and resumes from
     its checkpoint for the next.
     """
-    workspace = new_workspace(rows.sparkSession, "replay")
-    waiting, inbox = workspace / "waiting", workspace / "inbox"
-
     fractions = [(index + 1) / deliveries for index in range(deliveries)]
     last_arrivals = rows.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] or []
     delivery = sum((F.when(arrival > last, 1).otherwise(0) for last in last_arrivals), F.lit(0))
     content = "line" if job.file_format == "text" else "*"
     labelled = rows.select(content, delivery.alias("delivery"))
-    labelled.write.save(str(waiting), format=job.file_format, partitionBy="delivery")
 
-    for index in range(deliveries):
-        if (files := waiting / f"delivery={index}").exists():
-            files.move_to(inbox / str(index))
-            job.catch_up(str(inbox))
+    with temporary_workspace(rows.sparkSession, "replay") as workspace:
+        waiting, inbox = workspace / "waiting", workspace / "inbox"
+        labelled.write.save(str(waiting), format=job.file_format, partitionBy="delivery")
+        for index in range(deliveries):
+            if (files := waiting / f"delivery={index}").exists():
+                files.move_to(inbox / str(index))
+                job.catch_up(str(inbox))
 
 
 def replay_messages(job: StreamJob, messages: DataFrame, deliveries: int = DELIVERIES) -> None:

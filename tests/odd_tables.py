@@ -121,7 +121,7 @@ def _cargo_lines(chance):
     lines += [("20170510", "3", text) for text in [*BAD_DAYS, "19700101", "00010101"]]
     lines += [("20170510", "4", "99991231"), ("20170510", "", "20170510")]
     lines += [(dt, "5", "20170301") for dt in ["2017-05-10", "20170431", "201705100", "a b/c"]]
-    # 7 of 80 gaps in one bucket: a share that exact and 32-bit arithmetic round differently.
+    # 7 of 80 gaps in one bucket: a share on which exact and 32-bit arithmetic disagree.
     offsets = [*range(74), *range(75, 89, 2)]
     lines += [("20170520", "tie", day_text(AS_OF - timedelta(back))) for back in offsets]
     whole = [(dt, cargo_line(user, text)) for dt, user, text in lines]

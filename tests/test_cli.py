@@ -1,6 +1,7 @@
 """The commands as a scheduler calls them: arguments in, folders and an exit code out."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -51,6 +52,14 @@ def test_catching_up_publishes_the_history(call, settings, settings_file, root):
     assert folder_lines(settings.updated_history_path) == text_site.UPDATED_HISTORY
 
 
+def test_validation_counts_the_inputs_and_publishes_only_bad_lines(call, settings_file, tmp_path):
+    code, printed = call("validate", settings_file())
+    assert code == cli.EXIT_OK
+    assert "cargo_lines: 8 valid, 1 empty, 1 bad (1 short)" in printed
+    assert "hist_profile_lines: 2 valid, 0 empty, 0 bad" in printed
+    assert [folder.name for folder in (tmp_path / "out").iterdir()] == ["quarantine"]
+
+
 def test_a_load_reports_its_line_counts(call, settings, root):
     paths = settings.log_path, root, settings.quarantine_path
     code, printed = call("load", "log", *paths, "--window", "20170430", "20170502")
@@ -75,9 +84,11 @@ def test_a_report_can_be_run_for_another_date(spark, call, tables, root):
     assert call("report", "profile_drift", *dated)[0] == cli.EXIT_REFUSED
 
 
-def test_the_help_gives_the_purpose_of_every_report(capsys):
+def test_the_help_and_the_manual_give_the_purpose_of_every_report(capsys):
     with pytest.raises(SystemExit):
         cli.main(["report", "--help"])
     printed = capsys.readouterr().out
+    manual = (Path(__file__).parents[1] / "docs/reports.md").read_text()
     for name, query in all_queries().items():
         assert name in printed and query.__doc__ in printed
+        assert f"| `{name}` | {query.__doc__} |" in manual

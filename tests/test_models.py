@@ -85,6 +85,19 @@ def test_reasons_are_ranked_by_strength_and_add_up_to_the_prediction(spark, tabl
         assert list(reasons.effect == "raises") == list(reasons.contribution > 0)
 
 
+def test_the_expected_loss_on_a_past_date_uses_the_chances_that_were_tested_then(spark, tables):
+    losses = learning.expected_freight_loss(spark, tables["small"], backtest_cutoff(AS_OF))
+    freight = f"""
+        SELECT sum(price)::BIGINT AS cents
+        FROM (SELECT shipper_id, coalesce(max(freight_cents), 0) AS price FROM cargo_msgs
+              WHERE shipper_id NOTNULL AND {BACKTEST_CUTOFF} - post_day BETWEEN 0 AND 89
+              GROUP BY shipper_id, msg_id)
+        GROUP BY shipper_id ORDER BY shipper_id"""
+    cents = run_sql(tables["small"], freight)["cents"].to_numpy()
+    chances = by_shipper(learning.lapse_classifier(spark, tables["small"])).p_lapse
+    assert list(by_shipper(losses).expected_loss_cents) == list(chances * cents)
+
+
 def test_return_times_hold_up_on_a_future_that_they_cannot_see(spark, tables, other_future):
     cases = by_shipper(learning.return_time_model(spark, tables["medium"]))
     actual, predicted = cases.actual_days, cases.predicted_days
