@@ -76,6 +76,13 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     return EXIT_OK
 
 
+def _unload(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Write a loaded profile table back as profile text."""
+    written = loads.unload_profiles(spark, options.table, options.target, options.separator)
+    print(f"unload: {written.count()} lines")
+    return EXIT_OK
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     """Keep a table current from the files that arrive in a folder. Resumes where it stopped."""
     loads.refuse_overlaps(spark, options.inbox, root=options.root, **_given(copy=options.copy_to))
@@ -141,6 +148,11 @@ def _parser() -> argparse.ArgumentParser:
         "--window", nargs=2, type=_day, metavar=("AFTER", "LAST"), help="reload only these days"
     )
 
+    unload = command("unload", _unload)
+    unload.add_argument("table", help="folder of the profile table")
+    unload.add_argument("target", help="text folder to replace")
+    unload.add_argument("--separator", default=SEPARATOR, help="between fields (default: #)")
+
     stream = command("stream", _stream, STREAMS)
     stream.add_argument("inbox", help="folder in which the files arrive")
     stream.add_argument("root", help="folder for the job's tables and checkpoint")

@@ -84,12 +84,12 @@ def share_milli(count: str, total: str) -> Column:
 
 
 def shares_of(counts: str, total: str, compat: bool = False) -> Column:
-    """Each bucket's share of the total; all zero if that is zero.
+    """Each bucket's share of a positive total.
 
     With ``compat`` they are rounded from 32-bit floats, as in older profile files: 7/80 gives 87.
     """
     share = _float_share if compat else _exact_share
-    return histogram(lambda bucket: share(f"{counts}[{bucket}]", f"greatest({total}, 1)"))
+    return histogram(lambda bucket: share(f"{counts}[{bucket}]", total))
 
 
 def nested_buckets(counts: str, shares: str) -> Column:
@@ -118,8 +118,8 @@ def _labels() -> Column:
 
 
 def _exact_share(count: str, total: str) -> str:
-    return f"int(({2 * MILLI} * {count} + {total}) div (2 * {total}))"
+    return f"int(({2 * MILLI} * ({count}) + ({total})) div (2 * ({total})))"
 
 
 def _float_share(count: str, total: str) -> str:
-    return f"int(floor(double(float({count} / {total})) * {MILLI} + 0.5D))"
+    return f"int(floor(double(float(({count}) / ({total}))) * {MILLI} + 0.5D))"

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.dates import DayWindow
-from lapsewatch.functions.arrays import int_array
+from lapsewatch.functions.arrays import array_sum, int_array
 from lapsewatch.functions.buckets import bucket_ord, histogram
 from lapsewatch.functions.days import collect_calendar, empty_days_between
 from lapsewatch.functions.risk import CODE_FLOORS, NO_CODE
@@ -97,36 +97,33 @@ def forecast_states(
     """
 
     def per_state(condition: str) -> str:
-        cells = (f"sum(n) FILTER (WHERE {condition} AND to_code = {state})" for state in STATES)
-        return f"array({', '.join(f'coalesce({cell}, 0D)' for cell in cells)})"
+        cells = (f"sum(if({condition} AND to_code = {state}, n, 0))" for state in STATES)
+        return f"array({', '.join(f'coalesce({cell}, 0)' for cell in cells)})"
 
-    tallies = (
-        _moves(scores, key)
-        .groupBy("from_code", "to_code", (F.col("as_of") == as_of).alias("is_now"))
-        .agg(F.count("*").alias("n"))
-        .selectExpr(
-            f"{per_state('is_now')} AS now",
-            f"array({', '.join(per_state(f'from_code = {state}') for state in STATES)}) AS moves",
-        )
-    )
-
-    def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+    def shares(moves: Column, source: Column) -> Column:
+        staying = F.transform(moves, lambda _, target: (target == source).cast("double"))
+        observed = F.transform(moves, lambda n: n / array_sum(moves))
+        return F.when(array_sum(moves) == 0, staying).otherwise(observed)
 
     def advance(holders: Column, _step: Column) -> Column:
-        def arrivals(_held: Column, target: Column) -> Column:
-            def sent(row: Column, source: Column) -> Column:
-                stays = (source == target).cast("double")
-                return holders[source] * F.coalesce(F.try_divide(row[target], total(row)), stays)
-
-            return total(F.transform("moves", sent))
-
-        return F.transform(holders, arrivals)
+        sent = F.zip_with(holders, "matrix", lambda n, row: F.transform(row, lambda part: n * part))
+        nobody = F.array_repeat(F.lit(0.0), len(STATES))
+        return F.aggregate(sent, nobody, lambda got, row: F.zip_with(got, row, lambda a, b: a + b))
 
+    all_moves = f"array({', '.join(per_state(f'from_code = {state}') for state in STATES)})"
     expected = F.aggregate(F.array_repeat(F.lit(0), F.col("step")), F.col("now"), advance)
     by_state = F.arrays_zip(int_array(STATES).alias("risk_code"), expected.alias("expected"))
-    stepped = tallies.withColumn("step", F.explode(int_array(range(steps + 1))))
-    return stepped.select("step", F.inline(by_state))
+    return (
+        _moves(scores, key)
+        .groupBy("from_code", "to_code", (F.col("as_of") == as_of).alias("is_now"))
+        .agg(F.count("*").alias("n"))
+        .select(
+            F.expr(per_state("is_now")).cast("array<double>").alias("now"),
+            F.transform(F.expr(all_moves), shares).alias("matrix"),
+        )
+        .withColumn("step", F.explode(int_array(range(steps + 1))))
+        .select("step", F.inline(by_state))
+    )
 
 
 def code_changes(messages: DataFrame, earlier: date, later: date) -> DataFrame:

@@ -43,8 +43,8 @@ def gap_profiles(calendars: DataFrame, compat: bool = False) -> DataFrame:
 
 
 def with_shares(rows: DataFrame, compat: bool = False) -> DataFrame:
-    """Compute ``shares`` from ``counts``."""
-    totalled = rows.withColumn("all_gaps", total_of("counts"))
+    """Compute ``shares`` from ``counts``. They are all zero for a profile without gaps."""
+    totalled = rows.withColumn("all_gaps", F.greatest(total_of("counts"), F.lit(1)))
     return totalled.withColumn("shares", shares_of("counts", "all_gaps", compat)).drop("all_gaps")
 
 

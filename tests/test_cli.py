@@ -67,6 +67,12 @@ def test_a_load_reports_its_line_counts(call, settings, root):
     assert "cargo_lines: 4 valid, 1 empty, 1 bad (1 short)" in printed
 
 
+def test_loaded_profiles_can_be_unloaded(call, settings, root, tmp_path):
+    call("load", "profiles", *settings.history_paths, root, settings.quarantine_path)
+    assert call("unload", root, tmp_path / "text") == (cli.EXIT_OK, "unload: 2 lines\n")
+    assert folder_lines(tmp_path / "text") == text_site.HISTORY
+
+
 def test_a_stream_catches_up_given_its_static_input(spark, call, settings, root, tmp_path):
     stream = "stream", "active-days", settings.log_path, root, "--copy-to", tmp_path / "copy"
     assert call(*stream)[0] == cli.EXIT_REFUSED

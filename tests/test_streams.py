@@ -32,10 +32,10 @@ from tests.support import (
 @pytest.fixture
 def deliver(tmp_path, monkeypatch):
     """Put one file into the inbox and run the job. With ``crash``, its batch is written twice."""
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
 
     def run(job, content, crash=False):
+        inbox = tmp_path / f"inbox-of-{job.root.name}"
+        inbox.mkdir(exist_ok=True)
         name = f"file-{len(list(inbox.iterdir()))}"
         if job.file_format == "text":
             write_lines(inbox, content, name)
@@ -114,6 +114,16 @@ def test_idle_alerts_fall_due_by_the_clock_and_are_closed_or_withdrawn(root, del
     assert rows(job.read()) == [closed, (2, day(60), day(151), None), raised[2]]
 
 
+@pytest.mark.parametrize("job_type", [DailyActivity, LiveProfiles, IdleAlerts])
+def test_a_batch_whose_cache_is_lost_comes_out_the_same(job_type, root, deliver, monkeypatch):
+    """Losing an executor makes Spark run the stateful step of the batch a second time."""
+    steady, unlucky = job_type(root / "steady"), job_type(root / "unlucky")
+    write = unlucky.write_batch
+    monkeypatch.setattr(unlucky, "write_batch", lambda batch, n: write(batch.unpersist(True), n))
+    for content in (postings((1, 0), (2, 95), (2, 95)), postings((2, 95, 96), (3, 95, 96))):
+        assert deliver(unlucky, content) == deliver(steady, content) != []
+
+
 def test_returns_count_only_days_after_the_latest_entry(spark, root, deliver):
     entries = [(1, day(0)), (1, day(10)), (1, None), (2, None)]
     job = LostUserReturns(root, frame(spark, "user_id bigint, lost_on date", entries))
