@@ -126,7 +126,7 @@ def forecast_states(
     )
 
 
-def code_changes(messages: DataFrame, earlier: date, later: date) -> DataFrame:
+def changes_between_runs(messages: DataFrame, earlier: date, later: date) -> DataFrame:
     """The shippers whose code differs between two runs, each seeing the rows delivered by then."""
 
     def run(as_of: date) -> Column:

@@ -34,7 +34,8 @@ def risk_code_transitions(spark: SparkSession, sf_dir: str, as_of: date = AS_OF)
 
 def risk_change_feed(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The shippers who entered, left or moved within the risk list since last week's run."""
-    return history.code_changes(read_table(spark, sf_dir, "cargo_msgs"), *weekly_dates(as_of, 2))
+    messages = read_table(spark, sf_dir, "cargo_msgs")
+    return history.changes_between_runs(messages, *weekly_dates(as_of, 2))
 
 
 def risk_onset_dates(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -73,7 +73,7 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, inbox: str, **options: Any) -> None:
+    def drain(self, inbox: str, **options: Any) -> None:
         """Process the files that have arrived since the last run, and return."""
         self.start(inbox, **options).awaitTermination()
 

@@ -27,7 +27,7 @@ def replay(job: StreamJob, rows: DataFrame, arrival: Column, deliveries: int = D
         for index in range(deliveries):
             if (files := waiting / f"delivery={index}").exists():
                 files.move_to(inbox / str(index))
-                job.catch_up(str(inbox))
+                job.drain(str(inbox))
 
 
 def replay_messages(job: StreamJob, messages: DataFrame, deliveries: int = DELIVERIES) -> None:

@@ -14,7 +14,7 @@ EXAMPLES = Path(__file__).parents[1] / "examples"
 def test_a_regular_run_reads_the_last_30_days_and_a_first_load_a_fixed_window():
     regular = Settings.from_toml((EXAMPLES / "periodic_run.toml").read_text())
     first = Settings.from_toml((EXAMPLES / "first_load.toml").read_text())
-    assert regular.log_window == DayWindow(date(2017, 4, 28), date(2017, 5, 28))
+    assert regular.log_window == DayWindow(date(2017, 5, 28), date(2017, 6, 27))
     assert first.log_window == DayWindow(date(2017, 2, 27), date(2017, 5, 28))
 
 

@@ -44,8 +44,8 @@ def deliver(tmp_path, monkeypatch):
         if crash:
             crash_once(monkeypatch, job, "write_batch", after=True)
             with pytest.raises(StreamingQueryException, match="Crash"):
-                job.catch_up(str(inbox))
-        job.catch_up(str(inbox))
+                job.drain(str(inbox))
+        job.drain(str(inbox))
         return rows(job.read())
 
     return run
