@@ -9,8 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.arrays import bind
-from lapsewatch.functions.buckets import BUCKET_LABELS, N_BUCKETS, histogram
+from lapsewatch.functions.buckets import BUCKET_LABELS, N_BUCKETS, histogram, sum_over_buckets
 
 ITEM_SEPARATOR = "\t"
 ITEM_CHARACTERS = frozenset("()[],.0123456789" + ITEM_SEPARATOR)
@@ -22,10 +21,11 @@ _ITEMS = rf"\A(?:{_ITEM}(?:{ITEM_SEPARATOR}{_ITEM}){{0,{N_BUCKETS - 1}}})?\z"
 _OPENINGS = [f"({label}," for label in BUCKET_LABELS]
 
 
-def items_are_valid(items: Column) -> Column:
+def items_are_valid(items: str) -> Column:
     """True for empty text, or for well-formed items that name no bucket twice."""
-    labels = F.regexp_extract_all(items, F.lit(r"\([^,]*"), 0)
-    return items.rlike(_ITEMS) & bind(labels, lambda seen: F.array_distinct(seen) == seen)
+    n_items = F.octet_length(items) - F.octet_length(F.replace(items, F.lit("(")))
+    n_buckets = sum_over_buckets(lambda bucket: f"int(contains({items}, '{_OPENINGS[bucket]}'))")
+    return F.col(items).rlike(_ITEMS) & (n_items == n_buckets)
 
 
 def item_counts(items: str) -> Column:
@@ -38,15 +38,15 @@ def item_shares(items: str) -> Column:
     return _decode(items, "int(replace(substr(substring_index({rest}, ')', 1), -5), '.'))")
 
 
-def encode_items(buckets: Column) -> Column:
-    """The items of nested buckets, in the character order of their labels."""
+def encode_items(counts: str, shares: str) -> Column:
+    """The items of a histogram, in the character order of their labels."""
 
-    def item(bucket: Column) -> Column:
-        share = bucket["pct_milli"] * Decimal("0.001")
-        fields = F.concat_ws(",", bucket["bucket"], bucket["cnt"], share)
-        return F.concat(F.lit("("), fields, F.lit(")"))
+    def ending(count: Column, share: Column) -> Column:
+        return F.when(count > 0, F.concat(count, F.lit(","), share * Decimal("0.001"), F.lit(")")))
 
-    return F.array_join(F.sort_array(F.transform(buckets, item)), ITEM_SEPARATOR)
+    openings = histogram(lambda bucket: f"'{_OPENINGS[bucket]}'")
+    items = F.zip_with(openings, F.zip_with(counts, shares, ending), lambda a, b: F.concat(a, b))
+    return F.array_join(F.sort_array(items), ITEM_SEPARATOR)
 
 
 def _decode(items: str, number: str) -> Column:

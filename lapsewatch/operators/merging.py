@@ -23,7 +23,7 @@ def merge_text_profiles(
     only the buckets found there, and shares come from 32-bit floats, as in the older update job.
     """
     merged = to_text(_recounted(_pooled(new, history), compat))
-    items = F.when(F.col("n_lines") == 1, F.col("only_items")).otherwise(F.col("items"))
+    items = F.coalesce("only_items", "items")
     return merged.select("user_id", items.alias("items"), "last_day", "n_lines")
 
 
@@ -33,7 +33,7 @@ def rule_disagreements(new: DataFrame, history: DataFrame, as_of: date) -> DataF
     Both sets of rules start from the same sums, so the lines are read and shuffled once.
     """
     users = _pooled(new, history).withColumn("only_shares", item_shares("only_items"))
-    shares = F.when(F.col("n_lines") == 1, F.col("only_shares")).otherwise(F.col("shares"))
+    shares = F.when(F.col("only_items").isNull(), F.col("shares")).otherwise(F.col("only_shares"))
     for rules, compat in (("corrected", False), ("older", True)):
         merged = _recounted(users, compat).withColumns(
             {"shares": shares, "has_gaps": F.array_max("counts") > 0}
@@ -78,7 +78,8 @@ def rhythm_drift(history: DataFrame, new: DataFrame) -> DataFrame:
 def _pooled(new: DataFrame, history: DataFrame | None) -> DataFrame:
     """Each user's lines reduced to one row of fixed size, however many there are.
 
-    ``history_buckets`` has a bit for each bucket in the user's history, and is null without one.
+    ``only_items`` is null if there are several. ``history_buckets`` has a bit for each bucket in
+    the user's history, and is null without one.
     """
     lines = _side(new, is_history=False)
     if history is not None:
@@ -90,7 +91,7 @@ def _pooled(new: DataFrame, history: DataFrame | None) -> DataFrame:
         .agg(
             F.sum("n_lines").alias("n_lines"),
             F.max("last_day").alias("last_day"),
-            F.min("items").alias("only_items"),
+            F.when(F.count("*") == 1, F.min("items")).alias("only_items"),
             sum_histograms("counts").alias("summed"),
             F.bit_or(F.when(F.col("is_history"), bucket_bits)).alias("history_buckets"),
         )

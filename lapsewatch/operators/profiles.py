@@ -62,9 +62,8 @@ def from_nested(profiles: DataFrame) -> DataFrame:
 
 
 def to_text(profiles: DataFrame) -> DataFrame:
-    """Turn ``buckets``, or else ``counts`` and ``shares``, into ``items``."""
-    nested = profiles if "buckets" in profiles.columns else to_nested(profiles)
-    return nested.withColumn("items", encode_items(F.col("buckets"))).drop("buckets")
+    """Turn ``counts`` and ``shares`` into ``items``."""
+    return profiles.withColumn("items", encode_items("counts", "shares")).drop("counts", "shares")
 
 
 def from_text(profiles: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.dates import DayWindow
-from lapsewatch.operators.profiles import BUCKETS_TYPE, from_text, to_nested, to_text
+from lapsewatch.operators.profiles import BUCKETS_TYPE, from_nested, from_text, to_nested, to_text
 from lapsewatch.plans.intake import CARGO_LINES, HISTORY_LINES, USER_LINES, Intake, JobOutput
 from lapsewatch.plans.settings import SettingsError
 from lapsewatch.sources import lines
@@ -88,7 +88,7 @@ def unload_profiles(
 ) -> DataFrame:
     """Replace a text folder with the lines of a table that :func:`load_profiles` wrote."""
     refuse_overlaps(spark, table, target=target)
-    profiles = to_text(spark.read.schema(PROFILE_TABLE_SCHEMA).parquet(table))
+    profiles = to_text(from_nested(spark.read.schema(PROFILE_TABLE_SCHEMA).parquet(table)))
     written = replace_text(lines.format_profiles(profiles, separator), target)
     return lines.restore_profiles(written, separator)
 

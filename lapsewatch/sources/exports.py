@@ -16,4 +16,4 @@ def export_log(table: DataFrame, target: Location, window: DayWindow | None = No
     """Write ``line`` into one new ``dt=`` folder per delivery day, of the window or of all time."""
     if window is not None:
         table = table.where(F.col("dt").between(day_text(window.first), day_text(window.end)))
-    table.select("dt", "line").hint("rebalance", "dt").write.partitionBy("dt").text(str(target))
+    table.select("dt", "line").write.partitionBy("dt").text(str(target))

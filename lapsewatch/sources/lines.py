@@ -83,7 +83,7 @@ def parse_profile_lines(lines: DataFrame, separator: str = SEPARATOR) -> DataFra
     faults = {
         "no_id": F.col("user_id") == "",
         "bad_day": F.col("last_day").isNull(),
-        "bad_items": ~items_are_valid(F.col("items")),
+        "bad_items": ~items_are_valid("items"),
     }
     return _judge(_profile_fields(lines, separator), ["user_id", "items", "last_day"], faults)
 
