@@ -1,6 +1,6 @@
 """Live, exact counts of rows, messages and shippers per posting day."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.sources.keyed_table import KeyedTable
@@ -9,77 +9,91 @@ from lapsewatch.sources.sinks import append_batch, read_batches
 from lapsewatch.sources.tables import MESSAGE_SCHEMA
 from lapsewatch.streaming.job import GRACE_DAYS, StreamJob, holds_batch, is_timely
 
-MEASURES = ("n_rows", "n_msgs", "n_shippers")
+# A batch refers to these by position. The first two count the distinct values of `COUNTED_IDS`.
+MEASURES = ("n_msgs", "n_shippers", "n_rows")
+COUNTED_IDS = ("msg_id", "shipper_id")
 SECONDS_PER_DAY = 86_400
 
 
 class DailyActivity(StreamJob):
-    """Counts timely messages per day and writes all others to a side table.
+    """Counts the timely messages of each day until it closes, and writes all others aside.
 
-    Spark's state remembers which ids each open day has seen, and the watermark frees a day once its
-    grace has passed. Untimely rows are taken out first, so a wrong clock cannot close a day early.
-    Messages must arrive in the order of their delivery days.
+    A day closes once a posting from beyond its grace period has been counted. Spark's state
+    remembers which ids each open day has seen, and the watermark frees the closed ones. Untimely
+    rows never move it, so a wrong clock cannot close a day early. As long as files arrive in the
+    order of their delivery days, no timely message finds its day closed.
     """
 
     output_mode = "update"
 
     def __init__(self, root: Location) -> None:
         super().__init__(root)
-        schema = "post_day date, n_rows bigint, n_msgs bigint, n_shippers bigint, is_closed boolean"
+        schema = "post_day date, n_rows bigint, n_msgs bigint, n_shippers bigint"
         self._counts = KeyedTable(root / "counts", schema, ["post_day"])
 
     def transform(self, source: DataFrame) -> DataFrame:
-        untimely = source.where(~is_timely()).select(F.struct("*").alias("untimely"))
-        increments = _increments(source.where(is_timely()))
-        return increments.unionByName(untimely.withColumn("n", F.lit(1)), allowMissingColumns=True)
+        every_row = source.select(
+            "post_day",
+            F.when(is_timely(), MEASURES.index("n_rows")).alias("measure"),
+            F.struct("*").alias("message"),
+        )
+        return every_row.unionByName(_new_ids(source.where(is_timely())), allowMissingColumns=True)
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy("post_day", "measure", "untimely").agg(F.sum("n").alias("n"))
+        latest_day = F.lit(self._counts.read().agg(F.max("post_day")).first()[0])
+        measure = F.col("measure")
+        return (
+            batch.withColumn("measure", F.when(_is_closed(latest_day), None).otherwise(measure))
+            .withColumn("message", F.when(measure.isNull(), F.col("message")))
+            .groupBy("post_day", "measure", "message")
+            .agg(F.count("*").alias("n"))
+        )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        is_untimely = F.col("untimely").isNotNull()
-        set_aside = batch.where(is_untimely).select("untimely.*", F.col("n").alias("n_rows"))
-        append_batch(set_aside, self.root / "untimely", batch_id)
+        uncounted = batch.where(F.col("message").isNotNull())
+        set_aside = uncounted.select("message.*", F.col("n").alias("n_rows"))
+        append_batch(set_aside, self.root / "set_aside", batch_id)
         if holds_batch(self._counts, batch_id):
             return
         added = (F.when(F.col("measure") == index, F.col("n")) for index in range(len(MEASURES)))
-        # The table has one row per day.
-        latest_day = F.max("post_day").over(Window.partitionBy())
         totals = (
-            self.read()
+            self._counts.read()
             .select("post_day", *MEASURES)
-            .union(batch.where(~is_untimely).select("post_day", *added))
+            .union(batch.where(F.col("measure").isNotNull()).select("post_day", *added))
             .groupBy("post_day")
             .agg(*(F.sum(measure).alias(measure) for measure in MEASURES))
-            .withColumn("is_closed", F.datediff(latest_day, "post_day") > GRACE_DAYS)
         )
         self._counts.replace(totals, batch=batch_id)
 
     def read(self) -> DataFrame:
-        return self._counts.read()
+        # The table has one row per day.
+        latest_day = F.max("post_day").over(Window.partitionBy())
+        return self._counts.read().withColumn("is_closed", _is_closed(latest_day))
 
-    def read_untimely(self) -> DataFrame:
+    def read_set_aside(self) -> DataFrame:
         """The messages that were not counted. ``n_rows`` tells how often each came in its batch."""
-        return read_batches(self.root / "untimely", f"{MESSAGE_SCHEMA}, n_rows bigint")
+        return read_batches(self.root / "set_aside", f"{MESSAGE_SCHEMA}, n_rows bigint")
+
+
+def _is_closed(latest_day: Column) -> Column:
+    return F.datediff(latest_day, "post_day") > GRACE_DAYS
 
 
-def _increments(messages: DataFrame) -> DataFrame:
-    """What each batch adds to each ``measure``: its rows, and the ids that are new to their day.
+def _new_ids(messages: DataFrame) -> DataFrame:
+    """One row of ``post_day`` and ``measure`` for each id that is new to its day.
 
     This aggregates instead of dropping duplicates, because only an aggregation combines a bulk
-    poster's rows before the shuffle. An id is new if its first and latest batch are the same. Rows
-    are keyed by their batch, which makes them new every time.
+    poster's rows before the shuffle. An id is new if its first and latest batch are the same.
     """
-    batch = F.unix_micros(F.current_timestamp())
-    ids = F.array(batch, F.col("msg_id"), F.col("shipper_id"))
     noon = F.timestamp_seconds((F.unix_date("post_day") + 0.5) * SECONDS_PER_DAY)
-    amount = F.when(F.col("measure") == MEASURES.index("n_rows"), F.count("*")).otherwise(1)
+    # Spark fixes the current time per batch, and keeps it when a batch is replayed.
+    batch = F.current_timestamp()
     return (
-        messages.select("post_day", noon.alias("posted"), batch.alias("batch"), ids.alias("ids"))
+        messages.select("post_day", *COUNTED_IDS, noon.alias("posted"), batch.alias("batch"))
         .withWatermark("posted", f"{GRACE_DAYS + 1} days")
-        .select("*", F.posexplode("ids").alias("measure", "id"))
+        .select("*", F.posexplode(F.array(*COUNTED_IDS)).alias("measure", "id"))
         .groupBy("posted", "post_day", "measure", "id")
-        .agg(amount.alias("n"), (F.min("batch") == F.max("batch")).alias("is_new"))
+        .agg((F.min("batch") == F.max("batch")).alias("is_new"))
         .where("is_new")
-        .select("post_day", "measure", "n")
+        .select("post_day", "measure")
     )

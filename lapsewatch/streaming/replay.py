@@ -1,12 +1,16 @@
 """Feeding a stored table to a streaming job, to try the job out on past data."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.sources.scratch import temporary_workspace
 from lapsewatch.streaming.job import StreamJob
 
 DELIVERIES = 3
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def replay(job: StreamJob, rows: DataFrame, arrival: Column, deliveries: int = DELIVERIES) -> None:
@@ -21,7 +25,8 @@ def replay(job: StreamJob, rows: DataFrame, arrival: Column, deliveries: int = D
     content = "line" if job.file_format == "text" else "*"
     labelled = rows.select(content, delivery.alias("delivery"))
 
-    with temporary_workspace(rows.sparkSession, "replay") as workspace:
+    spark = rows.sparkSession
+    with temporary_workspace(spark, "replay") as workspace, _one_state_store_per_core(spark):
         waiting, inbox = workspace / "waiting", workspace / "inbox"
         labelled.write.save(str(waiting), format=job.file_format, partitionBy="delivery")
         for index in range(deliveries):
@@ -33,3 +38,14 @@ def replay(job: StreamJob, rows: DataFrame, arrival: Column, deliveries: int = D
 def replay_messages(job: StreamJob, messages: DataFrame, deliveries: int = DELIVERIES) -> None:
     """Replay cargo messages in the order of their delivery days."""
     replay(job, messages, F.unix_date("dt"), deliveries)
+
+
+@contextmanager
+def _one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
+    """Batch sessions count on Spark to merge surplus partitions, which it cannot do for state."""
+    configured = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)

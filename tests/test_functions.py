@@ -1,4 +1,4 @@
-"""The column expressions, against hand-worked values and plain arithmetic."""
+"""The column expressions, against hand-worked values. Broken text is made up for these tests."""
 
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal

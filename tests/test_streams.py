@@ -87,7 +87,16 @@ def test_daily_counts_are_exact_across_batches_and_close_after_the_grace(root, d
         (day(7), 1, 1, 1, False),
         (day(8), 1, 1, 1, False),
     ]
-    assert rows(job.read_untimely(), "msg_id", "n_rows") == [(8, 1), (9, 1)]
+    assert rows(job.read_set_aside(), "msg_id", "n_rows") == [(8, 1), (9, 1)]
+
+
+def test_a_file_for_a_closed_day_is_set_aside_rather_than_lost(root, deliver):
+    job = DailyActivity(root)
+    closed, _ = deliver(job, [(1, 1, day(0), day(0)), (2, 1, day(8), day(8))])
+    for msg_id in (3, 4):
+        counts = deliver(job, [(msg_id, 2, day(0), day(1)), (msg_id, 2, day(1), day(1))])
+    assert counts[:2] == [closed, (day(1), 2, 2, 1, False)]
+    assert rows(job.read_set_aside(), "msg_id", "post_day") == [(3, day(0)), (4, day(0))]
 
 
 def test_live_profiles_take_in_late_days_and_keep_silent_shippers(root, deliver):
