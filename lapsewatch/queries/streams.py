@@ -38,7 +38,7 @@ def stream_profile_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_daily_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact rows, messages and shippers per posting day, from messages at most a week late."""
     job = DailyActivity(new_workspace(spark, "daily-activity"))
-    replay_messages(job, read_table(spark, sf_dir, "cargo_msgs"))
+    replay_messages(job, _postings(spark, sf_dir, "msg_id"))
     return job.read().drop("is_closed")
 
 
@@ -72,6 +72,7 @@ def stream_live_risk_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return job.read()
 
 
-def _postings(spark: SparkSession, folder: str) -> DataFrame:
+def _postings(spark: SparkSession, folder: str, *extra_columns: str) -> DataFrame:
     """Every message, with just the columns that tell who posted when and when it was delivered."""
-    return read_table(spark, folder, "cargo_msgs").select("shipper_id", "post_day", "dt")
+    messages = read_table(spark, folder, "cargo_msgs")
+    return messages.select("shipper_id", "post_day", "dt", *extra_columns)

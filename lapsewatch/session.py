@@ -30,8 +30,6 @@ SQL_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No stream emits anything when only its watermark moves.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

@@ -1,6 +1,6 @@
 """Live, exact counts of rows, messages and shippers per posting day."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.sources.keyed_table import KeyedTable
@@ -9,91 +9,84 @@ from lapsewatch.sources.sinks import append_batch, read_batches
 from lapsewatch.sources.tables import MESSAGE_SCHEMA
 from lapsewatch.streaming.job import GRACE_DAYS, StreamJob, holds_batch, is_timely
 
-# A batch refers to these by position. The first two count the distinct values of `COUNTED_IDS`.
-MEASURES = ("n_msgs", "n_shippers", "n_rows")
-COUNTED_IDS = ("msg_id", "shipper_id")
-SECONDS_PER_DAY = 86_400
+MEASURES = ("n_rows", "n_msgs", "n_shippers")
+COUNTS_SCHEMA = "post_day date, n_rows bigint, n_msgs bigint, n_shippers bigint"
+# The two kinds of id that are counted.
+MESSAGE, SHIPPER = 0, 1
+ID_KEY = ["post_day", "kind", "id"]
 
 
 class DailyActivity(StreamJob):
     """Counts the timely messages of each day until it closes, and writes all others aside.
 
-    A day closes once a posting from beyond its grace period has been counted. Spark's state
-    remembers which ids each open day has seen, and the watermark frees the closed ones. Untimely
-    rows never move it, so a wrong clock cannot close a day early. As long as files arrive in the
-    order of their delivery days, no timely message finds its day closed.
-    """
+    A day closes once a posting from beyond its grace period has been counted. Untimely rows close
+    nothing, so a wrong clock does no harm. As long as files arrive in the order of their delivery
+    days, no timely message finds its day closed.
 
-    output_mode = "update"
+    Only the ids of open days are remembered. They lie in a table rather than in watermarked state,
+    which takes several times longer per message and would drop late rows without a trace.
+    """
 
     def __init__(self, root: Location) -> None:
         super().__init__(root)
-        schema = "post_day date, n_rows bigint, n_msgs bigint, n_shippers bigint"
-        self._counts = KeyedTable(root / "counts", schema, ["post_day"])
+        self._counts = KeyedTable(root / "counts", COUNTS_SCHEMA, ["post_day"])
+        self._open_ids = KeyedTable(root / "open_ids", "post_day date, kind int, id bigint", ID_KEY)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        every_row = source.select(
-            "post_day",
-            F.when(is_timely(), MEASURES.index("n_rows")).alias("measure"),
-            F.struct("*").alias("message"),
-        )
-        return every_row.unionByName(_new_ids(source.where(is_timely())), allowMissingColumns=True)
+        message = F.struct("*").alias("message")
+        return source.select("post_day", is_timely().alias("timely"), message)
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        latest_day = F.lit(self._counts.read().agg(F.max("post_day")).first()[0])
-        measure = F.col("measure")
+        """One row per id of a day, whether remembered or new, and per ``uncounted`` message."""
+        counted = F.col("timely") & ~self._is_closed()
+        ids = F.when(counted, F.array("message.msg_id", "message.shipper_id"))
+        sightings = batch.select(
+            "post_day",
+            F.posexplode_outer(ids).alias("kind", "id"),
+            F.when(~counted, F.col("message")).alias("uncounted"),
+            F.lit(True).alias("in_batch"),
+        )
+        remembered = self._open_ids.read().withColumn("in_batch", F.lit(False))
         return (
-            batch.withColumn("measure", F.when(_is_closed(latest_day), None).otherwise(measure))
-            .withColumn("message", F.when(measure.isNull(), F.col("message")))
-            .groupBy("post_day", "measure", "message")
-            .agg(F.count("*").alias("n"))
+            sightings.unionByName(remembered, allowMissingColumns=True)
+            .groupBy(*ID_KEY, "uncounted")
+            .agg(F.count_if("in_batch").alias("n_rows"), F.bool_and("in_batch").alias("is_new"))
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        uncounted = batch.where(F.col("message").isNotNull())
-        set_aside = uncounted.select("message.*", F.col("n").alias("n_rows"))
-        append_batch(set_aside, self.root / "set_aside", batch_id)
-        if holds_batch(self._counts, batch_id):
-            return
-        added = (F.when(F.col("measure") == index, F.col("n")) for index in range(len(MEASURES)))
-        totals = (
-            self._counts.read()
-            .select("post_day", *MEASURES)
-            .union(batch.where(F.col("measure").isNotNull()).select("post_day", *added))
-            .groupBy("post_day")
-            .agg(*(F.sum(measure).alias(measure) for measure in MEASURES))
-        )
-        self._counts.replace(totals, batch=batch_id)
+        uncounted = batch.where(F.col("kind").isNull()).select("uncounted.*", "n_rows")
+        append_batch(uncounted, self.root / "set_aside", batch_id)
+        ids = batch.where(F.col("kind").isNotNull())
+        # Counts go first: once an id is remembered, a replayed batch no longer finds it new.
+        if not holds_batch(self._counts, batch_id):
+            self._counts.replace(_added(self._counts.read(), ids), batch=batch_id)
+        self._open_ids.replace(ids.where(~self._is_closed()).select(ID_KEY))
 
     def read(self) -> DataFrame:
-        # The table has one row per day.
-        latest_day = F.max("post_day").over(Window.partitionBy())
-        return self._counts.read().withColumn("is_closed", _is_closed(latest_day))
+        return self._counts.read().withColumn("is_closed", self._is_closed())
 
     def read_set_aside(self) -> DataFrame:
         """The messages that were not counted. ``n_rows`` tells how often each came in its batch."""
         return read_batches(self.root / "set_aside", f"{MESSAGE_SCHEMA}, n_rows bigint")
 
+    def read_state(self) -> DataFrame:
+        """The ids that the job remembers."""
+        return self._open_ids.read()
 
-def _is_closed(latest_day: Column) -> Column:
-    return F.datediff(latest_day, "post_day") > GRACE_DAYS
+    def _is_closed(self) -> Column:
+        latest_day = self._counts.read().agg(F.max(F.unix_date("post_day"))).first()[0]
+        if latest_day is None:
+            return F.lit(False)
+        return F.unix_date("post_day") < latest_day - GRACE_DAYS
 
 
-def _new_ids(messages: DataFrame) -> DataFrame:
-    """One row of ``post_day`` and ``measure`` for each id that is new to its day.
-
-    This aggregates instead of dropping duplicates, because only an aggregation combines a bulk
-    poster's rows before the shuffle. An id is new if its first and latest batch are the same.
-    """
-    noon = F.timestamp_seconds((F.unix_date("post_day") + 0.5) * SECONDS_PER_DAY)
-    # Spark fixes the current time per batch, and keeps it when a batch is replayed.
-    batch = F.current_timestamp()
-    return (
-        messages.select("post_day", *COUNTED_IDS, noon.alias("posted"), batch.alias("batch"))
-        .withWatermark("posted", f"{GRACE_DAYS + 1} days")
-        .select("*", F.posexplode(F.array(*COUNTED_IDS)).alias("measure", "id"))
-        .groupBy("posted", "post_day", "measure", "id")
-        .agg((F.min("batch") == F.max("batch")).alias("is_new"))
-        .where("is_new")
-        .select("post_day", "measure")
+def _added(counts: DataFrame, ids: DataFrame) -> DataFrame:
+    is_message, is_new = F.col("kind") == MESSAGE, F.col("is_new").cast("bigint")
+    increments = ids.select(
+        "post_day",
+        F.when(is_message, F.col("n_rows")).alias("n_rows"),
+        F.when(is_message, is_new).alias("n_msgs"),
+        F.when(F.col("kind") == SHIPPER, is_new).alias("n_shippers"),
     )
+    totals = (F.sum(measure).alias(measure) for measure in MEASURES)
+    return counts.unionByName(increments).groupBy("post_day").agg(*totals)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lapsewatch.queries.streams_sql import STREAM_LIVE_RISK_ALERTS
+from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.streaming.daily_activity import DailyActivity
 from lapsewatch.streaming.idle_alerts import IdleAlerts
 from lapsewatch.streaming.live_profiles import LiveProfiles
@@ -88,6 +89,18 @@ def test_daily_counts_are_exact_across_batches_and_close_after_the_grace(root, d
         (day(8), 1, 1, 1, False),
     ]
     assert rows(job.read_set_aside(), "msg_id", "n_rows") == [(8, 1), (9, 1)]
+    assert min(rows(job.read_state(), "post_day")) == (day(7),)
+
+
+@pytest.mark.parametrize("commit", [1, 2])
+def test_daily_counts_survive_a_crash_before_either_commit(root, deliver, monkeypatch, commit):
+    job = DailyActivity(root)
+    crash_once(monkeypatch, KeyedTable, "replace", on_call=commit)
+    with pytest.raises(StreamingQueryException, match="Crash"):
+        deliver(job, [(1, 1, day(0), day(0)), (2, 1, day(20), day(20))])
+    counts = deliver(job, [(2, 1, day(20), day(21))])
+    assert counts == [(day(0), 1, 1, 1, True), (day(20), 2, 1, 1, False)]
+    assert rows(job.read_set_aside()) == []
 
 
 def test_a_file_for_a_closed_day_is_set_aside_rather_than_lost(root, deliver):
@@ -125,7 +138,7 @@ def test_idle_alerts_fall_due_by_the_clock_and_are_closed_or_withdrawn(root, del
 
 @pytest.mark.parametrize("job_type", [DailyActivity, LiveProfiles, IdleAlerts])
 def test_a_batch_whose_cache_is_lost_comes_out_the_same(job_type, root, deliver, monkeypatch):
-    """Losing an executor makes Spark run the stateful step of the batch a second time."""
+    """Losing an executor makes Spark compute the batch again, with any state it goes through."""
     steady, unlucky = job_type(root / "steady"), job_type(root / "unlucky")
     write = unlucky.write_batch
     monkeypatch.setattr(unlucky, "write_batch", lambda batch, n: write(batch.unpersist(True), n))
