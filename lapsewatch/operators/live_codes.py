@@ -41,13 +41,15 @@ def code_changes(shippers: DataFrame, since: date, until: date, grace_days: int)
     """Every change of code from the state of day ``since`` up to day ``until``."""
     can_worsen = idle_days(F.array_max("recent"), since) < LOST_AFTER_DAYS
     moving = shippers.where((F.size("arrived") > 0) | can_worsen)
+    next_known_on = F.lead("known_on").over(Window.partitionBy("shipper_id").orderBy("step"))
+    profiles = _profiles_by_step(moving, since, grace_days).withColumn("next_on", next_known_on)
     is_stored = F.col("step") == 0
-    last = F.coalesce(F.date_sub("next_known_on", 1), F.lit(until))
+    last = F.coalesce(F.date_sub("next_on", 1), F.lit(until))
     # The stored profile is always scored on `since`, which gives the code that was last reported.
     last = F.when(is_stored, F.greatest(last, F.lit(since))).otherwise(last)
     in_order = Window.partitionBy("shipper_id").orderBy("step", "as_of")
     return (
-        score_silences(_profiles_by_step(moving, since, grace_days), F.col("known_on"), last)
+        score_silences(profiles, F.col("known_on"), last)
         .withColumn("old_code", F.lag("risk_code").over(in_order))
         .where(~is_stored | (F.col("as_of") > since))
         .where(~F.col("old_code").eqNullSafe(F.col("risk_code")))
@@ -93,7 +95,6 @@ def _profiles_by_step(shippers: DataFrame, since: date, grace_days: int) -> Data
             "step",
             "arrival.*",
             n_seen.alias("n_seen"),
-            F.get("arrived", "step")["known_on"].alias("next_known_on"),
             nearby.alias("nearby"),
         )
     )
