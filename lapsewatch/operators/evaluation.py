@@ -17,7 +17,7 @@ from lapsewatch.functions.buckets import MILLI
 from lapsewatch.functions.days import days_up_to, first_day_after, recent_days
 from lapsewatch.functions.risk import LOST_AFTER_DAYS, NO_CODE
 from lapsewatch.operators.accounts import lost_register
-from lapsewatch.operators.history import past_profiles, scores_on
+from lapsewatch.operators.history import coded_silences, scores_on
 from lapsewatch.operators.profiles import gap_profiles
 from lapsewatch.operators.scoring import at_risk, score_calendars, score_silences, with_gaps
 
@@ -138,14 +138,11 @@ def compare_windows(calendars: DataFrame, cutoff: date, lengths: Sequence[int])
 
 def return_rates(calendars: DataFrame, onsets: DayWindow, horizons: Sequence[int]) -> DataFrame:
     """Per risk code: the silences that reached it within ``onsets``, and how soon they ended."""
-    silences = score_silences(past_profiles(calendars), F.col("last_day"), F.col("next_day") - 1)
-    wait = F.datediff("next_day", "reached_on")
+    wait = F.datediff("next_day", "valid_from")
     shares = ((F.count_if(wait <= n) / F.count("*")).alias(f"back_within_{n}") for n in horizons)
     return (
-        at_risk(silences)
-        .groupBy("shipper_id", "next_day", "risk_code")
-        .agg(F.min("as_of").alias("reached_on"))
-        .where(onsets.holds(F.col("reached_on")))
+        coded_silences(calendars, onsets.end)
+        .where(onsets.holds(F.col("valid_from")))
         .groupBy("risk_code")
         .agg(F.count("*").alias("n_silences"), *shares)
     )

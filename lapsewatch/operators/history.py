@@ -58,19 +58,33 @@ def scores_on(calendars: DataFrame, dates: Iterable[date], key: str = "shipper_i
     return score_profiles(covered.drop("begin", "end", "offset"), F.col("as_of"))
 
 
+def coded_silences(calendars: DataFrame, until: date, key: str = "shipper_id") -> DataFrame:
+    """For each silence and each code that it reached by ``until``: from when to when it held.
+
+    ``next_day`` is the active day that ended the silence, or null.
+    """
+    # Up to an idle time of 0, the tail is the whole profile and earns no code.
+    length = empty_days_between(F.col("last_day"), F.col("next_day"))
+    profiles = past_profiles(calendars, key).where(length.isNull() | (length > 1))
+    last = F.least(F.date_sub("next_day", 1), F.lit(until))
+    return (
+        at_risk(score_silences(profiles, F.col("last_day"), last))
+        .groupBy(key, "next_day", "risk_code")
+        .agg(F.min("as_of").alias("valid_from"), F.max("valid_to").alias("valid_to"))
+    )
+
+
 def code_periods(calendars: DataFrame, span: DayWindow, key: str = "shipper_id") -> DataFrame:
     """The maximal runs of days within ``span`` on which a subject held one risk code.
 
-    During a silence the code only worsens, and an active day has none. Each past profile thus gives
-    at most one period per code, and periods of different profiles never touch.
+    During a silence the code only worsens, and an active day has none. Each silence thus gives at
+    most one period per code, and periods of different silences never touch.
     """
-    first = F.greatest("last_day", F.lit(span.first))
-    last = F.least(F.date_sub("next_day", 1), F.lit(span.end))
+    valid_from = F.greatest("valid_from", F.lit(span.first)).alias("valid_from")
     return (
-        at_risk(score_silences(past_profiles(calendars, key), first, last))
-        .groupBy(key, "last_day", "risk_code")
-        .agg(F.min("as_of").alias("valid_from"), F.max("valid_to").alias("valid_to"))
-        .select(key, "valid_from", "valid_to", "risk_code")
+        coded_silences(calendars, span.end, key)
+        .where(F.col("valid_to") >= span.first)
+        .select(key, valid_from, "valid_to", "risk_code")
         .withColumn("is_current", F.col("valid_to") == span.end)
     )
 

@@ -4,6 +4,6 @@ A query takes a session and the folder that holds the Parquet tables, and return
 that depend on a reporting date also take ``as_of``. Those that run a job do so in a fresh scratch
 folder and return what the job stored.
 
-Beside each module lies one ending in ``_sql`` that states the same results in plain DuckDB SQL, for
+Where plain DuckDB SQL can state a result, a module ending in ``_sql`` does so beside the query, for
 the default dates. The tests compare the two.
 """

@@ -8,6 +8,7 @@ import pytest
 from lapsewatch import cli
 from lapsewatch.queries.catalog import all_queries
 from lapsewatch.queries.marketplace_sql import scores_on
+from lapsewatch.streaming.catalog import STREAMS
 from tests import text_site
 from tests.support import assert_close, folder_lines, records_of, rows, run_sql
 
@@ -81,6 +82,18 @@ def test_a_stream_catches_up_given_its_static_input(spark, call, settings, root,
     assert rows(active_days.groupBy("user_id").count()) == [("daily", 5), ("once", 1)]
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_every_stream_starts_on_an_empty_inbox(call, settings, tables, root, tmp_path, name):
+    static_inputs = {
+        "active-days": ["--using", settings.users_path],
+        "profile-updates": ["--using", *settings.history_paths],
+        "lost-returns": ["--using", f"{tables['odd']}/lost_users.parquet"],
+    }
+    (tmp_path / "inbox").mkdir()
+    code, printed = call("stream", name, tmp_path / "inbox", root, *static_inputs.get(name, []))
+    assert (code, printed) == (cli.EXIT_OK, f"{name}: caught up\n")
+
+
 def test_a_report_can_be_run_for_another_date(spark, call, tables, root):
     dated = tables["small"], root, "--as-of", "2016-12-24"
     assert call("report", "loss_scores", *dated)[0] == cli.EXIT_OK

@@ -1,5 +1,7 @@
 """Publishing folders, keyed tables and scratch space."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,3 +82,9 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     first, second = new_workspace(spark, "trial"), new_workspace(spark, "trial")
     assert str(first.parent) == str(Location(spark, shared))
     assert first.exists() and not first.overlaps(second)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused_rather_than_given_a_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_workspace(SimpleNamespace(sparkContext=context, conf={}), "trial")

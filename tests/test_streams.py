@@ -124,6 +124,20 @@ def test_live_profiles_take_in_late_days_and_keep_silent_shippers(root, deliver)
     assert rows(job.scores(day(60)), "shipper_id", "loss_milli") == [(1, 667), (2, 1000)]
 
 
+def test_a_job_with_an_interval_keeps_watching_its_inbox(root, tmp_path):
+    job, inbox = LiveProfiles(root), tmp_path / "inbox"
+    inbox.mkdir()
+    query = job.start(str(inbox), every="100 milliseconds")
+    try:
+        for number in (0, 3):
+            write_parquet(tmp_path / "upload", POSTING_SCHEMA, postings((1, number)))
+            (tmp_path / "upload").rename(inbox / f"file-{number}")
+            query.processAllAvailable()
+            assert rows(job.read(), "last_day") == [(day(number),)]
+    finally:
+        query.stop()
+
+
 def test_idle_alerts_fall_due_by_the_clock_and_are_closed_or_withdrawn(root, deliver):
     job = IdleAlerts(root)
     assert deliver(job, postings((1, 0), (2, 0), (3, 0), (4, 90))) == []
