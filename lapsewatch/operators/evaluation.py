@@ -46,6 +46,7 @@ def outcome_counts(cases: DataFrame, *groups: str | Column) -> DataFrame:
 
 def backtest(cases: DataFrame) -> DataFrame:
     """Per risk code: how many cases lapsed, against the loss that was predicted for them."""
+    # Summed over one row per code.
     all_lapsed = F.sum("n_lapsed").over(Window.partitionBy())
     return (
         cases.groupBy(F.coalesce("risk_code", F.lit(NO_CODE)).alias("risk_code"))

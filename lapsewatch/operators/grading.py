@@ -15,6 +15,7 @@ def with_grades(rows: DataFrame, measures: Mapping[str, Column], n_grades: int =
     rows are then graded in place against those few numbers.
     """
     rows = checkpoint(rows)
+    # At most one row per measure and grade.
     floors = _grade_floors(rows, measures, n_grades).collect()
 
     def grade(name: str) -> Column:
