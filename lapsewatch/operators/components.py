@@ -1,67 +1,52 @@
-"""Connected components over bigint ids, for graphs with long chains and very large stars."""
+"""Connected components over bigint ids, for graphs with long chains and very large stars.
 
-from collections.abc import Iterator
+Every link points from a ``child`` to a smaller ``parent``. Two rewirings alternate until each
+component is a star around its smallest node (Kiveris et al., "Connected Components in MapReduce and
+Beyond", 2014). Neither adds links, and a pass about halves the length of a chain.
+"""
+
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.skew import replace_values
-from lapsewatch.session import ship_code_with_tasks
+from lapsewatch.operators.skew import with_group_totals
 from lapsewatch.sources.scratch import checkpoint
 
-# A graph that has shrunk to this many edges (8 MB) is finished inside one task.
-MAX_TASK_EDGES = 500_000
-
 
-def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for all ends of the edges ``(a, b)`` between different nodes.
 
-    ``component`` is the id of an arbitrary member. Each pass merges every node into whichever of
-    itself and its neighbours hashes lowest. That shrinks any graph by a constant factor, so the
-    number of passes is logarithmic even for one long chain (randomised contraction, Bögeholz et
-    al., ICDE 2020). Components that have become one node drop out.
+    ``component`` is the smallest id that the node can reach. Finished components leave the loop, so
+    later passes handle only the few long chains.
     """
-    merges = []
-    edges = _simplified(edges)
-    while edges.count() > max_task_edges:
-        merged = checkpoint(_lowest_neighbours(edges, seed=len(merges)))
-        edges = edges.withColumn("edge", F.xxhash64("a", "b"))
-        for end in ("a", "b"):
-            edges = replace_values(edges, end, merged, spread_by="edge")
-        edges = _simplified(edges)
-        merges.append(merged)
+    links = edges.where("a != b").selectExpr("greatest(a, b) AS child", "least(a, b) AS parent")
+    links = checkpoint(links.distinct())
+    stars = [links.limit(0)]
+    while links.count():
+        rewired = checkpoint(_large_star(_small_star(links)).distinct())
+        stars.append(rewired.where("finished").drop("finished"))
+        links = rewired.where("NOT finished").drop("finished")
 
-    ship_code_with_tasks()
-    labels = edges.coalesce(1).mapInArrow(_label_small_graph, "node bigint, component bigint")
-    for merged in reversed(merges):
-        labels = checkpoint(replace_values(merged, "component", labels, spread_by="node"))
-    return labels
+    leaves = reduce(DataFrame.union, stars).toDF("node", "component")
+    return leaves.union(leaves.select("component").distinct().select("component", "component"))
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpoint(ordered.where(F.col("a") != F.col("b")).distinct())
+def _small_star(links: DataFrame) -> DataFrame:
+    """Hang each child and its other parents on its lowest parent. A ``leaf`` has no other link."""
+    totals = {"lowest": F.min("parent"), "degree": F.count("*")}
+    children = with_group_totals(_by_end(links), ["node"], "other", totals).where("node = child")
+    return children.selectExpr(
+        "if(parent = lowest, child, parent) AS child", "lowest AS parent", "degree = 1 AS leaf"
+    )
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = F.stack(F.lit(4), "a", "a", "a", "b", "b", "a", "b", "b").alias("node", "candidate")
-    lowest = F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate"))
-    return edges.select(ends).groupBy("node").agg(lowest.alias("component"))
+def _large_star(links: DataFrame) -> DataFrame:
+    """Hand each node's children to its lowest parent. A root with only leaves is ``finished``."""
+    totals = {"lowest": F.min("parent"), "finished": F.expr("bool_and(leaf AND node = parent)")}
+    parents = with_group_totals(_by_end(links), ["node"], "other", totals).where("node = parent")
+    return parents.selectExpr("child", "lowest AS parent", "finished")
 
 
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook roots onto smaller neighbouring roots and flatten the trees, until no edge is left."""
-    pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.hstack(pairs).ravel(), return_inverse=True)
-    root = np.arange(len(nodes))
-    left, right = ends.reshape(2, -1)
-    while (left != right).any():
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while (root[root] != root).any():
-            root = root[root]
-        left, right = root[left], root[right]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+def _by_end(links: DataFrame) -> DataFrame:
+    return links.selectExpr("*", "stack(2, child, parent, parent, child) AS (node, other)")

@@ -16,14 +16,13 @@ LINK_COLUMNS = ["phone_key", "device_key"]
 def account_links(users: DataFrame) -> DataFrame:
     """Edges from each account to the smallest account with the same key: a star, not all pairs."""
     holders = users.unpivot("user_id", LINK_COLUMNS, "kind", "key").where(F.col("key") != "")
-    totals = {"hub": (F.min, F.col("user_id"))}
-    linked = with_group_totals(holders.distinct(), ["kind", "key"], "user_id", totals)
+    linked = with_group_totals(holders, ["kind", "key"], "user_id", {"hub": F.min("user_id")})
     return linked.select(F.col("user_id").alias("a"), F.col("hub").alias("b"))
 
 
 def group_idle_days(users: DataFrame, calendars: DataFrame, as_of: date) -> DataFrame:
     """Each account's group and idle time, beside the shortest idle time in its group."""
-    components = connected_components(account_links(users)).toDF("user_id", "component")
+    components = connected_components(account_links(users)).toDF("user_id", "group_id")
     idle = calendars.select(
         F.col("shipper_id").alias("user_id"),
         idle_days(F.array_max("days"), as_of).alias("idle_days"),
@@ -33,12 +32,8 @@ def group_idle_days(users: DataFrame, calendars: DataFrame, as_of: date) -> Data
         .distinct()
         .join(components, "user_id", "left")
         .join(idle, "user_id", "left")
-        .withColumn("component", F.coalesce("component", "user_id"))
+        .withColumn("group_id", F.coalesce("group_id", "user_id"))
     )
-    totals = {
-        "group_id": (F.min, F.col("user_id")),
-        "group_size": (F.sum, F.lit(1)),
-        "group_idle_days": (F.min, F.col("idle_days")),
-    }
-    grouped = with_group_totals(accounts, ["component"], "user_id", totals)
+    totals = {"group_size": F.count("*"), "group_idle_days": F.min("idle_days")}
+    grouped = with_group_totals(accounts, ["group_id"], "user_id", totals)
     return grouped.select("user_id", "group_id", "group_size", "idle_days", "group_idle_days")

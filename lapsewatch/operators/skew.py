@@ -1,51 +1,48 @@
-"""Group-wise operations that stay spread out when one key holds a large part of all rows."""
+"""Group-wise operations that stay spread out when one key holds a large part of all rows.
 
-from collections.abc import Callable, Mapping, Sequence
+Rows join on their key and a salt. The other side is reduced before its shuffle, and repeated only
+for the salts that a key really has, so small keys cost nothing extra. Both sides then reach the
+join through plain shuffles, which lets adaptive execution split any part that is still too large.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from collections.abc import Mapping, Sequence
 
-# The rows of a hot key are spread over this many tasks. Small keys cost nothing extra.
-SALTS = 1024
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-Reducer = Callable[[Column], Column]
+# The salts of a key are recorded as the bits of one bigint.
+SALTS = 64
 
 
 def with_group_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    totals: Mapping[str, tuple[Reducer, Column]],
+    rows: DataFrame, keys: Sequence[str], spread_by: str, totals: Mapping[str, Column]
 ) -> DataFrame:
     """Add aggregates of each row's group, as a window would, without sending a group to one task.
 
-    Each total is a reducer that can be applied to its own results, such as ``min`` or ``sum``, and
-    the column to reduce. The keys must not be null.
+    The keys must not be null. ``rows`` is evaluated twice.
     """
     salted = _with_salt(rows, spread_by)
-    across_salts = Window.partitionBy(*keys)
-    reduced = salted.groupBy(*keys, "salt").agg(
-        *(
-            reduce(reduce(value)).over(across_salts).alias(name)
-            for name, (reduce, value) in totals.items()
-        )
-    )
-    return salted.join(reduced, [*keys, "salt"]).drop("salt")
+    groups = _groups(salted, keys, *(total.alias(name) for name, total in totals.items()))
+    return _joined_by_salt(salted, groups, keys, "inner")
 
 
-def replace_values(rows: DataFrame, column: str, mapping: DataFrame, spread_by: str) -> DataFrame:
-    """Replace the values of ``column`` found in a two-column mapping, of any size.
-
-    A hot value is looked up once per salt, and its rows then join on value and salt.
-    """
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Left-join ``rows`` to a ``table`` of any size, which has one row per key."""
     salted = _with_salt(rows, spread_by)
-    lookup = salted.select(column, "salt").distinct().join(mapping.toDF(column, "mapped"), column)
-    return (
-        salted.join(lookup, [column, "salt"], "left")
-        .withColumn(column, F.coalesce("mapped", column))
-        .select(rows.columns)
-    )
+    return _joined_by_salt(salted, _groups(salted, keys).join(table, list(keys)), keys, "left")
 
 
 def _with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.withColumn("salt", F.xxhash64(spread_by).bitwiseAND(SALTS - 1))
+    return rows.withColumn("_salt", F.hash(spread_by).bitwiseAND(SALTS - 1))
+
+
+def _groups(salted: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    return salted.groupBy(*keys).agg(F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"), *totals)
+
+
+def _joined_by_salt(salted: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    only_salt = "array(bit_count(_salts - 1))"
+    all_salts = f"filter(sequence(0, {SALTS - 1}), salt -> getbit(_salts, salt) = 1)"
+    salts = F.expr(f"if(_salts > 0 AND bit_count(_salts) = 1, {only_salt}, {all_salts})")
+    spread = groups.withColumn("_salt", F.explode(salts)).drop("_salts")
+    return salted.join(spread, [*keys, "_salt"], how).drop("_salt")

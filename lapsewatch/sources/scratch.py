@@ -32,6 +32,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpoint` for a large result: a Parquet table, read column by column.
+
+    Spark keeps shuffle files until the JVM collects their handles, so a collection is requested. A
+    job of several such steps then needs the disk of its largest step, not of all steps together.
+    """
+    spark = rows.sparkSession
+    table = str(new_workspace(spark, purpose) / "rows")
+    rows.write.parquet(table, compression="zstd")
+    spark._jvm.System.gc()
+    return spark.read.schema(rows.schema).parquet(table)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     in_use = context.getCheckpointDir()

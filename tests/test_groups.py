@@ -6,14 +6,13 @@ from bisect import bisect_left
 from collections import defaultdict
 from itertools import pairwise
 
-import pytest
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.components import MAX_TASK_EDGES, connected_components
+from lapsewatch.operators.components import connected_components
 from lapsewatch.operators.grading import with_grades
 from lapsewatch.operators.linking import account_links
 from lapsewatch.operators.outreach import in_holdout
-from lapsewatch.operators.skew import with_group_totals
+from lapsewatch.operators.skew import look_up, with_group_totals
 from lapsewatch.queries import outreach
 from lapsewatch.queries.scores_sql import LOSS_SCORES
 from tests.support import frame, records_of, rows, run_sql
@@ -27,20 +26,25 @@ def groups_by_merging(edges):
     return {frozenset(group) for group in group_of.values() if len(group) > 1}
 
 
-@pytest.mark.parametrize("max_task_edges", [20, MAX_TASK_EDGES])
-def test_components_follow_long_chains_and_large_stars(spark, max_task_edges):
+def test_components_follow_long_chains_and_large_stars(spark):
     chance = random.Random(5)
     chain = list(pairwise(chance.sample(range(-300, 0), 300)))
     star = [(2**63 - 1, leaf) for leaf in range(1000, 1200)]
     scattered = [(chance.randrange(400), chance.randrange(400)) for _ in range(150)]
-    edges = [*chain, *star, *scattered, *scattered[:5], (5000, 5000)]
+    ascending = list(pairwise(range(2000, 2100)))
+    edges = [*chain, *ascending, *star, *scattered, *scattered[:5], (5000, 5000)]
 
     found = defaultdict(set)
-    labels = connected_components(frame(spark, "a bigint, b bigint", edges), max_task_edges)
+    labels = connected_components(frame(spark, "a bigint, b bigint", edges))
     for node, component in rows(labels):
         found[component].add(node)
     assert set(map(frozenset, found.values())) == groups_by_merging(edges)
-    assert all(component in nodes for component, nodes in found.items())
+    assert all(component == min(nodes) for component, nodes in found.items())
+    assert labels.count() == sum(map(len, found.values()))
+
+
+def test_a_graph_without_links_has_no_components(spark):
+    assert rows(connected_components(frame(spark, "a bigint, b bigint", [(1, 1), (2, None)]))) == []
 
 
 def test_a_shared_key_gives_one_link_per_account_and_phones_never_match_devices(spark):
@@ -52,7 +56,7 @@ def test_a_shared_key_gives_one_link_per_account_and_phones_never_match_devices(
 
 def test_a_group_with_a_third_of_all_rows_gets_its_totals_without_filling_one_task(shuffling):
     members = shuffling.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS team")
-    totals = {"size": (F.sum, F.lit(1)), "last": (F.max, F.col("id"))}
+    totals = {"size": F.count("*"), "last": F.max("id")}
     result = with_group_totals(members, ["team"], "id", totals)
     assert rows(result, "id", "size", "last") == [
         (n, 1, n) if n % 3 else (n, 10_000, 29_997) for n in range(30_000)
@@ -60,6 +64,16 @@ def test_a_group_with_a_third_of_all_rows_gets_its_totals_without_filling_one_ta
     assert max(rows(result.groupBy(F.spark_partition_id()).count(), "count")) < (5_000,)
 
 
+def test_a_hot_key_is_looked_up_without_filling_one_task(shuffling):
+    members = shuffling.range(9_000).selectExpr("id", "if(id % 3 = 0, 0, nullif(id, 1)) AS team")
+    names = shuffling.range(0, 9_000, 2).selectExpr("id AS team", "-id AS name")
+    result = look_up(members, names, ["team"], "id")
+    assert rows(result, "id", "name") == [
+        (n, 0 if n % 3 == 0 else None if n % 2 else -n) for n in range(9_000)
+    ]
+    assert max(rows(result.groupBy(F.spark_partition_id()).count(), "count")) < (1_800,)
+
+
 def test_grades_are_exact_across_ranges_and_equal_for_equal_values(shuffling):
     chance = random.Random(6)
     values = [7] * 333 + [chance.getrandbits(bits) - 50 for bits in (7, 62) for _ in range(333)]
