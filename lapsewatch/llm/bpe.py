@@ -2,15 +2,18 @@
 
 Every byte is mapped to a character of its own, and every token becomes a piece whose score is its
 negative rank. With normalisation switched off, sentencepiece then merges the lowest-ranked pair
-first, leftmost on ties, which is byte-level BPE. It is given one pre-token at a time.
+first, leftmost on ties, which is byte-level BPE. No merge crosses from one pre-token to the next.
+
+Text repeats its words, so a task splits and encodes each distinct word of a chunk only once.
 """
 
 import base64
+import codecs
 import os
 import struct
+from array import array
 from collections.abc import Callable, Mapping
 from functools import partial
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -27,16 +30,23 @@ from lapsewatch.llm.tasks import chunk_function, utf8
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Bytes are spelled as U+0100 to U+01FF, none of which sentencepiece treats specially.
-BYTE_SPELLING = {byte: 0x100 + byte for byte in range(256)}
-SPELLED_BYTES = {character: byte for byte, character in BYTE_SPELLING.items()}
+BYTE_SPELLING = "".join(chr(0x100 + byte) for byte in range(256))
+SPELLED_BYTES = {ord(character): byte for byte, character in enumerate(BYTE_SPELLING)}
+# UTF-8 never holds the byte FF. Between pre-tokens, it is spelled as a character outside the model,
+# which merges with nothing. That lets one call encode many pre-tokens.
+SEPARATOR, SEPARATED_SPELLING = b"\xff", BYTE_SPELLING[:-1] + "|"
+PRE_TOKENS_PER_CALL = 64
 # Scores are 32-bit floats, which tell whole numbers apart up to here.
 MAX_RANK = 1 << 24
-# A task remembers the ids of at most this many pre-tokens between chunks.
-REMEMBERED_PRE_TOKENS = 300_000
+CHUNK_BYTES = 16 << 20
 
 
 class ByteLevelBpe:
-    """A tokenizer without special tokens, as column functions. A token's id is its rank."""
+    """A tokenizer without special tokens, as column functions. A token's id is its rank.
+
+    ``pattern`` finds the pre-tokens. As in all usual patterns, a space after a printable ASCII
+    character must begin a new one.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -73,7 +83,7 @@ class ByteLevelBpe:
 
     def _column(self, method: Callable, return_type: str, argument: Column | str) -> Column:
         load = self._codec
-        return chunk_function(lambda: partial(method, load()), return_type)(argument)
+        return chunk_function(lambda: partial(method, load()), return_type, CHUNK_BYTES)(argument)
 
 
 def with_tokens(docs: DataFrame, tokenizer: ByteLevelBpe, text_column: str = "text") -> DataFrame:
@@ -102,46 +112,68 @@ class _Codec:
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._ranks = ranks
         self._split = regex.compile(pattern).findall
-        self._known: dict[str, bytes] = {}
-        self._tokens: pa.Array | None = None
+        pieces = self._processor.id_to_piece(list(range(len(ranks))))
+        self._tokens = pa.array([_unspell(piece) for piece in pieces], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        split = [self._split(text.decode(errors="replace")) for text in texts.to_pylist()]
-        self._learn(set().union(*split))
-        encoded = [b"".join(map(self._known.__getitem__, pre_tokens)) for pre_tokens in split]
-        offsets = np.cumsum([0, *map(len, encoded)]) // 4
-        pieces = np.frombuffer(b"".join(encoded), np.int32)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), self._ranks[pieces])
+        return _encode_parts(_words(texts), self._encode_words)
 
     def count(self, texts: pa.Array) -> pa.Array:
         return self.encode(texts).value_lengths().cast(pa.int64())
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        if self._tokens is None:
-            pieces = self._processor.id_to_piece(list(range(len(self._ranks))))
-            self._tokens = pa.array([_unspell(piece) for piece in pieces], pa.binary())
         tokens = self._tokens.take(pc.index_in(ids.flatten(), pa.array(self._ranks)))
         offsets = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()], dtype=np.int32)
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), b"")
 
-    def _learn(self, pre_tokens: set[str]) -> None:
-        """Encode the pre-tokens that are new, and remember their pieces as packed integers."""
-        if len(self._known) > REMEMBERED_PRE_TOKENS:
-            # Frequent pre-tokens turn up early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), REMEMBERED_PRE_TOKENS // 2))
-        new = list(pre_tokens.difference(self._known))
-        if not new:
-            return
-        spelled = [_spell(pre_token.encode()) for pre_token in new]
-        merged = self._processor.encode(spelled, num_threads=1)
-        # A pre-token that is a token stands as it is, even if no sequence of merges leads to it.
-        for pre_token, whole, parts in zip(new, self._processor.piece_to_id(spelled), merged):
-            pieces = [whole] if whole < len(self._ranks) else parts
-            self._known[pre_token] = struct.pack(f"={len(pieces)}i", *pieces)
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        pre_tokens, offsets = [], [0]
+        for word in words.to_numpy(zero_copy_only=False):
+            pre_tokens += self._split(word.decode(errors="replace"))
+            offsets.append(len(pre_tokens))
+        split = pa.ListArray.from_arrays(offsets, pa.array(pre_tokens, pa.binary()))
+        return _encode_parts(split, self._encode_pre_tokens)
+
+    def _encode_pre_tokens(self, pre_tokens: pa.Array) -> pa.ListArray:
+        given, pieces = pre_tokens.to_numpy(zero_copy_only=False), array("i")
+        for start in range(0, len(given), PRE_TOKENS_PER_CALL):
+            joined = SEPARATOR.join([*given[start : start + PRE_TOKENS_PER_CALL], b""])
+            pieces.extend(self._processor.encode(_spell(joined, SEPARATED_SPELLING)))
+        pieces = np.array(pieces)
+        separators = np.flatnonzero(pieces == self._processor.unk_id())
+        offsets = np.append(0, separators - np.arange(len(separators)))
+        merged = pa.ListArray.from_arrays(offsets, self._ranks[np.delete(pieces, separators)])
 
-
-def _spell(token: bytes) -> str:
-    return token.decode("latin-1").translate(BYTE_SPELLING)
+        # A pre-token that is a token stands as it is, even if no sequence of merges leads to it.
+        whole = pa.array(self._ranks).take(pc.index_in(pre_tokens, self._tokens))
+        alone = pa.ListArray.from_arrays(np.arange(len(whole) + 1), whole)
+        choice = np.arange(len(whole)) + len(whole) * np.array(whole.is_valid())
+        return pa.concat_arrays([merged, alone]).take(choice)
+
+
+def _words(texts: pa.BinaryArray) -> pa.ListArray:
+    """Each text cut before every space that follows a printable ASCII character."""
+    joined = b"".join(texts.to_pylist())
+    codes = np.frombuffer(joined, np.uint8)
+    text_starts = np.append(0, np.cumsum(pc.binary_length(texts)))
+    is_start = np.zeros(len(codes) + 1, bool)
+    is_start[1:-1] = (codes[1:] == ord(" ")) & (codes[:-1] > ord(" ")) & (codes[:-1] <= ord("~"))
+    is_start[text_starts] = True
+    starts = np.flatnonzero(is_start).astype(np.int32)
+    buffers = [None, pa.py_buffer(starts), pa.py_buffer(joined)]
+    words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers)
+    return pa.ListArray.from_arrays(np.searchsorted(starts, text_starts), words)
+
+
+def _encode_parts(wholes: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of each list's parts in a row. ``encode`` sees every distinct part once."""
+    parts = wholes.values.dictionary_encode()
+    ids = encode(parts.dictionary).take(parts.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(wholes.offsets), ids.values)
+
+
+def _spell(data: bytes, spelling: str = BYTE_SPELLING) -> str:
+    return codecs.charmap_decode(data, "strict", spelling)[0]
 
 
 def _unspell(piece: str) -> bytes:

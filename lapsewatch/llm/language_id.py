@@ -8,7 +8,7 @@ that the filter's false positives would give by chance.
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,6 +27,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1024
 # Together these give about 1.4% false positives in the fullest filter.
 N_PROBES, SLOTS_PER_NGRAM = 2, 16
+# The n-grams of a word are worked out once per chunk, so chunks are larger than usual.
+CHUNK_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,7 @@ def fit_language_filters(
     language = F.col(language_column).cast("string").alias("lang")
     examples = labelled.select(language, utf8(text_column).alias("text")).dropna()
     count = partial(_count_ngrams, orders=orders, word_ranges=_word_ranges())
-    counts = map_chunks(examples, count, "lang string, ngram bigint, n bigint")
+    counts = map_chunks(examples, count, "lang string, ngram bigint, n bigint", CHUNK_BYTES)
     counts = checkpoint(counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
 
     totals = dict(sorted(counts.groupBy("lang").sum("n").take(MAX_LANGUAGES + 1)))
@@ -93,7 +95,7 @@ def with_language(docs: DataFrame, filters: LanguageFilters, text_column: str =
     letter, or if no language was learned.
     """
     predict = partial(_predict, filters=filters, word_ranges=_word_ranges())
-    prediction = chunk_function(lambda: predict, "struct<lang: string, score: double>")
+    prediction = chunk_function(lambda: predict, "struct<lang: string, score: double>", CHUNK_BYTES)
     return docs.withColumn("lang_pred", prediction(utf8(text_column))).withColumns(
         {"lang_pred": F.col("lang_pred.lang"), "score": F.col("lang_pred.score")}
     )
@@ -132,25 +134,26 @@ def _vocabulary(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
 
 def _ngrams(
     words: list[str], orders: tuple[int, ...], word_ranges: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all n-grams, and their words. Anything but a letter is a word boundary."""
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order, the hashes of its n-grams and their words. A non-letter is a word boundary."""
     codes = np.frombuffer(f" {'  '.join(words)} ".encode("utf-32-le"), np.uint32)
-    word_of = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64) + 2)
-    is_letter = np.searchsorted(word_ranges, codes, "right") % 2 == 1
-    codes = np.where(is_letter, codes, ord(" ")).astype(np.uint64)
+    word_of = np.repeat(np.arange(len(words), dtype=np.int32), [len(word) + 2 for word in words])
+    run_lengths = np.diff(word_ranges, prepend=0, append=sys.maxunicode + 1)
+    is_letter = np.repeat(np.arange(len(run_lengths)) % 2 == 1, run_lengths)[codes]
+    codes = np.where(is_letter, codes, ord(" "))
 
     # A boundary may open or close an n-gram, but not lie inside it.
-    found = []
     hashes, valid = np.zeros(len(codes) + 1, np.uint64), is_letter
     for order in range(1, max(orders) + 1):
-        hashes = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[order - 1 :]
+        hashes = hashes[:-1]
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes += codes[order - 1 :]
         if order == 2:
             valid = is_letter[:-1] | is_letter[1:]
         elif order > 2:
             valid = valid[:-1] & is_letter[order - 2 : -1]
         if order in orders:
-            found.append((hashes[valid], word_of[: len(hashes)][valid]))
-    return tuple(np.concatenate(column) for column in zip(*found))
+            yield hashes[valid], word_of[: len(hashes)][valid]
 
 
 def _count_ngrams(
@@ -158,10 +161,11 @@ def _count_ngrams(
 ) -> Iterator[list]:
     for language in chunk["lang"].unique():
         words, numbers, _ = _vocabulary(chunk["text"].filter(pc.equal(chunk["lang"], language)))
-        hashes, word_of = _ngrams(words, orders, word_ranges)
-        distinct, inverse = np.unique(hashes, return_inverse=True)
-        counts = np.bincount(inverse, np.bincount(numbers)[word_of]).astype(np.int64)
-        yield [pa.repeat(language, len(distinct)), distinct.view(np.int64), counts]
+        occurrences = np.bincount(numbers)
+        for hashes, word_of in _ngrams(words, orders, word_ranges):
+            ngrams = pa.array(hashes.view(np.int64)).dictionary_encode()
+            counts = np.bincount(ngrams.indices, occurrences[word_of]).astype(np.int64)
+            yield [pa.repeat(language, len(counts)), ngrams.dictionary, counts]
 
 
 def _predict(texts: pa.Array, filters: LanguageFilters, word_ranges: np.ndarray) -> pa.Array:
@@ -175,19 +179,32 @@ def _predict(texts: pa.Array, filters: LanguageFilters, word_ranges: np.ndarray)
     return pa.StructArray.from_arrays([pa.array(languages), pa.array(scores)], ["lang", "score"])
 
 
-def _corrected_shares(texts: pa.Array, filters: LanguageFilters, word_ranges: np.ndarray) -> np.ndarray:
+def _corrected_shares(
+    texts: pa.Array, filters: LanguageFilters, word_ranges: np.ndarray
+) -> np.ndarray:
     """Per language and text, the estimated share of n-grams that are truly in the filter."""
     words, numbers, text_of = _vocabulary(texts)
-    hashes, word_of = _ngrams(words, filters.orders, word_ranges)
-    slots = [probe(hashes, number, filters.masks.shape[1]) for number in range(N_PROBES)]
+    ngrams = [
+        (pa.array(hashes).dictionary_encode(), word_of)
+        for hashes, word_of in _ngrams(words, filters.orders, word_ranges)
+    ]
 
-    def popcount(bits: np.ndarray | None) -> np.ndarray:
-        return np.bincount(text_of, np.bincount(word_of, bits, len(words))[numbers], len(texts))
+    def per_text(owners: Iterable[np.ndarray]) -> np.ndarray:
+        per_word = sum(np.bincount(word_of, minlength=len(words)) for word_of in owners)
+        return np.bincount(text_of, per_word[numbers], len(texts))
 
     hits = []
     for plane in filters.masks:
-        masks = np.bitwise_and.reduce([plane[slot] for slot in slots])
-        n_bits = min(8, len(filters.languages) - len(hits))
-        hits += [popcount(masks >> bit & 1) for bit in range(n_bits)]
+        answers = [(_language_masks(hashes, plane), word_of) for hashes, word_of in ngrams]
+        for bit in range(min(8, len(filters.languages) - len(hits))):
+            hits.append(per_text(word_of[masks & 1 << bit > 0] for masks, word_of in answers))
+    shares = np.array(hits) / np.maximum(per_text(word_of for _, word_of in ngrams), 1)
     chance = filters.false_positive_rates[:, None]
-    return (np.array(hits) / np.maximum(popcount(None), 1) - chance) / np.maximum(1 - chance, 1e-9)
+    return (shares - chance) / np.maximum(1 - chance, 1e-9)
+
+
+def _language_masks(hashes: pa.DictionaryArray, plane: np.ndarray) -> np.ndarray:
+    """For each n-gram, a bit for every language of this plane whose filter holds it."""
+    distinct = hashes.dictionary.to_numpy()
+    slots = [probe(distinct, number, len(plane)) for number in range(N_PROBES)]
+    return np.bitwise_and.reduce(plane[np.array(slots)])[hashes.indices.to_numpy()]

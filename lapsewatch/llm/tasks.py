@@ -18,17 +18,21 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def chunks(data: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatch]:
-    """Consecutive slices of at most ``CHUNK_BYTES``. A larger row is a slice of its own."""
-    if len(data) > 1 and data.nbytes > CHUNK_BYTES:
-        yield from chunks(data[: len(data) // 2])
-        yield from chunks(data[len(data) // 2 :])
+def chunks(
+    data: pa.Array | pa.RecordBatch, max_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.Array | pa.RecordBatch]:
+    """Consecutive slices of at most ``max_bytes``. A larger row is a slice of its own."""
+    if len(data) > 1 and data.nbytes > max_bytes:
+        yield from chunks(data[: len(data) // 2], max_bytes)
+        yield from chunks(data[len(data) // 2 :], max_bytes)
     elif len(data):
         yield data
 
 
 def chunk_function(
-    start: Callable[[], Callable[[pa.Array], pa.Array]], return_type: str
+    start: Callable[[], Callable[[pa.Array], pa.Array]],
+    return_type: str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> Callable[[Column | str], Column]:
     """A column function. Each task calls ``start`` once, and its result on every chunk."""
 
@@ -36,21 +40,24 @@ def chunk_function(
         function = None
         for array in arrays:
             function = function or start()
-            yield from map(function, chunks(array))
+            yield from map(function, chunks(array, chunk_bytes))
 
     ship_code_with_tasks()
     return F.arrow_udf(apply, return_type)
 
 
 def map_chunks(
-    rows: DataFrame, transform: Callable[[pa.RecordBatch], Iterable[Sequence]], schema: str
+    rows: DataFrame,
+    transform: Callable[[pa.RecordBatch], Iterable[Sequence]],
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Turn each chunk into any number of batches, each given as the columns of ``schema``."""
     fields = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch):
+            for chunk in chunks(batch, chunk_bytes):
                 for columns in transform(chunk):
                     yield _batch(columns, fields)
 

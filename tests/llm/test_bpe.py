@@ -5,7 +5,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from lapsewatch.llm import bpe, tasks
+from lapsewatch.llm import bpe
 from lapsewatch.llm.bpe import ByteLevelBpe, serialise_model, with_tokens
 from lapsewatch.llm.queries import token_round_trip
 from tests.llm.brute_force import DOCS, plan_of, prose, stored, tiktoken_encoding, token_ids
@@ -36,9 +36,8 @@ def test_odd_texts_encode_as_tiktoken_does_and_decode_back(spark, tokenizer):
     assert "Exchange" not in plan_of(encoded)
 
 
-def test_any_vocabulary_merges_by_rank_also_when_tasks_forget(spark, monkeypatch):
-    monkeypatch.setattr(bpe, "REMEMBERED_PRE_TOKENS", 20)
-    monkeypatch.setattr(tasks, "CHUNK_BYTES", 300)
+def test_any_vocabulary_merges_by_rank_in_chunks_of_any_size(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "CHUNK_BYTES", 300)
     # Ranks with gaps and in no order, and tokens that no merges lead to.
     tokens = sorted({word.encode() for word in prose(1, 150, "abc").split()})
     ranks = SINGLE_BYTES | dict(zip(tokens, random.Random(2).sample(range(300, 9000), len(tokens))))
