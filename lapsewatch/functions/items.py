@@ -28,6 +28,11 @@ def items_are_valid(items: str) -> Column:
     return F.col(items).rlike(_ITEMS) & (n_items == n_buckets)
 
 
+def has_overlong_count(line: str) -> Column:
+    """True if a written line holds a count of ten digits or more, which no reader accepts."""
+    return F.col(line).rlike(r",[0-9]{10,},[01]\.[0-9]{3}\)")
+
+
 def item_counts(items: str) -> Column:
     """The histogram of counts in valid items."""
     return _decode(items, "bigint(substring_index({rest}, ',', 1))")

@@ -18,7 +18,7 @@ from lapsewatch.plans.intake import HISTORY_LINES, Intake
 from lapsewatch.plans.settings import Settings, SettingsError
 from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.sources.location import Location
-from lapsewatch.sources.sinks import overlapping_targets
+from lapsewatch.sources.sinks import overlapping_targets, restore
 
 logger = logging.getLogger(__name__)
 
@@ -36,6 +36,7 @@ def catch_up(
     after a stop the same call resumes at the first unfinished one.
     """
     _check(spark, settings, store_path)
+    restore(Location(spark, settings.updated_history_path))
     store = KeyedTable(Location(spark, store_path), MERGED_PROFILE_SCHEMA, ["user_id"])
     wanted = sorted({DayWindow.ending(day, settings.window_days) for day in run_dates})
     pending = _pending_periods(wanted, _merged_periods(store))
@@ -43,7 +44,7 @@ def catch_up(
         _start_from_history(spark, settings, store)
     for period in pending:
         _merge_period(spark, settings, store, period)
-    return text_jobs.save_profiles(store.read(), settings.updated_history_path, settings)
+    return text_jobs.save_history(store.read(), settings).rows
 
 
 def _merged_periods(store: KeyedTable) -> list[DayWindow]:

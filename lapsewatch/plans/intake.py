@@ -21,6 +21,8 @@ CARGO_LINES = "cargo_lines"
 USER_LINES = "user_lines"
 HISTORY_LINES = "hist_profile_lines"
 NEW_PROFILE_LINES = "new_profile_lines"
+# The name under which the lines of a merged history are counted when they are written.
+UPDATED_HISTORY = "updated_history"
 
 
 class BadLinesError(ValueError):
@@ -47,12 +49,21 @@ class LineCounts:
 
 @dataclass(frozen=True)
 class JobOutput:
-    """A job's result, read back from where it was saved, and the line counts of its inputs."""
+    """A job's result, read back from where it was saved, and its line counts by name."""
 
     rows: DataFrame
     line_counts: dict[str, LineCounts]
 
 
+def report(counts: Mapping[str, LineCounts], strict: bool) -> None:
+    """Log the counts by name. If ``strict``, fail on any bad line."""
+    for name, lines in counts.items():
+        logger.log(logging.WARNING if lines.bad else logging.INFO, "%s: %s", name, lines)
+    faulty = [f"{name}: {lines}" for name, lines in counts.items() if lines.bad]
+    if strict and faulty:
+        raise BadLinesError("; ".join(faulty))
+
+
 class Intake:
     """Holds the parsed inputs of one job, so that their text is scanned once.
 
@@ -80,27 +91,23 @@ class Intake:
         for name, rows in parsed.items():
             self.admit(name, count_lines(rows, keys=[]))
 
-    def rejects(self) -> DataFrame:
-        """One row per ``input_table`` and distinct bad line."""
-        return rejected_lines(self._verdicts(), "input_table")
+    def rejects(self, *keys: str) -> DataFrame:
+        """One row per ``input_table``, value of the further ``keys`` and distinct bad line."""
+        return rejected_lines(self._verdicts(*keys), "input_table", *keys)
 
     def settle(self, strict: bool, quarantine: str | Location | None) -> dict[str, LineCounts]:
         """Count all lines. Then fail on bad ones if ``strict``, or else write them aside."""
         if not self._inputs:
             return {}
         counts = self._count()
-        for name, lines in counts.items():
-            logger.log(logging.WARNING if lines.bad else logging.INFO, "%s: %s", name, lines)
-        faulty = [f"{name}: {lines}" for name, lines in counts.items() if lines.bad]
-        if strict and faulty:
-            raise BadLinesError("; ".join(faulty))
+        report(counts, strict)
         if quarantine is not None:
             replace_table(self.rejects(), quarantine)
         return counts
 
-    def _verdicts(self) -> DataFrame:
+    def _verdicts(self, *keys: str) -> DataFrame:
         verdicts = (
-            rows.select(F.lit(name).alias("input_table"), "status", "bad_line", "n_lines")
+            rows.select(F.lit(name).alias("input_table"), "status", "bad_line", "n_lines", *keys)
             for name, rows in self._inputs.items()
         )
         return reduce(DataFrame.union, verdicts)

@@ -18,6 +18,9 @@ from lapsewatch.sources.sinks import (
     replace_partitions,
     replace_table,
     replace_text,
+    restore,
+    restore_partitions,
+    staged_beside,
 )
 
 PROFILE_TABLE_SCHEMA = f"user_id string, last_day date, buckets {BUCKETS_TYPE}"
@@ -33,8 +36,12 @@ class Load:
     strict: bool = False
     layout: RawLayout = STANDARD_LAYOUT
 
-    def check(self, spark: SparkSession) -> None:
+    def begin(self, spark: SparkSession) -> None:
+        """Refuse unsafe paths, and put back what a killed load was replacing."""
         refuse_overlaps(spark, self.source, target=self.target, quarantine=self.quarantine)
+        for output in (Location(spark, self.target), Location(spark, self.quarantine)):
+            restore(output)
+            restore_partitions(output)
 
 
 def refuse_overlaps(spark: SparkSession, source: str, **targets: str) -> None:
@@ -48,7 +55,7 @@ def load_users(spark: SparkSession, load: Load) -> JobOutput:
 
     ``conflicting`` marks the ids that are listed with more than one type.
     """
-    load.check(spark)
+    load.begin(spark)
     parsed = lines.parse_user_lines(lines.read_lines(spark, load.source), load.layout)
     with Intake() as intake:
         pairs = intake.admit(USER_LINES, lines.count_lines(parsed, ["user_id", "user_type"]))
@@ -60,22 +67,25 @@ def load_users(spark: SparkSession, load: Load) -> JobOutput:
 def load_log(spark: SparkSession, load: Load, window: DayWindow | None = None) -> JobOutput:
     """Load daily log folders into an activity table partitioned by ``dt``, without a shuffle.
 
-    Only the days that are read get replaced. Their bad lines are kept under ``days=first-last``.
+    Only the days that are read get replaced, in the table and in the quarantine alike. The text is
+    parsed once into a staging folder, and nothing is published before its lines are counted.
     """
-    load.check(spark)
+    load.begin(spark)
     days = lines.log_folder_days(spark, load.source, window)
     parsed = lines.parse_cargo_lines(lines.read_log_folders(spark, load.source, days), load.layout)
-    quarantine = f"{load.quarantine}/days={days[0]}-{days[-1]}" if days else None
-    with Intake() as intake:
-        postings = intake.admit(CARGO_LINES, parsed)
-        counts = intake.settle(load.strict, quarantine)
-        activity = postings.select("dt", F.col("user_id").alias("shipper_id"), "post_day")
+    with staged_beside(Location(spark, load.target)) as staging, Intake() as intake:
+        parsed.write.parquet(str(staging / "parsed"))
+        staged = spark.read.schema(parsed.schema).parquet(str(staging / "parsed"))
+        intake.admit(CARGO_LINES, lines.count_lines(staged, ["dt"]))
+        counts = intake.settle(load.strict, quarantine=None)
+        replace_partitions(intake.rejects("dt"), load.quarantine, "dt", days)
+        activity = lines.valid_rows(staged).selectExpr("dt", "user_id AS shipper_id", "post_day")
         return JobOutput(replace_partitions(activity, load.target, "dt", days), counts)
 
 
 def load_profiles(spark: SparkSession, load: Load) -> JobOutput:
     """Replace a table with one row per profile line and its ``buckets`` nested in numeric order."""
-    load.check(spark)
+    load.begin(spark)
     parsed = lines.parse_profile_lines(lines.read_lines(spark, load.source), load.layout.separator)
     with Intake() as intake:
         profiles = intake.admit(HISTORY_LINES, parsed).drop("n_lines")

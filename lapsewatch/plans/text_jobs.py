@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.days import collect_calendar
+from lapsewatch.functions.items import has_overlong_count
 from lapsewatch.operators.accounts import users_of_type
 from lapsewatch.operators.merging import merge_text_profiles
 from lapsewatch.operators.profiles import gap_profiles, to_text
@@ -18,15 +19,17 @@ from lapsewatch.plans.intake import (
     CARGO_LINES,
     HISTORY_LINES,
     NEW_PROFILE_LINES,
+    UPDATED_HISTORY,
     USER_LINES,
     Intake,
     JobOutput,
     LineCounts,
+    report,
 )
 from lapsewatch.plans.settings import Settings, SettingsError
 from lapsewatch.sources import lines
 from lapsewatch.sources.location import Location
-from lapsewatch.sources.sinks import overlapping_targets, replace_text
+from lapsewatch.sources.sinks import Check, overlapping_targets, replace_text, restore
 
 TARGET_SETTINGS = {
     "build": "new_profiles_path",
@@ -38,7 +41,7 @@ WINDOW_SETTINGS = {"rolling": ["as_of"], "fixed": ["window_start", "window_end"]
 
 def build(spark: SparkSession, settings: Settings) -> JobOutput:
     """Profile the log's window for the users of the set type, into ``new_profiles_path``."""
-    check_settings(spark, settings, ["build"])
+    begin(spark, settings, "build")
     with Intake() as intake:
         profiles = profile_log(spark, settings, intake)
         counts = settle(intake, settings, "build")
@@ -47,7 +50,7 @@ def build(spark: SparkSession, settings: Settings) -> JobOutput:
 
 def update(spark: SparkSession, settings: Settings, new: DataFrame | None = None) -> JobOutput:
     """Merge new profiles with the history, or alone on a first load, into the updated history."""
-    check_settings(spark, settings, ["update"], handed_over=new is not None)
+    begin(spark, settings, "update", handed_over=new is not None)
     with Intake() as intake:
         if new is None:
             parsed = parse_profiles(spark, settings, settings.new_profiles_path)
@@ -57,13 +60,13 @@ def update(spark: SparkSession, settings: Settings, new: DataFrame | None = None
             parsed = parse_profiles(spark, settings, *settings.history_paths)
             history = intake.admit(HISTORY_LINES, parsed)
         counts = settle(intake, settings, "update")
-        merged = merge_text_profiles(new, history, settings.compat)
-        return JobOutput(save_profiles(merged, settings.updated_history_path, settings), counts)
+        saved = save_history(merge_text_profiles(new, history, settings.compat), settings)
+        return JobOutput(saved.rows, counts | saved.line_counts)
 
 
 def score(spark: SparkSession, settings: Settings, profiles: DataFrame | None = None) -> JobOutput:
     """Score the profiles named by ``scored_profiles`` and save those that earn a risk code."""
-    check_settings(spark, settings, ["score"], handed_over=profiles is not None)
+    begin(spark, settings, "score", handed_over=profiles is not None)
     separator = settings.profile_separator
     with Intake() as intake:
         if profiles is None:
@@ -97,6 +100,14 @@ def feeding_job(job: str, settings: Settings) -> str | None:
     return {"update": "build", "score": "build" if scores_new else "update"}.get(job)
 
 
+def begin(spark: SparkSession, settings: Settings, job: str, handed_over: bool = False) -> None:
+    """Check a job's settings, and put back any output that a killed run was replacing."""
+    check_settings(spark, settings, [job], handed_over)
+    if settings.save:
+        for path in settings.output_paths.values():
+            restore(Location(spark, path))
+
+
 def check_settings(
     spark: SparkSession, settings: Settings, jobs: Iterable[str], handed_over: bool = False
 ) -> None:
@@ -156,12 +167,32 @@ def parse_profiles(spark: SparkSession, settings: Settings, *paths: str) -> Data
     return lines.parse_profile_lines(lines.read_lines(spark, *paths), settings.profile_separator)
 
 
-def save_profiles(profiles: DataFrame, path: str, settings: Settings) -> DataFrame:
+def save_profiles(
+    profiles: DataFrame, path: str, settings: Settings, check: Check | None = None
+) -> DataFrame:
     """Replace a profile folder and read it back; with saving off, only format the lines."""
     rows = lines.format_profiles(profiles, settings.profile_separator)
-    if not settings.save:
-        return rows
-    return lines.restore_profiles(replace_text(rows, path), settings.profile_separator)
+    if settings.save:
+        return lines.restore_profiles(replace_text(rows, path, check), settings.profile_separator)
+    if check:
+        check(rows)
+    return rows
+
+
+def save_history(merged: DataFrame, settings: Settings) -> JobOutput:
+    """Save merged profiles as the updated history, and count the lines that cannot be read back.
+
+    A sum of ten digits is written in full and reported. In strict mode nothing is published then.
+    """
+    counts = {}
+
+    def check(written: DataFrame) -> None:
+        n_lines, n_overlong = written.agg(F.count("*"), F.count_if(has_overlong_count("line"))).first()
+        reasons = {"overlong_count": n_overlong} if n_overlong else {}
+        counts[UPDATED_HISTORY] = LineCounts(empty=0, valid=n_lines - n_overlong, reasons=reasons)
+        report(counts, settings.strict)
+
+    return JobOutput(save_profiles(merged, settings.updated_history_path, settings, check), counts)
 
 
 def settle(intake: Intake, settings: Settings, step: str) -> dict[str, LineCounts]:

@@ -12,7 +12,7 @@ from lapsewatch.operators.activity import shipper_calendars
 from lapsewatch.operators.profiles import BUCKETS_TYPE, gap_profiles, to_nested
 from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.sources.location import Location
-from lapsewatch.sources.scratch import checkpoint
+from lapsewatch.sources.scratch import cached, checkpoint
 
 
 class AccountTable:
@@ -54,15 +54,15 @@ class ProfileTable:
         applied = self._table.progress.get("loads", [])
         if str(load_day) in applied:
             return
-        arrived = shipper_calendars(messages, as_of)
-        known = self._table.read().select("shipper_id", F.col("days").alias("known_days"))
-        changed = (
-            arrived.join(known, "shipper_id", "left")
-            .withColumn("days", merge_calendars(F.col("days"), F.col("known_days")))
-            .where(~F.col("days").eqNullSafe(F.col("known_days")))
-            .select("shipper_id", "days", F.lit(load_day).alias("changed_in"))
-        )
-        self._table.upsert(to_nested(gap_profiles(changed)), loads=[*applied, str(load_day)])
+        with cached(shipper_calendars(messages, as_of)) as arrived:
+            known = self._table.matching(arrived).selectExpr("shipper_id", "days AS known_days")
+            changed = (
+                arrived.join(known, "shipper_id", "left")
+                .withColumn("days", merge_calendars(F.col("days"), F.col("known_days")))
+                .where(~F.col("days").eqNullSafe(F.col("known_days")))
+                .select("shipper_id", "days", F.lit(load_day).alias("changed_in"))
+            )
+            self._table.upsert(to_nested(gap_profiles(changed)), loads=[*applied, str(load_day)])
 
     def read(self) -> DataFrame:
         return self._table.read().drop("days")

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.sources.location import Location, OwnedFolder
 
 MAX_SEGMENTS = 16
+# A lookup of up to this many keys broadcasts them. For more, Spark shuffles both sides.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -24,9 +26,10 @@ class KeyedTable:
     """One row per key, changed all or nothing.
 
     An upsert writes only the changed rows, as a new folder, and readers take each key's newest row.
-    After ``max_segments`` folders the table is rewritten as one. A change counts once its small
-    commit file is in place. That file also holds the job's ``progress``, such as the loads applied
-    so far, so rows and bookkeeping cannot disagree after a stop. There is one writer at a time.
+    At ``max_segments`` folders the younger ones are merged; a much larger older one stays as it is.
+    A change counts once its small commit file is in place. That file also holds the job's
+    ``progress``, such as the loads applied so far, so rows and bookkeeping cannot disagree after a
+    stop. There is one writer at a time.
     """
 
     def __init__(
@@ -50,13 +53,27 @@ class KeyedTable:
         return self._head().progress
 
     def read(self) -> DataFrame:
-        """The current rows. Filters and semi joins on the key apply before versions are merged."""
-        return self._current(self._head())
+        """All current rows."""
+        return self._current(self._head().segments)
 
     def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The current rows that share their key, or its columns ``on``, with one of ``rows``."""
-        columns = list(on or self._keys)
-        return self.read().join(rows.select(columns).distinct(), columns, "left_semi")
+        """The current rows that share their key, or its columns ``on``, with one of ``rows``.
+
+        Other rows are dropped as they are read, so only the wanted ones are shuffled and merged.
+        """
+        segments = self._head().segments
+        keys = rows.select(*(on or self._keys)).distinct()
+        if segments and keys.count() <= MAX_BROADCAST_KEYS:
+            keys = F.broadcast(keys)
+        return self._current(segments, keys if segments else None)
+
+    def keys_where(self, condition: Column) -> DataFrame:
+        """The key of every stored row, current or not, that meets a condition. This only scans."""
+        return self._stored(self._head().segments).where(condition).select(self._keys)
+
+    def where(self, condition: Column) -> DataFrame:
+        """The current rows that meet a condition which few rows do, without merging the others."""
+        return self.matching(self.keys_where(condition)).where(condition)
 
     def replace(self, rows: DataFrame, **progress: Any) -> None:
         """Make ``rows`` the whole table."""
@@ -71,19 +88,37 @@ class KeyedTable:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._commit(head, changes, head.segments, progress)
         if len(head.segments) + 1 >= self._max_segments:
-            self.replace(self.read())
+            self._compact()
 
     def _head(self) -> _Commit:
         name = self._commits.last_name("*.json")
         return _Commit(**json.loads((self._commits / name).read_text())) if name else _Commit()
 
-    def _current(self, head: _Commit) -> DataFrame:
-        folders = [f"{self._root}/{segment}" for segment in head.segments]
-        stored = self._root.spark.read.schema(self._stored_schema).parquet(*folders)
-        if len(folders) > 1:
-            newest_first = Window.partitionBy(self._keys).orderBy(F.desc("_version"))
-            stored = stored.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return stored.where(~F.col("_deleted")).drop("_version", "_deleted", "_age")
+    def _stored(self, segments: list[str]) -> DataFrame:
+        folders = [f"{self._root}/{segment}" for segment in segments]
+        return self._root.spark.read.schema(self._stored_schema).parquet(*folders)
+
+    def _newest(self, segments: list[str], keys: DataFrame | None = None) -> DataFrame:
+        stored = self._stored(segments)
+        if keys is not None:
+            stored = stored.join(keys, keys.columns, "left_semi").select(stored.columns)
+        if len(segments) <= 1:
+            return stored
+        age = F.row_number().over(Window.partitionBy(self._keys).orderBy(F.desc("_version")))
+        return stored.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _current(self, segments: list[str], keys: DataFrame | None = None) -> DataFrame:
+        return self._newest(segments, keys).where("NOT _deleted").drop("_version", "_deleted")
+
+    def _compact(self) -> None:
+        """Merge from the oldest segment on that is no larger than all younger ones together."""
+        head = self._head()
+        sizes = [(self._root / segment).size() for segment in head.segments]
+        outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        if n_kept := next(outgrown, max(len(sizes) - 2, 0)):
+            self._commit(head, self._newest(head.segments[n_kept:]), head.segments[:n_kept], {})
+        else:
+            self.replace(self.read())
 
     def _commit(self, head: _Commit, rows: DataFrame, kept: list[str], progress: dict) -> None:
         version = head.version + 1

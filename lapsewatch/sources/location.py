@@ -32,6 +32,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def overlaps(self, other: "Location") -> bool:
         """Whether the two are the same, or one lies inside the other."""
         mine, theirs = (f"{str(location).rstrip('/')}/" for location in (self, other))

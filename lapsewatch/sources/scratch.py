@@ -26,6 +26,16 @@ def temporary_workspace(spark: SparkSession, purpose: str) -> Iterator[Location]
         workspace.discard()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for repeated use inside the block. Lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives losing executors."""
     _shared_folder(rows.sparkSession)

@@ -1,10 +1,11 @@
 """Ways to publish a result, none of which shows readers a half-written folder.
 
 Rows are written beside their target and then renamed into place. What they replace is never
-deleted. It moves to ``_previous`` beside it, where Spark does not read it, for rolling back.
+deleted. It moves to ``_previous`` beside it, where Spark does not read it, for rolling back. If a
+job is killed between the two renames, its next start puts the earlier output back.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import combinations
@@ -14,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.sources.location import Location, OwnedFolder
 
 PREVIOUS_OUTPUTS = "_previous"
+# Ends the name of an earlier output there until its successor is in place.
+REPLACING = ".replacing"
+
+Check = Callable[[DataFrame], None]
 
 
 def overlapping_targets(
@@ -34,9 +39,12 @@ def replace_table(rows: DataFrame, path: str | Location) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 
 
-def replace_text(rows: DataFrame, path: str | Location) -> DataFrame:
-    """Replace a text folder with the ``line`` column of ``rows`` and read it back."""
-    _publish(rows.select("line"), Location(rows.sparkSession, path), "text")
+def replace_text(rows: DataFrame, path: str | Location, check: Check | None = None) -> DataFrame:
+    """Replace a text folder with the ``line`` column of ``rows`` and read it back.
+
+    ``check`` is shown the written lines first. If it raises, the folder stays as it was.
+    """
+    _publish(rows.select("line"), Location(rows.sparkSession, path), "text", check)
     return rows.sparkSession.read.text(str(path)).toDF("line")
 
 
@@ -48,7 +56,8 @@ def replace_partitions(
     Unlike Spark's dynamic overwrite, this also retires a partition that came out empty.
     """
     table = Location(rows.sparkSession, path)
-    with _staged_beside(table) as staged:
+    restore_partitions(table)
+    with staged_beside(table) as staged:
         rows.write.parquet(str(staged), partitionBy=column)
         if table.exists():
             for value in recomputed:
@@ -70,14 +79,27 @@ def read_batches(table: Location, schema: str) -> DataFrame:
     return table.spark.read.schema(schema).parquet(str(table.make_folder())).drop("batch")
 
 
-def _publish(rows: DataFrame, target: Location, file_format: str) -> None:
-    with _staged_beside(target) as staged:
-        rows.write.save(str(staged), format=file_format)
-        _swap(staged, target)
+def restore(target: Location) -> None:
+    """Settle a replacement of ``target`` that was cut short. Only its one writer may call this."""
+    displaced = _displaced(target)
+    if displaced.exists():
+        displaced.move_to(_retired(target) if target.exists() else target)
+
+
+def restore_partitions(table: Location) -> None:
+    """:func:`restore` every partition of a table."""
+    for name in (table / PREVIOUS_OUTPUTS).names(f"*{REPLACING}"):
+        restore(table / name.removesuffix(REPLACING))
+
+
+def retire(folder: Location) -> None:
+    """Move a folder to ``_previous`` beside it."""
+    folder.move_to(_retired(folder))
 
 
 @contextmanager
-def _staged_beside(target: Location) -> Iterator[OwnedFolder]:
+def staged_beside(target: Location) -> Iterator[OwnedFolder]:
+    """A place to write to that can be renamed to ``target``. What is left there is freed."""
     staged = OwnedFolder(target.parent, ".staged")
     try:
         yield staged
@@ -85,17 +107,34 @@ def _staged_beside(target: Location) -> Iterator[OwnedFolder]:
         staged.discard()
 
 
+def _publish(
+    rows: DataFrame, target: Location, file_format: str, check: Check | None = None
+) -> None:
+    restore(target)
+    with staged_beside(target) as staged:
+        written = staged / "rows"
+        rows.write.save(str(written), format=file_format)
+        if check:
+            check(rows.sparkSession.read.load(str(written), file_format, rows.schema))
+        _swap(written, target)
+
+
 def _swap(staged: Location, target: Location) -> None:
     """Retire ``target`` and put ``staged``, if there is one, in its place; undo that on failure."""
-    retired = None
-    if target.exists():
-        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-        retired = target.parent / f"{PREVIOUS_OUTPUTS}/{target.name}-{stamp}"
-        target.move_to(retired)
-    try:
-        if staged.exists():
+    if staged.exists():
+        try:
+            if target.exists():
+                target.move_to(_displaced(target))
             staged.move_to(target)
-    except BaseException:
-        if retired is not None:
-            retired.move_to(target)
-        raise
+        finally:
+            restore(target)
+    elif target.exists():
+        retire(target)
+
+
+def _displaced(target: Location) -> Location:
+    return target.parent / f"{PREVIOUS_OUTPUTS}/{target.name}{REPLACING}"
+
+
+def _retired(target: Location) -> Location:
+    return target.parent / f"{PREVIOUS_OUTPUTS}/{target.name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"

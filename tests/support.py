@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -10,6 +11,9 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lapsewatch.sources.location import Location
+from lapsewatch.sources.sinks import REPLACING
+
 DAY_ZERO = date(2017, 1, 1)
 POSTING_SCHEMA = "msg_id bigint, shipper_id bigint, post_day date, dt date"
 
@@ -119,3 +123,19 @@ def crash_once(monkeypatch, owner, method, on_call=1, after=False):
         raise Crash(method)
 
     monkeypatch.setattr(owner, method, failing)
+
+
+@contextmanager
+def killed_before_moving_to(prefix):
+    """Let the block die at the first rename to such a name. No later rename can tidy up."""
+    move, refused = Location.move_to, []
+
+    def failing(source, target):
+        if refused or (target.name.startswith(prefix) and not target.name.endswith(REPLACING)):
+            refused.append(target)
+            raise Crash(prefix)
+        move(source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Location, "move_to", failing)
+        yield

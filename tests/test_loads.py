@@ -42,9 +42,21 @@ def test_reloading_days_replaces_those_days_only(spark, load, tmp_path):
         ("20170502", "new"),
     ]
     assert snapshot(tmp_path / "target/dt=20170501") == untouched
-    assert rows(spark.read.parquet(load.quarantine), "line", "days") == [
-        ("cut", "20170502-20170503")
-    ]
+    assert rows(spark.read.parquet(load.quarantine), "line", "dt") == [("cut", 20170503)]
+
+
+def test_overlapping_reloads_keep_each_bad_line_once_and_forget_corrected_ones(spark, load):
+    def rejects_after(window=None):
+        loads.load_log(spark, load, window)
+        return rows(spark.read.parquet(load.quarantine), "dt", "line", "n_lines")
+
+    write_lines(f"{load.source}/dt=20170501", ["cut", "cut"])
+    write_lines(f"{load.source}/dt=20170502", ["cut", cargo_line("a", "20170502")])
+    second_day = DayWindow(date(2017, 5, 1), date(2017, 5, 2))
+    both = [(20170501, "cut", 2), (20170502, "cut", 1)]
+    assert rejects_after() == rejects_after(second_day) == both
+    write_lines(f"{load.source}/dt=20170502", [cargo_line("a", "20170502")])
+    assert rejects_after(second_day) == both[:1]
 
 
 def test_profile_text_survives_the_typed_table(spark, load, tmp_path):

@@ -5,11 +5,22 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from lapsewatch.sources import sinks
+from lapsewatch.sources import keyed_table, sinks
+from lapsewatch.sources.day_table import DayTable
 from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.sources.location import Location
 from lapsewatch.sources.scratch import new_workspace
-from tests.support import Crash, crash_once, folder_lines, frame, rows, snapshot, write_lines
+from tests.support import (
+    Crash,
+    crash_once,
+    day,
+    folder_lines,
+    frame,
+    killed_before_moving_to,
+    rows,
+    snapshot,
+    write_lines,
+)
 
 SCHEMA = "key int, line string"
 
@@ -39,6 +50,24 @@ def test_a_swap_that_fails_puts_the_old_folder_back(spark, tmp_path, monkeypatch
     assert snapshot(tmp_path) == before
 
 
+@pytest.mark.parametrize(("step", "published"), [("scores", "old"), ("scores-", "new")])
+def test_a_killed_replacement_is_settled_at_the_next_start(spark, tmp_path, step, published):
+    target = write_lines(tmp_path / "scores", ["old"])
+    with killed_before_moving_to(step):
+        sinks.replace_text(frame(spark, SCHEMA, [(1, "new")]), target)
+    sinks.restore(Location(spark, target))
+    assert folder_lines(target) == [published]
+    assert not list(tmp_path.glob("_previous/*.replacing"))
+
+
+def test_a_killed_partition_comes_back_but_an_emptied_one_does_not(spark, root):
+    sinks.replace_partitions(frame(spark, SCHEMA, [(1, "a"), (2, "b")]), root, "key", "12")
+    with killed_before_moving_to("key=2"):
+        sinks.replace_partitions(frame(spark, SCHEMA, [(2, "new")]), root, "key", "12")
+    table = sinks.replace_partitions(frame(spark, SCHEMA, [(3, "c")]), root, "key", "3")
+    assert rows(table) == [(2, "b"), (3, "c")]
+
+
 def test_a_replayed_batch_is_appended_once(spark, root):
     assert rows(sinks.read_batches(root, SCHEMA)) == []
     for batch_id in (0, 1, 1):
@@ -58,6 +87,51 @@ def test_a_keyed_table_applies_changes_in_order_and_stays_compact(spark, root):
     assert KeyedTable(root, SCHEMA, ["key"]).progress == {"step": 5}
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, root):
+    table = KeyedTable(root, SCHEMA, ["key"], max_segments=3)
+    table.replace(spark.range(5000).selectExpr("int(id) AS key", "md5(string(id)) AS line"))
+    base = set(table.read().inputFiles())
+    for key in range(3):
+        table.upsert(frame(spark, SCHEMA, [(key, "new")]), frame(spark, SCHEMA, [(key + 3, None)]))
+    assert base < set(table.read().inputFiles())
+    assert rows(table.read().where("key < 6")) == [(0, "new"), (1, "new"), (2, "new")]
+
+
+@pytest.mark.parametrize("max_broadcast_keys", [0, 10])
+def test_lookups_merge_only_the_wanted_keys(shuffling, tmp_path, monkeypatch, capsys, max_broadcast_keys):
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+    table = KeyedTable(Location(shuffling, str(tmp_path)), SCHEMA, ["key"])
+    table.upsert(frame(shuffling, SCHEMA, [(key, "due") for key in range(3)] + [(3, "other")]))
+    table.upsert(frame(shuffling, SCHEMA, [(1, "done")]), frame(shuffling, SCHEMA, [(2, None)]))
+    by_key = table.matching(frame(shuffling, SCHEMA, [(1, "x"), (1, "y"), (2, "x"), (9, "x")]))
+    by_value = table.where(F.col("line") == "due")
+    for found in (by_key, by_value):
+        found.explain()
+        above_window, _, below_window = capsys.readouterr().out.partition("Window [")
+        assert "LeftSemi" not in above_window
+        before_scan = below_window.partition("LeftSemi")[2].partition("FileScan")[0]
+        assert before_scan and ("Exchange" in before_scan) == (max_broadcast_keys == 0)
+    assert (rows(by_key), rows(by_value)) == ([(1, "done")], [(0, "due")])
+
+
+def test_a_day_table_reads_single_days_and_keeps_few_parts(spark, root, tmp_path):
+    def batch(*records):
+        return frame(spark, "day date, n int", [(day(number), n) for number, n in records])
+
+    DayTable(root, "day date, n int", "day").append(batch((0, 0), (1, 0), (-9000, 0), (-9001, 0)))
+    earlier_run = set(snapshot(tmp_path).values())
+    table = DayTable(root, "day date, n int", "day", max_parts=3)
+    for n in range(1, 6):
+        table.append(batch((1, n)))
+    assert root.names("2*") == ["2000-01-01", "2017-01-01", "2017-01-02"]
+    assert len((root / "2017-01-02").names("0*")) < 3
+    assert rows(table.on_days_of(batch((1, None), (7, None))), "n") == [(n,) for n in range(6)]
+
+    table.drop_before(day(1))
+    assert rows(table.read(), "day") == [(day(1),)] * 6
+    assert earlier_run <= set(snapshot(tmp_path).values())
+
+
 def test_rows_and_progress_change_together_or_not_at_all(spark, root, monkeypatch):
     table = KeyedTable(root, SCHEMA, ["key"])
     table.replace(frame(spark, SCHEMA, [(1, "old")]), load=1)

@@ -10,7 +10,15 @@ from lapsewatch.plans.intake import BadLinesError, LineCounts
 from lapsewatch.plans.lapse_run import run_jobs
 from lapsewatch.plans.settings import SettingsError
 from tests import text_site
-from tests.support import cargo_line, folder_lines, rows, snapshot, user_line, write_lines
+from tests.support import (
+    cargo_line,
+    folder_lines,
+    killed_before_moving_to,
+    rows,
+    snapshot,
+    user_line,
+    write_lines,
+)
 
 
 def outputs(settings):
@@ -58,6 +66,31 @@ def test_strict_mode_names_the_input_and_reason_and_writes_nothing(spark, settin
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("save", [True, False])
+def test_a_ten_digit_sum_is_reported_and_fails_in_strict_mode(spark, settings, save):
+    write_lines(settings.new_profiles_path, ["a#(0,999999999,1.000)#20170101"] * 2 + ["b##20170101"])
+    write_lines(settings.updated_history_path, ["earlier##20170101"])
+    settings = replace(settings, first_load=True, save=save)
+    with pytest.raises(BadLinesError, match="updated_history: .*1 overlong_count"):
+        text_jobs.update(spark, replace(settings, strict=True))
+    assert folder_lines(settings.updated_history_path) == ["earlier##20170101"]
+
+    output = text_jobs.update(spark, settings)
+    assert rows(output.rows, "line") == [("a#(0,1999999998,1.000)#20170101",), ("b##20170101",)]
+    assert output.line_counts["updated_history"] == LineCounts(0, 1, {"overlong_count": 1})
+
+
+def test_a_start_after_a_kill_between_the_renames_finds_the_earlier_history(spark, settings):
+    write_lines(settings.new_profiles_path, text_site.NEW_PROFILES)
+    write_lines(settings.updated_history_path, text_site.HISTORY[1:])
+    with killed_before_moving_to("updated_history"):
+        text_jobs.update(spark, settings)
+    assert folder_lines(settings.updated_history_path) == []
+
+    text_jobs.score(spark, settings)
+    assert outputs(settings)[1:] == [text_site.HISTORY[1:], text_site.SCORES[1:]]
+
+
 def test_folders_outside_the_window_are_not_read(spark, settings):
     window = {"window_start": date(2017, 5, 1), "window_end": date(2017, 5, 5)}
     text_jobs.build(spark, replace(settings, window="fixed", strict=True, **window))
