@@ -21,6 +21,7 @@ from lapsewatch.sources.lines import SEPARATOR, RawLayout
 from lapsewatch.sources.location import Location
 from lapsewatch.sources.sinks import replace_table
 from lapsewatch.streaming.catalog import STREAMS
+from lapsewatch.streaming.job import MAX_BATCH_BYTES
 
 EXIT_OK = 0
 EXIT_JOB_FAILED = 1
@@ -87,7 +88,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     """Keep a table current from the files that arrive in a folder. Resumes where it stopped."""
     loads.refuse_overlaps(spark, options.inbox, root=options.root, **_given(copy=options.copy_to))
     job = STREAMS[options.name](Location(spark, options.root), options.using)
-    job.start(options.inbox, options.every).awaitTermination()
+    job.start(options.inbox, options.every, options.max_batch_bytes).awaitTermination()
     if options.copy_to:
         replace_table(job.read(), options.copy_to)
     print(f"{options.name}: caught up")
@@ -157,6 +158,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inbox", help="folder in which the files arrive")
     stream.add_argument("root", help="folder for the job's tables and checkpoint")
     stream.add_argument("--using", help="path of the job's static input, if it has one")
+    stream.add_argument(
+        "--max-batch-bytes",
+        type=int,
+        default=MAX_BATCH_BYTES,
+        help="work off a backlog in batches of this many bytes of files (default: 32 GiB)",
+    )
     ending = stream.add_mutually_exclusive_group()
     ending.add_argument("--every", help="keep running, with an interval such as '1 minute'")
     ending.add_argument("--copy-to", help="once caught up, save the job's table as plain Parquet")

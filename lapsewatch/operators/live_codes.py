@@ -1,7 +1,8 @@
 """Risk-code changes day by day, from a fixed-size state per shipper and the days that arrive.
 
 The state holds a shipper's ``counts`` and its last few active days, ``recent``. No day arrives more
-than the grace period late, so those are the only days between which a new one can fall.
+than the grace period late, so those are the only days between which a new one can fall. It also
+holds what has been ``reported``, and ``due_on``, the day of the next change if nothing arrives.
 """
 
 from datetime import date
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.buckets import bucket_counts, bucket_ord, histogram
 from lapsewatch.functions.days import empty_days_between, gaps_of, merge_calendars
-from lapsewatch.functions.risk import LOST_AFTER_DAYS
 from lapsewatch.operators.profiles import with_shares
-from lapsewatch.operators.scoring import idle_days, score_silences
+from lapsewatch.operators.scoring import score_silences
 
-STATE_SCHEMA = "shipper_id bigint, counts array<bigint>, recent array<date>"
+STATE_SCHEMA = (
+    "shipper_id bigint, counts array<bigint>, recent array<date>, "
+    "reported struct<change_no: int, code: int>, due_on date"
+)
 
 
 def with_arrivals(state: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -31,35 +34,48 @@ def with_arrivals(state: DataFrame, arrivals: DataFrame) -> DataFrame:
         .agg(
             F.coalesce(F.max("counts"), histogram(lambda _: "0L")).alias("counts"),
             F.coalesce(F.max("recent"), F.array()).alias("recent"),
+            F.max("reported").alias("reported"),
             F.sort_array(F.collect_list(arrival)).alias("arrived"),
         )
         .withColumn("arrived", unseen)
     )
 
 
-def code_changes(shippers: DataFrame, since: date, until: date, grace_days: int) -> DataFrame:
-    """Every change of code from the state of day ``since`` up to day ``until``."""
-    can_worsen = idle_days(F.array_max("recent"), since) < LOST_AFTER_DAYS
-    moving = shippers.where((F.size("arrived") > 0) | can_worsen)
+def code_changes(shippers: DataFrame, since: date, open_day: date, grace_days: int) -> DataFrame:
+    """Every change of code from day ``since`` on, including those to come if nothing else arrives.
+
+    A change ``is_certain`` if it lies before ``open_day``, or if it comes with a posting so fresh
+    that no further day could earn the shipper a code.
+    """
     next_known_on = F.lead("known_on").over(Window.partitionBy("shipper_id").orderBy("step"))
-    profiles = _profiles_by_step(moving, since, grace_days).withColumn("next_on", next_known_on)
-    is_stored = F.col("step") == 0
-    last = F.coalesce(F.date_sub("next_on", 1), F.lit(until))
-    # The stored profile is always scored on `since`, which gives the code that was last reported.
-    last = F.when(is_stored, F.greatest(last, F.lit(since))).otherwise(last)
-    in_order = Window.partitionBy("shipper_id").orderBy("step", "as_of")
+    profiles = _profiles_by_step(shippers, since, grace_days).withColumn("next_on", next_known_on)
+    in_order = Window.partitionBy("shipper_id").orderBy("as_of")
+    is_first = F.row_number().over(in_order) == 1
+    old_code = F.when(is_first, F.col("reported.code")).otherwise(F.lag("risk_code").over(in_order))
+    change_no = F.nvl("reported.change_no", F.lit(0)) + F.row_number().over(in_order)
     return (
-        score_silences(profiles, F.col("known_on"), last)
-        .withColumn("old_code", F.lag("risk_code").over(in_order))
-        .where(~is_stored | (F.col("as_of") > since))
+        score_silences(profiles, F.col("known_on"), F.date_sub("next_on", 1))
+        .withColumn("old_code", old_code)
         .where(~F.col("old_code").eqNullSafe(F.col("risk_code")))
-        .withColumnsRenamed({"as_of": "changed_on", "risk_code": "new_code"})
-        .select("shipper_id", "changed_on", "old_code", "new_code", "loss_milli")
+        .select(
+            "shipper_id",
+            change_no.alias("change_no"),
+            F.col("as_of").alias("changed_on"),
+            "old_code",
+            F.col("risk_code").alias("new_code"),
+            "loss_milli",
+            ((F.col("as_of") < open_day) | (F.col("idle_days") <= 0)).alias("is_certain"),
+        )
     )
 
 
-def updated_state(shippers: DataFrame, grace_days: int) -> DataFrame:
-    """The new state of the shippers for whom something arrived."""
+def updated_state(shippers: DataFrame, changes: DataFrame, grace_days: int) -> DataFrame:
+    """The new state of the shippers, once the certain ones of their ``changes`` are reported."""
+    change = F.struct("change_no", F.col("new_code").alias("code"))
+    outlook = changes.groupBy("shipper_id").agg(
+        F.max(F.when(F.col("is_certain"), change)).alias("latest"),
+        F.min(F.when(~F.col("is_certain"), F.col("changed_on"))).alias("due_on"),
+    )
     days = F.col("days")
     recounted = {
         "before": bucket_counts(gaps_of(F.col("recent"))),
@@ -69,10 +85,12 @@ def updated_state(shippers: DataFrame, grace_days: int) -> DataFrame:
     # All days within the grace period, and the one before them.
     recent = _entries_up_to(days, F.size(days), grace_days + 2)
     return (
-        shippers.where(F.size("arrived") > 0)
-        .withColumn("days", merge_calendars(F.col("arrived.day"), F.col("recent")))
+        shippers.withColumn("days", merge_calendars(F.col("arrived.day"), F.col("recent")))
         .withColumns(recounted)
-        .select("shipper_id", counts.alias("counts"), recent.alias("recent"))
+        .select("shipper_id", counts.alias("counts"), recent.alias("recent"), "reported")
+        .join(outlook, "shipper_id", "left")
+        .withColumn("reported", F.coalesce("latest", "reported"))
+        .drop("latest")
     )
 
 
@@ -92,6 +110,7 @@ def _profiles_by_step(shippers: DataFrame, since: date, grace_days: int) -> Data
         .select(
             "shipper_id",
             "counts",
+            "reported",
             "step",
             "arrival.*",
             n_seen.alias("n_seen"),

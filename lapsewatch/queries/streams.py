@@ -1,6 +1,6 @@
 """The streaming jobs, fed with whole tables in several deliveries until nothing is left."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,21 +38,22 @@ def stream_profile_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_daily_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact rows, messages and shippers per posting day, from messages at most a week late."""
     job = DailyActivity(new_workspace(spark, "daily-activity"))
-    replay_messages(job, _postings(spark, sf_dir, "msg_id"))
+    replay_messages(job, read_table(spark, sf_dir, "cargo_msgs"))
     return job.read().drop("is_closed")
 
 
 def stream_loss_scores(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Scores from profiles that the message stream kept current; they equal a full rebuild."""
     job = LiveProfiles(new_workspace(spark, "live-profiles"), last_day=as_of)
-    replay_messages(job, _postings(spark, sf_dir))
+    replay_messages(job, read_table(spark, sf_dir, "cargo_msgs"))
+    job.advance_clock(as_of)
     return job.scores(as_of)
 
 
 def stream_idle_alerts(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """An alert for every silence that reached 90 days, with the day the shipper came back."""
     job = IdleAlerts(new_workspace(spark, "idle-alerts"), last_day=as_of)
-    replay_messages(job, _postings(spark, sf_dir))
+    replay_messages(job, read_table(spark, sf_dir, "cargo_msgs"))
     job.advance_clock(as_of)
     return job.read()
 
@@ -61,18 +62,14 @@ def stream_lost_user_returns(spark: SparkSession, sf_dir: str, as_of: date = AS_
     """The accounts recorded as lost that the message stream saw posting again."""
     lost_users = read_table(spark, sf_dir, "lost_users")
     job = LostUserReturns(new_workspace(spark, "returns"), lost_users, last_day=as_of)
-    replay_messages(job, _postings(spark, sf_dir))
+    replay_messages(job, read_table(spark, sf_dir, "cargo_msgs"))
+    job.advance_clock(as_of)
     return job.read()
 
 
 def stream_live_risk_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The append-only feed of risk-code changes, each dated the delivery day it happened on."""
     job = RiskAlerts(new_workspace(spark, "risk-alerts"))
-    replay_messages(job, _postings(spark, sf_dir))
+    replay_messages(job, read_table(spark, sf_dir, "cargo_msgs"))
+    job.advance_clock(job.clock + timedelta(1))
     return job.read()
-
-
-def _postings(spark: SparkSession, folder: str, *extra_columns: str) -> DataFrame:
-    """Every message, with just the columns that tell who posted when and when it was delivered."""
-    messages = read_table(spark, folder, "cargo_msgs")
-    return messages.select("shipper_id", "post_day", "dt", *extra_columns)

@@ -41,12 +41,16 @@ STREAM_LOST_USER_RETURNS = f"""
 
 _KNOWN_ON_EACH_DAY = f"""
     SELECT shipper_id, post_day,
-           unnest(generate_series(min(dt), max(max(dt)) OVER (), INTERVAL 1 DAY))::DATE AS as_of
-    FROM ({_TIMELY}) GROUP BY shipper_id, post_day"""
+           unnest(generate_series(min(dt), last_dt, INTERVAL 1 DAY))::DATE AS as_of
+    FROM (SELECT *, (SELECT max(dt) FROM cargo_msgs) AS last_dt FROM ({_TIMELY}))
+    GROUP BY shipper_id, post_day, last_dt"""
 
 STREAM_LIVE_RISK_ALERTS = f"""
-    SELECT shipper_id, as_of AS changed_on,
-           lag(risk_code) OVER (PARTITION BY shipper_id ORDER BY as_of) AS old_code,
-           risk_code AS new_code, loss_milli
-    FROM ({scores(_KNOWN_ON_EACH_DAY)})
-    QUALIFY old_code IS DISTINCT FROM new_code"""
+    SELECT shipper_id,
+           (row_number() OVER (PARTITION BY shipper_id ORDER BY changed_on))::INT AS change_no,
+           * EXCLUDE (shipper_id)
+    FROM (SELECT shipper_id, as_of AS changed_on,
+                 lag(risk_code) OVER (PARTITION BY shipper_id ORDER BY as_of) AS old_code,
+                 risk_code AS new_code, loss_milli
+          FROM ({scores(_KNOWN_ON_EACH_DAY)})
+          QUALIFY old_code IS DISTINCT FROM new_code)"""

@@ -1,10 +1,15 @@
 """Live, exact counts of rows, messages and shippers per posting day."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.dates import to_date
+from lapsewatch.sources.day_table import DayTable
 from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.sources.location import Location
+from lapsewatch.sources.scratch import cached
 from lapsewatch.sources.sinks import append_batch, read_batches
 from lapsewatch.sources.tables import MESSAGE_SCHEMA
 from lapsewatch.streaming.job import GRACE_DAYS, StreamJob, holds_batch, is_timely
@@ -14,6 +19,7 @@ COUNTS_SCHEMA = "post_day date, n_rows bigint, n_msgs bigint, n_shippers bigint"
 # The two kinds of id that are counted.
 MESSAGE, SHIPPER = 0, 1
 ID_KEY = ["post_day", "kind", "id"]
+ID_SCHEMA = "post_day date, kind int, id bigint"
 
 
 class DailyActivity(StreamJob):
@@ -23,44 +29,42 @@ class DailyActivity(StreamJob):
     nothing, so a wrong clock does no harm. As long as files arrive in the order of their delivery
     days, no timely message finds its day closed.
 
-    Only the ids of open days are remembered. They lie in a table rather than in watermarked state,
-    which takes several times longer per message and would drop late rows without a trace.
+    Only the ids of open days are remembered. A batch reads those of its own days and appends the new
+    ones. They lie in a table rather than in watermarked state, which takes several times longer per
+    message and would drop late rows without a trace.
     """
 
     def __init__(self, root: Location) -> None:
         super().__init__(root)
         self._counts = KeyedTable(root / "counts", COUNTS_SCHEMA, ["post_day"])
-        self._open_ids = KeyedTable(root / "open_ids", "post_day date, kind int, id bigint", ID_KEY)
+        self._open_ids = DayTable(root / "open_ids", ID_SCHEMA, "post_day")
 
     def transform(self, source: DataFrame) -> DataFrame:
         message = F.struct("*").alias("message")
         return source.select("post_day", is_timely().alias("timely"), message)
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        """One row per id of a day, whether remembered or new, and per ``uncounted`` message."""
+        """One row per id of a day, and per ``uncounted`` message."""
         counted = F.col("timely") & ~self._is_closed()
         ids = F.when(counted, F.array("message.msg_id", "message.shipper_id"))
         sightings = batch.select(
             "post_day",
             F.posexplode_outer(ids).alias("kind", "id"),
             F.when(~counted, F.col("message")).alias("uncounted"),
-            F.lit(True).alias("in_batch"),
-        )
-        remembered = self._open_ids.read().withColumn("in_batch", F.lit(False))
-        return (
-            sightings.unionByName(remembered, allowMissingColumns=True)
-            .groupBy(*ID_KEY, "uncounted")
-            .agg(F.count_if("in_batch").alias("n_rows"), F.bool_and("in_batch").alias("is_new"))
         )
+        return sightings.groupBy(*ID_KEY, "uncounted").agg(F.count("*").alias("n_rows"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         uncounted = batch.where(F.col("kind").isNull()).select("uncounted.*", "n_rows")
         append_batch(uncounted, self.root / "set_aside", batch_id)
-        ids = batch.where(F.col("kind").isNotNull())
-        # Counts go first: once an id is remembered, a replayed batch no longer finds it new.
-        if not holds_batch(self._counts, batch_id):
-            self._counts.replace(_added(self._counts.read(), ids), batch=batch_id)
-        self._open_ids.replace(ids.where(~self._is_closed()).select(ID_KEY))
+        seen = batch.where(F.col("kind").isNotNull()).drop("uncounted")
+        known = self._open_ids.on_days_of(seen).withColumn("is_new", F.lit(False))
+        with cached(seen.join(known, ID_KEY, "left").fillna(True, "is_new")) as ids:
+            # Counts go first: once an id is remembered, a replayed batch no longer finds it new.
+            if not holds_batch(self._counts, batch_id):
+                self._count(ids, batch_id)
+            self._open_ids.append(ids.where(F.col("is_new") & ~self._is_closed()).select(ID_KEY))
+        self._open_ids.drop_before(self._first_open_day())
 
     def read(self) -> DataFrame:
         return self._counts.read().withColumn("is_closed", self._is_closed())
@@ -73,11 +77,17 @@ class DailyActivity(StreamJob):
         """The ids that the job remembers."""
         return self._open_ids.read()
 
+    def _count(self, ids: DataFrame, batch_id: int) -> None:
+        if latest_day := ids.agg(F.max("post_day")).first()[0]:
+            first_open = max(self._first_open_day(), latest_day - timedelta(GRACE_DAYS))
+            totals = _added(self._counts.read(), ids)
+            self._counts.replace(totals, batch=batch_id, first_open_day=str(first_open))
+
+    def _first_open_day(self) -> date:
+        return to_date(self._counts.progress.get("first_open_day", date.min))
+
     def _is_closed(self) -> Column:
-        latest_day = self._counts.read().agg(F.max(F.unix_date("post_day"))).first()[0]
-        if latest_day is None:
-            return F.lit(False)
-        return F.unix_date("post_day") < latest_day - GRACE_DAYS
+        return F.col("post_day") < str(self._first_open_day())
 
 
 def _added(counts: DataFrame, ids: DataFrame) -> DataFrame:

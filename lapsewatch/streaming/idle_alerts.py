@@ -5,70 +5,40 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.dates import to_date
-from lapsewatch.functions.days import collect_calendar
+from lapsewatch.dates import DayWindow
 from lapsewatch.functions.risk import LOST_AFTER_DAYS
 from lapsewatch.operators.activity import active_day_rows
 from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.sources.location import Location
-from lapsewatch.streaming.job import StreamJob
+from lapsewatch.streaming.clocked import CalendarJob
 
 KEYS = ["shipper_id", "last_day"]
 SCHEMA = "shipper_id bigint, last_day date, alert_day date, returned_on date, raised boolean"
 
 
-class IdleAlerts(StreamJob):
+class IdleAlerts(CalendarJob):
     """Raises, closes and withdraws alerts in a stored table.
 
-    Every shipper's running silence is stored with the day on which it falls due. The clock is the
-    latest delivery day, and moving it raises what is due without any message from that shipper. A
-    message makes the job derive that shipper's silences again from the calendar in Spark's state.
+    Every shipper's running silence is stored with the day on which it falls due, and moving the
+    clock raises what is due without any message from that shipper. A message makes the job derive
+    that shipper's silences again from its calendar.
     """
 
-    output_mode = "update"
-
     def __init__(self, root: Location, last_day: date = date.max) -> None:
-        """Postings dated after ``last_day`` are ignored, and the clock stops there."""
-        super().__init__(root)
-        self._last_day = last_day
-        self._alerts = KeyedTable(root / "alerts", SCHEMA, KEYS)
-
-    def transform(self, source: DataFrame) -> DataFrame:
-        day = F.when(F.col("post_day") <= self._last_day, F.col("post_day"))
-        return source.groupBy("shipper_id").agg(
-            collect_calendar(day).alias("days"), F.max("dt").alias("dt")
-        )
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        clock = self._clock_at(batch.agg(F.max("dt")).first()[0])
-        calendars = batch.dropna(subset="shipper_id").drop("dt")
-        silences = _long_silences(calendars)
-        stored = self._alerts.matching(calendars, ["shipper_id"])
-        withdrawn = stored.join(silences, KEYS, "left_anti")
-        due = self._due(clock).join(calendars.select("shipper_id"), "shipper_id", "left_anti")
-        self._store(due.unionByName(silences), clock, withdrawn)
+        super().__init__(root, KeyedTable(root / "alerts", SCHEMA, KEYS), last_day)
 
-    def advance_clock(self, day: date) -> None:
-        """Raise what is due by ``day`` although nothing was delivered. Call between runs."""
-        clock = self._clock_at(day)
-        if clock > self._clock_at(date.min):
-            self._store(self._due(clock), clock)
+    def apply(self, batch: DataFrame, clock: date) -> None:
+        silences = _long_silences(batch)
+        withdrawn = self.table.matching(batch, ["shipper_id"]).join(silences, KEYS, "left_anti")
+        due = self.table.where(DayWindow(self.clock, clock).holds(F.col("alert_day")))
+        changed = silences.unionByName(due.drop("raised").join(batch, "shipper_id", "left_anti"))
+        alerts = changed.withColumn("raised", F.col("alert_day") <= clock)
+        self.table.upsert(alerts, deletes=withdrawn, clock=str(clock))
 
     def read(self) -> DataFrame:
         """The raised alerts. Those with a ``returned_on`` are closed."""
-        return self._alerts.read().where("raised").drop("raised")
-
-    def _clock_at(self, day: date) -> date:
-        stored = to_date(self._alerts.progress.get("clock", date.min))
-        return max(stored, min(day, self._last_day))
-
-    def _due(self, clock: date) -> DataFrame:
-        is_due = ~F.col("raised") & (F.col("alert_day") <= clock)
-        return self._alerts.read().where(is_due).drop("raised")
-
-    def _store(self, silences: DataFrame, clock: date, withdrawn: DataFrame | None = None) -> None:
-        rows = silences.withColumn("raised", F.col("alert_day") <= clock)
-        self._alerts.upsert(rows, deletes=withdrawn, clock=str(clock))
+        returned_on = F.when(F.col("returned_on") <= self.clock, F.col("returned_on"))
+        return self.table.read().where("raised").drop("raised").withColumn("returned_on", returned_on)
 
 
 def _long_silences(calendars: DataFrame) -> DataFrame:

@@ -1,18 +1,20 @@
 """What all streaming jobs share: their file sources, and how they start and resume."""
 
 from abc import ABC, abstractmethod
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.sources.location import Location
+from lapsewatch.sources.scratch import cached
 from lapsewatch.sources.tables import MESSAGE_SCHEMA
 
 # A message counts as timely if it is delivered at most this many days after it was posted.
 GRACE_DAYS = 7
+# A backlog of files is worked off in batches of this size, the oldest first.
+MAX_BATCH_BYTES = 32 << 30
 
 
 def is_timely() -> Column:
@@ -40,6 +42,10 @@ class StreamJob(ABC):
     def __init__(self, root: Location) -> None:
         self.root = root
 
+    def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        """The rows of the arriving files."""
+        return reader.load(inbox, self.file_format, self.file_schema)
+
     @abstractmethod
     def transform(self, source: DataFrame) -> DataFrame:
         """The streaming part of the job, including any state that Spark keeps for it."""
@@ -56,16 +62,19 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's main table as of the last finished batch."""
 
-    def start(self, inbox: str, every: str | None = None, **options: Any) -> StreamingQuery:
+    def start(
+        self, inbox: str, every: str | None = None, max_batch_bytes: int | None = MAX_BATCH_BYTES
+    ) -> StreamingQuery:
         """Start or resume on the files in ``inbox`` or below it.
 
         The job looks for new files ``every`` interval, such as ``"1 minute"``. Without one, it ends
-        when it has caught up. ``options`` go to Spark's file source, as ``maxBytesPerTrigger``.
+        when it has caught up. A batch takes files up to ``max_batch_bytes``, and at least one.
         """
-        reader = self.root.spark.readStream.options(recursiveFileLookup=True, **options)
+        limit = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+        reader = self.root.spark.readStream.options(recursiveFileLookup=True, **limit)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.transform(reader.load(inbox, self.file_format, self.file_schema))
+            self.transform(self.source(reader, inbox))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", str(self.root / "checkpoint"))
             .foreachBatch(self._process)
@@ -73,15 +82,12 @@ class StreamJob(ABC):
             .start()
         )
 
-    def drain(self, inbox: str, **options: Any) -> None:
+    def drain(self, inbox: str, max_batch_bytes: int | None = MAX_BATCH_BYTES) -> None:
         """Process the files that have arrived since the last run, and return."""
-        self.start(inbox, **options).awaitTermination()
+        self.start(inbox, max_batch_bytes=max_batch_bytes).awaitTermination()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         # Counting runs every partition exactly once, which Spark needs to commit operator state.
-        batch = self.condense(batch).persist()
-        try:
-            if batch.count():
-                self.write_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
+        with cached(self.condense(batch)) as condensed:
+            if condensed.count():
+                self.write_batch(condensed, batch_id)

@@ -5,38 +5,41 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.activity import shipper_calendars
+from lapsewatch.dates import DayWindow
+from lapsewatch.functions.days import days_up_to, first_day_after
 from lapsewatch.operators.profiles import BUCKETS_TYPE, from_nested, gap_profiles, to_nested
 from lapsewatch.operators.scoring import score_profiles
 from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.sources.location import Location
-from lapsewatch.streaming.job import StreamJob
+from lapsewatch.streaming.clocked import CalendarJob
 
+SCHEMA = f"shipper_id bigint, last_day date, buckets {BUCKETS_TYPE}, due_on date, kept array<date>"
 
-class LiveProfiles(StreamJob):
-    """Keeps a profile table equal to a full rebuild, in whatever order messages arrive.
 
-    Spark's state holds one calendar per shipper, so a day that comes late still lands in its place.
-    A batch yields the calendars it touched, and only their profiles are written.
-    """
+class LiveProfiles(CalendarJob):
+    """Keeps a profile table equal to a full rebuild at the clock, in whatever order messages arrive.
 
-    output_mode = "update"
+    Only the profiles of the calendars that a batch touches are written. A calendar with a day ahead
+    of the clock is kept beside its profile, which is built again when that day falls due.
+    """
 
     def __init__(self, root: Location, last_day: date = date.max) -> None:
-        """Postings dated after ``last_day`` are ignored."""
-        super().__init__(root)
-        self._last_day = last_day
-        schema = f"shipper_id bigint, last_day date, buckets {BUCKETS_TYPE}"
-        self._profiles = KeyedTable(root / "profiles", schema, ["shipper_id"])
-
-    def transform(self, source: DataFrame) -> DataFrame:
-        return shipper_calendars(source, self._last_day)
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._profiles.upsert(to_nested(gap_profiles(batch)).drop("days"))
+        super().__init__(root, KeyedTable(root / "profiles", SCHEMA, ["shipper_id"]), last_day)
+
+    def apply(self, batch: DataFrame, clock: date) -> None:
+        due = self.table.where(DayWindow(self.clock, clock).holds(F.col("due_on")))
+        untouched = due.join(batch, "shipper_id", "left_anti").select("shipper_id", "kept")
+        days, today = F.col("days"), F.lit(clock)
+        calendars = batch.union(untouched).select(
+            "shipper_id",
+            days_up_to(days, today).alias("days"),
+            first_day_after(days, today).alias("due_on"),
+            F.when(F.array_max(days) > today, days).alias("kept"),
+        )
+        self.table.upsert(to_nested(gap_profiles(calendars)).drop("days"), clock=str(clock))
 
     def read(self) -> DataFrame:
-        return self._profiles.read()
+        return self.table.read().dropna(subset="last_day").drop("due_on", "kept")
 
     def scores(self, as_of: date) -> DataFrame:
         """Score the stored profiles that have gaps."""

@@ -5,56 +5,54 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.days import collect_calendar, merge_calendars
 from lapsewatch.operators.accounts import lost_register
 from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.sources.location import Location
-from lapsewatch.streaming.job import StreamJob
+from lapsewatch.sources.scratch import cached
+from lapsewatch.streaming.clocked import ClockedJob
 
+KEYS = ["user_id", "post_day"]
+SCHEMA = "user_id bigint, post_day date, lost_on date, noticed_on date"
 
-class LostUserReturns(StreamJob):
-    """Keeps a table of the lost accounts with postings after their entry.
 
-    Each row holds the days of its returns, so repeated rows and replayed batches change nothing.
+class LostUserReturns(ClockedJob):
+    """Keeps a table of the days on which lost accounts have posted since their entry.
+
+    Each day is stored once, so repeated rows and replayed batches change nothing.
     """
 
+    batch_schema = "user_id bigint, post_day date, noticed_on date"
+
     def __init__(self, root: Location, lost_users: DataFrame, last_day: date = date.max) -> None:
-        """Postings dated after ``last_day`` are ignored."""
-        super().__init__(root)
+        super().__init__(root, KeyedTable(root / "returns", SCHEMA, KEYS), last_day)
         self._register = lost_register(lost_users)
-        self._last_day = last_day
-        schema = "user_id bigint, lost_on date, days array<date>, noticed_on date"
-        self._returns = KeyedTable(root / "returns", schema, ["user_id"])
 
     def transform(self, source: DataFrame) -> DataFrame:
-        postings = source.where(F.col("post_day") <= self._last_day)
-        return postings.select(F.col("shipper_id").alias("user_id"), "post_day", "dt")
+        return source.select(F.col("shipper_id").alias("user_id"), "post_day", "dt")
 
     def condense(self, batch: DataFrame) -> DataFrame:
         # Reduced to days first, so that a bulk poster does not overload the join.
-        return (
-            batch.groupBy("user_id", "post_day")
-            .agg(F.min("dt").alias("dt"))
-            .join(self._register, "user_id")
-            .where(F.col("post_day") > F.col("lost_on"))
-            .groupBy("user_id", "lost_on")
-            .agg(collect_calendar(F.col("post_day")).alias("new_days"), F.min("dt").alias("dt"))
-        )
+        return batch.groupBy(KEYS).agg(F.min("dt").alias("noticed_on"), F.max("dt").alias("dt"))
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        merged = batch.join(self._returns.read().drop("lost_on"), "user_id", "left").select(
-            "user_id",
-            "lost_on",
-            merge_calendars(F.col("new_days"), F.col("days")).alias("days"),
-            F.least("dt", "noticed_on").alias("noticed_on"),
-        )
-        self._returns.upsert(merged)
+    def apply(self, batch: DataFrame, clock: date) -> None:
+        with cached(batch.join(self._register, "user_id").where("post_day > lost_on")) as returns:
+            merged = (
+                returns.unionByName(self.table.matching(returns))
+                .groupBy(KEYS)
+                .agg(F.max("lost_on").alias("lost_on"), F.min("noticed_on").alias("noticed_on"))
+            )
+            self.table.upsert(merged, clock=str(clock))
 
     def read(self) -> DataFrame:
-        return self._returns.read().select(
-            "user_id",
-            "lost_on",
-            F.array_min("days").alias("returned_on"),
-            F.size("days").cast("bigint").alias("n_days"),
-            "noticed_on",
+        """One row per account that has returned by the clock."""
+        return (
+            self.table.read()
+            .where(F.col("post_day") <= self.clock)
+            .groupBy("user_id")
+            .agg(
+                F.max("lost_on").alias("lost_on"),
+                F.min("post_day").alias("returned_on"),
+                F.count("*").alias("n_days"),
+                F.min("noticed_on").alias("noticed_on"),
+            )
         )

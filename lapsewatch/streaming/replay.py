@@ -1,51 +1,58 @@
 """Feeding a stored table to a streaming job, to try the job out on past data."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import math
+from collections import defaultdict
+from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.sources.scratch import temporary_workspace
 from lapsewatch.streaming.job import StreamJob
 
-DELIVERIES = 3
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+MIN_DELIVERIES = 3
+ROWS_PER_DELIVERY = 500_000_000
 
 
-def replay(job: StreamJob, rows: DataFrame, arrival: Column, deliveries: int = DELIVERIES) -> None:
+def replay_tables(job: StreamJob, tables: Mapping[str, DataFrame], arrival: Column) -> None:
     """Hand all rows to the job as files, in the order of the number ``arrival``.
 
-    The rows are cut into deliveries of similar size. The job stops after each one, and resumes from
-    its checkpoint for the next.
+    Each table arrives in the folder of its name. The job stops after each delivery, and resumes from
+    its checkpoint for the next. A delivery is one batch, since its files are in no order.
     """
-    fractions = [(index + 1) / deliveries for index in range(deliveries)]
-    last_arrivals = rows.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] or []
-    delivery = sum((F.when(arrival > last, 1).otherwise(0) for last in last_arrivals), F.lit(0))
+    arrivals = reduce(DataFrame.union, (rows.select(arrival) for rows in tables.values()))
+    last_arrivals = F.lit(delivery_cuts(arrivals)).cast("array<bigint>")
+    delivery = F.size(F.filter(last_arrivals, lambda last: arrival > last)).alias("delivery")
     content = "line" if job.file_format == "text" else "*"
-    labelled = rows.select(content, delivery.alias("delivery"))
 
-    spark = rows.sparkSession
-    with temporary_workspace(spark, "replay") as workspace, _one_state_store_per_core(spark):
+    with temporary_workspace(arrivals.sparkSession, "replay") as workspace:
         waiting, inbox = workspace / "waiting", workspace / "inbox"
-        labelled.write.save(str(waiting), format=job.file_format, partitionBy="delivery")
-        for index in range(deliveries):
-            if (files := waiting / f"delivery={index}").exists():
-                files.move_to(inbox / str(index))
-                job.drain(str(inbox))
+        senders = defaultdict(list)
+        for name, rows in tables.items():
+            writer = rows.select(content, delivery).write
+            writer.save(str(waiting / name), format=job.file_format, partitionBy="delivery")
+            for folder in (waiting / name).names("delivery=*"):
+                senders[int(folder.removeprefix("delivery="))].append(name)
+        for number, names in sorted(senders.items()):
+            for name in names:
+                (waiting / f"{name}/delivery={number}").move_to(inbox / f"{name}/{number}")
+            job.drain(str(inbox), max_batch_bytes=None)
 
 
-def replay_messages(job: StreamJob, messages: DataFrame, deliveries: int = DELIVERIES) -> None:
+def replay(job: StreamJob, rows: DataFrame, arrival: Column) -> None:
+    """:func:`replay_tables` for a job with one input."""
+    replay_tables(job, {"rows": rows}, arrival)
+
+
+def replay_messages(job: StreamJob, messages: DataFrame) -> None:
     """Replay cargo messages in the order of their delivery days."""
-    replay(job, messages, F.unix_date("dt"), deliveries)
-
-
-@contextmanager
-def _one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
-    """Batch sessions count on Spark to merge surplus partitions, which it cannot do for state."""
-    configured = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+    replay(job, messages, F.unix_date("dt"))
+
+
+def delivery_cuts(arrivals: DataFrame, rows_per_delivery: int = ROWS_PER_DELIVERY) -> list[int]:
+    """The values of a one-column table after which a new delivery of about this size begins."""
+    n_deliveries = max(MIN_DELIVERIES, math.ceil(arrivals.count() / rows_per_delivery))
+    fractions = [number / n_deliveries for number in range(1, n_deliveries)]
+    cuts = F.percentile_approx("arrival", fractions, 30 * n_deliveries)
+    return sorted(set(arrivals.toDF("arrival").agg(cuts).first()[0] or []))

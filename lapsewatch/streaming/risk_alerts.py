@@ -5,59 +5,72 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.dates import to_date
 from lapsewatch.operators import live_codes
 from lapsewatch.sources.keyed_table import KeyedTable
-from lapsewatch.sources.location import Location
-from lapsewatch.sources.sinks import append_batch, read_batches
-from lapsewatch.streaming.job import GRACE_DAYS, StreamJob, holds_batch, is_timely
+from lapsewatch.sources.location import Location, OwnedFolder
+from lapsewatch.sources.scratch import cached
+from lapsewatch.sources.sinks import read_batches
+from lapsewatch.streaming.clocked import ClockedJob
+from lapsewatch.streaming.job import GRACE_DAYS, is_timely
 
-FEED_SCHEMA = "shipper_id bigint, changed_on date, old_code int, new_code int, loss_milli int"
-FIRST_CLOCK = date(1970, 1, 1)
+FEED_SCHEMA = (
+    "shipper_id bigint, change_no int, changed_on date, old_code int, new_code int, loss_milli int"
+)
 
 
-class RiskAlerts(StreamJob):
-    """Reports every change of a shipper's risk code, dated the delivery day on which it happened.
+class RiskAlerts(ClockedJob):
+    """Reports every change of a shipper's risk code once, numbered in order by ``change_no``.
 
-    A shipper's code on a day is its score from the timely messages delivered by then. Postings
-    change it as they arrive, and silence changes it as the clock, the latest delivery day, moves
-    on. Later messages are dropped, which keeps the state at 14 counts and 9 dates per shipper.
+    A shipper's code on a day is its score from the timely messages delivered by the end of that day.
+    A change is sent as soon as nothing can overturn it. That is at once for a fresh posting, which
+    clears the code. Any other change waits until the clock has left its day, because a posting may
+    still be on its way. How a day is cut into batches therefore makes no difference to the codes.
+
+    Untimely messages only move the clock, which keeps the state at a fixed size per shipper.
     """
 
+    batch_schema = "shipper_id bigint, day date, known_on date"
+
     def __init__(self, root: Location) -> None:
-        super().__init__(root)
-        self._state = KeyedTable(root / "state", live_codes.STATE_SCHEMA, ["shipper_id"])
+        super().__init__(root, KeyedTable(root / "state", live_codes.STATE_SCHEMA, ["shipper_id"]))
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return source.where(is_timely()).select("shipper_id", "post_day", "dt")
+        return source.select("shipper_id", "post_day", "dt")
 
     def condense(self, batch: DataFrame) -> DataFrame:
         # A file that turns up behind the clock is delivered now, and may thereby be too late.
-        return (
-            batch.withColumn("dt", F.greatest("dt", F.lit(self._clock())))
-            .where(is_timely())
-            .groupBy("shipper_id", F.col("post_day").alias("day"))
-            .agg(F.min("dt").alias("known_on"), F.max("dt").alias("dt"))
+        known_on = F.greatest("dt", F.lit(self.clock))
+        counts = is_timely() & (F.datediff(known_on, "post_day") <= GRACE_DAYS)
+        return batch.groupBy("shipper_id", F.when(counts, F.col("post_day")).alias("day")).agg(
+            F.min(known_on).alias("known_on"), F.max("dt").alias("dt")
         )
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if holds_batch(self._state, batch_id):
-            return
-        since, until = self._clock(), batch.agg(F.max("dt")).first()[0]
-        # While the clock stands still, only the shippers who posted can change.
-        state = self._state.read() if until > since else self._state.matching(batch)
-        shippers = live_codes.with_arrivals(state, batch.drop("dt"))
-        changes = live_codes.code_changes(shippers, since, until, GRACE_DAYS)
-        append_batch(changes, self.root / "feed", batch_id)
-        updated = live_codes.updated_state(shippers, GRACE_DAYS)
-        self._state.upsert(updated, batch=batch_id, clock=str(until))
+    def apply(self, batch: DataFrame, clock: date) -> None:
+        """A replayed batch brings only days that are known or too late, and so changes nothing."""
+        self._send()
+        since = self.clock
+        due = self.table.keys_where((F.col("due_on") >= since) & (F.col("due_on") < clock))
+        state = self.table.matching(batch.select("shipper_id").union(due))
+        with (
+            cached(live_codes.with_arrivals(state, batch)) as shippers,
+            cached(live_codes.code_changes(shippers, since, clock, GRACE_DAYS)) as changes,
+        ):
+            outbox = OwnedFolder(self.root / "outbox", "changes")
+            changes.where("is_certain").drop("is_certain").write.parquet(str(outbox))
+            updated = live_codes.updated_state(shippers, changes, GRACE_DAYS)
+            self.table.upsert(updated, clock=str(clock), outbox=outbox.name)
+        self._send()
+
+    def advance_clock(self, day: date) -> None:
+        """Send the changes of all days before ``day``, whose deliveries are known to be complete."""
+        self._send()
+        super().advance_clock(day)
 
     def read(self) -> DataFrame:
         return read_batches(self.root / "feed", FEED_SCHEMA)
 
-    def read_state(self) -> DataFrame:
-        """All that the job remembers of each shipper."""
-        return self._state.read()
-
-    def _clock(self) -> date:
-        return to_date(self._state.progress.get("clock", FIRST_CLOCK))
+    def _send(self) -> None:
+        """Add the changes that were committed with the state to the feed, unless that is done."""
+        name = self.table.progress.get("outbox")
+        if name and (outbox := self.root / "outbox" / name).exists():
+            outbox.move_to(self.root / f"feed/batch={self.table.version}")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.operators.merging import MERGED_PROFILE_SCHEMA, merge_text_profiles
 from lapsewatch.sources import lines
+from lapsewatch.sources.day_table import DayTable
 from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.sources.lines import SEPARATOR, STANDARD_LAYOUT, RawLayout
 from lapsewatch.sources.location import Location
@@ -30,7 +31,7 @@ class ActiveDayIngest(TextFeed):
     """Appends each pair of shipper and active day to a table, the first time it is seen.
 
     No line is ever too late, so a watermark could not bound any state. The table itself serves to
-    recognise repeats. It is sorted by day, and a batch reads only the days that it mentions.
+    recognise repeats. It has a folder per day, and a batch reads only the days that it mentions.
     """
 
     def __init__(
@@ -39,6 +40,7 @@ class ActiveDayIngest(TextFeed):
         super().__init__(root)
         self._shippers = shippers
         self._layout = layout
+        self._days = DayTable(root / "active_days", "user_id string, post_day date", "post_day")
 
     def transform(self, source: DataFrame) -> DataFrame:
         return lines.parse_cargo_lines(source, self._layout)
@@ -49,18 +51,12 @@ class ActiveDayIngest(TextFeed):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._set_aside(batch, batch_id)
         postings = lines.valid_rows(batch).select("user_id", "post_day")
-        # As text, because wrong clocks give years that Python cannot hand back to Spark as dates.
-        days = postings.agg(F.collect_set("post_day").cast("array<string>")).first()[0]
-        known = self.read().where(F.col("post_day").isin(days))
-        new_days = (
-            postings.join(self._shippers, "user_id", "left_semi")
-            .join(known, ["user_id", "post_day"], "left_anti")
-            .sortWithinPartitions("post_day")
-        )
-        append_batch(new_days, self.root / "active_days", batch_id)
+        by_shippers = postings.join(self._shippers, "user_id", "left_semi")
+        known = self._days.on_days_of(postings)
+        self._days.append(by_shippers.join(known, ["user_id", "post_day"], "left_anti"))
 
     def read(self) -> DataFrame:
-        return read_batches(self.root / "active_days", "user_id string, post_day date")
+        return self._days.read()
 
 
 class ProfileUpdates(TextFeed):

@@ -1,20 +1,28 @@
 """The streaming jobs batch by batch, with a crash that makes Spark replay a finished batch."""
 
 import random
+from datetime import datetime, timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lapsewatch.queries import streams
 from lapsewatch.queries.streams_sql import STREAM_LIVE_RISK_ALERTS
+from lapsewatch.sources.day_table import DayTable
 from lapsewatch.sources.keyed_table import KeyedTable
+from lapsewatch.sources.tables import MESSAGE_SCHEMA
+from lapsewatch.streaming.catalog import STREAMS
 from lapsewatch.streaming.daily_activity import DailyActivity
 from lapsewatch.streaming.idle_alerts import IdleAlerts
 from lapsewatch.streaming.live_profiles import LiveProfiles
 from lapsewatch.streaming.lost_returns import LostUserReturns
+from lapsewatch.streaming.replay import delivery_cuts
 from lapsewatch.streaming.risk_alerts import RiskAlerts
 from lapsewatch.streaming.text_feeds import ActiveDayIngest, ProfileUpdates
 from tests.support import (
     POSTING_SCHEMA,
+    Crash,
     assert_close,
     cargo_line,
     crash_once,
@@ -24,6 +32,7 @@ from tests.support import (
     records_of,
     rows,
     run_sql,
+    snapshot,
     text_profiles,
     write_lines,
     write_parquet,
@@ -34,20 +43,20 @@ from tests.support import (
 def deliver(tmp_path, monkeypatch):
     """Put one file into the inbox and run the job. With ``crash``, its batch is written twice."""
 
-    def run(job, content, crash=False):
+    def run(job, content, crash=False, read=True):
         inbox = tmp_path / f"inbox-of-{job.root.name}"
         inbox.mkdir(exist_ok=True)
         name = f"file-{len(list(inbox.iterdir()))}"
         if job.file_format == "text":
             write_lines(inbox, content, name)
         else:
-            write_parquet(inbox / name, POSTING_SCHEMA, content)
+            write_parquet(inbox / name, MESSAGE_SCHEMA, content)
         if crash:
             crash_once(monkeypatch, job, "write_batch", after=True)
             with pytest.raises(StreamingQueryException, match="Crash"):
                 job.drain(str(inbox))
         job.drain(str(inbox))
-        return rows(job.read())
+        return rows(job.read()) if read else None
 
     return run
 
@@ -92,10 +101,10 @@ def test_daily_counts_are_exact_across_batches_and_close_after_the_grace(root, d
     assert min(rows(job.read_state(), "post_day")) == (day(7),)
 
 
-@pytest.mark.parametrize("commit", [1, 2])
+@pytest.mark.parametrize("commit", [(KeyedTable, "replace"), (DayTable, "append")])
 def test_daily_counts_survive_a_crash_before_either_commit(root, deliver, monkeypatch, commit):
     job = DailyActivity(root)
-    crash_once(monkeypatch, KeyedTable, "replace", on_call=commit)
+    crash_once(monkeypatch, *commit)
     with pytest.raises(StreamingQueryException, match="Crash"):
         deliver(job, [(1, 1, day(0), day(0)), (2, 1, day(20), day(20))])
     counts = deliver(job, [(2, 1, day(20), day(21))])
@@ -103,6 +112,31 @@ def test_daily_counts_survive_a_crash_before_either_commit(root, deliver, monkey
     assert rows(job.read_set_aside()) == []
 
 
+@pytest.mark.parametrize("name", ["open_ids", "active_days"])
+def test_a_small_batch_neither_rewrites_nor_opens_other_days(spark, root, tmp_path, deliver, name):
+    if name == "open_ids":
+        job, sent = DailyActivity(root), postings((1, 0), (1, 1), (2, 1))
+    else:
+        job = ActiveDayIngest(root, frame(spark, "user_id string", ["a", "b"]))
+        sent = [cargo_line("a", "20170101"), cargo_line("a", "20170102"), cargo_line("b", "20170102")]
+    deliver(job, sent[:2])
+    # Made unreadable, so that opening the first day would fail the batch.
+    other_day = snapshot(tmp_path / "root" / name / "2017-01-01")
+    for file in other_day:
+        file.write_bytes(b"spoiled")
+    before = snapshot(tmp_path / "root" / name)
+    deliver(job, sent[2:], read=False)
+    assert other_day and before.items() < snapshot(tmp_path / "root" / name).items()
+
+
+def test_a_message_that_is_set_aside_keeps_all_its_columns(spark, root, tmp_path, monkeypatch):
+    late = (1, 2, day(0), day(30), datetime(2017, 1, 1, 9), "from", "to", "steel", 3, 4, "remark")
+    write_parquet(tmp_path / "cargo_msgs.parquet", MESSAGE_SCHEMA, [late])
+    monkeypatch.setattr(streams, "new_workspace", lambda *_: root)
+    assert rows(streams.stream_daily_activity(spark, str(tmp_path))) == []
+    assert rows(DailyActivity(root).read_set_aside()) == [(*late, 1)]
+
+
 def test_a_file_for_a_closed_day_is_set_aside_rather_than_lost(root, deliver):
     job = DailyActivity(root)
     closed, _ = deliver(job, [(1, 1, day(0), day(0)), (2, 1, day(8), day(8))])
@@ -172,9 +206,27 @@ def test_returns_count_only_days_after_the_latest_entry(spark, root, deliver):
 def test_the_risk_feed_reports_silence_and_returns_but_drops_very_late_rows(root, deliver):
     job = RiskAlerts(root)
     assert deliver(job, postings((1, 0), (1, 1), (1, 2))) == []
-    entered = (1, day(4), None, 0, 1000)
-    assert deliver(job, postings((2, 12), (1, 4, 12)), crash=True) == [entered]
-    assert deliver(job, postings((1, 12))) == [entered, (1, day(12), 0, None, 0)]
+    entered = (1, 1, day(4), None, 0, 1000)
+    assert deliver(job, postings((1, 4, 12)), crash=True) == [entered]
+    assert deliver(job, postings((1, 12))) == [entered, (1, 2, day(12), 0, None, 0)]
+
+
+def test_a_day_that_arrives_in_several_batches_raises_no_false_alert(root, deliver):
+    job = RiskAlerts(root)
+    assert deliver(job, postings((1, 0), (1, 1), (1, 2), (3, 1), (3, 2), (2, 4))) == []
+    assert deliver(job, postings((1, 4))) == []
+    job.advance_clock(day(5))
+    assert rows(job.read()) == [(3, 1, day(4), None, 0, 1000)]
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_a_change_is_sent_once_wherever_moving_the_clock_dies(root, deliver, monkeypatch, after):
+    job = RiskAlerts(root)
+    deliver(job, postings((1, 0), (1, 1)))
+    crash_once(monkeypatch, KeyedTable, "upsert", after=after)
+    with pytest.raises(Crash):
+        job.advance_clock(day(9))
+    assert deliver(job, postings((2, 6))) == [(1, 1, day(3), None, 0, 1000)]
 
 
 def test_the_risk_feed_equals_daily_rescoring_while_its_state_stays_small(root, deliver, tmp_path):
@@ -187,9 +239,49 @@ def test_the_risk_feed_equals_daily_rescoring_while_its_state_stays_small(root,
         )
     )
     job = RiskAlerts(root)
-    for first, last in [(0, 17), (18, 18), (19, 24), (25, 50)]:
-        feed = deliver(job, [message for message in sent if day(first) <= message[3] <= day(last)])
+    in_order = sorted(chance.sample(sent, len(sent)), key=lambda message: message[3])
+    for first, last in pairwise([0, 400, 410, 440, 600, len(sent)]):
+        deliver(job, in_order[first:last], read=False)
+    job.advance_clock(job.clock + timedelta(1))
 
     write_parquet(tmp_path / "cargo_msgs.parquet", POSTING_SCHEMA, sent)
-    assert_close(feed, records_of(run_sql(tmp_path, STREAM_LIVE_RISK_ALERTS)))
-    assert max(len(recent) for (recent,) in rows(job.read_state(), "recent")) == 9
+    # A change that clears a code is sent before its day is over, with the loss of that moment.
+    comparable = "shipper_id, change_no, changed_on, old_code, new_code, loss_milli + 0 * new_code"
+    expected = run_sql(tmp_path, f"SELECT {comparable} FROM ({STREAM_LIVE_RISK_ALERTS})")
+    assert_close(rows(job.read().selectExpr(*comparable.split(", "))), records_of(expected))
+    assert max(len(recent) for (recent,) in rows(job.table.read(), "recent")) == 9
+
+
+def test_a_day_years_ahead_counts_only_once_the_clock_reaches_it(root, deliver, tmp_path):
+    lost_users = tmp_path / "lost_users.parquet"
+    write_parquet(lost_users, "user_id bigint, lost_on date", [(1, day(50))])
+    profiles, alerts, returns = jobs = [
+        STREAMS[name](root / name, str(lost_users))
+        for name in ("live-profiles", "idle-alerts", "lost-returns")
+    ]
+    for job in jobs:
+        deliver(job, postings((1, 0), (1, 1), (1, 3000, 100), (2, 3001, 100)), read=False)
+    assert rows(profiles.read(), "shipper_id") == [(1,)]
+    assert rows(profiles.scores(day(100)), "idle_days", "risk_code") == [(98, 0)]
+    assert rows(alerts.read()) == [(1, day(1), day(92), None)]
+    assert rows(returns.read()) == []
+
+    for job in jobs:
+        job.advance_clock(day(3000))
+    assert rows(profiles.read(), "last_day", "buckets.bucket") == [(day(3000), ["0", "[31,)"])]
+    assert rows(alerts.read()) == [(1, day(1), day(92), day(3000))]
+    assert rows(returns.read()) == [(1, day(50), day(3000), 1, day(100))]
+
+
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(root, tmp_path):
+    job, inbox = ProfileUpdates(root), tmp_path / "inbox"
+    for name in ("first", "second"):
+        write_lines(inbox, ["a#(1,1,1.000)#20170105"], name)
+    job.drain(str(inbox), max_batch_bytes=30)
+    assert (root / "checkpoint/commits").names("[0-9]") == ["0", "1"]
+    assert rows(job.read(), "items") == [("(1,2,1.000)",)]
+
+
+def test_a_longer_log_is_replayed_in_more_deliveries(spark):
+    assert len(delivery_cuts(spark.range(1000))) == 2
+    assert len(delivery_cuts(spark.range(1000), rows_per_delivery=100)) == 9
