@@ -116,23 +116,29 @@ def rolling_active(calendars: DataFrame, span: DayWindow, lengths: Sequence[int]
     )
 
 
-def lulls(calendars: DataFrame, span: DayWindow, weeks: int = 8, below: float = 0.75) -> DataFrame:
+def lulls(
+    calendars: DataFrame, span: DayWindow, logged: DayWindow, weeks: int = 8, below: float = 0.75
+) -> DataFrame:
     """Each day's active subjects against the median of the same weekday in the ``weeks`` before.
 
     A day ``is_lull`` if the ratio is under ``below``, as on holidays or when a delivery is missing.
+    Only ``logged`` days count towards the median. It is null until half of the weeks are logged, and
+    without a median above zero there is no verdict.
     """
     reach = DayWindow(span.start - timedelta(weeks=weeks), span.end)
     day = F.col("day")
     # Ordered over one row per day of the span.
     earlier = Window.partitionBy(F.dayofweek(day)).orderBy(day).rowsBetween(-weeks, -1)
+    observed = F.when(logged.holds(day), F.col("n_active"))
+    has_baseline = 2 * F.count(observed).over(earlier) >= weeks
     return (
         calendars.select(F.explode("days").alias("day"), F.lit(True).alias("active"))
         .where(reach.holds(day))
         .unionByName(reach.frame(calendars.sparkSession, "day"), allowMissingColumns=True)
         .groupBy(day)
         .agg(F.count("active").alias("n_active"))
-        .withColumn("usual_active", F.percentile("n_active", 0.5).over(earlier))
+        .withColumn("usual_active", F.when(has_baseline, F.percentile(observed, 0.5).over(earlier)))
         .where(span.holds(day))
         .withColumn("activity_ratio", F.try_divide("n_active", "usual_active"))
-        .withColumn("is_lull", F.col("n_active") < below * F.col("usual_active"))
+        .withColumn("is_lull", F.col("activity_ratio") < below)
     )

@@ -16,10 +16,9 @@ from lapsewatch.functions.arrays import int_array
 from lapsewatch.functions.buckets import MILLI
 from lapsewatch.functions.days import days_up_to, first_day_after, recent_days
 from lapsewatch.functions.risk import LOST_AFTER_DAYS, NO_CODE
-from lapsewatch.operators.accounts import lost_register
 from lapsewatch.operators.history import coded_silences, scores_on
 from lapsewatch.operators.profiles import gap_profiles
-from lapsewatch.operators.scoring import at_risk, score_calendars, score_silences, with_gaps
+from lapsewatch.operators.scoring import score_calendars, score_silences, with_gaps
 
 
 def has_lapsed(next_day: Column, cutoff: Column, horizon: int = LOST_AFTER_DAYS) -> Column:
@@ -149,21 +148,37 @@ def return_rates(calendars: DataFrame, onsets: DayWindow, horizons: Sequence[int
     )
 
 
-def lead_times(entries: DataFrame, calendars: DataFrame, span: DayWindow) -> DataFrame:
-    """For each user's latest entry as lost within ``span``: its code then, and since when.
+def lead_times(entries: DataFrame, calendars: DataFrame, logged: DayWindow) -> DataFrame:
+    """For every user entered as lost: its code on the day of the entry, and since when it had one.
 
-    ``flagged_since`` is the first day of the running silence with any code; null without a code.
+    ``lost_on`` is the user's latest entry by the end of the ``logged`` days, or else its next one.
+    ``flagged_since`` is the first day of the running silence with any code. ``status`` is ``flagged``
+    or ``not_flagged``, or says why there is no score: the entry is ``undated``, in the ``future`` or
+    ``before_log``, or the user was ``unscored`` with fewer than two active days.
     """
-    register = lost_register(entries.where(span.holds(F.col("lost_on"))))
-    posters = register.join(calendars.withColumnRenamed("shipper_id", "user_id"), "user_id")
-    known_then = with_gaps(posters.withColumn("days", days_up_to(F.col("days"), F.col("lost_on"))))
-    flagged = (
-        at_risk(score_silences(gap_profiles(known_then), F.col("last_day"), F.col("lost_on")))
+    lost_on = F.col("lost_on")
+    chosen = F.coalesce(F.max(F.when(lost_on <= logged.end, lost_on)), F.min(lost_on))
+    register = entries.groupBy("user_id").agg(chosen.alias("lost_on"))
+    posters = register.where(logged.holds(lost_on)).join(calendars.toDF("user_id", "days"), "user_id")
+    known_then = with_gaps(posters.withColumn("days", days_up_to(F.col("days"), lost_on)))
+    scored = (
+        score_silences(gap_profiles(known_then), F.col("last_day"), lost_on)
         .groupBy("user_id")
-        .agg(F.min("risk_code").alias("risk_code"), F.min("as_of").alias("flagged_since"))
+        .agg(
+            F.when(F.count("risk_code") > 0, "flagged").otherwise("not_flagged").alias("status"),
+            F.min("risk_code").alias("risk_code"),
+            F.min(F.when(F.col("risk_code").isNotNull(), F.col("as_of"))).alias("flagged_since"),
+        )
+    )
+    status = (
+        F.when(lost_on.isNull(), "undated")
+        .when(lost_on > logged.end, "future")
+        .when(lost_on <= logged.start, "before_log")
+        .otherwise(F.nvl("status", F.lit("unscored")))
     )
-    lead_days = F.datediff("lost_on", "flagged_since")
-    return register.join(flagged, "user_id", "left").withColumn("lead_days", lead_days)
+    lead_days = F.datediff(lost_on, "flagged_since")
+    judged = register.join(scored, "user_id", "left")
+    return judged.withColumns({"status": status, "lead_days": lead_days})
 
 
 def _with_outcome(calendars: DataFrame, cutoff: date) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.operators import engagement
-from lapsewatch.queries.marketplace import AS_OF, past_year, read_calendars
+from lapsewatch.queries.marketplace import AS_OF, logged_days, past_year, read_calendars
 from lapsewatch.sources.tables import read_table
 
 
@@ -28,4 +28,5 @@ def rolling_active_shippers(spark: SparkSession, sf_dir: str, as_of: date = AS_O
 
 def market_lulls(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Days on which the whole market was quiet, so a swollen risk list is not taken for churn."""
-    return engagement.lulls(read_calendars(spark, sf_dir, as_of), past_year(as_of))
+    logged = logged_days(spark, sf_dir, as_of)
+    return engagement.lulls(read_calendars(spark, sf_dir, as_of), past_year(as_of), logged)

@@ -45,8 +45,10 @@ MARKET_LULLS = f"""
         FROM ({dates("DATE '2016-06-01' - 56", AS_OF)})
         LEFT JOIN ({ACTIVE_DAYS}) ON post_day = as_of GROUP BY as_of)
     SELECT *, n_active / nullif(usual_active, 0) AS activity_ratio,
-           4 * n_active < 3 * usual_active AS is_lull
-    FROM (SELECT today.day, today.n_active, median(earlier.n_active) AS usual_active
+           4 * n_active < 3 * nullif(usual_active, 0) AS is_lull
+    FROM (SELECT today.day, today.n_active,
+                 if(count(earlier.day) >= 4, median(earlier.n_active), NULL) AS usual_active
           FROM daily AS today
-          JOIN daily AS earlier ON today.day - earlier.day IN (7, 14, 21, 28, 35, 42, 49, 56)
+          LEFT JOIN (FROM daily WHERE day >= (SELECT min(dt) FROM cargo_msgs)) AS earlier
+            ON today.day - earlier.day IN (7, 14, 21, 28, 35, 42, 49, 56)
           WHERE today.day >= DATE '2016-06-01' GROUP BY ALL)"""

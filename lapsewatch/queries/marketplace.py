@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.dates import DayWindow, month_ends_before
 from lapsewatch.functions.risk import LOST_AFTER_DAYS
@@ -31,6 +32,12 @@ def backtest_cutoff(as_of: date) -> date:
     return as_of - timedelta(LOST_AFTER_DAYS)
 
 
+def logged_days(spark: SparkSession, folder: str, as_of: date) -> DayWindow:
+    """The days from the log's first delivery up to ``as_of``."""
+    first = read_table(spark, folder, "cargo_msgs").agg(F.min("dt")).first()[0]
+    return DayWindow(first - timedelta(1) if first else as_of, as_of)
+
+
 def read_calendars(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
     """Every poster's active days up to ``as_of``."""
     return shipper_calendars(read_table(spark, folder, "cargo_msgs"), as_of)

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.dates import DayWindow, month_ends_before
 from lapsewatch.models.calibration import calibrate
 from lapsewatch.operators import evaluation
-from lapsewatch.queries.marketplace import AS_OF, backtest_cutoff, past_year, read_calendars
+from lapsewatch.queries.marketplace import (
+    AS_OF,
+    backtest_cutoff,
+    logged_days,
+    past_year,
+    read_calendars,
+)
 from lapsewatch.sources.tables import read_table
 
 CUTOFF_MONTHS = 7
@@ -51,8 +57,8 @@ def return_rates_by_code(spark: SparkSession, sf_dir: str, as_of: date = AS_OF)
 
 def lost_entry_lead_times(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """For each account that staff entered as lost: how much earlier the scores had flagged it."""
-    entries = read_table(spark, sf_dir, "lost_users")
-    return evaluation.lead_times(entries, read_calendars(spark, sf_dir, as_of), past_year(as_of))
+    entries, logged = read_table(spark, sf_dir, "lost_users"), logged_days(spark, sf_dir, as_of)
+    return evaluation.lead_times(entries, read_calendars(spark, sf_dir, as_of), logged)
 
 
 def _past_cases(spark: SparkSession, folder: str, as_of: date) -> DataFrame:

@@ -111,14 +111,21 @@ RETURN_RATES_BY_CODE = f"""
 
 LOST_ENTRY_LEAD_TIMES = f"""
     WITH register AS (
-        SELECT user_id AS shipper_id, max(lost_on) AS lost_on FROM lost_users
-        WHERE lost_on BETWEEN DATE '2016-06-01' AND {AS_OF} GROUP BY user_id),
+        SELECT user_id AS shipper_id,
+               coalesce(max(lost_on) FILTER (lost_on <= {AS_OF}), min(lost_on)) AS lost_on
+        FROM lost_users GROUP BY user_id),
     silences AS (
-        SELECT shipper_id, lost_on, max(post_day) FILTER (post_day <= lost_on) AS last_day
-        FROM register LEFT JOIN ({ACTIVE_DAYS}) USING (shipper_id) GROUP BY shipper_id, lost_on)
-    SELECT shipper_id AS user_id, lost_on,
-           arg_max_null(risk_code, as_of) FILTER (as_of <= lost_on) AS risk_code,
-           min(as_of) FILTER (as_of <= lost_on AND loss_milli >= 700) AS flagged_since,
-           (lost_on - flagged_since)::INT AS lead_days
-    FROM silences LEFT JOIN ({_SILENT_DAYS}) USING (shipper_id, last_day)
-    GROUP BY shipper_id, lost_on"""
+        SELECT shipper_id, lost_on, max(post_day) FILTER (post_day <= lost_on) AS last_day,
+               CASE WHEN lost_on IS NULL THEN 'undated' WHEN lost_on > {AS_OF} THEN 'future'
+                    WHEN (lost_on >= (SELECT min(dt) FROM cargo_msgs)) IS NOT TRUE THEN 'before_log'
+               END AS obstacle
+        FROM register LEFT JOIN ({ACTIVE_DAYS}) USING (shipper_id) GROUP BY shipper_id, lost_on),
+    scored AS (
+        SELECT shipper_id, arg_max_null(risk_code, as_of) AS risk_code,
+               min(as_of) FILTER (loss_milli >= 700) AS flagged_since,
+               if(flagged_since IS NULL, 'not_flagged', 'flagged') AS verdict
+        FROM silences JOIN ({_SILENT_DAYS}) USING (shipper_id, last_day)
+        WHERE obstacle IS NULL AND as_of <= lost_on GROUP BY shipper_id)
+    SELECT shipper_id AS user_id, lost_on, coalesce(obstacle, verdict, 'unscored') AS status,
+           risk_code, flagged_since, (lost_on - flagged_since)::INT AS lead_days
+    FROM silences LEFT JOIN scored USING (shipper_id)"""
