@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from lapsewatch.session import ship_code_with_tasks
 from lapsewatch.sources.scratch import checkpoint
 
-# Up to this many cells (a few MB) are fetched once rather than scanned in every iteration.
-MAX_FETCHED_CELLS = 100_000
-
 # Takes one array per statistic and returns one row of values per term.
 Terms = Callable[..., np.ndarray]
 
@@ -24,33 +21,20 @@ class Cells:
     number is limited by the observed time span, however many subjects there are.
     """
 
-    def __init__(
-        self, subjects: DataFrame, statistics: Sequence[str], max_fetched: int = MAX_FETCHED_CELLS
-    ) -> None:
+    def __init__(self, subjects: DataFrame, statistics: Sequence[str]) -> None:
         self._cells = checkpoint(subjects.groupBy(*statistics).count())
-        n_cells, n_subjects = self._cells.agg(F.count("*"), F.sum("count")).first()
-        self.n_subjects: int = n_subjects or 0
-        self._fetched = None
-        if n_cells <= max_fetched:
-            in_order = [(statistic, "ascending") for statistic in statistics]
-            self._fetched = self._cells.toArrow().sort_by(in_order)
+        self.n_subjects: int = self._cells.agg(F.sum("count")).first()[0] or 0
 
     def mean(self, terms: Terms) -> np.ndarray:
-        """The mean of each term over all subjects."""
-        if self._fetched is not None:
-            return _weighted_sums(self._fetched, terms) / self.n_subjects
+        """The mean of each term over all subjects. Tasks sum the cells; only totals are fetched."""
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                sums = _weighted_sums(batch, terms)
+                *statistics, weights = (column.to_numpy() for column in batch.columns)
+                sums = (terms(*statistics) * weights).sum(axis=1)
                 yield pa.record_batch({"term": np.arange(len(sums)), "value": sums})
 
         ship_code_with_tasks()
         partial = self._cells.mapInArrow(partial_sums, "term bigint, value double")
         totals = sorted(partial.groupBy("term").sum("value").collect())
         return np.array([total for _, total in totals]) / self.n_subjects
-
-
-def _weighted_sums(cells: pa.RecordBatch | pa.Table, terms: Terms) -> np.ndarray:
-    *statistics, weights = (column.to_numpy() for column in cells.columns)
-    return (terms(*statistics) * weights).sum(axis=1)

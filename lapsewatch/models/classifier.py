@@ -1,22 +1,19 @@
 """A learned chance of staying away for 90 days, and the reasons behind it."""
 
-import math
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.risk import LOST_AFTER_DAYS
 from lapsewatch.models.features import FEATURE_MEANINGS, activity_cases, with_account_features
-from lapsewatch.models.linear import Inputs, LinearScore
+from lapsewatch.models.linear import LinearScore, fit_log_odds
 from lapsewatch.operators.evaluation import has_lapsed
 from lapsewatch.sources.scratch import checkpoint
 
 # Training cutoffs lie this many days back. None is nearer than the 90 days an outcome takes.
 TRAINING_LAGS = tuple(LOST_AFTER_DAYS + extra for extra in (0, 30, 60, 90))
-RIDGE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -27,20 +24,10 @@ class LapseClassifier:
 
     @classmethod
     def fit(cls, training: DataFrame) -> "LapseClassifier":
-        n_cases, n_lapsed = training.agg(F.count("*"), F.count_if("lapsed")).first()
-        inputs = Inputs.fit(training, FEATURE_MEANINGS)
-        if n_lapsed in (0, n_cases) or not inputs.means:
-            base_odds = (n_lapsed + 1) / (n_cases - n_lapsed + 1)
-            return cls(LinearScore(inputs, math.log(base_odds)))
-        rows = training.select(
-            inputs.vector().alias("features"), F.col("lapsed").cast("double").alias("label")
-        )
-        # With few features, reweighted least squares needs far fewer passes than gradient descent.
-        model = GeneralizedLinearRegression(family="binomial", regParam=RIDGE).fit(rows)
-        return cls(LinearScore(inputs, model.intercept, model.coefficients.toArray().tolist()))
+        return cls(fit_log_odds(training, FEATURE_MEANINGS, "lapsed"))
 
     def predict(self, cases: DataFrame) -> DataFrame:
-        return cases.withColumn("p_lapse", 1 / (1 + F.exp(-self.log_odds.value())))
+        return cases.withColumn("p_lapse", self.log_odds.chance())
 
     def explain(self, cases: DataFrame, n_reasons: int = 3) -> DataFrame:
         """Each case's strongest reasons: the features that move its log-odds the furthest."""
@@ -59,10 +46,12 @@ class LapseClassifier:
         strongest = F.slice(F.sort_array(F.array(*map(reason, FEATURE_MEANINGS))), 1, n_reasons)
         push = F.col("contribution")
         effect = F.when(push > 0, "raises").when(push < 0, "lowers").otherwise("none")
+        case = ["shipper_id", "cutoff", "p_lapse"]
         return (
             self.predict(cases)
-            .select("shipper_id", "p_lapse", F.posexplode(strongest).alias("index", "why"))
-            .select("shipper_id", "p_lapse", (F.col("index") + 1).alias("reason_rank"), "why.*")
+            .select(*case, F.posexplode(strongest).alias("index", "why"))
+            .select(*case, (F.col("index") + 1).alias("reason_rank"), "why.*")
+            .withColumnRenamed("cutoff", "as_of")
             .withColumn("effect", effect)
             .drop("weakness")
         )

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.models.cells import MAX_FETCHED_CELLS, Cells
+from lapsewatch.models.cells import Cells
 
 STATISTICS = ("repeats", "span_days", "age_days")
 MAX_ITERATIONS = 200
@@ -49,9 +49,9 @@ def repeat_statistics(calendars: DataFrame, as_of: date) -> DataFrame:
     return calendars.withColumns(statistics).drop("days")
 
 
-def fit_dropout_model(statistics: DataFrame, max_fetched: int = MAX_FETCHED_CELLS) -> DropoutModel:
+def fit_dropout_model(statistics: DataFrame) -> DropoutModel:
     """Maximise the likelihood over all subjects, searching in the logarithms of the parameters."""
-    cells = Cells(statistics, STATISTICS, max_fetched)
+    cells = Cells(statistics, STATISTICS)
 
     def likelihood(logarithms: np.ndarray) -> tuple[float, np.ndarray]:
         parameters = np.exp(logarithms)

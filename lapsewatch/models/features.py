@@ -42,16 +42,21 @@ def activity_cases(calendars: DataFrame, cutoffs: Iterable[date]) -> DataFrame:
 
     ``next_day``, the first activity after the cutoff, is for deriving outcomes and is no feature.
     """
+    cases = calendars.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+    is_recent = F.size(recent_days(F.col("days"), F.col("cutoff"), RECENT_DAYS)) > 0
+    return with_activity_features(cases.where(is_recent))
+
+
+def with_activity_features(cases: DataFrame) -> DataFrame:
+    """Replace the calendar of each case by its features at the case's ``cutoff``."""
     cutoff, days, recent = F.col("cutoff"), F.col("days"), F.col("recent")
-    known = (
-        calendars.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
-        .withColumn("recent", evaluated_once(recent_days(days, cutoff, RECENT_DAYS)))
-        .where(F.size(recent) > 0)
-        .withColumns({"next_day": first_day_after(days, cutoff), "days": days_up_to(days, cutoff)})
+    known = cases.withColumn("recent", evaluated_once(recent_days(days, cutoff, RECENT_DAYS)))
+    known = known.withColumns(
+        {"next_day": first_day_after(days, cutoff), "days": days_up_to(days, cutoff)}
     )
     silence = F.col("idle_days") + 1
     # One assumed wait of a week keeps the pace of barely seen shippers finite.
-    usual_wait = (F.datediff("last_day", F.array_min(recent)) + 7) / F.size(recent)
+    usual_wait = F.try_divide(F.datediff("last_day", F.array_min(recent)) + 7, F.size(recent))
     features = {
         "silence": silence,
         "postings_missed": silence / usual_wait,
@@ -64,7 +69,7 @@ def activity_cases(calendars: DataFrame, cutoffs: Iterable[date]) -> DataFrame:
         "posted_once": F.size(days) == 1,
     }
     return score_profiles(gap_profiles(known), cutoff).select(
-        "shipper_id", "cutoff", "idle_days", "next_day", *_as_numbers(features)
+        *cases.drop("days").columns, "idle_days", "next_day", *_as_numbers(features)
     )
 
 

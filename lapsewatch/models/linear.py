@@ -1,15 +1,18 @@
-"""The linear score behind the lapse classifier and the return-time model."""
+"""The linear score behind the lapse classifier, the uplift model and the return-time model."""
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Fitted numbers are cut to this many decimals. The digits beyond depend on the order in which
 # partitions happen to be summed, and would make reruns differ.
 DECIMALS = 5
+RIDGE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -51,3 +54,20 @@ class LinearScore:
 
     def value(self) -> Column:
         return sum(self.contributions().values(), F.lit(round(self.intercept, DECIMALS)))
+
+    def chance(self) -> Column:
+        """The chance whose log-odds the score is."""
+        return 1 / (1 + F.exp(-self.value()))
+
+
+def fit_log_odds(training: DataFrame, features: Iterable[str], outcome: str) -> LinearScore:
+    """Logistic regression on a boolean ``outcome``; the smoothed base odds if nothing varies."""
+    n_cases, n_true = training.agg(F.count("*"), F.count_if(outcome)).first()
+    inputs = Inputs.fit(training, features)
+    if n_true in (0, n_cases) or not inputs.means:
+        return LinearScore(inputs, math.log((n_true + 1) / (n_cases - n_true + 1)))
+    label = F.col(outcome).cast("double").alias("label")
+    rows = training.select(inputs.vector().alias("features"), label)
+    # With few features, reweighted least squares needs far fewer passes than gradient descent.
+    model = GeneralizedLinearRegression(family="binomial", regParam=RIDGE).fit(rows)
+    return LinearScore(inputs, model.intercept, model.coefficients.toArray().tolist())

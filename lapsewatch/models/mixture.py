@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.models.cells import MAX_FETCHED_CELLS, Cells
+from lapsewatch.models.cells import Cells
 from lapsewatch.operators.scoring import with_gaps
 
 CLASS_SCHEMA = "class_id int, weight double, daily_rate double, n_shippers bigint"
@@ -18,7 +18,6 @@ def fit_pace_classes(
     calendars: DataFrame,
     start_rates: Sequence[float] = (0.5, 0.1, 0.02),
     iterations: int = 20,
-    max_fetched: int = MAX_FETCHED_CELLS,
 ) -> DataFrame:
     """The ``weight`` and ``daily_rate`` of each class, from all subjects with two active days.
 
@@ -27,7 +26,7 @@ def fit_pace_classes(
     repeats = F.size("days") - 1
     empty_days = F.datediff(F.array_max("days"), F.array_min("days")) - repeats
     subjects = with_gaps(calendars).select(repeats.alias("active"), empty_days.alias("empty"))
-    cells = Cells(subjects, subjects.columns, max_fetched)
+    cells = Cells(subjects, subjects.columns)
     if cells.n_subjects == 0:
         return calendars.sparkSession.createDataFrame([], CLASS_SCHEMA)
 

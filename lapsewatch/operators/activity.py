@@ -65,10 +65,32 @@ def daily_postings(messages: DataFrame) -> DataFrame:
 
 def offered_freight(messages: DataFrame, as_of: date) -> DataFrame:
     """Each poster's ``freight_cents``. A message delivered twice counts once, at its top price."""
+    return _prices(messages, as_of).groupBy("shipper_id").agg(F.sum("price").alias("freight_cents"))
+
+
+def plausible_freight(messages: DataFrame, as_of: date, max_ratio: int = 100) -> DataFrame:
+    """:func:`offered_freight`, beside ``plausible_cents``, a sum that mistyped prices cannot sway.
+
+    A price is suspect if it is negative or over ``max_ratio`` times the market's median. Such
+    messages are counted in ``n_suspect`` and valued at that median.
+    """
+    asked = F.col("freight_cents")
+    # Cut to two leading digits, prices take few values, so their exact median needs little memory.
+    unit = F.pow(10, F.greatest(F.length(asked) - 2, F.lit(0)))
+    priced = messages.where((asked > 0) & (F.col("post_day") <= as_of))
+    median = priced.agg(F.median(F.floor(asked / unit) * unit)).first()[0] or 0.0
+
+    is_suspect = ~F.col("price").between(0, max_ratio * median)
+    return _prices(messages, as_of).groupBy("shipper_id").agg(
+        F.sum("price").alias("freight_cents"),
+        F.count_if(is_suspect).alias("n_suspect"),
+        F.sum(F.when(is_suspect, int(median)).otherwise(F.col("price"))).alias("plausible_cents"),
+    )
+
+
+def _prices(messages: DataFrame, as_of: date) -> DataFrame:
     return (
         messages.where(F.col("shipper_id").isNotNull() & (F.col("post_day") <= as_of))
         .groupBy("shipper_id", "msg_id")
         .agg(F.coalesce(F.max("freight_cents"), F.lit(0)).alias("price"))
-        .groupBy("shipper_id")
-        .agg(F.sum("price").alias("freight_cents"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from lapsewatch.queries import (
     activity,
+    campaigns,
     engagement,
     estimates,
     ingestion,
@@ -26,6 +27,7 @@ TOPICS = (
     scores,
     trends,
     outreach,
+    campaigns,
     validation,
     engagement,
     streams,

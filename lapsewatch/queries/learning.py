@@ -11,9 +11,10 @@ from lapsewatch.models.classifier import LapseClassifier, lapse_cases
 from lapsewatch.models.clusters import cluster_rhythms
 from lapsewatch.models.dropout import fit_dropout_model, repeat_statistics
 from lapsewatch.models.features import RECENT_DAYS
+from lapsewatch.models.hazards import first_lapses, hazard_ratios
 from lapsewatch.models.mixture import fit_pace_classes
 from lapsewatch.models.return_time import ReturnTimeModel, return_cases
-from lapsewatch.operators.activity import offered_freight, shipper_calendars
+from lapsewatch.operators.activity import plausible_freight, shipper_calendars
 from lapsewatch.operators.profiles import gap_profiles
 from lapsewatch.queries.marketplace import AS_OF, backtest_cutoff, past_year, read_calendars
 from lapsewatch.sources.scratch import checkpoint
@@ -40,24 +41,23 @@ def rhythm_clusters(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> Da
 
 def lapse_classifier(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The lapse chances that could be learned 90 days ago, beside what has happened since."""
-    model, cases = _past_classifier(spark, sf_dir, as_of)
+    model, cases = _classifier(spark, sf_dir, as_of, backtest_cutoff(as_of))
     return model.predict(cases).select("shipper_id", "idle_days", "lapsed", "p_lapse")
 
 
 def lapse_model_explanations(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The three strongest reasons behind each of those lapse chances, in words and in log-odds."""
-    model, cases = _past_classifier(spark, sf_dir, as_of)
+    """The three strongest reasons behind each shipper's lapse chance today, also in words."""
+    model, cases = _classifier(spark, sf_dir, as_of, cutoff=as_of)
     return model.explain(cases)
 
 
 def expected_freight_loss(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Today's learned lapse chance times each shipper's freight of the last 90 days."""
-    users = read_table(spark, sf_dir, "user_info")
-    training, cases = lapse_cases(read_calendars(spark, sf_dir, as_of), users, as_of)
-    chances = LapseClassifier.fit(training).predict(cases).select("shipper_id", "p_lapse")
+    """Today's lapse chance times each shipper's freight of 90 days, absurd prices left aside."""
+    model, cases = _classifier(spark, sf_dir, as_of, cutoff=as_of)
+    chances = model.predict(cases).select("shipper_id", "p_lapse")
     is_recent = DayWindow.ending(as_of, RECENT_DAYS).holds(F.col("post_day"))
-    freight = offered_freight(read_table(spark, sf_dir, "cargo_msgs").where(is_recent), as_of)
-    expected_loss = F.col("p_lapse") * F.col("freight_cents")
+    freight = plausible_freight(read_table(spark, sf_dir, "cargo_msgs").where(is_recent), as_of)
+    expected_loss = F.col("p_lapse") * F.col("plausible_cents")
     return chances.join(freight, "shipper_id").withColumn("expected_loss_cents", expected_loss)
 
 
@@ -68,16 +68,22 @@ def return_time_model(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) ->
     return cases.select("shipper_id", "actual_days", predicted)
 
 
+def lapse_hazard_ratios(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How much the sign-up channel and the identity check hasten or delay the first lapse."""
+    users = read_table(spark, sf_dir, "user_info")
+    return hazard_ratios(first_lapses(_plausible_calendars(spark, sf_dir, as_of), users, as_of))
+
+
 def _plausible_calendars(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
     """Calendars without the days that wrong clocks put outside the span of the log."""
     messages = read_table(spark, folder, "cargo_msgs")
     return shipper_calendars(messages.where(past_year(as_of).holds(F.col("post_day"))), as_of)
 
 
-def _past_classifier(
-    spark: SparkSession, folder: str, as_of: date
+def _classifier(
+    spark: SparkSession, folder: str, as_of: date, cutoff: date
 ) -> tuple[LapseClassifier, DataFrame]:
+    """The classifier as it could be learned on ``cutoff``, and the cases of that day."""
     users = read_table(spark, folder, "user_info")
-    calendars = read_calendars(spark, folder, as_of)
-    training, cases = lapse_cases(calendars, users, backtest_cutoff(as_of))
+    training, cases = lapse_cases(read_calendars(spark, folder, as_of), users, cutoff)
     return LapseClassifier.fit(training), cases

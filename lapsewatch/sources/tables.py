@@ -17,9 +17,13 @@ TABLE_SCHEMAS = {
     "cargo_msgs": MESSAGE_SCHEMA,
     "user_info": (
         "user_id bigint, user_type string, province string, city_code string, verified boolean, "
-        "phone_key string, device_key string, registered_at timestamp_ntz, updated_at timestamp_ntz"
+        "phone_key string, device_key string, registered_at timestamp_ntz, "
+        "updated_at timestamp_ntz, signup_channel string"
     ),
     "lost_users": "user_id bigint, lost_on date",
+    "outreach_log": (
+        "shipper_id bigint, outreach_day date, dt date, channel string, held_out boolean"
+    ),
     "customer": "c_custkey bigint, c_mktsegment string",
     "orders": "o_custkey bigint, o_orderdate timestamp_ntz",
     "events": "user_id bigint, event_type string, ts timestamp_ntz",

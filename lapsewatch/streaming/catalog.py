@@ -10,6 +10,7 @@ from lapsewatch.streaming.idle_alerts import IdleAlerts
 from lapsewatch.streaming.job import StreamJob
 from lapsewatch.streaming.live_profiles import LiveProfiles
 from lapsewatch.streaming.lost_returns import LostUserReturns
+from lapsewatch.streaming.responses import OutreachResponses
 from lapsewatch.streaming.risk_alerts import RiskAlerts
 from lapsewatch.streaming.text_feeds import ActiveDayIngest, ProfileUpdates
 
@@ -55,6 +56,11 @@ def _lost_returns(root: Location, using: str | None) -> StreamJob:
     return LostUserReturns(root, reader.parquet(_required(using, "the table of lost users")))
 
 
+def _responses(root: Location, _using: str | None) -> StreamJob:
+    """The inbox's folders cargo_msgs and outreach_log to the status of every contact."""
+    return OutreachResponses(root)
+
+
 def _required(path: str | None, meaning: str) -> str:
     if not path:
         raise SettingsError([f"--using: give the path of {meaning}"])
@@ -69,4 +75,5 @@ STREAMS = {
     "idle-alerts": _idle_alerts,
     "risk-alerts": _risk_alerts,
     "lost-returns": _lost_returns,
+    "responses": _responses,
 }

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, datetime, timedelta
+from itertools import cycle
 
 from lapsewatch.dates import day_text
 from lapsewatch.functions.buckets import BUCKET_LABELS
@@ -42,6 +43,7 @@ def build():
         "customer": [(key, chance.choice(["A", "b ", "", None])) for key in range(12)],
         "orders": _timestamps(chance, date(2001, 8, 2), [[*range(14), None]]),
         "events": _timestamps(chance, date(2024, 1, 31), [[1, 2, None], ["a", "A", "", None]]),
+        "outreach_log": _outreach_entries(chance),
     }
 
 
@@ -83,6 +85,7 @@ def _messages(chance):
 
 def _accounts(chance):
     moments = [None, datetime(2014, 3, 1), datetime(2016, 6, 30, 23, 59), datetime(2017, 4, 2)]
+    signup_channels = cycle(["referral", None, "app_store", "", "promotion", "Referral", None])
 
     def version(user, phone, device):
         return (
@@ -95,6 +98,7 @@ def _accounts(chance):
             device,
             chance.choice(moments),
             chance.choice(moments),
+            next(signup_channels),
         )
 
     keys = [None] * 30 + ["", "", "k1", "k2", "k3", "k4", "K1"]
@@ -111,6 +115,18 @@ def _lost_users(chance):
     return entries + entries[:5]
 
 
+def _outreach_entries(chance):
+    def entry(shipper):
+        picked = AS_OF - timedelta(chance.choice([-2, 0, 29, 30, 31, *range(0, 380, 5)]))
+        dt = picked + timedelta(chance.choice([0, 0, 0, 3, 21, -4]))
+        channel = chance.choice(["call", "call ", "SMS", "unknown", "￮", "\U0001f69a", None])
+        odd_day = chance.choice([picked] * 20 + [None, date(1970, 1, 1), date.max])
+        return shipper, odd_day, dt, channel, chance.choice([False, False, True, None])
+
+    entries = [entry(chance.choice([*SHIPPERS, 999, *[BULK_POSTER] * 20])) for _ in range(900)]
+    return entries + entries[:30]
+
+
 def _cargo_lines(chance):
     users = [*map(str, range(30)), " 1", "01", "NULL", "ü", "stranger"]
     lines = [

@@ -12,6 +12,7 @@ from lapsewatch.models.classifier import LapseClassifier, lapse_cases
 from lapsewatch.models.clusters import cluster_rhythms
 from lapsewatch.models.dropout import DropoutModel, fit_dropout_model, repeat_statistics
 from lapsewatch.models.features import FEATURE_MEANINGS
+from lapsewatch.models.hazards import TRAITS, first_lapses, hazard_ratios
 from lapsewatch.models.mixture import fit_pace_classes
 from lapsewatch.models.return_time import return_cases
 from lapsewatch.operators.profiles import gap_profiles
@@ -20,8 +21,10 @@ from lapsewatch.queries.activity_sql import GAP_PROFILES
 from lapsewatch.queries.marketplace import AS_OF, backtest_cutoff, read_calendars
 from lapsewatch.queries.marketplace_sql import ACTIVE_DAYS, BACKTEST_CUTOFF
 from lapsewatch.sources.tables import read_table
+from tests import odd_tables
 from tests.support import assert_close, calendars, day, frame, records_of, rows, run_sql
 
+SUBJECTS = "pattern int, duration int, lapsed boolean"
 OUTCOMES = f"""
     SELECT shipper_id, -1 - max(ahead) FILTER (ahead <= 0) AS idle_days,
            coalesce(min(ahead) FILTER (ahead > 0), 91) AS actual_days
@@ -86,16 +89,44 @@ def test_reasons_are_ranked_by_strength_and_add_up_to_the_prediction(spark, tabl
 
 
 def test_the_expected_loss_on_a_past_date_uses_the_chances_that_were_tested_then(spark, tables):
-    losses = learning.expected_freight_loss(spark, tables["small"], backtest_cutoff(AS_OF))
+    losses = by_shipper(learning.expected_freight_loss(spark, tables["small"], backtest_cutoff(AS_OF)))
     freight = f"""
         SELECT sum(price)::BIGINT AS cents
         FROM (SELECT shipper_id, coalesce(max(freight_cents), 0) AS price FROM cargo_msgs
               WHERE shipper_id NOTNULL AND {BACKTEST_CUTOFF} - post_day BETWEEN 0 AND 89
               GROUP BY shipper_id, msg_id)
         GROUP BY shipper_id ORDER BY shipper_id"""
-    cents = run_sql(tables["small"], freight)["cents"].to_numpy()
+    assert list(losses.freight_cents) == run_sql(tables["small"], freight)["cents"].to_pylist()
     chances = by_shipper(learning.lapse_classifier(spark, tables["small"])).p_lapse
-    assert list(by_shipper(losses).expected_loss_cents) == list(chances * cents)
+    assert losses.p_lapse.equals(chances)
+
+
+@pytest.fixture
+def young_market(tmp_path):
+    """Three shippers of the last week. With no past to learn from, each lapse chance is one half."""
+    prices = {1: [1000] * 5, 2: [1000, 9_999_999_900], 3: [None, -5]}
+    sent = [(shipper, price) for shipper in prices for price in prices[shipper]]
+    messages = [
+        (n, shipper, AS_OF - timedelta(n % 5), AS_OF, *[None] * 5, price)
+        for n, (shipper, price) in enumerate(sent)
+    ]
+    return odd_tables.write({"cargo_msgs": messages * 2, "user_info": []}, tmp_path)
+
+
+def test_one_absurd_price_does_not_lift_a_small_shipper_to_the_top(spark, young_market):
+    losses = learning.expected_freight_loss(spark, young_market)
+    assert rows(losses, "shipper_id", "freight_cents", "n_suspect", "expected_loss_cents") == [
+        (1, 5000, 0, 2500),
+        (2, 10_000_000_900, 1, 1000),
+        (3, -5, 1, 500),
+    ]
+
+
+def test_explanations_cover_the_shippers_of_today_and_name_the_date(spark, young_market):
+    reasons = learning.lapse_model_explanations(spark, young_market)
+    assert rows(reasons, "shipper_id", "as_of", "reason_rank") == [
+        (shipper, AS_OF, rank) for shipper in (1, 2, 3) for rank in (1, 2, 3)
+    ]
 
 
 def test_return_times_hold_up_on_a_future_that_they_cannot_see(spark, tables, other_future):
@@ -178,11 +209,55 @@ def test_a_long_silence_after_daily_posting_gives_zero_rather_than_an_overflow(s
     assert rows(poster.select(DropoutModel(1.0, 1.0, 1.0, 1.0).p_alive())) == [(0.0,)]
 
 
-def test_fitting_in_tasks_gives_what_fitting_the_fetched_counts_gives(spark, tables):
-    activity = read_calendars(spark, tables["small"], AS_OF)
-    in_tasks = fit_pace_classes(activity, iterations=3, max_fetched=0)
-    assert_close(rows(in_tasks), rows(fit_pace_classes(activity, iterations=3)))
-
-    statistics = repeat_statistics(activity, AS_OF)
-    fetched = astuple(fit_dropout_model(statistics))
-    assert astuple(fit_dropout_model(statistics, max_fetched=0)) == pytest.approx(fetched, 1e-4)
+def test_fits_do_not_depend_on_how_the_cells_are_spread_over_tasks(spark, shuffling, tables):
+    few, many = (read_calendars(session, tables["small"], AS_OF) for session in (spark, shuffling))
+    assert_close(*(rows(fit_pace_classes(activity, iterations=3)) for activity in (few, many)))
+    one, other = (fit_dropout_model(repeat_statistics(activity, AS_OF)) for activity in (few, many))
+    assert astuple(one) == pytest.approx(astuple(other), 1e-4)
+
+
+def test_the_first_lapse_comes_91_days_into_the_first_long_silence(spark):
+    days = {1: [0, 90, 180], 2: [0, 91, 200], 3: [50, 109], 4: [50, 110], 5: [0], 6: [0]}
+    accounts = [(1, "2", True, None), (1, "1", None, "promotion"), (5, "1", True, None)]
+    accounts += [(user, "2", False, "Referral") for user in (2, 3, 4, 7)]
+    schema = "user_id bigint, user_type string, verified boolean, signup_channel string"
+    assert rows(first_lapses(calendars(spark, days), frame(spark, schema, accounts), day(200))) == [
+        (1, 0b1001, 200, False),
+        (2, 0, 91, True),
+        (3, 0, 150, True),
+        (4, 0, 150, False),
+    ]
+
+
+def test_a_hazard_ratio_worked_out_by_hand(spark):
+    # On one day, two of four verified shippers lapse and one of four others. All came by referral.
+    subjects = [(0b11, 100, n < 2) for n in range(4)] + [(0b10, 100, n < 1) for n in range(4)]
+    assert_close(
+        rows(hazard_ratios(frame(spark, SUBJECTS, subjects))),
+        [
+            ("app_store", 0, 0, None, None),
+            ("promotion", 0, 0, None, None),
+            ("referral", 8, 3, None, None),
+            ("verified", 4, 2, 2.0, math.sqrt(1 / 2 + 1 / 1)),
+        ],
+    )
+    unbounded = hazard_ratios(frame(spark, SUBJECTS, [(1, 100, True), (0, 200, False)]))
+    assert rows(unbounded, "hazard_ratio") == [(None,)] * 4
+
+
+def test_hazard_ratios_maximise_the_partial_likelihood_of_single_subjects(spark):
+    chance = np.random.default_rng(8)
+    traits = chance.random((400, len(TRAITS))) < 0.4
+    durations = chance.exponential(20 * np.exp(-traits.astype(int) @ [0.7, 0, -0.5, 0.2])).astype(int)
+    lapsed = chance.random(400) < 0.7
+    subjects = zip((traits @ 2 ** np.arange(4)).tolist(), durations.tolist(), lapsed.tolist())
+    fitted = {row[0]: row[3:] for row in rows(hazard_ratios(frame(spark, SUBJECTS, subjects)))}
+    ratios, errors = np.array([fitted[trait] for trait in TRAITS]).T
+
+    gradient = information = 0
+    for subject in np.flatnonzero(lapsed):
+        weights = np.exp(traits @ np.log(ratios)) * (durations >= durations[subject])
+        gradient += traits[subject] - np.average(traits, axis=0, weights=weights)
+        information += np.cov(traits.T, aweights=weights, bias=True)
+    assert np.abs(gradient).max() < 1e-6
+    assert errors == pytest.approx(np.sqrt(np.linalg.inv(information).diagonal()))

@@ -10,6 +10,7 @@ from lapsewatch.queries.catalog import all_queries
 from tests.support import assert_close, records_of, run_sql
 
 QUERIES = all_queries()
+NULL_WITHOUT_SUBJECTS = {"lapse_hazard_ratios": ["hazard_ratio", "std_error"]}
 
 
 def _statement(name):
@@ -47,5 +48,6 @@ def test_query_equals_its_sql(results, tables, name, data):
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
 def test_query_without_sql_leaves_no_value_missing(results, name, data):
     actual = results[name, data].result()
-    assert not actual.to_pandas().isna().any(axis=None)
+    may_be_missing = NULL_WITHOUT_SUBJECTS.get(name, []) if data == "empty" else []
+    assert not actual.drop_columns(may_be_missing).to_pandas().isna().any(axis=None)
     assert actual.num_rows or data != "odd"
