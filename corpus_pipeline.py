@@ -1,7 +1,7 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
-Every stage takes the documents that the one before it kept, and the folder of the corpus tables. All
-but the last return the columns that they were given. A null text counts as an empty one, and no
+Every stage takes the documents that the one before it kept, and the folder of the corpus tables.
+All but the last return the columns that they were given. A null text counts as an empty one, and no
 documents give no documents. Rows without an id, and all but one row of a repeated id, leave at the
 near-duplicate stage.
 
@@ -43,8 +43,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut passages of 50 words or more that an earlier document has. Drop what that empties."""
     cut = remove_repeated_passages(_packed(docs), window=50)
     if "n_chars" in docs.columns:
-        n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
-        cut = cut.withColumn("others", F.col("others").withField("n_chars", n_chars))
+        n_chars = F.when(cut.n_removed > 0, F.length("text")).otherwise(cut.others.n_chars)
+        cut = cut.withColumn("others", cut.others.withField("n_chars", n_chars))
     return _unpacked(cut.where("n_removed = 0 OR n_removed < n_words"), docs.columns)
 
 
@@ -77,12 +77,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """Move all columns but the text into ``others``, where no operator's result can replace them."""
+    """Move all columns but the text into ``others``, where no result can replace them."""
     return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
 
 
 def _unpacked(docs: DataFrame, columns: list[str]) -> DataFrame:
-    return docs.select(*(name if name == "text" else docs.others[name].alias(name) for name in columns))
+    restored = (name if name == "text" else docs.others[name].alias(name) for name in columns)
+    return docs.select(*restored)
 
 
 if __name__ == "__main__":

@@ -71,11 +71,12 @@ def build_cascade(
 ) -> BloomCascade:
     """A cascade that tells the ``listed`` values of the text column ``key`` from all others.
 
-    Keys may repeat, and null keys are ignored. The first level lets about as many wrong keys pass as
-    there are listed ones, so the size follows the list, and only the logarithm of the universe.
+    Keys may repeat, and null keys are ignored. The first level lets about as many wrong keys pass
+    as there are listed ones, so the size follows the list, and only the logarithm of the universe.
     Raises ``ValueError`` rather than grow beyond ``max_bytes``.
     """
-    held, others = checkpoint(listed.select("key").dropna().distinct()), universe.select("key").dropna()
+    held = checkpoint(listed.select("key").dropna().distinct())
+    others = universe.select("key").dropna()
     n_others = others.agg(F.approx_count_distinct("key")).first()[0]
     levels: list[BloomFilter] = []
     while n_held := held.count():
@@ -89,11 +90,13 @@ def build_cascade(
     return BloomCascade(tuple(levels))
 
 
-def _build_filter(keys: DataFrame, n_keys: int, error: float, seed: int, max_bytes: int) -> BloomFilter:
+def _build_filter(
+    keys: DataFrame, n_keys: int, error: float, seed: int, max_bytes: int
+) -> BloomFilter:
     n_probes = round(-math.log2(error))
     n_bits = 64 * math.ceil(n_keys * n_probes / math.log(2) / 64)
     if n_bits > min(8 * max_bytes, 1 << 32):
-        raise ValueError(f"{n_keys} keys do not fit into the {max_bytes} bytes left for the filters")
+        raise ValueError(f"{n_keys} keys do not fit into the {max_bytes} bytes that are left")
     positions = map_chunks(
         keys, lambda chunk: [[_slots(chunk["key"], seed, n_probes, n_bits).ravel()]], "bit bigint"
     )

@@ -70,7 +70,7 @@ class ByteLevelBpe:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
     def encode(self, text: Column | str) -> Column:
-        """The token ids of a text. Null and empty texts have none. Invalid UTF-8 reads as U+FFFD."""
+        """The token ids of a text; none if it is null or empty. Invalid UTF-8 reads as U+FFFD."""
         return self._column(_Codec.encode, "array<int>", utf8(text))
 
     def count(self, text: Column | str) -> Column:

@@ -1,9 +1,9 @@
 """Benchmark decontamination that also catches questions with other numbers, names or units.
 
-Texts become *templates*: lower-cased words without punctuation, in which numbers, names and units are
-typed placeholders. Windows of the templates are hash-joined with those of the benchmark, and windows
-that line up with one item form a match. A match counts if it is long enough and fills its *slots*
-consistently: where the item repeats a name, number or unit, so does the document.
+Texts become *templates*: lower-cased words without punctuation, in which numbers, names and units
+are typed placeholders. Windows of the templates are hash-joined with those of the benchmark, and
+windows that line up with one item form a match. A match counts if it is long enough and fills its
+*slots* consistently: where the item repeats a name, number or unit, so does the document.
 
 Everything here is a built-in Spark expression.
 """
@@ -23,8 +23,8 @@ TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:,[0-9]{3}){0,6}(?:\.[0-9]+)?"
 # English numbers written as words.
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred
-    thousand million billion dozen
+    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
+    hundred thousand million billion dozen
 """.split()
 
 # Units of length, mass, volume, time, speed, money and proportion. They count after a number only.
@@ -56,8 +56,9 @@ class MatchRules:
     min_item_tokens: int = 4
     # The share of slots that must agree with one substitution of the item's values.
     min_consistency: float = 0.8
-    # Benchmark windows, about 250 bytes each, are broadcast in blocks of this many. Each block takes
-    # one pass over the documents, which is far cheaper than shuffling a window for every word.
+    # Benchmark windows, about 250 bytes each, are broadcast in blocks of this many. Each block
+    # takes one pass over the documents, which is far cheaper than shuffling a window for every
+    # word.
     block_windows: int = 1_000_000
 
 
@@ -68,7 +69,7 @@ def find_leaks(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per document id and ``item_id`` of ``benchmark`` (``item_id``, ``text``) that it holds.
+    """One row per document id and item of ``benchmark`` (``item_id``, ``text``) that it holds.
 
     ``matched_tokens``, ``coverage`` of the item, ``slot_consistency`` and ``reparameterised`` (some
     slot has another value) describe the longest match. Null and empty texts match nothing. Repeated
@@ -87,7 +88,8 @@ def find_leaks(
     hits = reduce(DataFrame.union, (checkpoint(windows.join(block, "key")) for block in blocks))
 
     long_enough = F.col("matched_tokens") >= F.least(F.lit(rules.min_tokens), "item_tokens")
-    matches = _matches(hits).where(long_enough & (F.col("slot_consistency") >= rules.min_consistency))
+    is_consistent = F.col("slot_consistency") >= rules.min_consistency
+    matches = _matches(hits).where(long_enough & is_consistent)
     coverage = (F.col("matched_tokens") / F.col("item_tokens")).alias("coverage")
     longest = F.max(F.struct("matched_tokens", coverage, "slot_consistency", "reparameterised"))
     leaks = matches.groupBy("doc_id", "item_id").agg(longest.alias("longest"))
@@ -126,7 +128,7 @@ def with_contamination(
 
 
 def _with_template(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its lower-cased ``values``, its ``template`` and which tokens are slots."""
+    """Replace ``text`` by its lower-cased ``values``, its ``template`` and ``is_slot``."""
     values = F.col("values")
 
     def is_number(value: Column) -> Column:

@@ -87,11 +87,13 @@ def fit_language_filters(
     return LanguageFilters(tuple(totals), orders, masks, filled**N_PROBES)
 
 
-def with_language(docs: DataFrame, filters: LanguageFilters, text_column: str = "text") -> DataFrame:
+def with_language(
+    docs: DataFrame, filters: LanguageFilters, text_column: str = "text"
+) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to every row, from its text alone and without a shuffle.
 
-    ``score`` estimates the share of the text's n-grams that are typical of that language. Ties go to
-    the first language by name. The result is ``und`` with score 0 if the text is null or has no
+    ``score`` estimates the share of the text's n-grams that are typical of that language. Ties go
+    to the first language by name. The result is ``und`` with score 0 if the text is null or has no
     letter, or if no language was learned.
     """
     predict = partial(_predict, filters=filters, word_ranges=_word_ranges())
@@ -135,7 +137,7 @@ def _vocabulary(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
 def _ngrams(
     words: list[str], orders: tuple[int, ...], word_ranges: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the hashes of its n-grams and their words. A non-letter is a word boundary."""
+    """Per order, the hashes of its n-grams and their words. A non-letter is a word boundary."""
     codes = np.frombuffer(f" {'  '.join(words)} ".encode("utf-32-le"), np.uint32)
     word_of = np.repeat(np.arange(len(words), dtype=np.int32), [len(word) + 2 for word in words])
     run_lengths = np.diff(word_ranges, prepend=0, append=sys.maxunicode + 1)

@@ -15,7 +15,7 @@ SYMBOLS = r"[#$%&*+<=>@\\^_|~{}\[\]]"
 
 
 def text_statistics(text: Column | str) -> Column:
-    """A struct of doubles that do not depend on the language. All are 0 for null and empty texts."""
+    """A struct of doubles that need no word lists. All are 0 for null and empty texts."""
     text = F.nvl(text, F.lit(""))
 
     def share(part: Column, whole: Column) -> Column:
@@ -55,9 +55,10 @@ def fit_quality_model(
 ) -> RuleEnsemble:
     """Learn from the documents that ``labels`` marks with 1 (good) or 0 (bad).
 
-    The fit uses the ``max_examples`` labelled documents whose ids hash lowest. Null ids, other labels
-    and labels without a document are ignored. Repeated rows count once, and a document marked both
-    ways counts as bad. Without any label, the model gives every text a score of one half.
+    The fit uses the ``max_examples`` labelled documents whose ids hash lowest. Null ids, other
+    labels and labels without a document are ignored. Repeated rows count once, and a document
+    marked both ways counts as bad. Without any label, the model gives every text a score of one
+    half.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))

@@ -1,4 +1,4 @@
-"""Each corpus operator applied to its whole table. A query takes a session and the tables' folder."""
+"""Each corpus operator applied to its whole table, given a session and the folder of the tables."""
 
 from datetime import UTC, datetime
 
@@ -115,7 +115,8 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn quality from two thirds of the labels, and score all documents."""
-    scored = with_quality(read_table(spark, sf_dir, "documents"), corpus_quality_model(spark, sf_dir))
+    model = corpus_quality_model(spark, sf_dir)
+    scored = with_quality(read_table(spark, sf_dir, "documents"), model)
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 

@@ -1,8 +1,8 @@
 """Sparse rule ensembles: readable classifiers that run as plain column expressions.
 
 Every path from the root of a small decision tree to one of its nodes is a conjunctive rule. A lasso
-logistic regression over all these rules keeps the few that matter (Friedman and Popescu, "Predictive
-Learning via Rule Ensembles", 2008).
+logistic regression over all these rules keeps the few that matter (Friedman and Popescu,
+"Predictive Learning via Rule Ensembles", 2008).
 """
 
 import math
@@ -59,8 +59,8 @@ def fit_rule_ensemble(
 ) -> RuleEnsemble:
     """Fit rules to a ``label`` of 0 or 1 and a struct ``statistics`` of numbers that are not null.
 
-    A higher lasso ``penalty`` keeps fewer rules. Without examples of both labels, or if nothing tells
-    them apart, there are no rules and the intercept gives the smoothed share of label 1.
+    A higher lasso ``penalty`` keeps fewer rules. Without examples of both labels, or if nothing
+    tells them apart, there are no rules and the intercept gives the smoothed share of label 1.
     """
     examples = checkpoint(examples.select(F.col("label").cast("double"), "statistics"))
     n_ones, n_zeros = examples.agg(*(F.count_if(F.col("label") == n) for n in (1, 0))).first()

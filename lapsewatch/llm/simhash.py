@@ -1,8 +1,8 @@
 """Near-duplicate documents by SimHash fingerprints and meet-in-the-middle ball hashing.
 
 Two fingerprints differ in at most ``r`` bits exactly if flipping up to ``ceil(r / 2)`` bits of one
-and up to ``floor(r / 2)`` bits of the other gives the same *variant*. So every fingerprint emits all
-its variants within half the radius, and the variants are shuffled to where their equals are.
+and up to ``floor(r / 2)`` bits of the other gives the same *variant*. So every fingerprint emits
+all its variants within half the radius, and the variants are shuffled to where their equals are.
 
 At a radius of 3 these are 2,081 variants per fingerprint, too many to send one by one. They are
 shuffled by a *route*, the variant's bits XOR-folded into a few. Folding is linear, so a ball takes
@@ -62,9 +62,9 @@ def near_duplicate_groups(
     """One row per input row: the id, its ``fingerprint`` and its ``component_id``.
 
     Documents link if their fingerprints differ in at most ``max_distance`` bits; no link is missed.
-    ``component_id`` is the smallest id reachable by links. Null and empty texts link with each other.
-    Each row is judged by its own text, even if its id repeats or is null. A group that has only null
-    ids has a null ``component_id``.
+    ``component_id`` is the smallest id reachable by links. Null and empty texts link with each
+    other. Each row is judged by its own text, even if its id repeats or is null. A group that has
+    only null ids has a null ``component_id``.
     """
     fingerprint = simhash(text_column, shingle_words).alias("fingerprint")
     hashed = checkpoint(docs.select(F.col(id_column).alias("id"), fingerprint))
@@ -139,8 +139,8 @@ def _colliding_pairs(
     far, near = met[from_met], inner[from_inner]
     a, b = values[owner[far]], values[owner[near]]
 
-    # A pair meets at several variants. It counts at the one where the larger fingerprint has flipped
-    # the lower half of the differing bits, and the smaller fingerprint the rest.
+    # A pair meets at several variants. It counts at the one where the larger fingerprint has
+    # flipped the lower half of the differing bits, and the smaller fingerprint the rest.
     by_a, by_b = flips[flip[far]], flips[flip[near]]
     distance = np.bitwise_count(a ^ b)
     counts_here = (a < b) & (np.bitwise_count(by_b) == distance // 2) & (by_b < by_a & -by_a)

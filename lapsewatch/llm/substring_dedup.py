@@ -1,10 +1,10 @@
 """Removal of passages that an earlier document holds already, by repeated-phrase automata.
 
 1. **Screen.** Every window has an *anchor*, the lowest hash among the half-windows inside it. Equal
-   windows have equal anchors and neighbouring windows mostly share theirs, so few are shuffled. Only
-   the *stretches* of text whose anchors occur in several documents can repeat.
-2. **Confirm.** The windows of these stretches are compared by their own hashes. Runs of windows that
-   recur become *passages*, whose text is cut from the first document that has them.
+   windows have equal anchors and neighbouring windows mostly share theirs, so few are shuffled.
+   Only the *stretches* of text whose anchors occur in several documents can repeat.
+2. **Confirm.** The windows of these stretches are compared by their own hashes. Runs of windows
+   that recur become *passages*, whose text is cut from the first document that has them.
 3. **Locate.** Documents are dealt into shards. A shard compiles the passages that recur in it into
    Aho-Corasick automata, and streams all its documents through them.
 
@@ -60,8 +60,8 @@ def remove_repeated_passages(
     doc_id, text = F.col(id_column).cast("bigint").alias("doc_id"), utf8(text_column).alias("text")
     texts = docs.select(doc_id, text).dropna()
 
-    anchors = map_chunks(texts, partial(_anchor_rows, window=window), "anchor bigint, doc_id bigint")
-    anchors = materialize(anchors, "anchors")
+    find_anchors = partial(_anchor_rows, window=window)
+    anchors = materialize(map_chunks(texts, find_anchors, "anchor long, doc_id long"), "anchors")
     # A document has about four anchors per window length of text, after the first such length.
     n_shards = 1 + window * (docs.count() + anchors.count() // 4) // shard_words
 
@@ -83,10 +83,11 @@ def remove_repeated_passages(
         return pa.Table.from_pylist(list(results), fields).append_column("row", rows["row"])
 
     schema = StructType.fromDDL(RESULT_SCHEMA).add(sharded.schema["row"])
-    cut = sharded.groupBy("shard").cogroup(passages.groupBy("shard")).applyInArrow(cut_shard, schema)
-    kept = F.col("kept").cast("string")
-    columns = [(kept if name == text_column else cut.row[name]).alias(name) for name in others.columns]
-    return cut.select(*columns, "n_words", "n_removed", "removed")
+    shards = sharded.groupBy("shard").cogroup(passages.groupBy("shard"))
+    cut = shards.applyInArrow(cut_shard, schema)
+    columns = {name: cut.row[name].alias(name) for name in others.columns if name != text_column}
+    columns[text_column] = cut.kept.cast("string").alias(text_column)
+    return cut.select(*map(columns.get, others.columns), "n_words", "n_removed", "removed")
 
 
 def _shard(place: Column | str, n_shards: int) -> Column:

@@ -1,20 +1,19 @@
-"""The Parquet tables of a corpus."""
+"""The Parquet tables of a corpus. They may hold more columns than these.
+
+- ``documents``: ``doc_id``, ``text`` and, to learn from, ``lang``
+- ``labels``: ``doc_id`` and ``quality``, 1 or 0
+- ``benchmark``: ``item_id`` and ``text``
+- ``pages``: ``page_id``, ``url`` and ``html``
+- ``embeddings``: ``vec_id`` and ``embedding``, an array of floats or doubles
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TABLE_SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int",
-    "benchmark": "item_id bigint, text string",
-    "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>",
-}
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table stored as ``<folder>/<name>.parquet``, which is one file or a folder of files."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def is_held_out() -> Column:

@@ -1,8 +1,8 @@
 """Allow and block lists for URLs, applied through Bloom filter cascades instead of joins.
 
-A rule's key is its host followed by its path. Each URL names the few keys that would fit it: a suffix
-of its host with a prefix of its path. All such keys of the corpus form the universe of one cascade,
-which tells exactly which are rules. A second cascade tells which rules block.
+A rule's key is its host followed by its path. Each URL names the few keys that would fit it: a
+suffix of its host with a prefix of its path. All such keys of the corpus form the universe of one
+cascade, which tells exactly which are rules. A second cascade tells which rules block.
 """
 
 from functools import partial
@@ -32,12 +32,13 @@ def judge_urls(
 
     ``rules`` has ``host``, ``path`` and ``verdict`` (allow or block). A rule fits its host and all
     subdomains if the URL's path starts with the rule's. The longest rule wins, on ties the one with
-    the longer host, and a rule listed with both verdicts blocks. Rules without a host are ignored, and
-    a null path fits every path. Without a fitting rule, ``rule`` is null and the verdict ``default``.
+    the longer host, and a rule listed with both verdicts blocks. Rules without a host are ignored,
+    and a null path fits every path. Without a fitting rule, ``rule`` is null and the verdict
+    ``default``.
 
-    The host follows the first ``://`` and has A-Z lower-cased. Without ``://``, or for null, host and
-    path are empty. Every row is judged, and none is shuffled. The cascades are exact for these very
-    URLs, so ``pages`` must give the same rows each time it is read.
+    The host follows the first ``://`` and has A-Z lower-cased. Without ``://``, or for null, host
+    and path are empty. Every row is judged, and none is shuffled. The cascades are exact for these
+    very URLs, so ``pages`` must give the same rows each time it is read.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"default must be {ALLOW} or {BLOCK}")

@@ -1,9 +1,9 @@
 """Reading WARC archives into whole records, wherever their segments lie.
 
-Archives are streamed, so their size does not matter. Records that stand alone are decoded where they
-are read. Segments are grouped by the record they originate from, put in order, and checked against
-the declared total length. The archives are read once for either kind, so that only segments are
-shuffled.
+Archives are streamed, so their size does not matter. Records that stand alone are decoded where
+they are read. Segments are grouped by the record they originate from, put in order, and checked
+against the declared total length. The archives are read once for either kind, so that only segments
+are shuffled.
 """
 
 import io
@@ -46,7 +46,8 @@ def read_archives(spark: SparkSession, path: str | Location) -> DataFrame:
     text = spark.read.text(
         str(path), lineSep=BLANK_LINE.decode(), pathGlobFilter="*.warc.gz", recursiveFileLookup=True
     )
-    pieces = text.where("_metadata.file_size > 0").selectExpr("_metadata.file_path", "binary(value)")
+    filled = text.where("_metadata.file_size > 0")
+    pieces = filled.selectExpr("_metadata.file_path", "binary(value)")
     segments = map_rows(pieces, _segments, SEGMENT_SCHEMA)
     in_order = segments.repartition("origin").sortWithinPartitions("origin", "number", "archive")
     whole = map_rows(pieces, _unsegmented, RECORD_SCHEMA)
@@ -56,14 +57,14 @@ def read_archives(spark: SparkSession, path: str | Location) -> DataFrame:
 def with_originals(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the struct ``original``, with these columns of the record that a revisit refers to.
 
-    It is null for other records, and if the original is missing or damaged. ``records`` is evaluated
-    several times, so store it first.
+    It is null for other records, and if the original is missing or damaged. ``records`` is
+    evaluated several times, so store it first.
     """
     sound = records.where("problem IS NULL AND record_type != 'revisit'")
     originals = sound.groupBy(F.col("record_id").alias("refers_to")).agg(
         F.max(F.struct(*columns)).alias("original")
     )
-    revisits = look_up(records.where("refers_to IS NOT NULL"), originals, ["refers_to"], "record_id")
+    revisits = look_up(records.dropna(subset="refers_to"), originals, ["refers_to"], "record_id")
     return records.where("refers_to IS NULL").unionByName(revisits, allowMissingColumns=True)
 
 

@@ -17,7 +17,9 @@ from lapsewatch.sources.location import Location, OwnedFolder
 from lapsewatch.sources.scratch import checkpoint
 
 HTTP_HEAD = (
-    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
+    b"HTTP/1.1 200 OK\r\n"
+    b"Content-Type: text/html; charset=utf-8\r\n"
+    b"Transfer-Encoding: chunked\r\n\r\n"
 )
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNSAFE_IN_HEADERS = re.compile(r"[\x00-\x20\x7f]")
@@ -53,9 +55,10 @@ def write_archives(
     """Store every page in a new folder of ``.warc.gz`` files, one gzip member per record.
 
     Of the pages with equal payloads, the one with the largest id is the ``response`` and the others
-    ``revisit`` it; ties go by the record id. The page's id is stored in the field ``Page-ID``, unless
-    it is null. Null content is an empty payload, and a null or empty URL is ``about:blank``. Spaces
-    and control characters in a URL are percent-encoded. Wholly repeated rows are stored once.
+    ``revisit`` it; ties go by the record id. The page's id is stored in the field ``Page-ID``,
+    unless it is null. Null content is an empty payload, and a null or empty URL is ``about:blank``.
+    Spaces and control characters in a URL are percent-encoded. Wholly repeated rows are stored
+    once.
 
     The folder appears complete or not at all. An existing one is refused.
     """
@@ -87,7 +90,8 @@ def write_archives(
 def _record_id(date: str) -> Column:
     """A name-based UUID, so that a repeated task writes the same records."""
     name = F.md5(F.to_json(F.struct("page_id", "url", "content", F.lit(date))))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
@@ -148,8 +152,8 @@ def _header_safe(url: str) -> str:
 def _open_member(record: bytes, level: int) -> bytes:
     """A gzip member without its last byte, which Spark's text writer adds as the line separator.
 
-    That byte is the highest of the record's length, so it is zero. Writing through Spark reaches any
-    file system, and its commit protocol discards the files of failed tasks.
+    That byte is the highest of the record's length, so it is zero. Writing through Spark reaches
+    any file system, and its commit protocol discards the files of failed tasks.
     """
     member = gzip.compress(record, level, mtime=0)
     if member[-1]:

@@ -16,12 +16,20 @@ from lapsewatch.llm.queries import VOCABULARY
 from tests.support import records_of
 
 DOCS = "doc_id bigint, text string"
+TABLE_SCHEMAS = {
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "labels": "doc_id bigint, quality int",
+    "benchmark": "item_id bigint, text string",
+    "pages": "page_id bigint, url string, html string",
+    "embeddings": "vec_id bigint, embedding array<float>",
+}
 
 
 def prose(seed, n_words, letters="abcdefghijklmnopqrstuvwxyz"):
     """Random words. Different seeds give texts with next to nothing in common."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(letters, k=chance.randint(2, 8))) for _ in range(n_words))
+    words = ("".join(chance.choices(letters, k=chance.randint(2, 8))) for _ in range(n_words))
+    return " ".join(words)
 
 
 def stored(folder, table, *columns):
@@ -68,7 +76,7 @@ def surviving_words(docs, window):
 
 
 def tiktoken_encoding(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @cache

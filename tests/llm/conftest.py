@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from lapsewatch.llm.queries import corpus_tokenizer
-from lapsewatch.llm.tables import TABLE_SCHEMAS
+from tests.llm.brute_force import TABLE_SCHEMAS
 from tests.support import write_parquet
 
 

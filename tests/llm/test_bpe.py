@@ -69,7 +69,7 @@ def test_the_model_scores_pieces_by_negative_rank():
     assert (model.id_to_piece(256), model.get_score(256), model.unk_id()) == ("Ġš", -700, 257)
 
 
-@pytest.mark.parametrize("ranks", [{b"a": 0}, SINGLE_BYTES | {b"ab": 3}, SINGLE_BYTES | {b"ab": -1}])
+@pytest.mark.parametrize("ranks", [{}, SINGLE_BYTES | {b"ab": 3}, SINGLE_BYTES | {b"ab": -1}])
 def test_unusable_vocabularies_are_refused(ranks):
     with pytest.raises(ValueError):
         ByteLevelBpe(ranks)

@@ -62,8 +62,8 @@ def test_consistency_counts_values_that_split_and_names_that_merge(spark):
 
 
 def test_every_row_is_judged_despite_nulls_repeats_and_clashing_columns(spark):
-    texts = [(1, f"{RENAMED} {SERIES}"), (2, "clean"), (2, "clean"), (3, None), (None, prose(1, 15))]
-    docs = frame(spark, DOCS, texts).selectExpr("*", "'x' AS contaminated", "0 AS key", "0 AS values")
+    texts = [(1, f"{RENAMED} {SERIES}"), *[(2, "clean")] * 2, (3, None), (None, prose(1, 15))]
+    docs = frame(spark, DOCS, texts).selectExpr("*", "'x' contaminated", "0 key", "0 AS values")
     judged = with_contamination(docs, frame(spark, ITEMS, [*BENCHMARK, (None, prose(1, 15))]))
     assert rows(judged.drop("text")) == [
         (1, 0, 0, True, [1, 2], 1, True),

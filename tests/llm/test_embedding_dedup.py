@@ -7,7 +7,8 @@ import pytest
 from lapsewatch.llm.embedding_dedup import near_duplicate_vectors
 from lapsewatch.llm.product_code import ProductCodes
 from lapsewatch.llm.queries_sql import EMBEDDING_NEAR_DUPLICATES
-from lapsewatch.llm.tables import TABLE_SCHEMAS, read_table
+from lapsewatch.llm.tables import read_table
+from tests.llm.brute_force import TABLE_SCHEMAS
 from tests.support import frame, in_order, records_of, rows, run_sql, write_parquet
 
 

@@ -4,13 +4,12 @@ import pytest
 
 from lapsewatch.llm.language_id import fit_language_filters, with_language
 from lapsewatch.llm.queries import predicted_languages
-from lapsewatch.llm.tables import TABLE_SCHEMAS
-from tests.llm.brute_force import DOCS, plan_of, prose, stored
+from tests.llm.brute_force import DOCS, TABLE_SCHEMAS, plan_of, prose, stored
 from tests.support import frame, rows, write_parquet
 
 LABELLED = "lang string, text string"
 # Made-up languages with five letters each. More than eight need a second byte in every slot.
-ALPHABETS = {f"l{n:02d}": "".join(map(chr, range(0x4E00 + 5 * n, 0x4E05 + 5 * n))) for n in range(9)}
+ALPHABETS = {f"l0{n}": "".join(map(chr, range(0x4E00 + 5 * n, 0x4E05 + 5 * n))) for n in range(9)}
 ALPHABETS["latin"] = "abcdé"
 
 

@@ -1,9 +1,8 @@
 import pytest
 
 import corpus_pipeline
-from lapsewatch.llm.tables import TABLE_SCHEMAS
 from lapsewatch.sources.scratch import materialize
-from tests.llm.brute_force import prose, stored, token_ids
+from tests.llm.brute_force import TABLE_SCHEMAS, prose, stored, token_ids
 from tests.support import frame, rows
 
 PASSAGE = prose(100, 60)

@@ -3,13 +3,10 @@ import random
 import re
 from zlib import crc32
 
-import pytest
-
 from lapsewatch.llm.quality import fit_quality_model, text_statistics, with_quality
 from lapsewatch.llm.queries import quality_scores
 from lapsewatch.llm.rule_ensemble import Condition, RuleEnsemble, fit_rule_ensemble, tree_paths
-from lapsewatch.llm.tables import TABLE_SCHEMAS
-from tests.llm.brute_force import DOCS, plan_of, prose, stored
+from tests.llm.brute_force import DOCS, TABLE_SCHEMAS, plan_of, prose, stored
 from tests.support import assert_close, frame, rows, write_parquet
 
 TREE = """
@@ -63,7 +60,7 @@ def test_rules_compile_to_one_expression_that_measures_each_text_once(spark):
     short, dense = Condition("n_words", "<=", 2.0), Condition("symbols_per_word", ">", 0.5)
     model = RuleEnsemble(2.0, {(short,): -2.0, (short, dense): -1.0})
     texts = [(1, "a b c"), (1, "a b c"), (2, "a# b#"), (3, ""), (None, None)]
-    docs = frame(spark, DOCS, texts).selectExpr("*", "'x' AS score", "'y' AS predicted", "0 n_words")
+    docs = frame(spark, DOCS, texts).selectExpr("*", "'x' score", "'y' predicted", "0 n_words")
     scored = with_quality(docs, model)
     good, bad = 1 / (1 + math.exp(-2)), 1 / (1 + math.exp(1))
     assert_close(
@@ -77,7 +74,8 @@ def test_rules_compile_to_one_expression_that_measures_each_text_once(spark):
 def test_odd_labels_are_ignored_and_the_sample_is_bounded(spark):
     docs = frame(spark, DOCS, [(n, prose(n, 5)) for n in range(10)] * 2 + [(None, "x"), (10, None)])
     bad = [(n, 0) for n in (0, 1, 2, 3, 3, 10)]
-    labels = frame(spark, TABLE_SCHEMAS["labels"], [*bad, (0, 1), (4, None), (5, 7), (99, 1), (None, 1)])
+    odd = [(0, 1), (4, None), (5, 7), (99, 1), (None, 1)]
+    labels = frame(spark, TABLE_SCHEMAS["labels"], bad + odd)
     assert fit_quality_model(docs, labels) == RuleEnsemble(math.log(1 / 6), {})
     assert fit_quality_model(docs, labels, max_examples=2) == RuleEnsemble(math.log(1 / 3), {})
     assert fit_quality_model(docs, labels.limit(0)) == RuleEnsemble(0, {})

@@ -41,7 +41,7 @@ def test_exactly_the_pairs_within_the_distance_are_linked_once(spark, max_distan
 
 def test_a_dense_group_is_connected_without_listing_its_pairs(spark):
     bits = [0, 9, 18, 27, 36, 1, 10, 19, 63]
-    values = [sum(1 << bit for n, bit in enumerate(bits) if choice >> n & 1) for choice in range(512)]
+    values = [sum(1 << bit for n, bit in enumerate(bits) if pick >> n & 1) for pick in range(512)]
     links = links_of(spark, values, 3)
     assert set(smallest_reachable(values, links).values()) == {0}
     assert len(links) < 5 * len(values)
@@ -55,7 +55,8 @@ def test_the_sample_corpus_with_drifting_copies_equals_brute_force(spark, corpus
     hashed = {n: fingerprint(text) for n, text in docs}
     links = [(a, b) for a, b in combinations(hashed, 2) if (hashed[a] ^ hashed[b]).bit_count() <= 3]
     assert any(hashed[a] != hashed[b] for a, b in links)
-    expected = [(n, f"{hashed[n]:016x}", first) for n, first in smallest_reachable(hashed, links).items()]
+    first = smallest_reachable(hashed, links)
+    expected = [(n, f"{hashed[n]:016x}", first[n]) for n in hashed]
     assert rows(simhash_near_duplicates(spark, str(tmp_path))) == sorted(expected)
 
 

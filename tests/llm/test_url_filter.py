@@ -36,7 +36,7 @@ def test_odd_urls_and_clashing_columns(spark):
         ("http://example.com/en/", "example.com", "/en/", "example.com/en/", "block"),
         ("http://example.com/en/", "example.com", "/en/", "example.com/en/", "block"),
         ("HTTP://É.Example.COM/en/A#b", "É.example.com", "/en/A", "example.com/en/", "block"),
-        ("x://m.www.example.com/en/1", "m.www.example.com", "/en/1", "www.example.com/en/", "allow"),
+        ("x://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("http://example.com/en", "example.com", "/en", "com/", "allow"),
@@ -83,7 +83,7 @@ def test_a_rule_without_a_path_fits_its_whole_host_and_no_rules_fit_nothing(spar
     assert rows(judge_urls(pages, frame(spark, RULES, [])), "rule", "verdict") == [(None, "allow")]
 
 
-@pytest.mark.parametrize("rule", [("a.org", "/", "deny"), ("a.org", "/", None), ("a", "x", "block")])
+@pytest.mark.parametrize("rule", [("a", "/", "deny"), ("a", "/", None), ("a", "x", "block")])
 def test_malformed_rules_are_refused(spark, rule):
     with pytest.raises(ValueError, match="1 rules"):
         judge_urls(frame(spark, "url string", []), frame(spark, RULES, [rule]))

@@ -8,11 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.queries import warc_round_trip
-from lapsewatch.llm.tables import TABLE_SCHEMAS
 from lapsewatch.llm.warc_format import http_payload
 from lapsewatch.llm.warc_reader import read_archives, with_originals
 from lapsewatch.llm.warc_writer import ArchiveLayout, write_archives
-from tests.llm.brute_force import prose, stored
+from tests.llm.brute_force import TABLE_SCHEMAS, prose, stored
 from tests.support import frame, in_order, rows, write_parquet
 
 NOON = datetime(2024, 1, 31, 12, tzinfo=UTC)
@@ -58,7 +57,7 @@ def test_pages_come_back_from_segments_spread_over_many_archives(spark, tmp_path
         (5, "", None),
     ]
     given = frame(spark, TABLE_SCHEMAS["pages"], pages).selectExpr("*", "1 payload", "2 record_id")
-    layout = ArchiveLayout(segment_bytes=101, chunk_bytes=7, records_per_file=4, min_revisit_bytes=6)
+    layout = ArchiveLayout(segment_bytes=99, chunk_bytes=7, records_per_file=4, min_revisit_bytes=6)
     write_archives(given, str(tmp_path / "warc"), NOON, layout)
 
     files = list((tmp_path / "warc").glob("*.warc.gz"))
@@ -130,7 +129,7 @@ def test_foreign_archives_are_reassembled_and_damage_is_reported(spark, tmp_path
 @pytest.mark.parametrize(
     ("message", "payload"),
     [
-        (CHUNKED + b"A;note=1\r\n0123\r\n6789\r\n1\r\n!\r\n0\r\nTrailer: x\r\n\r\n", b"0123\r\n6789!"),
+        (CHUNKED + b"A;note=1\r\n0123\r\n6789\r\n1\r\n!\r\n0\r\nEnd: x\r\n\r\n", b"0123\r\n6789!"),
         (CHUNKED + b"0\r\n\r\n", b""),
         (CHUNKED + b"1\r\na\r\n", None),
         (CHUNKED + b"1\r\nab\r\n0\r\n\r\n", None),
@@ -153,7 +152,8 @@ def test_the_largest_id_of_equal_payloads_is_the_response(shuffling, corpus, tmp
     response = {payloads[page_id]: page_id for page_id in sorted(payloads)}
     expected = []
     for page_id, payload in payloads.items():
-        kind = ("response", None) if response[payload] == page_id else ("revisit", response[payload])
+        original = response[payload]
+        kind = ("response", None) if original == page_id else ("revisit", original)
         expected.append((page_id, len(payload), b32encode(sha1(payload).digest()).decode(), *kind))
     result = rows(warc_round_trip(shuffling, str(tmp_path)))
     assert [row[:5] for row in result] == in_order(expected)
