@@ -117,7 +117,9 @@ def _newton(risk_sets: Cells, design: np.ndarray) -> np.ndarray:
     return np.full((2, n_traits), np.nan)
 
 
-def _likelihood_terms(design: np.ndarray, coefficients: np.ndarray, *counts: np.ndarray) -> np.ndarray:
+def _likelihood_terms(
+    design: np.ndarray, coefficients: np.ndarray, *counts: np.ndarray
+) -> np.ndarray:
     """Per day: the log-likelihood, its gradient, and the observed information row by row."""
     lapsed, at_risk = np.split(np.array(counts, np.float64), 2)
     n_lapsed, scores = lapsed.sum(axis=0), design @ coefficients

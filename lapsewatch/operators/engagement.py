@@ -122,8 +122,8 @@ def lulls(
     """Each day's active subjects against the median of the same weekday in the ``weeks`` before.
 
     A day ``is_lull`` if the ratio is under ``below``, as on holidays or when a delivery is missing.
-    Only ``logged`` days count towards the median. It is null until half of the weeks are logged, and
-    without a median above zero there is no verdict.
+    Only ``logged`` days count towards the median. It is null until half of the weeks are logged,
+    and without a median above zero there is no verdict.
     """
     reach = DayWindow(span.start - timedelta(weeks=weeks), span.end)
     day = F.col("day")

@@ -152,14 +152,15 @@ def lead_times(entries: DataFrame, calendars: DataFrame, logged: DayWindow) -> D
     """For every user entered as lost: its code on the day of the entry, and since when it had one.
 
     ``lost_on`` is the user's latest entry by the end of the ``logged`` days, or else its next one.
-    ``flagged_since`` is the first day of the running silence with any code. ``status`` is ``flagged``
-    or ``not_flagged``, or says why there is no score: the entry is ``undated``, in the ``future`` or
-    ``before_log``, or the user was ``unscored`` with fewer than two active days.
+    ``flagged_since`` is the first day of the running silence with any code. ``status`` is
+    ``flagged`` or ``not_flagged``, or says why there is no score: the entry is ``undated``, in the
+    ``future`` or ``before_log``, or the user was ``unscored`` with fewer than two active days.
     """
     lost_on = F.col("lost_on")
     chosen = F.coalesce(F.max(F.when(lost_on <= logged.end, lost_on)), F.min(lost_on))
     register = entries.groupBy("user_id").agg(chosen.alias("lost_on"))
-    posters = register.where(logged.holds(lost_on)).join(calendars.toDF("user_id", "days"), "user_id")
+    in_log = register.where(logged.holds(lost_on))
+    posters = in_log.join(calendars.withColumnRenamed("shipper_id", "user_id"), "user_id")
     known_then = with_gaps(posters.withColumn("days", days_up_to(F.col("days"), lost_on)))
     scored = (
         score_silences(gap_profiles(known_then), F.col("last_day"), lost_on)

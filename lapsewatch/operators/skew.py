@@ -40,7 +40,9 @@ def _groups(salted: DataFrame, keys: Sequence[str], *totals: Column) -> DataFram
     return salted.groupBy(*keys).agg(F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"), *totals)
 
 
-def _joined_by_salt(salted: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _joined_by_salt(
+    salted: DataFrame, groups: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
     only_salt = "array(bit_count(_salts - 1))"
     all_salts = f"filter(sequence(0, {SALTS - 1}), salt -> getbit(_salts, salt) = 1)"
     salts = F.expr(f"if(_salts > 0 AND bit_count(_salts) = 1, {only_salt}, {all_salts})")

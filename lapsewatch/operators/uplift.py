@@ -21,6 +21,7 @@ def outreach_cases(entries: DataFrame, calendars: DataFrame, as_of: date) -> Dat
     hold-out, and then the first channel by name.
     """
     day = F.col("outreach_day")
+    next_day = first_day_after(F.col("days"), day)
     arm = F.struct("held_out", F.nvl("channel", F.lit(UNKNOWN_CHANNEL)).alias("channel"))
     # Reduced to days first, so that bulk pushes to one shipper do not overload the join.
     picked = (
@@ -28,7 +29,7 @@ def outreach_cases(entries: DataFrame, calendars: DataFrame, as_of: date) -> Dat
         .groupBy("shipper_id", day)
         .agg(F.min(arm).alias("arm"))
         .join(calendars, "shipper_id")
-        .withColumn("returned", ~has_lapsed(first_day_after(F.col("days"), day), day, RESPONSE_DAYS))
+        .withColumn("returned", ~has_lapsed(next_day, day, RESPONSE_DAYS))
         .withColumn("days", days_up_to(F.col("days"), day))
     )
     case = F.struct(day, "arm.held_out", "arm.channel", "risk_code", "returned")

@@ -37,7 +37,7 @@ class OutreachLedger:
         lost_users: DataFrame,
         entries: DataFrame,
     ) -> None:
-        """Make the runs that are not finished yet, oldest first. Each sees what was delivered by then.
+        """Make the unfinished runs, oldest first. Each sees what was delivered by then.
 
         A run before the latest finished one is refused, because that one could not respect it.
         """
@@ -46,7 +46,7 @@ class OutreachLedger:
         if not pending:
             return
         if finished and str(pending[0]) < finished[-1]:
-            raise ValueError(f"the run of {pending[0]} lies before the finished one of {finished[-1]}")
+            raise ValueError(f"the run of {pending[0]} lies before that of {finished[-1]}")
         candidates = checkpoint(_candidates(pending, messages, users, lost_users, entries))
         for day in pending:
             self._append(day, candidates.where(F.col("run_day") == day))

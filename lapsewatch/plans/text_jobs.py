@@ -187,7 +187,8 @@ def save_history(merged: DataFrame, settings: Settings) -> JobOutput:
     counts = {}
 
     def check(written: DataFrame) -> None:
-        n_lines, n_overlong = written.agg(F.count("*"), F.count_if(has_overlong_count("line"))).first()
+        overlong = F.count_if(has_overlong_count("line"))
+        n_lines, n_overlong = written.agg(F.count("*"), overlong).first()
         reasons = {"overlong_count": n_overlong} if n_overlong else {}
         counts[UPDATED_HISTORY] = LineCounts(empty=0, valid=n_lines - n_overlong, reasons=reasons)
         report(counts, settings.strict)

@@ -19,7 +19,7 @@ CAMPAIGN_WEEKS = 13
 
 
 def outreach_campaign_run(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The ledger after 13 weekly runs that queue at-risk shippers unless they are lost or resting."""
+    """The ledger after 13 weekly runs that queue at-risk shippers unless lost or resting."""
     names = ("cargo_msgs", "user_info", "lost_users", "outreach_log")
     ledger = OutreachLedger(new_workspace(spark, "ledger"))
     ledger.run(weekly_dates(as_of, CAMPAIGN_WEEKS), *(read_table(spark, sf_dir, n) for n in names))

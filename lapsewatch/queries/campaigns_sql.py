@@ -14,7 +14,8 @@ OUTREACH_CASES = f"""
     SELECT entry.shipper_id, outreach_day, held_out, coalesce(channel, 'unknown') AS channel,
            risk_code, EXISTS (
                FROM cargo_msgs AS later
-               WHERE later.shipper_id = entry.shipper_id AND post_day - outreach_day BETWEEN 1 AND 30
+               WHERE later.shipper_id = entry.shipper_id
+                 AND post_day - outreach_day BETWEEN 1 AND 30
            ) AS returned
     FROM outreach_log AS entry
     JOIN ({scores(_DAYS_OF_PICKED)}) AS score
@@ -29,7 +30,8 @@ OUTREACH_UPLIFT = f"""
            count(*) FILTER (held_out) AS n_held,
            count(*) FILTER (returned AND NOT held_out) AS back_contacted,
            count(*) FILTER (returned AND held_out) AS back_held,
-           avg(returned::INT) FILTER (NOT held_out) - avg(returned::INT) FILTER (held_out) AS uplift,
+           avg(returned::INT) FILTER (NOT held_out) - avg(returned::INT) FILTER (held_out)
+               AS uplift,
            sqrt(var_pop(returned::INT) FILTER (NOT held_out) / n_contacted
                 + var_pop(returned::INT) FILTER (held_out) / n_held) AS std_error
     FROM (SELECT 'channel' AS grain, channel AS segment, * FROM cases
@@ -65,7 +67,8 @@ OUTREACH_CAMPAIGN_RUN = f"""
 
 STREAM_OUTREACH_RESPONSES = f"""
     WITH contacts AS (
-        SELECT *, lead(outreach_day) OVER (PARTITION BY shipper_id ORDER BY outreach_day) AS next_day
+        SELECT *,
+               lead(outreach_day) OVER (PARTITION BY shipper_id ORDER BY outreach_day) AS next_day
         FROM (SELECT DISTINCT shipper_id, outreach_day FROM outreach_log
               WHERE NOT held_out AND outreach_day <= {AS_OF})),
     answers AS (

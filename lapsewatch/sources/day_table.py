@@ -1,4 +1,4 @@
-"""An append-only Parquet table with a folder per day, so that a job opens only the days it needs."""
+"""An append-only Parquet table with a folder per day, so a job opens only the days it needs."""
 
 from collections.abc import Iterable
 from datetime import date
@@ -55,7 +55,8 @@ class DayTable:
                 retire(self._root / day)
 
     def _folder_name(self) -> Column:
-        return F.least(F.greatest(self._day_column, F.lit(FIRST_DAY)), F.lit(LAST_DAY)).cast("string")
+        day = F.least(F.greatest(self._day_column, F.lit(FIRST_DAY)), F.lit(LAST_DAY))
+        return day.cast("string")
 
     def _days(self) -> list[str]:
         return self._root.names("????-??-??")

@@ -29,9 +29,9 @@ class DailyActivity(StreamJob):
     nothing, so a wrong clock does no harm. As long as files arrive in the order of their delivery
     days, no timely message finds its day closed.
 
-    Only the ids of open days are remembered. A batch reads those of its own days and appends the new
-    ones. They lie in a table rather than in watermarked state, which takes several times longer per
-    message and would drop late rows without a trace.
+    Only the ids of open days are remembered. A batch reads those of its own days and appends the
+    new ones. They lie in a table rather than in watermarked state, which takes several times longer
+    per message and would drop late rows without a trace.
     """
 
     def __init__(self, root: Location) -> None:

@@ -38,7 +38,8 @@ class IdleAlerts(CalendarJob):
     def read(self) -> DataFrame:
         """The raised alerts. Those with a ``returned_on`` are closed."""
         returned_on = F.when(F.col("returned_on") <= self.clock, F.col("returned_on"))
-        return self.table.read().where("raised").drop("raised").withColumn("returned_on", returned_on)
+        alerts = self.table.read().where("raised").drop("raised")
+        return alerts.withColumn("returned_on", returned_on)
 
 
 def _long_silences(calendars: DataFrame) -> DataFrame:

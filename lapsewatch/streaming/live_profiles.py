@@ -17,7 +17,7 @@ SCHEMA = f"shipper_id bigint, last_day date, buckets {BUCKETS_TYPE}, due_on date
 
 
 class LiveProfiles(CalendarJob):
-    """Keeps a profile table equal to a full rebuild at the clock, in whatever order messages arrive.
+    """Keeps a profile table equal to a full rebuild at the clock, however late messages arrive.
 
     Only the profiles of the calendars that a batch touches are written. A calendar with a day ahead
     of the clock is kept beside its profile, which is built again when that day falls due.

@@ -18,8 +18,8 @@ ROWS_PER_DELIVERY = 500_000_000
 def replay_tables(job: StreamJob, tables: Mapping[str, DataFrame], arrival: Column) -> None:
     """Hand all rows to the job as files, in the order of the number ``arrival``.
 
-    Each table arrives in the folder of its name. The job stops after each delivery, and resumes from
-    its checkpoint for the next. A delivery is one batch, since its files are in no order.
+    Each table arrives in the folder of its name. The job stops after each delivery, and resumes
+    from its checkpoint for the next. A delivery is one batch, since its files are in no order.
     """
     arrivals = reduce(DataFrame.union, (rows.select(arrival) for rows in tables.values()))
     last_arrivals = F.lit(delivery_cuts(arrivals)).cast("array<bigint>")

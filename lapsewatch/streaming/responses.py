@@ -76,7 +76,8 @@ def _contacts(shippers: DataFrame) -> DataFrame:
     """Each contact, with the ``outcome`` that it has from ``closes_on`` by all that is known."""
     day = F.col("day")
     answer, deadline = F.col("answer"), F.least("next_day", day + RESPONSE_DAYS)
-    outcome = F.when(answer <= deadline, "answered").when(F.col("next_day") == deadline, "superseded")
+    outcome = F.when(answer <= deadline, "answered")
+    outcome = outcome.when(F.col("next_day") == deadline, "superseded")
     return (
         active_day_rows(shippers)
         .withColumn("answer", first_day_after(F.col("postings"), day))

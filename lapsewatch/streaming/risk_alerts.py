@@ -21,10 +21,11 @@ FEED_SCHEMA = (
 class RiskAlerts(ClockedJob):
     """Reports every change of a shipper's risk code once, numbered in order by ``change_no``.
 
-    A shipper's code on a day is its score from the timely messages delivered by the end of that day.
-    A change is sent as soon as nothing can overturn it. That is at once for a fresh posting, which
-    clears the code. Any other change waits until the clock has left its day, because a posting may
-    still be on its way. How a day is cut into batches therefore makes no difference to the codes.
+    A shipper's code on a day is its score from the timely messages delivered by the end of that
+    day. A change is sent as soon as nothing can overturn it. That is at once for a fresh posting,
+    which clears the code. Any other change waits until the clock has left its day, because a
+    posting may still be on its way. How a day is cut into batches therefore makes no difference to
+    the codes.
 
     Untimely messages only move the clock, which keeps the state at a fixed size per shipper.
     """
@@ -62,7 +63,7 @@ class RiskAlerts(ClockedJob):
         self._send()
 
     def advance_clock(self, day: date) -> None:
-        """Send the changes of all days before ``day``, whose deliveries are known to be complete."""
+        """Send the changes of all days before ``day``, whose deliveries are complete."""
         self._send()
         super().advance_clock(day)
 

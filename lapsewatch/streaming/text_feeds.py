@@ -1,7 +1,6 @@
 """Streams over arriving text files: the raw cargo log, and new profile files."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lapsewatch.operators.merging import MERGED_PROFILE_SCHEMA, merge_text_profiles
 from lapsewatch.sources import lines

@@ -89,7 +89,8 @@ def test_reasons_are_ranked_by_strength_and_add_up_to_the_prediction(spark, tabl
 
 
 def test_the_expected_loss_on_a_past_date_uses_the_chances_that_were_tested_then(spark, tables):
-    losses = by_shipper(learning.expected_freight_loss(spark, tables["small"], backtest_cutoff(AS_OF)))
+    past = backtest_cutoff(AS_OF)
+    losses = by_shipper(learning.expected_freight_loss(spark, tables["small"], past))
     freight = f"""
         SELECT sum(price)::BIGINT AS cents
         FROM (SELECT shipper_id, coalesce(max(freight_cents), 0) AS price FROM cargo_msgs
@@ -103,7 +104,7 @@ def test_the_expected_loss_on_a_past_date_uses_the_chances_that_were_tested_then
 
 @pytest.fixture
 def young_market(tmp_path):
-    """Three shippers of the last week. With no past to learn from, each lapse chance is one half."""
+    """Three new shippers. With no past to learn from, each lapse chance is one half."""
     prices = {1: [1000] * 5, 2: [1000, 9_999_999_900], 3: [None, -5]}
     sent = [(shipper, price) for shipper in prices for price in prices[shipper]]
     messages = [
@@ -248,7 +249,7 @@ def test_a_hazard_ratio_worked_out_by_hand(spark):
 def test_hazard_ratios_maximise_the_partial_likelihood_of_single_subjects(spark):
     chance = np.random.default_rng(8)
     traits = chance.random((400, len(TRAITS))) < 0.4
-    durations = chance.exponential(20 * np.exp(-traits.astype(int) @ [0.7, 0, -0.5, 0.2])).astype(int)
+    durations = chance.exponential(20 / np.exp(traits @ [0.7, 0, -0.5, 0.2])).astype(int)
     lapsed = chance.random(400) < 0.7
     subjects = zip((traits @ 2 ** np.arange(4)).tolist(), durations.tolist(), lapsed.tolist())
     fitted = {row[0]: row[3:] for row in rows(hazard_ratios(frame(spark, SUBJECTS, subjects)))}

@@ -44,7 +44,8 @@ def test_every_account_entered_as_lost_gets_a_lead_time_or_the_reason_for_none(s
     # Shipper 1 has three gaps of 0 and one of 2: code 2 from day 8, and code 0 from day 10.
     days = {1: [0, 1, 2, 3, 6, 30], 2: [0, 7], 3: [0, 11], 5: [-9, -8], 6: [0, 1]}
     lost = frame(spark, "user_id bigint, lost_on date", entries * 2)
-    assert rows(evaluation.lead_times(lost, calendars(spark, days), DayWindow(day(-1), day(99)))) == [
+    logged = DayWindow(day(-1), day(99))
+    assert rows(evaluation.lead_times(lost, calendars(spark, days), logged)) == [
         (1, day(20), "flagged", 0, day(8), 12),
         (2, day(10), "not_flagged", None, None, None),
         (3, day(10), "unscored", None, None, None),
@@ -71,19 +72,21 @@ def test_a_lull_is_found_only_against_weeks_that_the_log_covers(spark):
 
 def test_tied_scores_win_half_of_their_pairs(spark):
     # In group 0, the lapsed cases win 1.5 and 2 of their two pairs. Group 1 has no pairs.
-    cases = frame(spark, CASES, [(1, False, 0), (2, False, 0), (2, True, 0), (3, True, 0), (1, True, 1)])
-    areas = evaluation.auc(cases, "risk_code", {"auc": "loss_milli"})
+    cases = [(1, False, 0), (2, False, 0), (2, True, 0), (3, True, 0), (1, True, 1)]
+    areas = evaluation.auc(frame(spark, CASES, cases), "risk_code", {"auc": "loss_milli"})
     assert rows(areas) == [(0, 4, 2, 0.875), (1, 1, 1, None)]
 
 
 def test_calibration_pools_rates_that_fall_by_their_cases(spark):
     outcomes = {100: [False], 200: [True], 300: [True, False, False], 400: [True]}
     cases = frame(spark, CASES, [(loss, lapsed) for loss in outcomes for lapsed in outcomes[loss]])
-    assert rows(calibrate(cases), "loss_milli", "p_lapse") == [(100, 0), (200, 0.5), (300, 0.5), (400, 1)]
+    fitted = rows(calibrate(cases), "loss_milli", "p_lapse")
+    assert fitted == [(100, 0), (200, 0.5), (300, 0.5), (400, 1)]
 
 
 def test_the_backtest_and_the_sweep_count_the_same_cases(spark):
-    cases = frame(spark, CASES, [(-1, True, None), (699, False, None), (700, True, 2), (1000, False, 0)])
+    scored = [(-1, True, None), (699, False, None), (700, True, 2), (1000, False, 0)]
+    cases = frame(spark, CASES, scored)
     assert_close(
         rows(evaluation.backtest(cases)),
         [(-1, 2, 1, 0.5, 0.349, 0.5), (0, 1, 0, 0.0, 1.0, 0.0), (2, 1, 1, 1.0, 0.7, 0.5)],
@@ -127,7 +130,8 @@ def test_the_change_feed_compares_what_each_run_could_see(spark):
         (4, -20, 15),
         *[(5, 0), (5, 1), (5, 17, 18)],
     )
-    assert rows(history.changes_between_runs(frame(spark, POSTING_SCHEMA, sent), day(10), day(17))) == [
+    messages = frame(spark, POSTING_SCHEMA, sent)
+    assert rows(history.changes_between_runs(messages, day(10), day(17))) == [
         (1, None, 0, "entered", 1000),
         (2, 0, None, "cleared", 0),
         (3, 2, 0, "worse", 1000),
@@ -170,7 +174,9 @@ def test_the_rollup_tells_a_city_called_all_from_its_province(spark):
 
 def test_spells_break_at_31_empty_days_and_gap_statistics_are_exact(spark):
     active = calendars(spark, {1: [0, 1, 2, 33, 65]})
-    spells = rhythm.spells(active, day(96))
-    assert rows(spells) == [(1, 1, day(0), day(33), 4, 31, False), (1, 2, day(65), day(65), 1, None, True)]
+    assert rows(rhythm.spells(active, day(96))) == [
+        (1, 1, day(0), day(33), 4, 31, False),
+        (1, 2, day(65), day(65), 1, None, True),
+    ]
     statistics = rhythm.gap_statistics(active).drop("sd_gap")
     assert rows(statistics) == [(1, 4, 15.25, 0, 31, 31, 3)]

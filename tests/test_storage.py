@@ -97,9 +97,9 @@ def test_small_changes_are_merged_without_rewriting_a_large_table(spark, root):
     assert rows(table.read().where("key < 6")) == [(0, "new"), (1, "new"), (2, "new")]
 
 
-@pytest.mark.parametrize("max_broadcast_keys", [0, 10])
-def test_lookups_merge_only_the_wanted_keys(shuffling, tmp_path, monkeypatch, capsys, max_broadcast_keys):
-    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+@pytest.mark.parametrize("max_keys", [0, 10])
+def test_lookups_merge_only_the_wanted_keys(shuffling, tmp_path, monkeypatch, capsys, max_keys):
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEYS", max_keys)
     table = KeyedTable(Location(shuffling, str(tmp_path)), SCHEMA, ["key"])
     table.upsert(frame(shuffling, SCHEMA, [(key, "due") for key in range(3)] + [(3, "other")]))
     table.upsert(frame(shuffling, SCHEMA, [(1, "done")]), frame(shuffling, SCHEMA, [(2, None)]))
@@ -110,7 +110,7 @@ def test_lookups_merge_only_the_wanted_keys(shuffling, tmp_path, monkeypatch, ca
         above_window, _, below_window = capsys.readouterr().out.partition("Window [")
         assert "LeftSemi" not in above_window
         before_scan = below_window.partition("LeftSemi")[2].partition("FileScan")[0]
-        assert before_scan and ("Exchange" in before_scan) == (max_broadcast_keys == 0)
+        assert before_scan and ("Exchange" in before_scan) == (max_keys == 0)
     assert (rows(by_key), rows(by_value)) == ([(1, "done")], [(0, "due")])
 
 

@@ -118,7 +118,7 @@ def test_a_small_batch_neither_rewrites_nor_opens_other_days(spark, root, tmp_pa
         job, sent = DailyActivity(root), postings((1, 0), (1, 1), (2, 1))
     else:
         job = ActiveDayIngest(root, frame(spark, "user_id string", ["a", "b"]))
-        sent = [cargo_line("a", "20170101"), cargo_line("a", "20170102"), cargo_line("b", "20170102")]
+        sent = [cargo_line(user, f"2017010{n}") for user, n in [("a", 1), ("a", 2), ("b", 2)]]
     deliver(job, sent[:2])
     # Made unreadable, so that opening the first day would fail the batch.
     other_day = snapshot(tmp_path / "root" / name / "2017-01-01")

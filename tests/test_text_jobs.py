@@ -68,7 +68,8 @@ def test_strict_mode_names_the_input_and_reason_and_writes_nothing(spark, settin
 
 @pytest.mark.parametrize("save", [True, False])
 def test_a_ten_digit_sum_is_reported_and_fails_in_strict_mode(spark, settings, save):
-    write_lines(settings.new_profiles_path, ["a#(0,999999999,1.000)#20170101"] * 2 + ["b##20170101"])
+    largest = "a#(0,999999999,1.000)#20170101"
+    write_lines(settings.new_profiles_path, [largest, largest, "b##20170101"])
     write_lines(settings.updated_history_path, ["earlier##20170101"])
     settings = replace(settings, first_load=True, save=save)
     with pytest.raises(BadLinesError, match="updated_history: .*1 overlong_count"):
