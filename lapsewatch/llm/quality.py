@@ -6,10 +6,12 @@ Statistics and rules are both column expressions, so scoring needs no Python and
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.arrays import bind, evaluated_once
+from lapsewatch.functions.arrays import array_sum, bind, evaluated_once
 from lapsewatch.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
 
 MAX_EXAMPLES = 20_000
+# Repeats are counted within blocks of this many words or lines, or any long text would have many.
+REPEAT_BLOCK = 100
 # ASCII punctuation that prose seldom uses.
 SYMBOLS = r"[#$%&*+<=>@\\^_|~{}\[\]]"
 
@@ -22,7 +24,11 @@ def text_statistics(text: Column | str) -> Column:
         return part / F.greatest(whole, F.lit(1))
 
     def repeats(values: Column) -> Column:
-        return share(F.size(values) - F.size(F.array_distinct(values)), F.size(values))
+        starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(REPEAT_BLOCK))
+        distinct = F.transform(
+            starts, lambda start: F.size(F.array_distinct(F.slice(values, start, REPEAT_BLOCK)))
+        )
+        return share(F.size(values) - array_sum(distinct), F.size(values))
 
     def statistics(parts: Column) -> Column:
         words, lines, n_words = parts.words, parts.lines, F.size(parts.words)
