@@ -42,15 +42,16 @@ RESULT_SCHEMA = (
 def remove_repeated_passages(
     docs: DataFrame,
     window: int = 50,
-    shard_words: int = 250_000,
+    shard_bytes: int = 2 << 20,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Cut every word covered by a ``window`` of words that a document with a smaller id also has.
 
-    Words are separated by ASCII white space and compared exactly. Windows are judged on the input.
-    Every row is returned with its text shortened, plus ``n_words`` (before), ``n_removed`` and the
-    ``removed`` word ranges ``[start, end)``. The layout of the remaining text is kept.
+    Words are separated by ASCII white space and compared exactly. Ids are integers. Windows are
+    judged on the input. Every row is returned with its text shortened, plus ``n_words`` (before),
+    ``n_removed`` and the ``removed`` word ranges ``[start, end)``. The layout of the remaining text
+    is kept.
 
     Null, empty and short texts stay as they are, and so do repeats inside one document. Rows that
     share an id do not cut each other. Rows with a null id neither cut nor are cut.
@@ -62,8 +63,7 @@ def remove_repeated_passages(
 
     find_anchors = partial(_anchor_rows, window=window)
     anchors = materialize(map_chunks(texts, find_anchors, "anchor long, doc_id long"), "anchors")
-    # A document has about four anchors per window length of text, after the first such length.
-    n_shards = 1 + window * (docs.count() + anchors.count() // 4) // shard_words
+    n_shards = 1 + (docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0) // shard_bytes
 
     suspects = materialize(_suspect_stretches(texts, anchors, window), "stretches")
     passages = materialize(_recurring_passages(suspects, window, n_shards), "passages")

@@ -1,3 +1,5 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lapsewatch.llm import queries, queries_sql
@@ -26,6 +28,7 @@ def test_the_result_equals_its_sql(spark, corpus, query):
     assert_close(rows(result), records_of(expected))
 
 
-@pytest.mark.parametrize("query", [*WITH_SQL, *WITHOUT_SQL])
-def test_empty_tables_give_no_rows(spark, empty_corpus, query):
-    assert rows(query(spark, empty_corpus)) == []
+def test_empty_tables_give_no_rows(spark, empty_corpus):
+    with ThreadPoolExecutor(5) as pool:
+        found = pool.map(lambda query: rows(query(spark, empty_corpus)), [*WITH_SQL, *WITHOUT_SQL])
+    assert list(found) == [[]] * 10

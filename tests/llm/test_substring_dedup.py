@@ -25,7 +25,7 @@ def test_tangled_repeats_and_repeated_ids_equal_brute_force(shuffling, monkeypat
     vocabulary = ["a", "aa", "A", "é"] if window > 1 else prose(0, 4000).split()
     texts = [" ".join(chance.choices(vocabulary, k=chance.randrange(80))) for _ in range(150)]
     docs = [(chance.choice([None, *range(-50, 50)]), text) for text in texts + texts[:20]]
-    assert_like_brute_force(shuffling, docs + docs[:5], window, shard_words=500)
+    assert_like_brute_force(shuffling, docs + docs[:5], window, shard_bytes=1500)
 
 
 def test_long_periodic_and_common_passages_equal_brute_force(spark):
@@ -38,7 +38,7 @@ def test_long_periodic_and_common_passages_equal_brute_force(spark):
         (4, f"{prose(3, 60)} {' '.join(long.split()[100:149])} {prose(4, 60)}"),
         *((n, f"{prose(n, 30)} {common} {prose(-n - 1000, 30)}") for n in range(10, 300)),
     ]
-    assert_like_brute_force(spark, docs, 50, shard_words=20_000)
+    assert_like_brute_force(spark, docs, 50, shard_bytes=100_000)
 
 
 def test_layout_ranges_and_other_columns_are_kept(spark):
