@@ -38,7 +38,8 @@ SEPARATOR, SEPARATED_SPELLING = b"\xff", BYTE_SPELLING[:-1] + "|"
 PRE_TOKENS_PER_CALL = 64
 # Scores are 32-bit floats, which tell whole numbers apart up to here.
 MAX_RANK = 1 << 24
-CHUNK_BYTES = 16 << 20
+# Larger chunks share more words. Working on one takes about twelve times its size.
+CHUNK_BYTES = 8 << 20
 
 
 class ByteLevelBpe:

@@ -27,8 +27,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1024
 # Together these give about 1.4% false positives in the fullest filter.
 N_PROBES, SLOTS_PER_NGRAM = 2, 16
-# The n-grams of a word are worked out once per chunk, so chunks are larger than usual.
-CHUNK_BYTES = 8 << 20
+# The n-grams of a word are worked out once per chunk, which takes about thirty times its size.
+CHUNK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
