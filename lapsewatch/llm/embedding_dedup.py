@@ -1,12 +1,19 @@
 """Near-duplicate embeddings by spherical-cap filters.
 
-Every distinct vector is list-decoded to all the filters that it passes. Only ids are shuffled to find
-the filters that several vectors share, and only those vectors are then brought together and verified.
-A crowded filter is cut into tiles of bounded size. A tile returns link counts and a spanning forest,
-never its pairs, and counts a pair only if it shares no earlier filter.
+Every distinct vector is list-decoded to all the filters that it passes. Only ids are shuffled to
+find the filters that several vectors share, and only those vectors are then joined and verified. A
+pair counts in the first filter that it shares. Large groups are kept in check three ways:
+
+- Equal vectors are decoded and compared as one.
+- Vectors within half the angle of a common centre form a *core*. All of them link with each other,
+  so they are counted rather than compared.
+- What remains of a crowded filter is cut into *tiles* of bounded size, which return link counts and
+  a spanning forest, never their pairs.
 """
 
+import math
 from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.arrays import bind
 from lapsewatch.llm.kernels import spanning_links
 from lapsewatch.llm.product_code import ProductCodes
 from lapsewatch.llm.tasks import map_chunks
@@ -23,7 +31,11 @@ from lapsewatch.sources.scratch import checkpoint, materialize
 
 # A tile compares two parts of a filter, each of about this many vectors at most.
 PART_SIZE = 1024
+# Cores are sought among the vectors that pass a filter with at least this many.
+CROWD_SIZE = 128
 MAX_DISTINCT_LENGTHS = 256
+# Vectors of each length have filters of their own.
+FILTER = ["length", "filter"]
 
 
 def near_duplicate_vectors(
@@ -37,12 +49,13 @@ def near_duplicate_vectors(
     """One row per id with its ``n_links``, its ``component_id`` and whether it is ``kept``.
 
     Vectors link if their cosine, in double precision, is at least ``min_cosine``. No weaker pair is
-    linked. A pair exactly at the threshold is found with chance ``recall``, a closer one more surely,
-    and equal vectors always. ``component_id`` is the smallest id reachable by links, which is kept.
+    linked. A pair exactly at the threshold is found with chance ``recall``, a closer one more
+    surely, and equal vectors always. ``component_id`` is the smallest id reachable by links, which
+    is kept.
 
     Null, empty and zero vectors, those with null or non-finite components, and those with a null id
-    link with nothing. Nor do vectors of different lengths. Rows that share an id count as one vector,
-    their greatest usable one.
+    link with nothing. Nor do vectors of different lengths. Rows that share an id count as one
+    vector, their greatest usable one.
     """
     if not 0 < min_cosine <= 1 or not 0 < recall < 1:
         raise ValueError("min_cosine must lie in (0, 1] and recall in (0, 1)")
@@ -50,9 +63,11 @@ def near_duplicate_vectors(
         F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).alias("vector")
     )
     vectors = materialize(_with_copies(given), "vectors")
-    distinct = vectors.where("id = first_id AND vector IS NOT NULL").select("id", "copies", "vector")
-    passed = materialize(_passed_filters(distinct, min_cosine, recall), "filters")
-    findings = checkpoint(_verified(_tiles(distinct, passed, part_size), min_cosine))
+    distinct = vectors.where("id = first_id AND vector IS NOT NULL").drop("first_id")
+    shared = materialize(_shared_filters(distinct, min_cosine, recall), "shared-filters")
+    cores = checkpoint(_cores(distinct, shared, min_cosine))
+    tiles = _tiles(distinct, _parts(shared, cores, part_size))
+    findings = checkpoint(_verified(tiles, min_cosine)).union(cores)
 
     components = connected_components(findings.selectExpr("id AS a", "partner AS b"))
     neighbours = findings.groupBy("id").agg(F.sum("n_links").alias("n_links"))
@@ -81,80 +96,144 @@ def _with_copies(given: DataFrame) -> DataFrame:
     content = ["vector", F.when(F.col("vector").isNull(), F.col("id").cast("string"))]
     digests = {name: F.xxhash64(F.lit(name), *content) for name in ("high", "low")}
     totals = {"first_id": F.min("id"), "copies": F.count("*")}
-    return with_group_totals(vectors.withColumns(digests), list(digests), "id", totals).drop(*digests)
+    grouped = with_group_totals(vectors.withColumns(digests), list(digests), "id", totals)
+    return grouped.drop(*digests)
 
 
-def _passed_filters(distinct: DataFrame, min_cosine: float, recall: float) -> DataFrame:
-    """Each ``id`` with every ``filter`` that it passes, among those for its ``length``."""
+def _shared_filters(distinct: DataFrame, min_cosine: float, recall: float) -> DataFrame:
+    """Each ``id`` with every filter that it shares, its ``size``, and a random ``leader`` in it."""
     lengths = distinct.groupBy(F.size("vector")).count().take(MAX_DISTINCT_LENGTHS + 1)
     if len(lengths) > MAX_DISTINCT_LENGTHS:
         raise ValueError(f"the vectors have more than {MAX_DISTINCT_LENGTHS} different lengths")
     codes = {length: ProductCodes.tuned(length, n, min_cosine, recall) for length, n in lengths}
 
     def decode(chunk: pa.RecordBatch) -> Iterator[list]:
-        sizes = chunk["vector"].value_lengths()
-        for length in sizes.unique().to_pylist():
-            alike = chunk.filter(pc.equal(sizes, length))
+        for length, alike in _by_length(chunk):
             rows, filters = codes[length].decode(_matrix(alike["vector"]))
             yield [alike["id"].to_numpy()[rows], np.full(len(rows), length), filters]
 
-    return map_chunks(distinct.select("id", "vector"), decode, "id bigint, length int, filter bigint")
+    vectors = distinct.select("id", "vector", F.size("vector").alias("length"))
+    passed = materialize(map_chunks(vectors, decode, "id long, length int, filter long"), "filters")
+    totals = {"size": F.count("*"), "leader": F.min(F.xxhash64("id"))}
+    return with_group_totals(passed, FILTER, "id", totals).where("size > 1")
 
 
-def _tiles(distinct: DataFrame, passed: DataFrame, part_size: int) -> DataFrame:
-    """Each vector in every tile of its shared filters, with the shared filters ``earlier`` than it."""
-    sized = with_group_totals(passed, ["length", "filter"], "id", {"size": F.count("*")})
-    n_parts = F.ceil(F.col("size") / part_size).cast("int").alias("n_parts")
-    shared = F.sort_array(F.collect_list(F.struct("filter", n_parts))).alias("shared")
-    members = sized.where("size > 1").groupBy("id").agg(shared).join(distinct, "id")
-    part = F.pmod(F.hash("id", "entry.filter"), "entry.n_parts")
+def _cores(distinct: DataFrame, shared: DataFrame, min_cosine: float) -> DataFrame:
+    """Each ``id`` in a core, its ``n_links`` there, and the core's smallest id as its ``partner``.
+
+    Near copies all share some filter with the lowest leader among them, so they form one *crowd*.
+    """
+    crowded = shared.where(F.col("size") >= CROWD_SIZE)
+    crowds = crowded.groupBy("id").agg(F.min("leader").alias("crowd")).join(distinct, "id")
+    crowds = checkpoint(crowds.withColumn("vector", _unit(F.col("vector"))))
+    sums = crowds.select("crowd", F.posexplode("vector")).groupBy("crowd", "pos").sum("col")
+    in_order = F.sort_array(F.collect_list(F.struct("pos", F.col("sum(col)").alias("value"))))
+    centres = sums.groupBy("crowd").agg(_unit(in_order["value"]).alias("centre"))
+
+    # The margin is far wider than any rounding error.
+    is_inside = _dot(F.col("vector"), F.col("centre")) > math.cos(math.acos(min_cosine) / 2) + 1e-9
+    inside = look_up(crowds, centres, ["crowd"], "id").where(is_inside)
+    totals = {"all_copies": F.sum("copies"), "partner": F.min("id")}
+    cores = with_group_totals(checkpoint(inside.drop("vector", "centre")), ["crowd"], "id", totals)
+    return cores.selectExpr("id", "all_copies - copies AS n_links", "partner")
+
+
+def _parts(shared: DataFrame, cores: DataFrame, part_size: int) -> DataFrame:
+    """Per id and shared filter: its ``part``, which is compared with the first ``n_rivals`` parts.
+
+    The filter's largest core has the last parts to itself, and these are no rivals of each other. A
+    vector outside all cores has its own id as its ``core``.
+    """
+    labelled = shared.join(cores.selectExpr("id", "partner AS core"), "id", "left")
+    by_core = labelled.dropna(subset="core").groupBy(*FILTER, "core").count()
+    largest = by_core.groupBy(FILTER).agg(F.max(F.struct("count", "core")).alias("largest"))
+
+    n_in_core, in_core = F.nvl("largest.count", F.lit(0)), F.col("core") == F.col("largest.core")
+    core_parts, open_parts = (F.ceil(n / part_size) for n in (n_in_core, F.col("size") - n_in_core))
+    lot = F.hash("id", "filter")
+    part = F.when(in_core, open_parts + F.pmod(lot, core_parts)).otherwise(F.pmod(lot, open_parts))
+    n_rivals = open_parts + F.when(in_core, 0).otherwise(core_parts)
+    columns = {"part": part, "n_rivals": n_rivals, "core": F.nvl("core", "id")}
+    return look_up(labelled, largest, FILTER, "id").withColumns(columns)
+
+
+def _tiles(distinct: DataFrame, parts: DataFrame) -> DataFrame:
+    """The ``members`` of each pair of rival parts, with their ``earlier`` shared filters."""
+    entries = F.sort_array(F.collect_list(F.struct("filter", "part", "n_rivals"))).alias("entries")
+    part, rival = F.col("entry.part"), F.col("rival")
+    member = F.struct(
+        "id",
+        "copies",
+        "core",
+        "vector",
+        F.slice("entries.filter", 1, F.col("rank")).alias("earlier"),
+        (part <= rival).alias("is_left"),
+        (part >= rival).alias("is_right"),
+    )
+    tile = ["entry.filter", F.least(part, rival), F.greatest(part, rival)]
     return (
-        members.select("*", F.posexplode("shared").alias("rank", "entry"))
-        .withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("entry.n_parts") - 1)))
-        .select(
-            F.size("vector").alias("length"),
-            F.col("entry.filter").alias("filter"),
-            F.least(part, "other_part").alias("low_part"),
-            F.greatest(part, "other_part").alias("high_part"),
-            part.alias("part"),
-            "id",
-            "copies",
-            "vector",
-            F.slice("shared.filter", 1, F.col("rank")).alias("earlier"),
-        )
+        parts.groupBy("id")
+        .agg(F.max("core").alias("core"), entries)
+        .join(distinct, "id")
+        .select("*", F.posexplode("entries").alias("rank", "entry"))
+        .where("entry.n_rivals > 0")
+        .withColumn("rival", F.explode(F.sequence(F.lit(0), F.col("entry.n_rivals") - 1)))
+        .groupBy(F.size("vector").alias("length"), *tile)
+        .agg(F.collect_list(member).alias("members"))
+        .select("length", "members")
     )
 
 
 def _verified(tiles: DataFrame, min_cosine: float) -> DataFrame:
-    """Per tile and linked ``id``: its ``n_links`` there, and a ``partner`` in its component."""
-    return tiles.groupBy("length", "filter", "low_part", "high_part").applyInArrow(
-        lambda tile: _verify_tile(tile, min_cosine), "id bigint, n_links bigint, partner bigint"
-    )
+    """Rows of a linked ``id``, some of its ``n_links``, and a ``partner`` in its component."""
 
+    def verify(chunk: pa.RecordBatch) -> Iterator[list]:
+        for _, alike in _by_length(chunk):
+            members = alike["members"].flatten()
+            ids, copies = (members.field(name).to_numpy() for name in ("id", "copies"))
+            a, b = _new_links(members, alike["members"].value_lengths().to_pylist(), min_cosine)
+            linked, ends = np.unique(ids[np.append(a, b)], return_inverse=True)
+            partners = linked.copy()
+            children, roots = spanning_links(*np.split(ends, 2))
+            partners[children] = linked[roots]
+            yield [linked, np.bincount(ends, copies[np.append(b, a)]).astype(np.int64), partners]
 
-def _verify_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    tile = tile.sort_by("id").combine_chunks().to_batches()[0]
-    ids, copies, part, low, high = (
-        tile[name].to_numpy() for name in ("id", "copies", "part", "low_part", "high_part")
-    )
-    left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
-    vectors = _matrix(tile["vector"])
+    return map_chunks(tiles, verify, "id bigint, n_links bigint, partner bigint")
+
+
+def _new_links(members: pa.StructArray, tile_sizes: list[int], min_cosine: float) -> np.ndarray:
+    """Both positions in ``members`` of the close pairs that share no core or earlier filter."""
+    vectors, cores = _matrix(members.field("vector")), members.field("core").to_numpy()
     squares = np.einsum("ij,ij->i", vectors, vectors)
-    cosines = vectors[left] @ vectors[right].T / np.sqrt(np.outer(squares[left], squares[right]))
-    linked = np.triu(cosines >= min_cosine, 1) if low[0] == high[0] else cosines >= min_cosine
-    if linked.any():
-        earlier = _incidence(tile["earlier"])
-        linked &= earlier[left] @ earlier[right].T == 0
-
-    from_left, from_right = np.nonzero(linked)
-    a, b = left[from_left], right[from_right]
-    n_links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-    partners = ids.copy()
-    children, roots = spanning_links(a, b)
-    partners[children] = ids[roots]
-    found = n_links > 0
-    columns = [ids[found], n_links[found].astype(np.int64), partners[found]]
-    return pa.table(columns, ["id", "n_links", "partner"])
+    is_left, is_right = (np.array(members.field(side)) for side in ("is_left", "is_right"))
+    links = [np.empty((2, 0), np.int64)]
+    for start, end in pairwise(accumulate(tile_sizes, initial=0)):
+        left, right = (start + side[start:end].nonzero()[0] for side in (is_left, is_right))
+        cosines = vectors[left] @ vectors[right].T / np.sqrt(squares[left, None] * squares[right])
+        close = (cosines >= min_cosine) & (cores[left, None] != cores[right])
+        if close.any():
+            # A part that is compared with itself is on both sides, and has each pair twice.
+            close &= ~is_left[right] | (left[:, None] < right)
+            earlier = _incidence(members[start:end].field("earlier"))
+            a, b = np.nonzero(close & (earlier[left - start] @ earlier[right - start].T == 0))
+            links.append([left[a], right[b]])
+    return np.hstack(links)
+
+
+def _dot(first: Column, second: Column) -> Column:
+    products = F.zip_with(first, second, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
+def _unit(vector: Column) -> Column:
+    """The vector scaled to length one, without squaring components that might overflow."""
+    norm = F.aggregate(vector, F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
+    return bind(norm, lambda length: F.transform(vector, lambda value: F.try_divide(value, length)))
+
+
+def _by_length(chunk: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for length in chunk["length"].unique():
+        yield length.as_py(), chunk.filter(pc.equal(chunk["length"], length))
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:

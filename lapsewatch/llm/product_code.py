@@ -41,7 +41,7 @@ class ProductCodes:
     def tuned(
         cls, dimension: int, n_vectors: int, min_cosine: float, recall: float, seed: int = 0
     ) -> "ProductCodes":
-        """Codes under which a pair at exactly ``min_cosine`` shares a filter with chance ``recall``.
+        """Codes under which a pair at ``min_cosine`` shares a filter with chance ``recall``.
 
         Each code turns the vectors at random, so that chance does not depend on the data. It is
         measured on made-up pairs.
@@ -84,7 +84,8 @@ class ProductCodes:
         rows = np.flatnonzero(allowance >= 0)
         filters, slack = np.full(len(rows), code), allowance[rows]
         for block, top in zip(scores, best):
-            near_rows, near_words = np.nonzero(block >= (top - allowance)[:, None])
+            near = np.flatnonzero(block >= (top - allowance)[:, None])
+            near_rows, near_words = np.divmod(near, self.n_words)
             partial, choice = equal_pairs(rows, near_rows)
             rows, words = rows[partial], near_words[choice]
             slack = slack[partial] - (top[rows] - block[rows, words])
@@ -93,7 +94,7 @@ class ProductCodes:
         return rows, filters
 
     def _meeting_rate(self, cosine: float) -> float:
-        """The share of random pairs at this cosine that share a filter, less two standard errors."""
+        """How often random pairs at this cosine share a filter, less two standard errors."""
         shape = (2, CALIBRATION_PAIRS, self.n_blocks * self.block_size)
         first, aside = np.random.default_rng(self.seed + 1).standard_normal(shape)
         first /= np.linalg.norm(first, axis=1, keepdims=True)

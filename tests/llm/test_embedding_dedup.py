@@ -4,6 +4,7 @@ from functools import reduce
 import numpy as np
 import pytest
 
+from lapsewatch.llm import embedding_dedup
 from lapsewatch.llm.embedding_dedup import near_duplicate_vectors
 from lapsewatch.llm.product_code import ProductCodes
 from lapsewatch.llm.queries_sql import EMBEDDING_NEAR_DUPLICATES
@@ -60,6 +61,9 @@ def test_clusters_chains_and_copies_equal_brute_force(shuffling, tmp_path):
         at_cosine(loners[1:30], 0.9501, chance) * 7,
         at_cosine(loners[30:60], 0.9499, chance),
         at_cosine(loners[[60] * 150], 0.975, chance),
+        at_cosine(loners[[60] * 150], 0.9875, chance),
+        at_cosine(loners[[61] * 150], 0.999, chance),
+        at_cosine(loners[[61] * 10], 0.951, chance),
         loners[[60] * 100],
     ]
     vectors = chance.permutation(np.concatenate(parts)).astype(np.float32).tolist()
@@ -69,6 +73,23 @@ def test_clusters_chains_and_copies_equal_brute_force(shuffling, tmp_path):
     assert rows(found) == in_order(records_of(run_sql(tmp_path, EMBEDDING_NEAR_DUPLICATES)))
 
 
+def test_near_copies_that_are_a_third_of_all_rows_are_counted_not_compared(spark, monkeypatch):
+    chance = np.random.default_rng(4)
+    loners = unit(chance.standard_normal((4000, 64)))
+    vectors = np.concatenate([loners[1:], at_cosine(loners[[0] * 2000], 0.995, chance)])
+    verified, tile_sizes = embedding_dedup._verified, []
+
+    def watched(tiles, min_cosine):
+        tile_sizes.extend(size for (size,) in rows(tiles.selectExpr("size(members)")))
+        return verified(tiles, min_cosine)
+
+    monkeypatch.setattr(embedding_dedup, "_verified", watched)
+    table = frame(spark, TABLE_SCHEMAS["embeddings"], enumerate(vectors.tolist()))
+    linked = near_duplicate_vectors(table).where("n_links > 0")
+    assert rows(linked, "n_links", "component_id") == [(1999, 3999)] * 2000
+    assert sum(tile_sizes) < 3 * len(vectors)
+
+
 def test_odd_vectors_repeated_ids_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     usable = [
