@@ -82,6 +82,10 @@ class ByteLevelBpe:
         """The bytes that the ids spell. Null if the array is null or holds a null or unknown id."""
         return self._column(_Codec.decode, "binary", ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` and the bytes ``decoded`` from them, in one Python worker."""
+        return self._column(_Codec.round_trip, "ids array<int>, decoded binary", utf8(text))
+
     def _column(self, method: Callable, return_type: str, argument: Column | str) -> Column:
         load = self._codec
         return chunk_function(lambda: partial(method, load()), return_type, CHUNK_BYTES)(argument)
@@ -127,6 +131,10 @@ class _Codec:
         offsets = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()], dtype=np.int32)
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), b"")
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         pre_tokens, offsets = [], [0]
         for word in words.to_numpy(zero_copy_only=False):

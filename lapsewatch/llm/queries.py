@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.bpe import ByteLevelBpe, with_tokens
+from lapsewatch.llm.bpe import ByteLevelBpe
 from lapsewatch.llm.decontamination import with_contamination
 from lapsewatch.llm.embedding_dedup import near_duplicate_vectors
 from lapsewatch.llm.language_id import fit_language_filters, with_language
@@ -103,13 +103,13 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document and decode its ids again, with digests of both."""
-    tokenizer = corpus_tokenizer()
-    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return with_tokens(read_table(spark, sf_dir, "documents"), tokenizer).select(
+    both = corpus_tokenizer().round_trip("text").alias("tokens")
+    ids = F.array_join(F.col("tokens.ids").cast("array<string>"), ",")
+    return read_table(spark, sf_dir, "documents").select("doc_id", both).select(
         "doc_id",
-        "n_tokens",
+        F.size("tokens.ids").cast("bigint").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -41,6 +41,7 @@ def chunk_function(
         for array in arrays:
             function = function or start()
             yield from map(function, chunks(array, chunk_bytes))
+            pa.default_memory_pool().release_unused()
 
     ship_code_with_tasks()
     return F.arrow_udf(apply, return_type)
