@@ -11,9 +11,10 @@ import base64
 import codecs
 import os
 import struct
+import sys
 from array import array
 from collections.abc import Callable, Mapping
-from functools import partial
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import sentencepiece
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,9 @@ from lapsewatch.llm.tasks import chunk_function, utf8
 # The usual split into contractions, letters, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A code point that no version of Unicode will assign.
+NEVER_ASSIGNED = 0x10FFFF
+
 # Bytes are spelled as U+0100 to U+01FF, none of which sentencepiece treats specially.
 BYTE_SPELLING = "".join(chr(0x100 + byte) for byte in range(256))
 SPELLED_BYTES = {ord(character): byte for byte, character in enumerate(BYTE_SPELLING)}
@@ -46,7 +51,7 @@ class ByteLevelBpe:
     """A tokenizer without special tokens, as column functions. A token's id is its rank.
 
     ``pattern`` finds the pre-tokens. As in all usual patterns, a space after a printable ASCII
-    character must begin a new one.
+    character must begin a new one. Its character classes follow the Unicode version of tiktoken.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
@@ -56,7 +61,8 @@ class ByteLevelBpe:
             raise ValueError(f"ranks must be distinct and lie from 0 to {MAX_RANK}")
         ranks = {token: rank for token, rank in ranks.items() if token}
         piece_ranks = np.array(list(ranks.values()), np.int32)
-        self._codec = partial(_Codec, serialise_model(ranks), piece_ranks, pattern)
+        hidden = _newer_characters()
+        self._codec = partial(_Codec, serialise_model(ranks), piece_ranks, pattern, hidden)
 
     @classmethod
     def from_rank_file(
@@ -113,10 +119,13 @@ def serialise_model(ranks: Mapping[bytes, int]) -> bytes:
 class _Codec:
     """The loaded model of one task."""
 
-    def __init__(self, model: bytes, ranks: np.ndarray, pattern: str) -> None:
+    def __init__(
+        self, model: bytes, ranks: np.ndarray, pattern: str, hidden: Mapping[int, int]
+    ) -> None:
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._ranks = ranks
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
+        self._hidden = hidden
         pieces = self._processor.id_to_piece(list(range(len(ranks))))
         self._tokens = pa.array([_unspell(piece) for piece in pieces], pa.binary())
 
@@ -135,6 +144,12 @@ class _Codec:
         ids = self.encode(texts)
         return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
+    def _split(self, word: str) -> list[str]:
+        if word.isascii():
+            return self._pattern.findall(word)
+        matches = self._pattern.finditer(word.translate(self._hidden))
+        return [word[match.start() : match.end()] for match in matches]
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         pre_tokens, offsets = [], [0]
         for word in words.to_numpy(zero_copy_only=False):
@@ -160,6 +175,15 @@ class _Codec:
         return pa.concat_arrays([merged, alone]).take(choice)
 
 
+@cache
+def _newer_characters() -> dict[int, int]:
+    """A translation that hides the characters which ``regex`` knows and tiktoken does not yet."""
+    known = "".join(regex.findall(r"\P{C}+", "".join(map(chr, range(sys.maxunicode + 1)))))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    sieve = tiktoken.Encoding("sieve", pat_str=r"\p{Cn}", mergeable_ranks=ranks, special_tokens={})
+    return dict.fromkeys(map(ord, sieve.decode(sieve.encode_ordinary(known))), NEVER_ASSIGNED)
+
+
 def _words(texts: pa.BinaryArray) -> pa.ListArray:
     """Each text cut before every space that follows a printable ASCII character."""
     joined = b"".join(texts.to_pylist())

@@ -36,6 +36,18 @@ def test_odd_texts_encode_as_tiktoken_does_and_decode_back(spark, tokenizer):
     assert "Exchange" not in plan_of(encoded)
 
 
+def test_old_new_and_unassigned_characters_split_as_in_tiktoken(spark, tokenizer):
+    codes = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200), 0x10FFFF]
+    # Letters and digits leave the contraction whole, while any other sign takes its apostrophe.
+    texts = [
+        "".join(f"{chr(code)}'s " for code in codes[start : start + 1000])
+        for start in range(0, len(codes), 1000)
+    ]
+    encoded = rows(frame(spark, DOCS, enumerate(texts)), "doc_id", tokenizer.encode("text"))
+    assert len(encoded) == len(texts)
+    assert [n for n, ids in encoded if ids != token_ids(texts[n])] == []
+
+
 def test_any_vocabulary_merges_by_rank_in_chunks_of_any_size(spark, monkeypatch):
     monkeypatch.setattr(bpe, "CHUNK_BYTES", 300)
     # Ranks with gaps and in no order, and tokens that no merges lead to.
