@@ -24,6 +24,8 @@ HTTP_HEAD = (
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNSAFE_IN_HEADERS = re.compile(r"[\x00-\x20\x7f]")
 MAX_SEGMENT_BYTES = 8 << 20
+# The repeats of one row are dealt to the tasks in blocks of this many.
+REPEATS_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -52,13 +54,13 @@ def write_archives(
     url_column: str = "url",
     content_column: str = "html",
 ) -> None:
-    """Store every page in a new folder of ``.warc.gz`` files, one gzip member per record.
+    """Store every row in a new folder of ``.warc.gz`` files, one gzip member per record.
 
     Of the pages with equal payloads, the one with the largest id is the ``response`` and the others
     ``revisit`` it; ties go by the record id. The page's id is stored in the field ``Page-ID``,
     unless it is null. Null content is an empty payload, and a null or empty URL is ``about:blank``.
-    Spaces and control characters in a URL are percent-encoded. Wholly repeated rows are stored
-    once.
+    Spaces and control characters in a URL are percent-encoded. Each repeat of a whole row is a
+    record of its own, which revisits the response like any other copy.
 
     The folder appears complete or not at all. An existing one is refused.
     """
@@ -71,13 +73,17 @@ def write_archives(
         F.nvl(F.nullif(url_column, F.lit("")), F.lit("about:blank")).alias("url"),
         utf8(content_column).alias("payload"),
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
-    captures = captures.withColumn("record_id", _record_id(date))
+    captures = captures.withColumn("record_id", _uuid("page_id", "url", "content", F.lit(date)))
+    revisitable = (F.length("payload") >= layout.min_revisit_bytes).alias("revisitable")
+    tally = captures.groupBy("record_id", "page_id", "url", "content", revisitable).count()
+    tally = checkpoint(tally)
 
-    planned = (
+    distinct = (
         captures.select("record_id", "page_id", "url", "payload")
         .dropDuplicates(["record_id"])
-        .join(_revisits(captures, layout.min_revisit_bytes), "record_id", "left")
+        .join(_revisits(tally), "record_id", "left")
     )
+    planned = distinct.unionByName(_repeats(distinct, tally))
 
     def members(rows: Iterator[tuple]) -> Iterator[tuple]:
         for row in rows:
@@ -87,22 +93,40 @@ def write_archives(
     _publish(map_rows(planned, members, "member binary"), target, layout.records_per_file)
 
 
-def _record_id(date: str) -> Column:
+def _uuid(*parts: Column | str) -> Column:
     """A name-based UUID, so that a repeated task writes the same records."""
-    name = F.md5(F.to_json(F.struct("page_id", "url", "content", F.lit(date))))
+    name = F.md5(F.to_json(F.struct(*parts)))
     groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
     return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
-def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
+def _as_original() -> Column:
+    return F.struct("page_id", "record_id", "url")
+
+
+def _revisits(tally: DataFrame) -> DataFrame:
     """The ``original`` of every record that repeats a payload. No payload is shuffled for this."""
-    large = captures.where(F.length("payload") >= min_bytes)
-    digests = checkpoint(large.select("content", "page_id", "record_id", "url").distinct())
-    totals = {"original": F.max(F.struct("page_id", "record_id", "url"))}
-    grouped = with_group_totals(digests, ["content"], "record_id", totals)
+    totals = {"original": F.max(_as_original())}
+    grouped = with_group_totals(tally.where("revisitable"), ["content"], "record_id", totals)
     return grouped.where("original.record_id != record_id").select("record_id", "original")
 
 
+def _repeats(distinct: DataFrame, tally: DataFrame) -> DataFrame:
+    """The second and later occurrences of the ``distinct`` rows, each with its own record id."""
+    repeated = tally.where("count > 1").select("record_id", "revisitable", "count")
+    block_starts = F.sequence(F.lit(2), "count", F.lit(REPEATS_PER_BLOCK))
+    block = F.sequence("start", F.least("count", F.col("start") + REPEATS_PER_BLOCK - 1))
+    return (
+        distinct.join(repeated, "record_id")
+        .withColumn("original", F.nvl("original", F.when(F.col("revisitable"), _as_original())))
+        .withColumn("start", F.explode(block_starts))
+        .repartition("record_id", "start")
+        .withColumn("occurrence", F.explode(block))
+        .withColumn("record_id", _uuid("record_id", "occurrence"))
+        .select(distinct.columns)
+    )
+
+
 def _records(
     record_id: str,
     page_id: int | None,

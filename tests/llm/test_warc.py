@@ -70,6 +70,7 @@ def test_pages_come_back_from_segments_spread_over_many_archives(spark, tmp_path
     assert rows(records, F.col("fields")["page-id"], "url", "record_type", content, "problem") == [
         ("1", "http://a/%20b%0D%0AWARC-Type:%20x", "response", tricky, None),
         ("2", "about:blank", "response", prose(1, 400), None),
+        ("2", "about:blank", "revisit", prose(1, 400), None),
         ("3", "http://c", "response", "short", None),
         ("4", "http://d", "response", "short", None),
         ("5", "about:blank", "response", "", None),
@@ -80,6 +81,22 @@ def test_pages_come_back_from_segments_spread_over_many_archives(spark, tmp_path
         write_archives(given, str(tmp_path / "warc"), NOON)
 
 
+def test_every_repeat_of_a_row_is_a_record_of_its_own(shuffling, tmp_path):
+    pages = [(1, "http://a", "shared")] * 600 + [(2, "http://b", "shared"), (3, None, "tiny")] * 2
+    given = frame(shuffling, TABLE_SCHEMAS["pages"], pages)
+    write_archives(given, str(tmp_path / "warc"), NOON, ArchiveLayout(min_revisit_bytes=5))
+
+    records = read_archives(shuffling, str(tmp_path)).selectExpr("*", "fields['page-id'] AS page")
+    linked = with_originals(records.checkpoint(), ["page"])
+    kinds = linked.groupBy("page", "record_type", F.col("original.page").alias("original"))
+    assert rows(kinds.agg(F.count("*"), F.count_distinct("record_id"))) == [
+        ("1", "revisit", "2", 600, 600),
+        ("2", "response", None, 1, 1),
+        ("2", "revisit", "2", 1, 1),
+        ("3", "response", None, 2, 2),
+    ]
+
+
 def test_foreign_archives_are_reassembled_and_damage_is_reported(spark, tmp_path):
     # Records made up for the test, most of them deliberately damaged.
     archives = {
