@@ -1,5 +1,7 @@
 """NumPy building blocks that several operators use inside their tasks."""
 
+from collections.abc import Callable
+
 import numpy as np
 
 
@@ -10,6 +12,24 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def sliding(
+    values: np.ndarray, size: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """Fold every ``size`` consecutive values, by combining spans that double and may overlap."""
+    span = 1
+    while step := min(span, size - span):
+        values = combine(values[:-step], values[step:])
+        span += step
+    return values
+
+
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The positions of the first row and of all rows that differ from the one before."""
+    is_start = np.ones(len(columns[0]), bool)
+    is_start[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return np.flatnonzero(is_start)
+
+
 def equal_pairs(keys: np.ndarray, sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All index pairs ``(i, j)`` with ``keys[i] == sorted_keys[j]``, in ascending order."""
     starts = np.searchsorted(sorted_keys, keys, "left")

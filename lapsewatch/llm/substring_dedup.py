@@ -14,18 +14,19 @@ follow documents rather than passages, so the work is linear and a common passag
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from xxhash import xxh3_64_intdigest
 
-from lapsewatch.llm.kernels import scramble, true_runs
+from lapsewatch.llm.kernels import run_starts, sliding, true_runs
 from lapsewatch.llm.tasks import arrow_schema, map_chunks, map_rows, tuples, utf8
+from lapsewatch.llm.words import Words
 from lapsewatch.operators.skew import look_up, with_group_totals
 from lapsewatch.sources.scratch import materialize
 
@@ -33,6 +34,8 @@ from lapsewatch.sources.scratch import materialize
 AUTOMATON_CHARS = 500_000
 # Longer passages are cut into overlapping phrases, which keeps matching fast on periodic text.
 PHRASE_WINDOWS = 400
+# Texts are hashed in chunks of this size, whose arrays stay in the processor's cache.
+CHUNK_BYTES = 256 << 10
 
 RESULT_SCHEMA = (
     "kept binary, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>"
@@ -62,7 +65,8 @@ def remove_repeated_passages(
     texts = docs.select(doc_id, text).dropna()
 
     find_anchors = partial(_anchor_rows, window=window)
-    anchors = materialize(map_chunks(texts, find_anchors, "anchor long, doc_id long"), "anchors")
+    anchors = map_chunks(texts, find_anchors, "anchor bigint, doc_id bigint", CHUNK_BYTES)
+    anchors = materialize(anchors, "anchors")
     n_shards = 1 + (docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0) // shard_bytes
 
     suspects = materialize(_suspect_stretches(texts, anchors, window), "stretches")
@@ -100,13 +104,8 @@ def _suspect_stretches(texts: DataFrame, anchors: DataFrame, window: int) -> Dat
     shared = with_group_totals(anchors, ["anchor"], "doc_id", totals).where("shared")
     wanted = shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
 
-    def cut_out(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text, shared_anchors in rows:
-            words = text.split()
-            for start, end in true_runs(np.isin(_anchors(words, window), shared_anchors)):
-                yield doc_id, b" ".join(words[start : end + window - 1])
-
-    stretches = map_rows(texts.join(wanted, "doc_id"), cut_out, "doc_id bigint, stretch binary")
+    cut_out, schema = partial(_stretch_rows, window=window), "doc_id bigint, stretch binary"
+    stretches = map_chunks(texts.join(wanted, "doc_id"), cut_out, schema, CHUNK_BYTES)
     return stretches.groupBy("doc_id").agg(
         F.sort_array(F.collect_set("stretch")).alias("stretches")
     )
@@ -143,7 +142,7 @@ def _recurring_passages(suspects: DataFrame, window: int, n_shards: int) -> Data
 def _recurring_runs(suspects: DataFrame, window: int) -> DataFrame:
     """The ranges of ``words``, in the stretches of a ``first_doc``, that a later ``doc_id`` has."""
     schema = "hash bigint, doc_id bigint, position int, is_new boolean"
-    windows = map_chunks(suspects, partial(_window_rows, window=window), schema)
+    windows = map_chunks(suspects, partial(_window_rows, window=window), schema, CHUNK_BYTES)
     totals = {
         "first_doc": F.min("doc_id"),
         "first_position": F.min_by("position", F.when(F.col("is_new"), F.col("doc_id"))),
@@ -162,25 +161,33 @@ def _recurring_runs(suspects: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _window_hashes(words: list[bytes], size: int) -> np.ndarray:
-    if len(words) < size:
-        return np.empty(0, np.int64)
-    weights = scramble(np.arange(1, size + 1, dtype=np.uint64)) | 1
-    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    return np.convolve(hashes, weights, "valid").view(np.int64)
-
-
-def _anchors(words: list[bytes], window: int) -> np.ndarray:
-    """The anchor of every window."""
-    if len(words) < window:
-        return np.empty(0, np.int64)
-    halves = _window_hashes(words, (window + 1) // 2)
-    return sliding_window_view(halves, len(words) - window + 1).min(axis=0)
+def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the anchor of every window."""
+    half, starts = (window + 1) // 2, words.window_starts(window)
+    return starts, sliding(words.window_hashes(half), window - half + 1, np.minimum)[starts]
 
 
 def _anchor_rows(chunk: pa.RecordBatch, window: int) -> Iterator[list]:
-    found = [np.unique(_anchors(text.split(), window)) for text in chunk["text"].to_pylist()]
-    yield [np.concatenate(found), np.repeat(chunk["doc_id"].to_numpy(), list(map(len, found)))]
+    """The distinct anchors of each text."""
+    words = Words(chunk["text"].to_pylist())
+    starts, anchors = _anchors(words, window)
+    rows = words.text_of[starts]
+    chosen = run_starts(anchors, rows)
+    chosen = chosen[np.argsort(anchors[chosen], kind="stable")]
+    chosen = chosen[run_starts(anchors[chosen], rows[chosen])]
+    yield [anchors[chosen], chunk["doc_id"].to_numpy()[rows[chosen]]]
+
+
+def _stretch_rows(chunk: pa.RecordBatch, window: int) -> Iterator[list]:
+    """The text of every run of windows whose anchors are among the shared ``anchors``."""
+    words = Words(chunk["text"].to_pylist())
+    starts, anchors = _anchors(words, window)
+    starts = starts[np.array(pc.is_in(anchors, chunk["anchors"].flatten()))]
+    rows = words.text_of[starts]
+    firsts = run_starts(starts - np.arange(len(starts)), rows)
+    runs = pairwise([*firsts, len(starts)])
+    stretches = [words.quote(starts[first], starts[end - 1] + window) for first, end in runs]
+    yield [chunk["doc_id"].to_numpy()[rows[firsts]], stretches]
 
 
 def _window_rows(chunk: pa.RecordBatch, window: int) -> Iterator[list]:
@@ -188,15 +195,18 @@ def _window_rows(chunk: pa.RecordBatch, window: int) -> Iterator[list]:
 
     Positions count the words of all its stretches, and one more after each, so no run spans two.
     """
-    found = []
-    for doc_id, stretches in tuples(chunk):
-        by_stretch = [_window_hashes(stretch.split(), window) for stretch in stretches]
-        hashes = np.concatenate(by_stretch)
-        gaps = window * np.repeat(np.arange(len(stretches)), list(map(len, by_stretch)))
-        is_new = np.zeros(len(hashes), bool)
-        is_new[np.unique(hashes, return_index=True)[1]] = True
-        found.append((hashes, np.full(len(hashes), doc_id), np.arange(len(hashes)) + gaps, is_new))
-    yield [np.concatenate(column) for column in zip(*found)]
+    words = Words(chunk["stretches"].flatten().to_pylist())
+    starts = words.window_starts(window)
+    hashes, stretches = words.window_hashes(window)[starts], words.text_of[starts]
+    n_stretches = chunk["stretches"].value_lengths().to_numpy()
+    rows = np.repeat(np.arange(len(chunk)), n_stretches)[stretches]
+    first_stretches = np.cumsum(n_stretches) - n_stretches
+    positions = starts + stretches - (words.firsts[first_stretches] + first_stretches)[rows]
+
+    by_hash = np.argsort(hashes, kind="stable")
+    is_new = np.zeros(len(hashes), bool)
+    is_new[by_hash[run_starts(hashes[by_hash], rows[by_hash])]] = True
+    yield [hashes, chunk["doc_id"].to_numpy()[rows], positions, is_new]
 
 
 def _spelled(words: list[bytes]) -> str:
@@ -247,9 +257,7 @@ def _cut_documents(docs: pa.Table, passages: pa.Table, window: int) -> Iterator[
 
 def _without(text: bytes, ranges: list[list[int]]) -> bytes:
     """The text less these ranges of words, each with the white space that follows it."""
-    codes = np.frombuffer(text, np.uint8)
-    in_word = (codes != ord(" ")) & ((codes < ord("\t")) | (codes > ord("\r")))
-    word_starts = np.append(np.flatnonzero(np.diff(in_word, prepend=False))[::2], len(text))
+    word_starts = np.append(Words([text]).starts, len(text))
     cuts = [0, *word_starts[np.ravel(ranges)], len(text)]
     kept = b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
     return kept.rstrip() if cuts[-2] == len(text) else kept
