@@ -14,7 +14,7 @@ from lapsewatch.llm.tasks import map_rows, utf8
 from lapsewatch.llm.warc_format import chunked, digest, format_record
 from lapsewatch.operators.skew import with_group_totals
 from lapsewatch.sources.location import Location, OwnedFolder
-from lapsewatch.sources.scratch import checkpoint
+from lapsewatch.sources.scratch import materialize
 
 HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\n"
@@ -76,7 +76,7 @@ def write_archives(
     captures = captures.withColumn("record_id", _uuid("page_id", "url", "content", F.lit(date)))
     revisitable = (F.length("payload") >= layout.min_revisit_bytes).alias("revisitable")
     tally = captures.groupBy("record_id", "page_id", "url", "content", revisitable).count()
-    tally = checkpoint(tally)
+    tally = materialize(tally, "tally")
 
     distinct = (
         captures.select("record_id", "page_id", "url", "payload")
@@ -94,8 +94,11 @@ def write_archives(
 
 
 def _uuid(*parts: Column | str) -> Column:
-    """A name-based UUID, so that a repeated task writes the same records."""
-    name = F.md5(F.to_json(F.struct(*parts)))
+    """A name-based UUID, so that a repeated task writes the same records.
+
+    It is typed as never null. Joins on it then add no filter, and can share one shuffle.
+    """
+    name = F.md5(F.coalesce(F.to_json(F.struct(*parts)), F.lit("")))
     groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
     return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
