@@ -22,14 +22,22 @@ def users_of_type(users: DataFrame, user_type: str = SHIPPER_TYPE) -> DataFrame:
 
 
 def only_shippers(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """The rows whose ``shipper_id`` was a shipper in any version of its account."""
-    return rows.join(users_of_type(users).toDF("shipper_id"), "shipper_id", "left_semi")
+    """The rows whose ``shipper_id`` was a shipper in any version of its account.
+
+    The ids are distinct, so the inner join repeats nothing. Spark may move a semi join below the
+    grouping that made ``rows``, where it sends all of a bulk poster's messages to one task.
+    """
+    return rows.join(users_of_type(users).toDF("shipper_id"), "shipper_id")
 
 
 def without_lost(rows: DataFrame, lost_users: DataFrame) -> DataFrame:
-    """The rows whose ``shipper_id`` has no entry among the lost users."""
+    """The rows whose ``shipper_id`` has no entry among the lost users.
+
+    An anti join could be moved below a grouping too, as described in :func:`only_shippers`.
+    """
     lost = lost_users.select(F.col("user_id").alias("shipper_id")).distinct()
-    return rows.join(lost, "shipper_id", "left_anti")
+    marked = rows.join(lost.withColumn("_lost", F.lit(True)), "shipper_id", "left")
+    return marked.where(F.col("_lost").isNull()).drop("_lost")
 
 
 def current_versions(versions: DataFrame, known: DataFrame | None = None) -> DataFrame:

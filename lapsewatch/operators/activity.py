@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.buckets import bucket_label, bucket_ord
 from lapsewatch.functions.days import collect_calendar, empty_days_between
+from lapsewatch.operators.skew import salt_of, task_count
 
 
 def calendars(log: DataFrame, keys: Sequence[str], day: str, as_of: date) -> DataFrame:
@@ -51,16 +52,26 @@ def gap_rows(calendars: DataFrame) -> DataFrame:
 
 
 def daily_postings(messages: DataFrame) -> DataFrame:
-    """Per poster and day: rows, distinct messages, and the day the activity became known."""
-    return (
-        messages.dropna(subset=["shipper_id", "post_day"])
-        .groupBy("shipper_id", "post_day")
+    """Per poster and day: rows, distinct messages, and the day the activity became known.
+
+    Few messages repeat, so rows are shuffled before they are combined. A day is counted in salted
+    parts that share no message, so a bulk poster's busiest day is spread over tasks too.
+    """
+    keys, n_tasks = ["shipper_id", "post_day"], task_count(messages)
+    parts = (
+        messages.dropna(subset=keys)
+        .withColumn("salt", salt_of("msg_id"))
+        .repartition(n_tasks, *keys, "salt")
+        .groupBy(*keys, "salt")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("msg_id").alias("n_msgs"),
             F.min("dt").alias("first_dt"),
         )
     )
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("n_rows", "n_msgs"))
+    days = parts.repartition(n_tasks, *keys).groupBy(*keys)
+    return days.agg(*totals, F.min("first_dt").alias("first_dt"))
 
 
 def offered_freight(messages: DataFrame, as_of: date) -> DataFrame:

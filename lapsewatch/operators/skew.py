@@ -5,6 +5,7 @@ for the salts that a key really has, so small keys cost nothing extra. Both side
 join through plain shuffles, which lets adaptive execution split any part that is still too large.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,23 @@ from pyspark.sql import functions as F
 
 # The salts of a key are recorded as the bits of one bigint.
 SALTS = 64
+# Grouping this many narrow rows takes about 300 MB, even if few of them share a key.
+ROWS_PER_TASK = 500_000
+
+
+def task_count(rows: DataFrame) -> int:
+    """How many tasks should group ``rows``, so that a longer log adds tasks and not memory.
+
+    Adaptive execution sizes tasks by compressed bytes, and narrow rows take many times as much in
+    hash tables. This counts ``rows``, which for a Parquet table reads no column.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
+def salt_of(column: str) -> Column:
+    """One of ``SALTS`` numbers, the same for equal values."""
+    return F.hash(column).bitwiseAND(SALTS - 1)
 
 
 def with_group_totals(
@@ -33,7 +51,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: s
 
 
 def _with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.withColumn("_salt", F.hash(spread_by).bitwiseAND(SALTS - 1))
+    return rows.withColumn("_salt", salt_of(spread_by))
 
 
 def _groups(salted: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
