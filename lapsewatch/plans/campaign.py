@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lapsewatch.dates import DayWindow
 from lapsewatch.operators.accounts import only_shippers
 from lapsewatch.operators.scoring import at_risk, score_calendars
+from lapsewatch.operators.skew import task_count
 from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.sources.location import Location
 from lapsewatch.sources.scratch import checkpoint
@@ -77,8 +78,13 @@ def _candidates(
     lost_users: DataFrame,
     entries: DataFrame,
 ) -> DataFrame:
-    """Whom each run would queue if there were no ledger. The log is read once for all runs."""
+    """Whom each run would queue if there were no ledger. The log is read once for all runs.
+
+    All inputs are dealt alike, so the joins keep a number of tasks that follows the logs' length.
+    """
     run_day = F.col("run_day")
+    n_tasks = max(task_count(messages), task_count(entries))
+    postings = _deliveries(messages, "post_day", "postings", n_tasks)
     lost = lost_users.groupBy(F.col("user_id").alias("shipper_id")).agg(
         F.min(F.nvl("lost_on", F.lit(run_days[0]))).alias("lost_on")
     )
@@ -88,9 +94,9 @@ def _candidates(
     )
     seen = F.filter("postings", lambda posting: F.greatest(posting.day, posting.dt) <= run_day)
     calendars = (
-        only_shippers(_deliveries(messages, "post_day", "postings"), users)
-        .join(_deliveries(entries, "outreach_day", "picks"), "shipper_id", "left")
-        .join(lost, "shipper_id", "left")
+        only_shippers(postings, users.repartition(n_tasks, "user_id"))
+        .join(_deliveries(entries, "outreach_day", "picks", n_tasks), "shipper_id", "left")
+        .join(lost.repartition(n_tasks, "shipper_id"), "shipper_id", "left")
         .withColumn("run_day", F.explode(F.lit(run_days)))
         .where(~((F.col("lost_on") <= run_day) | rests).eqNullSafe(True))
         .select("run_day", "shipper_id", seen["day"].alias("days"))
@@ -99,12 +105,13 @@ def _candidates(
     return scores.select("run_day", "shipper_id", "last_day", "loss_milli", "risk_code")
 
 
-def _deliveries(log: DataFrame, day: str, name: str) -> DataFrame:
+def _deliveries(log: DataFrame, day: str, name: str, n_tasks: int) -> DataFrame:
     """Per shipper, an array of each distinct ``day`` in order, with its first delivery ``dt``."""
     return (
         log.dropna(subset=["shipper_id", day])
         .groupBy("shipper_id", F.col(day).alias("day"))
         .agg(F.min("dt").alias("dt"))
+        .repartition(n_tasks, "shipper_id")
         .groupBy("shipper_id")
         .agg(F.sort_array(F.collect_list(F.struct("day", "dt"))).alias(name))
     )

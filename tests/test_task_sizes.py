@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from lapsewatch.operators import skew
 from lapsewatch.operators.accounts import only_shippers, without_lost
 from lapsewatch.operators.activity import daily_postings, shipper_calendars
+from lapsewatch.plans import campaign
+from lapsewatch.sources.tables import TABLE_SCHEMAS
 from tests.support import POSTING_SCHEMA, day, frame, postings, rows
 
 USER_SCHEMA = "user_id bigint, user_type string"
@@ -44,3 +46,17 @@ def test_a_busy_day_counts_each_message_once_across_its_parts(spark):
         (1, day(1), 1, 1, None),
         (2, day(0), 1, 0, day(0)),
     ]
+
+
+def test_outreach_candidates_of_a_longer_log_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100, raising=False)
+    shippers = range(150 * spark.sparkContext.defaultParallelism)
+    candidates = campaign._candidates(
+        [day(10)],
+        frame(spark, POSTING_SCHEMA, postings(*((key, n) for key in shippers for n in (0, 1)))),
+        frame(spark, USER_SCHEMA, [(key, "2") for key in shippers] * 2),
+        frame(spark, TABLE_SCHEMAS["lost_users"], [(0, None)]),
+        frame(spark, TABLE_SCHEMAS["outreach_log"], [(1, day(5), day(5), "call", False)]),
+    )
+    assert largest_partition(candidates) < 100
+    assert rows(candidates) == [(day(10), key, day(1), 1000, 0) for key in shippers[2:]]
