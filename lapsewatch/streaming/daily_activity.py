@@ -58,12 +58,8 @@ class DailyActivity(StreamJob):
         uncounted = batch.where(F.col("kind").isNull()).select("uncounted.*", "n_rows")
         append_batch(uncounted, self.root / "set_aside", batch_id)
         seen = batch.where(F.col("kind").isNotNull()).drop("uncounted")
-        known = self._open_ids.on_days_of(seen).withColumn("is_new", F.lit(False))
-        with cached(seen.join(known, ID_KEY, "left").fillna(True, "is_new")) as ids:
-            # Counts go first: once an id is remembered, a replayed batch no longer finds it new.
-            if not holds_batch(self._counts, batch_id):
-                self._count(ids, batch_id)
-            self._open_ids.append(ids.where(F.col("is_new") & ~self._is_closed()).select(ID_KEY))
+        if latest_day := seen.agg(F.max("post_day")).first()[0]:
+            self._count(seen, latest_day, batch_id)
         self._open_ids.drop_before(self._first_open_day())
 
     def read(self) -> DataFrame:
@@ -77,11 +73,21 @@ class DailyActivity(StreamJob):
         """The ids that the job remembers."""
         return self._open_ids.read()
 
-    def _count(self, ids: DataFrame, batch_id: int) -> None:
-        if latest_day := ids.agg(F.max("post_day")).first()[0]:
-            first_open = max(self._first_open_day(), latest_day - timedelta(GRACE_DAYS))
-            totals = _added(self._counts.read(), ids)
-            self._counts.replace(totals, batch=batch_id, first_open_day=str(first_open))
+    def _count(self, seen: DataFrame, latest_day: date, batch_id: int) -> None:
+        """Add a batch's ids to the counts, and remember the new ones of days that stay open."""
+        day, grace, was_open = F.col("post_day"), timedelta(GRACE_DAYS), self._first_open_day()
+        first_open = max(was_open, latest_day - grace)
+        # A day that begins and closes within this batch has no ids to look up or to remember.
+        is_whole = (day > str(was_open + grace)) & (day < str(first_open))
+        whole_days = seen.where(is_whole).withColumn("is_new", F.lit(True))
+        open_days = seen.where(~is_whole)
+        known = self._open_ids.on_days_of(open_days).withColumn("is_new", F.lit(False))
+        with cached(open_days.join(known, ID_KEY, "left").fillna(True, "is_new")) as ids:
+            # Counts go first: once an id is remembered, a replayed batch no longer finds it new.
+            if not holds_batch(self._counts, batch_id):
+                totals = _added(self._counts.read(), ids.unionByName(whole_days))
+                self._counts.replace(totals, batch=batch_id, first_open_day=str(first_open))
+            self._open_ids.append(ids.where(F.col("is_new") & ~self._is_closed()).select(ID_KEY))
 
     def _first_open_day(self) -> date:
         return to_date(self._counts.progress.get("first_open_day", date.min))

@@ -11,7 +11,9 @@ from lapsewatch.queries import streams
 from lapsewatch.queries.streams_sql import STREAM_LIVE_RISK_ALERTS
 from lapsewatch.sources.day_table import DayTable
 from lapsewatch.sources.keyed_table import KeyedTable
+from lapsewatch.sources.scratch import cached
 from lapsewatch.sources.tables import MESSAGE_SCHEMA
+from lapsewatch.streaming import daily_activity
 from lapsewatch.streaming.catalog import STREAMS
 from lapsewatch.streaming.daily_activity import DailyActivity
 from lapsewatch.streaming.idle_alerts import IdleAlerts
@@ -112,6 +114,35 @@ def test_daily_counts_survive_a_crash_before_either_commit(root, deliver, monkey
     assert rows(job.read_set_aside()) == []
 
 
+def test_days_that_begin_and_close_in_one_batch_are_not_looked_up(root, deliver, monkeypatch):
+    job, looked_up = DailyActivity(root), []
+
+    def recording(ids):
+        looked_up.extend(rows(ids.select("post_day").distinct()))
+        return cached(ids)
+
+    deliver(job, [(1, 1, day(n), day(7)) for n in (0, 7)])
+    monkeypatch.setattr(daily_activity, "cached", recording)
+    assert deliver(job, [(1, 1, day(n), day(n + 7)) for n in (0, 7, 8, 22, 23, 30)]) == [
+        (day(0), 2, 1, 1, True),
+        (day(7), 2, 1, 1, True),
+        (day(8), 1, 1, 1, True),
+        (day(22), 1, 1, 1, True),
+        (day(23), 1, 1, 1, False),
+        (day(30), 1, 1, 1, False),
+    ]
+    assert looked_up == [(day(n),) for n in (0, 7, 23, 30)]
+
+
+def test_null_and_repeated_ids_count_alike_on_closed_and_open_days(root, deliver):
+    job = DailyActivity(root)
+    incomplete = [(1, None, day(0), day(0)), (2, 1, None, day(0)), (3, 1, day(0), None)]
+    assert deliver(job, []) == deliver(job, incomplete * 2) == []
+    repeated = [(msg_id, 1, day(n), day(n)) for n in (0, 20) for msg_id in (None, None, 4, 4)]
+    assert deliver(job, repeated) == [(day(0), 4, 2, 1, True), (day(20), 4, 2, 1, False)]
+    assert rows(job.read_set_aside(), "msg_id", "n_rows") == [(1, 2), (2, 2), (3, 2)]
+
+
 @pytest.mark.parametrize("name", ["open_ids", "active_days"])
 def test_a_small_batch_neither_rewrites_nor_opens_other_days(spark, root, tmp_path, deliver, name):
     if name == "open_ids":
