Shuffle only what can affect a run in outreach_campaign_run

Symptom: the campaign shuffled as many bytes as its whole input holds, although it uses three narrow columns of each log.
Evidence: on 4 million messages, the two groupings of the logs wrote 51 of 64 MB, with exact delivery dates and long-expired picks; the weekly ledger lookups wrote most of the rest, largely for shippers who were resting.
Fix: days that no run can see are filtered at the scan, rows delivered in time share one delivery date, and resting shippers are dropped before the ledger lookup; no broadcast hint is added.
Effect: at 1 GB of input CPU 873 -> 864 s, shuffle 0.84 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.36 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3401 -> 2800 s, shuffle 5.26 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 2.04 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 940 -> 1141 MB; with hot keys, at 1 GB of input CPU 1021 -> 783 s, shuffle 0.76 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.35 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 187 -> 187 MB.

@@ -1,9 +1,9 @@
 """Outreach run after run, with a ledger that keeps a shipper from being approached too often."""
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.dates import DayWindow
@@ -12,7 +12,7 @@ from lapsewatch.operators.scoring import at_risk, score_calendars
 from lapsewatch.operators.skew import task_count
 from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.sources.location import Location
-from lapsewatch.sources.scratch import checkpoint
+from lapsewatch.sources.scratch import cached, checkpoint
 
 # A shipper rests for this many days after being queued or picked, that day included.
 REST_DAYS = 30
@@ -56,19 +56,21 @@ class OutreachLedger:
         return self._table.read()
 
     def _append(self, day: date, candidates: DataFrame) -> None:
-        earlier = (
-            self._table.matching(candidates, ["shipper_id"])
-            .groupBy("shipper_id")
-            .agg(F.max("run_day").alias("queued_on"), F.collect_list("last_day").alias("silences"))
-        )
-        same_silence = F.filter("silences", lambda last_day: last_day == F.col("last_day"))
-        queued = (
-            candidates.join(earlier, "shipper_id", "left")
-            .where(~DayWindow.ending(day, REST_DAYS).holds(F.col("queued_on")).eqNullSafe(True))
-            .withColumn("attempt", F.nvl(F.array_size(same_silence), F.lit(0)) + 1)
-            .drop("queued_on", "silences")
-        )
-        self._table.upsert(queued, runs=[*self._table.progress.get("runs", []), str(day)])
+        # A shipper stays at risk for many runs, so those who rest are dropped before the lookup.
+        resting = self._table.keys_where(DayWindow.ending(day, REST_DAYS).holds(F.col("run_day")))
+        with cached(candidates.join(resting, "shipper_id", "left_anti")) as due:
+            earlier = (
+                self._table.matching(due, ["shipper_id"])
+                .groupBy("shipper_id")
+                .agg(F.collect_list("last_day").alias("silences"))
+            )
+            same_silence = F.filter("silences", lambda last_day: last_day == F.col("last_day"))
+            queued = (
+                due.join(earlier, "shipper_id", "left")
+                .withColumn("attempt", F.nvl(F.array_size(same_silence), F.lit(0)) + 1)
+                .drop("silences")
+            )
+            self._table.upsert(queued, runs=[*self._table.progress.get("runs", []), str(day)])
 
 
 def _candidates(
@@ -84,7 +86,9 @@ def _candidates(
     """
     run_day = F.col("run_day")
     n_tasks = max(task_count(messages), task_count(entries))
-    postings = _deliveries(messages, "post_day", "postings", n_tasks)
+    postings = _deliveries(messages, "post_day", "postings", run_days, n_tasks)
+    recent_entries = entries.where(F.col("outreach_day") > run_days[0] - timedelta(REST_DAYS))
+    picks = _deliveries(recent_entries, "outreach_day", "picks", run_days, n_tasks)
     lost = lost_users.groupBy(F.col("user_id").alias("shipper_id")).agg(
         F.min(F.nvl("lost_on", F.lit(run_days[0]))).alias("lost_on")
     )
@@ -95,7 +99,7 @@ def _candidates(
     seen = F.filter("postings", lambda posting: F.greatest(posting.day, posting.dt) <= run_day)
     calendars = (
         only_shippers(postings, users.repartition(n_tasks, "user_id"))
-        .join(_deliveries(entries, "outreach_day", "picks", n_tasks), "shipper_id", "left")
+        .join(picks, "shipper_id", "left")
         .join(lost.repartition(n_tasks, "shipper_id"), "shipper_id", "left")
         .withColumn("run_day", F.explode(F.lit(run_days)))
         .where(~((F.col("lost_on") <= run_day) | rests).eqNullSafe(True))
@@ -105,13 +109,25 @@ def _candidates(
     return scores.select("run_day", "shipper_id", "last_day", "loss_milli", "risk_code")
 
 
-def _deliveries(log: DataFrame, day: str, name: str, n_tasks: int) -> DataFrame:
-    """Per shipper, an array of each distinct ``day`` in order, with its first delivery ``dt``."""
+def _deliveries(
+    log: DataFrame, day: str, name: str, run_days: list[date], n_tasks: int
+) -> DataFrame:
+    """Per shipper, each distinct ``day`` up to the last run, in order, with its first ``dt``."""
     return (
-        log.dropna(subset=["shipper_id", day])
-        .groupBy("shipper_id", F.col(day).alias("day"))
+        log.where(F.col("shipper_id").isNotNull() & (F.col(day) <= run_days[-1]))
+        .select("shipper_id", F.col(day).alias("day"), _coarse_dt(day, run_days).alias("dt"))
+        .groupBy("shipper_id", "day")
         .agg(F.min("dt").alias("dt"))
         .repartition(n_tasks, "shipper_id")
         .groupBy("shipper_id")
         .agg(F.sort_array(F.collect_list(F.struct("day", "dt"))).alias(name))
     )
+
+
+def _coarse_dt(day: str, run_days: list[date]) -> Column:
+    """``dt`` where a row came too late for a run on or after its ``day``, or else the first run.
+
+    Every run sees the same rows by either date, but a date that most rows share compresses well.
+    """
+    next_run = F.coalesce(*(F.when(F.col(day) <= run, run) for run in run_days))
+    return F.when(F.col("dt") <= next_run, run_days[0]).otherwise(F.col("dt"))

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from lapsewatch.models.features import FEATURE_MEANINGS
 from lapsewatch.models.uplift import UpliftModel
 from lapsewatch.operators.uplift import outreach_cases, uplift_by_segment
+from lapsewatch.plans import campaign
 from lapsewatch.plans.campaign import OutreachLedger
 from lapsewatch.queries.campaigns import outreach_uplift_model
 from lapsewatch.queries.campaigns_sql import OUTREACH_CASES
@@ -38,6 +39,15 @@ def entry(shipper, picked, delivered=None, channel="call", held_out=False):
     return shipper, day(picked), day(picked if delivered is None else delivered), channel, held_out
 
 
+def ledger_inputs(spark, messages, entries):
+    return (
+        frame(spark, POSTING_SCHEMA, postings(*messages)),
+        frame(spark, "user_id bigint, user_type string", [(user, "2") for user in range(1, 9)]),
+        frame(spark, TABLE_SCHEMAS["lost_users"], []),
+        frame(spark, ENTRIES, entries),
+    )
+
+
 def test_the_ledger_respects_rests_and_resumes_after_a_stop(spark, root, monkeypatch):
     silent = [(shipper, number) for shipper in range(1, 7) for number in (0, 1)]
     inputs = (
@@ -64,6 +74,48 @@ def test_the_ledger_respects_rests_and_resumes_after_a_stop(spark, root, monkeyp
         ledger.run([day(20)], *inputs)
 
 
+def test_only_days_and_delays_that_a_run_can_notice_are_shuffled(spark):
+    in_time = [(1, 0, 3), (1, 1, 10), (1, 11, 17), (1, 11, 30)]
+    log = frame(spark, POSTING_SCHEMA, postings(*in_time, (1, 10, 11), (1, 17, 18), (1, 18)))
+    kept = [(0, 10), (1, 10), (10, 11), (11, 10), (17, 18)]
+    assert rows(campaign._deliveries(log, "post_day", "postings", [day(10), day(17)], 2)) == [
+        (1, [(day(posted), day(delivered)) for posted, delivered in kept])
+    ]
+
+
+def test_resting_shippers_are_not_looked_up_in_the_ledger(spark, root, monkeypatch):
+    matching, looked_up = KeyedTable.matching, []
+
+    def recording(table, wanted, on):
+        looked_up.append(rows(wanted, "shipper_id"))
+        return matching(table, wanted, on)
+
+    monkeypatch.setattr(KeyedTable, "matching", recording)
+    inputs = ledger_inputs(spark, [(1, 0), (1, 1), (2, 10), (2, 11)], [])
+    OutreachLedger(root).run([day(10), day(17)], *inputs)
+    assert looked_up == [[(1,)], [(2,)]]
+
+
+def test_each_run_sees_late_undated_and_repeated_rows_from_their_first_delivery(spark):
+    silent = [(shipper, number) for shipper in range(1, 9) for number in (0, 1)]
+    late = [(1, 2, 47), (1, 2, 50), (2, 2, 48), (2, 1, 48), (2, 3, 55), (2, 60, 0)]
+    undated = [(3, 2, None), (4, 2, None), (4, 2, 41), (4, 3, None), (4, 3, 99)]
+    messages = [*silent, *late, *undated, (None, 2), (5, None, 2)]
+    entries = [entry(5, 10), entry(6, 11), entry(7, 20, 41), entry(7, 20, 99), entry(8, 54, 0)]
+    entries += [entry(None, 40), entry(5, None, 40), (5, day(40), None, "call", False)]
+    last_days = {
+        40: {1: 1, 2: 1, 3: 2, 4: 1, 5: 1, 7: 1, 8: 1},
+        47: {1: 2, 2: 1, 3: 2, 4: 2, 5: 1, 6: 1, 8: 1},
+        54: {1: 2, 2: 2, 3: 2, 4: 2, 5: 1, 6: 1, 7: 1},
+    }
+    inputs = ledger_inputs(spark, messages * 2, entries * 2)
+    assert rows(campaign._candidates([day(run) for run in last_days], *inputs)) == [
+        (day(run), shipper, day(last), 1000, 0)
+        for run, shippers in last_days.items()
+        for shipper, last in shippers.items()
+    ]
+
+
 def test_uplift_counts_the_first_entry_of_each_coded_silence(spark):
     days = {1: [0, 1, 35], 2: [0, 1, 36], 3: [0, 1, 6], 4: [0, 1], 5: [0, 4]}
     entries = [
