@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.dates import DayWindow, day_text, to_date
 from lapsewatch.operators.merging import MERGED_PROFILE_SCHEMA, merge_text_profiles
 from lapsewatch.plans import text_jobs
-from lapsewatch.plans.intake import HISTORY_LINES, Intake
+from lapsewatch.plans.intake import HISTORY_LINES, USER_LINES, Intake
 from lapsewatch.plans.settings import Settings, SettingsError
 from lapsewatch.sources.keyed_table import KeyedTable
+from lapsewatch.sources.lines import valid_rows
 from lapsewatch.sources.location import Location
 from lapsewatch.sources.sinks import overlapping_targets, restore
 
@@ -27,6 +28,20 @@ class OverlappingPeriodError(ValueError):
     """A period shares days with a different one, which would count those days twice."""
 
 
+class _PeriodIntake(Intake):
+    """Holds one period's log at a time, and the user export from the first period to the last.
+
+    The export is thus scanned once, yet its bad lines are counted and quarantined with each period.
+    """
+
+    def admit(self, name: str, parsed: DataFrame) -> DataFrame:
+        if name in self._inputs:
+            if name == USER_LINES:
+                return valid_rows(self._inputs[name])
+            self._inputs[name].unpersist()
+        return super().admit(name, parsed)
+
+
 def catch_up(
     spark: SparkSession, settings: Settings, store_path: str | Location, run_dates: Iterable[date]
 ) -> DataFrame:
@@ -42,8 +57,9 @@ def catch_up(
     pending = _pending_periods(wanted, _merged_periods(store))
     if store.version == 0 and not settings.first_load:
         _start_from_history(spark, settings, store)
-    for period in pending:
-        _merge_period(spark, settings, store, period)
+    with _PeriodIntake() as intake:
+        for period in pending:
+            _merge_period(spark, settings, store, period, intake)
     return text_jobs.save_history(store.read(), settings).rows
 
 
@@ -83,13 +99,12 @@ def _start_from_history(spark: SparkSession, settings: Settings, store: KeyedTab
 
 
 def _merge_period(
-    spark: SparkSession, settings: Settings, store: KeyedTable, period: DayWindow
+    spark: SparkSession, settings: Settings, store: KeyedTable, period: DayWindow, intake: Intake
 ) -> None:
     bounds = [day_text(period.start), day_text(period.end)]
-    with Intake() as intake:
-        run_settings = replace(settings, window="rolling", as_of=period.end)
-        fresh = text_jobs.profile_log(spark, run_settings, intake)
-        text_jobs.settle(intake, settings, f"build_{day_text(period.end)}")
-        merged = merge_text_profiles(fresh, store.read(), settings.compat)
-        store.replace(merged, periods=[*store.progress.get("periods", []), bounds])
+    run_settings = replace(settings, window="rolling", as_of=period.end)
+    fresh = text_jobs.profile_log(spark, run_settings, intake)
+    text_jobs.settle(intake, settings, f"build_{day_text(period.end)}")
+    merged = merge_text_profiles(fresh, store.read(), settings.compat)
+    store.replace(merged, periods=[*store.progress.get("periods", []), bounds])
     logger.info("merged period %s", period)

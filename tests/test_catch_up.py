@@ -5,11 +5,12 @@ from datetime import date
 
 import pytest
 
+from lapsewatch.plans import text_jobs
 from lapsewatch.plans.catch_up import OverlappingPeriodError, catch_up
 from lapsewatch.plans.settings import SettingsError
 from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.sources.location import Location
-from tests.support import Crash, crash_once, folder_lines, snapshot
+from tests.support import Crash, crash_once, folder_lines, rows, snapshot, user_line, write_lines
 
 RUN_DATES = [date(2017, 5, 2), date(2017, 6, 1)]
 # The periods give gaps of 0 and of 7 days. None is added between 2 and 3 May, where they meet.
@@ -47,6 +48,40 @@ def test_a_restart_counts_no_period_twice(spark, settings, root, monkeypatch, ow
     assert folder_lines(settings.updated_history_path) == CAUGHT_UP
 
 
+def test_the_user_export_is_read_once_and_logs_are_held_in_turn(spark, settings, root, monkeypatch):
+    settle, held = text_jobs.settle, []
+    n_cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    def count_held():
+        held.append(spark.sparkContext._jsc.getPersistentRDDs().size() - n_cached)
+
+    def settle_and_empty_the_export(*arguments):
+        counts = settle(*arguments)
+        count_held()
+        if "user_lines" in counts:
+            write_lines(settings.users_path, [])
+        return counts
+
+    monkeypatch.setattr(text_jobs, "settle", settle_and_empty_the_export)
+    catch_up(spark, settings, root, RUN_DATES)
+    count_held()
+    assert folder_lines(settings.updated_history_path) == CAUGHT_UP
+    assert held == [1, 2, 2, 0]
+
+
+def test_every_period_quarantines_the_bad_users_and_its_own_bad_postings(spark, settings, root):
+    # The broken lines are made up for this test.
+    write_lines(settings.users_path, ["", "cut", "cut", user_line(""), user_line("once")], "more")
+    catch_up(spark, settings, root, [*RUN_DATES, date(2017, 7, 1)])
+    assert folder_lines(settings.updated_history_path) == CAUGHT_UP
+
+    bad_users = [("user_lines", user_line(""), "no_id", 1), ("user_lines", "cut", "short", 2)]
+    bad_postings = {"20170502": [("cargo_lines", "cut#off", "short", 1)]}
+    for end in ("20170502", "20170601", "20170701"):
+        kept = spark.read.parquet(f"{settings.quarantine_path}/step=build_{end}")
+        assert rows(kept) == bad_postings.get(end, []) + bad_users
+
+
 def test_periods_that_overlap_each_other_are_refused_before_any_is_merged(spark, settings, root):
     with pytest.raises(OverlappingPeriodError):
         catch_up(spark, settings, root, [date(2017, 5, 2), date(2017, 5, 31)])
